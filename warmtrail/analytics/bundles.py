@@ -34,8 +34,8 @@ def category_bundles(
     The frequent sets of one size are sent to the tasks that count the next. Their number is bound
     by the choices of ``largest - 1`` categories, whatever the number of clients: 31 MB by default.
     """
-    categories = f"filter(sequence(1, {category_count}), slot -> features[slot] > 0) AS categories"
-    with cached(vectors.selectExpr(categories)) as baskets:
+    held = "filter(transform(features, (total, slot) -> IF(total > 0, slot, 0)), slot -> slot > 0)"
+    with cached(vectors.selectExpr(f"{held} AS categories")) as baskets:
         needed = float(max(min_clients, baskets.count() * min_percent / 100))
         smaller = np.arange(1, category_count + 1, dtype=np.int16).reshape(-1, 1)
         levels = []

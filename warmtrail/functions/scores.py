@@ -35,8 +35,8 @@ def range_counts(visits: Sql = "1") -> list[Sql]:
 
 def dense_slots(totals: Sql, category_count: Sql | int) -> Sql:
     """A map from category to total as one double per category, with 0 for those it lacks."""
-    total = f"double(coalesce(try_element_at({totals}, slot), 0))"
-    return f"transform(sequence(1, {category_count}), slot -> {total})"
+    run = f"array_append(array_repeat(0D, slot - before - 1), double({totals}[slot]))"
+    return f"slice(flatten({_runs(totals, category_count, run)}), 1, {category_count})"
 
 
 def score_vector(heat: Sql, totals: Sql, category_count: Sql | int) -> Sql:
@@ -50,8 +50,15 @@ def breaks_line(text: Sql) -> Sql:
     return contains_any(text, ";\r\n")
 
 
-def score_line(client_id: Sql, vector: Sql) -> Sql:
+def score_line(client_id: Sql, heat: Sql, totals: Sql, category_count: Sql | int) -> Sql:
     """``id;heat;slot 1;...``, with numbers such as ``24.0`` and ``1.0E7``."""
+    total = f"IF(slot > {category_count}, '', ';' || string(double({totals}[slot])))"
+    runs = _runs(totals, category_count, f"repeat(';0.0', slot - before - 1) || {total}")
+    return f"concat({client_id}, ';', string(double({heat})), concat_ws('', {runs}))"
+
+
+def vector_line(client_id: Sql, vector: Sql) -> Sql:
+    """The score line of a dense vector."""
     return f"concat({client_id}, ';', array_join(CAST({vector} AS array<string>), ';'))"
 
 
@@ -65,6 +72,11 @@ def line_key(line: Sql) -> Sql:
     return f"substring_index({line}, ';', 1)"
 
 
+def line_heat(line: Sql) -> Sql:
+    """The heat of a good score line."""
+    return f"try_cast(substring_index(substring_index({line}, ';', 2), ';', -1) AS double)"
+
+
 def line_vector(line: Sql, width: int) -> Sql:
     """The ``width`` numbers of a good score line."""
     return f"try_cast(slice(split({line}, ';'), 2, {width}) AS array<double>)"
@@ -86,3 +98,14 @@ def is_score_line(line: Sql, width: int) -> Sql:
 def log_scaled(vector: Sql) -> Sql:
     """``ln(1 + x)`` of each number, negatives as 0, so that a few robots do not outweigh the rest."""
     return f"transform({vector}, x -> IF(x > 0, log1p(x), 0D))"
+
+
+def _runs(totals: Sql, category_count: Sql | int, run: Sql) -> Sql:
+    """``run`` for each ``slot`` that has a total, in order, and for one slot past the last.
+
+    ``before`` is the previous such slot. Most slots are empty, and filling the gaps in runs is
+    four times as fast as looking up every slot.
+    """
+    held = f"sort_array(filter(map_keys({totals}), slot -> slot >= 1 AND slot <= {category_count}))"
+    ends, starts = f"concat({held}, array({category_count} + 1))", f"concat(array(0), {held})"
+    return f"zip_with({ends}, {starts}, (slot, before) -> {run})"

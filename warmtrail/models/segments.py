@@ -1,21 +1,29 @@
 """Interest segments: clusters of clients whose profiles point the same way."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import Normalizer
+from pyspark.ml.feature import Normalizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from warmtrail.functions.scores import log_scaled
+from warmtrail.parameters import CATEGORY_COUNT
 
 
-def interest_profiles(vectors: DataFrame) -> DataFrame:
+def interest_profiles(vectors: DataFrame, category_count: int = CATEGORY_COUNT) -> DataFrame:
     """``client_id, profile``: the log-scaled category slots at length 1, for clients with any."""
-    slots = "slice(features, 2, size(features) - 1)"
+    slots = f"slice(features, 2, {category_count})"
     logs = vectors.where(f"array_max({slots}) > 0").selectExpr(
         "client_id", f"{log_scaled(slots)} AS logs"
     )
-    scale = Normalizer(inputCol="logs", outputCol="profile")
-    return scale.transform(logs.withColumn("logs", array_to_vector("logs"))).drop("logs")
+    # The assembler stores mostly empty vectors sparsely, which makes every iteration cheaper.
+    steps = [
+        VectorSizeHint(inputCol="logs", size=category_count, handleInvalid="optimistic"),
+        VectorAssembler(inputCols=["logs"], outputCol="sparse"),
+        Normalizer(inputCol="sparse", outputCol="profile"),
+    ]
+    profiles = PipelineModel(steps).transform(logs.withColumn("logs", array_to_vector("logs")))
+    return profiles.select("client_id", "profile")
 
 
 def fit_segments(profiles: DataFrame, count: int = 8, seed: int = 0) -> KMeansModel:

@@ -9,7 +9,7 @@ from warmtrail.functions.sql import columns, literal
 from warmtrail.operators.cells import to_cells
 from warmtrail.operators.clients import stored_clients, visits_of
 from warmtrail.operators.hits import VISIT_KEY
-from warmtrail.operators.joins import join_one
+from warmtrail.operators.joins import look_up
 from warmtrail.sources.scratch import checkpoint
 
 CELL_LIMIT_BYTES = 524_288
@@ -42,22 +42,27 @@ def merge_visits(cells: DataFrame, visits: DataFrame, cell_limit: int = CELL_LIM
     """
     visits = checkpoint(visits.select(*VISIT_KEY, "packed"))
     stored = checkpoint(_stored_histories(cells, visits))
+    # Decisions are made on keys and sizes, so the packed text crosses only the last shuffle.
     known = visits_of(stored.select("client_id", "history")).select(*VISIT_KEY)
-    fresh = visits.join(known, list(VISIT_KEY), "left_anti")
-
+    repeats = checkpoint(visits.select(*VISIT_KEY).join(known, list(VISIT_KEY), "semi"))
+    fresh = look_up(visits, repeats, VISIT_KEY, "anti")
     verdicts = checkpoint(_verdicts(stored, fresh, cell_limit))
-    judged = join_one(fresh, verdicts.select("client_id", "status"), ["client_id"])
-    in_order = "sort_array(collect_list(struct(visit_date, cookie, packed))).packed"
-    additions = (
-        judged.where(f"NOT {_IS_REFUSED}").groupBy("client_id").agg(*columns(f"{in_order} AS added"))
-    )
-    histories = verdicts.join(additions, "client_id", "left").selectExpr(
-        "client_id",
-        "status",
-        f"IF({_IS_REFUSED}, NULL, added_visits) AS added_visits",
-        f"IF({_IS_REFUSED}, NULL, concat_ws({_SEPARATOR}, history, added)) AS history",
+    refusals = verdicts.where(_IS_REFUSED).selectExpr("client_id", "status AS reason")
+    judged = look_up(fresh, refusals, ["client_id"])
+
+    in_order = "sort_array(collect_list(struct(visit_date, cookie, packed))).packed AS added"
+    additions = judged.where("reason IS NULL").groupBy("client_id").agg(*columns(in_order))
+    histories = (
+        verdicts.join(stored, "client_id")
+        .join(additions, "client_id", "left")
+        .selectExpr(
+            "client_id",
+            "status",
+            f"IF({_IS_REFUSED}, NULL, added_visits) AS added_visits",
+            f"IF({_IS_REFUSED}, NULL, concat_ws({_SEPARATOR}, history, added)) AS history",
+        )
     )
-    return Merge(histories, judged.where(_IS_REFUSED).withColumnRenamed("status", "reason"))
+    return Merge(histories, judged.where("reason IS NOT NULL"))
 
 
 def histories_to_cells(histories: DataFrame, version: int) -> DataFrame:
@@ -99,5 +104,5 @@ def _verdicts(stored: DataFrame, fresh: DataFrame, cell_limit: int) -> DataFrame
         WHEN added_visits IS NULL THEN 'unchanged'
         ELSE 'appended' END"""
     return stored.join(growth, "client_id", "left").selectExpr(
-        "client_id", "history", "coalesce(added_visits, 0) AS added_visits", f"{status} AS status"
+        "client_id", "coalesce(added_visits, 0) AS added_visits", f"{status} AS status"
     )

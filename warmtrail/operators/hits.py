@@ -10,13 +10,18 @@ from warmtrail.formats import CATCH_ALL_CLIENT, STORED_DATE_FORMAT, STORED_VIEWS
 from warmtrail.functions.sql import Sql, columns, contains_any, literal
 from warmtrail.operators.activity import flat_activity
 from warmtrail.operators.dictionary import with_category
+from warmtrail.operators.joins import look_up
 from warmtrail.operators.ordering import adjacent_pairs
 from warmtrail.operators.scoring import only_scored, tally
 from warmtrail.parameters import CATEGORY_COUNT, ScoreParameters
+from warmtrail.sources.scratch import checkpoint
 
 VISIT_KEY = ("client_id", "cookie", "visit_date")
 IS_COMPLETE = "client_id IS NOT NULL AND cookie IS NOT NULL AND page IS NOT NULL"
 
+# A signed-in hit as a value that sorts by time and then id, or null for an anonymous one.
+_SIGHTING = "IF(client_id IS NULL, NULL, struct(hit_time, hit_id, client_id))"
+
 
 def visit_hits(hits: DataFrame) -> DataFrame:
     """The hits that belong to a visit, with its ``visit_date``."""
@@ -112,40 +117,44 @@ def attribute_anonymous_hits(hits: DataFrame, slice_minutes: int = 60) -> DataFr
 
     Returns ``hit_id, source_hit_id, client_id``; the last two are null without such a hit.
 
-    A cookie's hits are scanned in slices of time, so a hot cookie is spread over many tasks.
-    Each slice starts from the last signed-in hit of the slices before it.
+    A cookie's hits are scanned in slices of time, so a hot cookie is spread over many tasks, and
+    only slices with an anonymous hit are scanned at all.
     """
-    signed_in = f"client_id != {literal(CATCH_ALL_CLIENT)}"
     marked = hits.selectExpr(
-        "hit_id",
         "cookie",
-        "hit_time",
-        f"IF({signed_in}, client_id, NULL) AS client_id",
         f"{_time_slice(slice_minutes)} AS slice",
+        "hit_time",
+        "hit_id",
+        f"IF(client_id = {literal(CATCH_ALL_CLIENT)}, NULL, client_id) AS client_id",
     )
-    without_cookie = marked.where("client_id IS NULL AND coalesce(cookie, '') = ''")
-    tracked = marked.where("cookie != ''").distinct()
-    sighting = "IF(client_id IS NULL, NULL, struct(hit_time, hit_id, client_id))"
-
+    tracked = marked.where("cookie != ''")
     # The default frame ends with the last row of equal time, so simultaneous sightings count.
-    scanned = tracked.selectExpr(
-        "*",
-        f"max({sighting}) OVER (PARTITION BY cookie, slice ORDER BY hit_time) AS source",
-        "lead(false, 1, true) OVER (PARTITION BY cookie, slice ORDER BY hit_time) AS closes_slice",
-    )
-    earlier_slices = "ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = scanned.where("closes_slice").selectExpr(
-        "cookie", "slice", f"max(source) OVER (PARTITION BY cookie {earlier_slices}) AS carried"
-    )
+    source = f"max({_SIGHTING}) OVER (PARTITION BY cookie, slice ORDER BY hit_time) AS source"
     attributed = (
-        scanned.where("client_id IS NULL")
-        .join(carried.where("carried IS NOT NULL"), ["cookie", "slice"], "left")
-        .selectExpr("hit_id", "coalesce(source, carried) AS source")
+        tracked.where("client_id IS NULL")
+        .unionByName(_possible_sources(tracked))
+        .distinct()
+        .selectExpr("hit_id", "client_id", source)
+        .where("client_id IS NULL")
         .selectExpr("hit_id", "source.hit_id AS source_hit_id", "source.client_id")
     )
-    return attributed.unionByName(
-        without_cookie.select("hit_id").distinct(), allowMissingColumns=True
+    untracked = marked.where("client_id IS NULL AND coalesce(cookie, '') = ''").select("hit_id")
+    return attributed.unionByName(untracked.distinct(), allowMissingColumns=True)
+
+
+def _possible_sources(tracked: DataFrame) -> DataFrame:
+    """For each slice with an anonymous hit, its own signed-in hits and the last one before it."""
+    earlier = "PARTITION BY cookie ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    slices = checkpoint(
+        tracked.groupBy("cookie", "slice")
+        .agg(*columns(f"max({_SIGHTING}) AS latest", "any(client_id IS NULL) AS has_anonymous"))
+        .selectExpr("*", f"max(latest) OVER ({earlier}) AS carried")
+        .where("has_anonymous AND coalesce(latest, carried) IS NOT NULL")
     )
+    mixed = slices.where("latest IS NOT NULL").select("cookie", "slice")
+    own = look_up(tracked.where("client_id IS NOT NULL"), mixed, ["cookie", "slice"], "semi")
+    carried = slices.where("carried IS NOT NULL").select("cookie", "slice", "carried.*")
+    return own.unionByName(carried)
 
 
 def _time_slice(minutes: int) -> Sql:

@@ -5,7 +5,7 @@ lines only on the way out. Totals cover views of every date, also after the as-o
 :mod:`warmtrail.operators.contacts` for scores as they stood on an earlier day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -40,25 +40,35 @@ def score_status(fault: Sql, check_id: bool = True) -> Sql:
 
 
 def tally(
-    activity: DataFrame, keys: Sequence[str] = ("client_id",), check_id: bool = True
+    activity: DataFrame,
+    keys: Sequence[str] = ("client_id",),
+    check_id: bool = True,
+    also_count: Mapping[str, Sql] | None = None,
 ) -> DataFrame:
     """Fold labelled activity, with its setting columns, into one sparse score per key.
 
     Both aggregations combine before they shuffle, and a key's state never exceeds one entry per
     category, so a client may have any number of rows. Activity from the store is already
     partitioned by client and is not shuffled at all.
+
+    Args:
+        check_id: Whether a ``client_id`` that cannot stand in a score line blocks the score.
+        also_count: Further result columns, each with the test of the rows that it counts.
     """
+    also_count = also_count or {}
+    counts = range_counts("int(opens_visit)")
+    counts += [f"count_if({test}) AS {name}" for name, test in also_count.items()]
     slot = "IF(category >= 1 AND category <= category_count, category, NULL) AS slot"
     per_slot = (
         activity.selectExpr("*", slot)
         .groupBy(*keys, "slot", "fault", "detail")
-        .agg(*columns("sum(freq) AS total", *range_counts("int(opens_visit)")))
+        .agg(*columns("sum(freq) AS total", *counts))
     )
     per_key = per_slot.groupBy(*keys).agg(
         *columns(
             "min(struct(fault, detail)) FILTER (WHERE fault IS NOT NULL) AS problem",
             "collect_list(struct(slot, total)) FILTER (WHERE slot > 0 AND total != 0) AS entries",
-            *(f"sum({count}) AS {count}" for count in RANGES),
+            *(f"sum({count}) AS {count}" for count in (*RANGES, *also_count)),
         )
     )
     judged = per_key.selectExpr("*", f"{score_status('problem.fault', check_id)} AS status")
@@ -68,6 +78,7 @@ def tally(
         "problem.detail",
         f"IF(status = 'scored', {HEAT}, NULL) AS heat",
         "IF(status = 'scored', map_from_entries(sort_array(entries)), NULL) AS totals",
+        *also_count,
     )
 
 
@@ -106,15 +117,11 @@ def score_with_partner(
     """
     histories = partner_rows.select("client_id", "history").distinct()
     combined = stored_activity(stored_clients(cells)).unionByName(
-        packed_activity(histories, layout), allowMissingColumns=True
-    )
-    scores = tally(label_activity(combined, dictionary).selectExpr("*", *parameters.as_columns()))
-    added = histories.groupBy("client_id").agg(
-        *columns(f"sum(size({layout.split_records('history')})) AS visits")
-    )
-    return scores.join(added, "client_id", "left").selectExpr(
-        "* EXCEPT (visits)", "coalesce(visits, 0) AS partner_visits"
+        packed_activity(histories, layout).selectExpr("*", "true AS is_partner"),
+        allowMissingColumns=True,
     )
+    activity = label_activity(combined, dictionary).selectExpr("*", *parameters.as_columns())
+    return tally(activity, also_count={"partner_visits": "opens_visit AND is_partner"})
 
 
 def category_profiles(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -156,8 +163,8 @@ def with_vector(scores: DataFrame, category_count: Sql | int) -> DataFrame:
 
 def with_line(scores: DataFrame, category_count: Sql | int) -> DataFrame:
     """Add the ``line`` of a score file. It is null without a score."""
-    vector = score_vector("heat", "totals", category_count)
-    return scores.selectExpr("*", f"{score_line('client_id', vector)} AS line")
+    line = score_line("client_id", "heat", "totals", category_count)
+    return scores.selectExpr("*", f"{line} AS line")
 
 
 def slot_rows(scores: DataFrame, key: str) -> DataFrame:

@@ -4,45 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warmtrail import schemas
 from warmtrail.functions.sql import columns
-from warmtrail.operators.clients import check_records, stored_clients
+from warmtrail.operators.clients import check_records, records_to_cells, stored_clients
+from warmtrail.operators.joins import look_up
 from warmtrail.operators.scoring import score_cells, score_clients
 from warmtrail.parameters import ScoreParameters
-from warmtrail.sources.store import read_store
+from warmtrail.plans.output import JobOutput, new_output
+from warmtrail.sources.store import read_store, upsert_cells
 from warmtrail.sources.tables import KeyedTable
 
+_KEY = ("client_id",)
+
 
 def score_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of sparse scores at ``path``, keyed by client."""
-    return KeyedTable(spark, path, schemas.SCORES, key=["client_id"])
-
-
-def score_everyone(
-    table: KeyedTable, store_path: str, dictionary: DataFrame, parameters: ScoreParameters
-) -> int:
-    """Upsert the score of every stored client, and return the number of that batch."""
-    batch = table.next_batch()
-    table.upsert(score_cells(read_store(table.spark, store_path), dictionary, parameters), batch)
-    return batch
+    return KeyedTable(spark, path, schemas.SCORES, _KEY)
 
 
-def rescore_written(
-    table: KeyedTable,
-    store_path: str,
+def write_and_rescore(
     records: DataFrame,
+    store_path: str,
     dictionary: DataFrame,
+    table_path: str,
+    output_path: str,
     parameters: ScoreParameters,
-) -> int:
-    """Rescore the clients of ``records`` that were written to the store; return the batch number.
+) -> JobOutput:
+    """Upsert ``records`` into the store, and their clients' new scores into the score table.
 
-    Scores are a function of the store alone, so a repeated or restarted call does no harm.
+    An empty score table is first filled from the whole store; later calls must use the same
+    dictionary and parameters. Unwritable ``records`` are quarantined, and the report names the
+    ``score_batch`` that was added. Scores follow from the store alone, so a repeated or restarted
+    call leaves the same scores.
     """
-    written = check_records(records).where("reason IS NULL").select("client_id").distinct()
-    # Stated after the aggregation, where each client is one row and no key is hot. Spark moves
-    # the join down to the scan by itself when the ids are few enough to broadcast.
-    clients = stored_clients(read_store(table.spark, store_path)).join(written, "client_id", "semi")
-    batch = table.next_batch()
-    table.upsert(score_clients(clients, dictionary, parameters), batch)
-    return batch
+    spark = records.sparkSession
+    table, checked = score_table(spark, table_path), check_records(records)
+    with new_output(spark, output_path) as output:
+        output.quarantine("records", checked.where("reason IS NOT NULL"))
+        if table.next_batch() == 0:
+            table.upsert(score_cells(read_store(spark, store_path), dictionary, parameters), 0)
+        written = upsert_cells(records_to_cells(checked), store_path)
+        touched = written.selectExpr("row_key AS client_id").distinct()
+        # Stated after the aggregation, where each client is one row and no key is hot. Spark
+        # moves the join down to the scan by itself when the ids are few enough to broadcast.
+        clients = look_up(stored_clients(read_store(spark, store_path)), touched, _KEY, "semi")
+        output.report["score_batch"] = batch = table.next_batch()
+        table.upsert(score_clients(clients, dictionary, parameters), batch)
+    return output
 
 
 def scores_with_change(table: KeyedTable, since_batch: int) -> DataFrame:
@@ -53,7 +59,7 @@ def scores_with_change(table: KeyedTable, since_batch: int) -> DataFrame:
         .groupBy("client_id")
         .agg(*columns(f"{score} FILTER (WHERE batch < {since_batch}) AS old", f"{score} AS new"))
     )
-    change = "CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'unchanged' ELSE 'updated' END"
+    change = "IF(old IS NULL, 'inserted', IF(old = new, 'unchanged', 'updated'))"
     return compared.selectExpr(
         "client_id",
         f"{change} AS change",

@@ -5,11 +5,13 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from warmtrail.formats import PARTNER_VISITS
+from warmtrail.functions.scores import vector_line
 from warmtrail.operators import scoring
 from warmtrail.operators.advertisers import Brief, check_advertisers, score_for_advertisers
 from warmtrail.operators.dictionary import bad_lines, load_dictionary
 from warmtrail.operators.packed import check_packed
 from warmtrail.operators.score_files import parse_score_lines
+from warmtrail.operators.scorers import Parameters, Scorer
 from warmtrail.parameters import CATEGORY_COUNT, DEFAULT_SIZES, ScoreParameters
 from warmtrail.plans.dictionary import build_dictionary
 from warmtrail.plans.output import LINES, JobOutput, finished_output, new_output
@@ -93,6 +95,23 @@ def score_advertisers(
     return output
 
 
+def score_with_rule(
+    spark: SparkSession,
+    store_path: str,
+    dictionary: DataFrame,
+    output_path: str,
+    scorer: Scorer[Parameters],
+    parameters: Parameters,
+) -> JobOutput:
+    """Score the store with any :class:`Scorer`, and write its ``vectors`` and their ``lines``."""
+    vectors = scorer.score(read_store(spark, store_path), dictionary, parameters)
+    with new_output(spark, output_path) as output:
+        written = output.write_table("vectors", vectors)
+        output.write_lines(written.selectExpr(f"{vector_line('client_id', 'features')} AS line"))
+        output.report["scored_clients"] = written.count()
+    return output
+
+
 def profile_store(
     spark: SparkSession,
     store_path: str,

@@ -4,36 +4,39 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from warmtrail.functions.scores import dense_slots
+from warmtrail.functions.scores import dense_slots, line_heat, line_key
 from warmtrail.operators import events, scoring
 from warmtrail.operators.contacts import contact_scores
 from warmtrail.operators.dictionary import load_dictionary
-from warmtrail.operators.score_files import parse_score_lines
 from warmtrail.operators.scorers import FADING_SCORER, FadingParameters
 from warmtrail.parameters import ScoreParameters
 from warmtrail.plans import hits as hit_jobs
 from warmtrail.plans import rescoring
 from warmtrail.plans import scoring as jobs
-from warmtrail.plans.store import write_clients
 from warmtrail.queries.settings import PARAMETERS, Site, as_lines
 
 EVENT_PARAMETERS = ScoreParameters(as_of=date(2024, 1, 31))
 
+_CLIENT_ID = f"{line_key('line')} AS client_id"
+_HEAT = f"{line_heat('line')} AS heat"
+
 
 def score_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every stored client against the main dictionary's files and save the score lines."""
+    """Score the store against the main dictionary's files; return the lines and the quarantine."""
     site = Site(spark, data_dir)
     output = jobs.score_store(
         spark, site.store_path, site.dictionary_folder(), site.scratch("scores"), PARAMETERS
     )
-    return as_lines(output.table("scores"), "client_id", "status")
+    scored = output.lines().selectExpr(_CLIENT_ID, "'scored' AS status", _HEAT, "line")
+    unscored = output.quarantined("clients").selectExpr("client_id", "reason AS status")
+    return scored.unionByName(unscored, allowMissingColumns=True)
 
 
 def rebuild_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the dictionary, score the store with it, and return the score lines as read back."""
     site = Site(spark, data_dir)
     output = jobs.rebuild_and_score(spark, site.store_path, site.scratch("rebuild"), PARAMETERS)
-    return parse_score_lines(output.lines()).selectExpr("client_id", "features[0] AS heat", "line")
+    return output.lines().selectExpr(_CLIENT_ID, _HEAT, "line")
 
 
 def score_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +67,12 @@ def score_with_partner(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the waiting records to the store, rescore just their clients, and show what changed."""
     site = Site(spark, data_dir)
-    store, records, dictionary = site.working_store(), site.records(), site.dictionary()
-    table = rescoring.score_table(spark, site.scratch("score-table"))
-    rescoring.score_everyone(table, store, dictionary, PARAMETERS)
-    write_clients(records, store, site.scratch("upsert"))
-    batch = rescoring.rescore_written(table, store, records, dictionary, PARAMETERS)
-    return as_lines(rescoring.scores_with_change(table, batch), "client_id", "change", "status")
+    table, output = site.scratch("score-table"), site.scratch("rescore")
+    report = rescoring.write_and_rescore(
+        site.records(), site.working_store(), site.dictionary(), table, output, PARAMETERS
+    ).report
+    scores = rescoring.scores_with_change(rescoring.score_table(spark, table), report["score_batch"])
+    return as_lines(scores, "client_id", "change", "status")
 
 
 def score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
