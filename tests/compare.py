@@ -4,10 +4,13 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from warmtrail.queries.archive_sql import ARCHIVED_VECTORS
+
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of the folder."""
@@ -17,6 +20,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def archived_matrix(folder: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the archived clients in order, and their vectors as the rows of a matrix."""
+    ids, vectors = zip(*sorted(connect(folder).sql(ARCHIVED_VECTORS).fetchall()))
+    return np.array(ids, dtype=object), np.array(vectors)
+
+
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; floats may differ by rounding."""
     assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from warmtrail.functions.sql import columns
 from warmtrail.operators.dictionary import with_category
 from warmtrail.operators.hits import VISIT_KEY, visit_hits
+from warmtrail.sources.scratch import checkpoint
 from warmtrail.sources.tables import KeyedTable
 from warmtrail.streaming.runner import StreamOptions, start, upsert_batch
 
@@ -64,9 +65,12 @@ def live_traffic(spark: SparkSession, output_path: str) -> KeyedTable:
 def stream_traffic(
     hits: DataFrame, dictionary: DataFrame, output_path: str, options: StreamOptions | None = None
 ) -> StreamingQuery:
-    """Count hits per hour and dictionary category; pages without one count as ``unmapped``."""
+    """Count hits per hour and dictionary category; pages without one count as ``unmapped``.
+
+    The dictionary is read once, when the stream starts.
+    """
     traffic = (
-        with_category(hits, dictionary)
+        with_category(hits, checkpoint(dictionary))
         .selectExpr(
             "hit_id",
             "date(hit_time) AS hit_date",

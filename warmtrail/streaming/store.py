@@ -8,6 +8,7 @@ from warmtrail.operators.scoring import score_clients
 from warmtrail.parameters import ScoreParameters
 from warmtrail.plans.output import QUARANTINE
 from warmtrail.plans.rescoring import score_table
+from warmtrail.sources.scratch import checkpoint
 from warmtrail.sources.store import upsert_cells
 from warmtrail.sources.tables import KeyedTable, batch_path, publish_once
 from warmtrail.streaming.runner import StreamOptions, start, upsert_batch
@@ -47,9 +48,10 @@ def stream_scores(
     """Keep a score table current while cell writes arrive, in any order.
 
     The state holds each client's three current cells and emits the clients that a batch touched,
-    so a batch costs what it brings and the store is never scanned.
+    so a batch costs what it brings and the store is never scanned. The dictionary is read once,
+    when the stream starts.
     """
-    table = live_scores(cells.sparkSession, output_path)
+    table, dictionary = live_scores(cells.sparkSession, output_path), checkpoint(dictionary)
 
     def handle_batch(touched: DataFrame, batch: int) -> None:
         upsert_batch(table, score_clients(touched, dictionary, parameters), batch)
