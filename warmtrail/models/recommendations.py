@@ -54,7 +54,9 @@ def fit_recommenders(interests: DataFrame, category_count: int) -> tuple[Recomme
     pairs = cooccurrence(interests, "early", category_count).toArrow()
     together = symmetric_matrix(pairs, "together", category_count, first=1)
     popularity = np.diag(together)
-    precision = np.linalg.inv(together + max(popularity.mean(), 1) * np.eye(category_count))
+    # Not np.linalg.inv: its threaded LU can deadlock in OpenBLAS after the fork that starts Spark.
+    spectrum, axes = np.linalg.eigh(together)
+    precision = axes / (spectrum + max(popularity.mean(), 1)) @ axes.T
     weights = np.eye(category_count) - precision / np.diag(precision)
     model = Recommender(weights, bias=np.zeros(category_count))
     return model, Recommender(np.zeros_like(weights), bias=popularity)
