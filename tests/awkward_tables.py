@@ -12,9 +12,11 @@ import pyarrow.parquet as pq
 
 ODD_IDS = ["0000000000", "", "a;b", "a\nb", "Case", "case", "case ", "é", "é", "ｚ", "📶"]
 CLIENTS = ODD_IDS + [f"client-{number}" for number in range(110)]
+BUSY_CLIENTS = [None, "0000000000", "newcomer", "client-1"]
 PAGES = ["", "/", "/é", '/q="x"', "/a b", "/ ", "/ｚ", "/📶"] + [f"/p/{n}" for n in range(12)]
 UNLISTED_PAGES = ["/P/1", "/p/1 ", "/a;7", "/a\rb", "/x|y", "/new"]
 CATEGORIES = [1, 1, 2, 3, 4, 5, 6, 12, 99, 100, 101, 0, -1]
+AGES = [-1, 0, 1, 2, 3, 4, 13, 14, 29, 30, 45, 58]
 BAD_DATES = ["31/02/2013", "1/1/13", "01/01/0000", " 1/9/2013", "1/9/2013\n", "", "٣/9/2013"]
 RARE_DATES = ["29/02/2012", "1/1/0001", "10/10/1582", "31/12/9999"]
 ODD_INTEGERS = ["+7", "007", "-0", "2147483647", "-2147483648", "0000000000012", "-3"]
@@ -27,12 +29,8 @@ VIEW = pa.struct({"page": pa.string(), "category_id": pa.int32(), "freq": pa.int
 VISIT = pa.struct(
     {"cookie": pa.string(), "date": pa.string(), "is_verified": pa.bool_(), "views": pa.list_(VIEW)}
 )
-NARROW_COLUMNS = {
-    "visits": pa.list_(VISIT),
-    **dict.fromkeys(
-        ["category_id", "range_days", "range_weeks", "range_months", "category_count"], pa.int32()
-    ),
-}
+SIZE_COLUMNS = ["range_days", "range_weeks", "range_months", "category_count"]
+TYPES = {"visits": pa.list_(VISIT), **dict.fromkeys(["category_id", *SIZE_COLUMNS], pa.int32())}
 
 
 class Dice(Random):
@@ -57,7 +55,7 @@ class Dice(Random):
         return self.rarely(UNLISTED_PAGES, self.choice(PAGES))
 
     def day(self) -> date:
-        return date(2013, 9, 20) - timedelta(self.choice([-1, 0, 1, 2, 3, 4, 13, 14, 29, 30, 45, 58]))
+        return date(2013, 9, 20) - timedelta(self.choice(AGES))
 
     def date_text(self) -> str:
         day = self.day()
@@ -72,7 +70,8 @@ class Dice(Random):
 
     def joined(self, separator: str, parts: list[str]) -> str:
         text = separator.join(parts) + self.rarely([separator, separator * 2], "", 0.1)
-        return self.rarely([text[: len(text) // 2], separator + text, f"{text}{separator}x"], text, 0.01)
+        damaged = [text[: len(text) // 2], separator + text, f"{text}{separator}x"]
+        return self.rarely(damaged, text, 0.01)
 
     def stored_history(self) -> str:
         def view() -> str:
@@ -93,11 +92,13 @@ class Dice(Random):
         return self.joined("|", self.some(visit, 3))
 
     def struct(self, **fields) -> dict | None:
-        return self.nullable({name: self.nullable(value, 0.01) for name, value in fields.items()}, 0.01)
+        members = {name: self.nullable(value, 0.01) for name, value in fields.items()}
+        return self.nullable(members, 0.01)
 
     def typed_visit(self) -> dict | None:
         def view() -> dict | None:
-            page, freq = self.rarely(["/\x02", "/$"], self.page(), 0.01), self.choice([1, -2, 2**31 - 1])
+            page = self.rarely(["/\x02", "/$"], self.page(), 0.01)
+            freq = self.choice([1, -2, 2**31 - 1])
             return self.struct(page=page, category_id=self.choice(CATEGORIES), freq=freq)
 
         return self.struct(
@@ -122,7 +123,7 @@ def store_cells(dice: Dice):
                     "value": dice.nullable(value),
                     "version": version,
                 }
-    yield {"row_key": "other-cells", "family": "crm", "qualifier": "note", "value": None, "version": -1}
+    yield {"row_key": "noted", "family": "crm", "qualifier": "note", "value": None, "version": -1}
 
 
 def page_hits(dice: Dice):
@@ -132,7 +133,7 @@ def page_hits(dice: Dice):
         )
         hit = {
             "hit_id": hit_id,
-            "client_id": dice.rarely([None, "0000000000", "newcomer", "client-1"], dice.client(), 0.7),
+            "client_id": dice.rarely(BUSY_CLIENTS, dice.client(), 0.7),
             "cookie": dice.rarely([None, "", "shared", "ｚ", "📶"], dice.cookie(), 0.8),
             "hit_time": time,
             "is_verified": dice.choice([True, False, False, None]),
@@ -156,10 +157,11 @@ def client_records(dice: Dice):
 
 
 def partner_rows(dice: Dice):
-    sent = [
-        (dice.rarely([None, "partner-only"], dice.client(), 0.1), dice.nullable(dice.partner_history()))
-        for _ in range(80)
-    ]
+    def row() -> tuple:
+        client = dice.rarely([None, "partner-only"], dice.client(), 0.1)
+        return client, dice.nullable(dice.partner_history())
+
+    sent = [row() for _ in range(80)]
     for row_id, (client, history) in enumerate([*sent, *sent[:15], ("no-visits", "")]):
         yield {"row_id": row_id, "client_id": client, "history": history}
 
@@ -197,7 +199,7 @@ def campaign_responses(dice: Dice):
 
 
 def advertisers(dice: Dice):
-    names = "advertiser activity dictionary as_of range_days range_weeks range_months category_count"
+    names = ["advertiser", "activity", "dictionary", "as_of", *SIZE_COLUMNS]
     for row in [
         ("defaults", "browse", "main", "20/09/2013", None, None, None, None),
         ("o'brien/${x}", "browse", "a/b=é", "1/9/2013", 1000, 1, 2, 1),
@@ -208,7 +210,7 @@ def advertisers(dice: Dice):
         ("bad-date", "browse", "main", "31/09/2013", 4, 2, 1, 100),
         ("too-wide", "browse", "main", "20/09/2013", 4, 2, 1, 1001),
     ]:
-        yield dict(zip(names.split(), row))
+        yield dict(zip(names, row))
 
 
 def events(dice: Dice):
@@ -241,5 +243,5 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         dice = Dice(seed)
         rows = list(make(dice))
         dice.shuffle(rows)
-        table = {name: pa.array([row[name] for row in rows], NARROW_COLUMNS.get(name)) for name in rows[0]}
+        table = {name: pa.array([row[name] for row in rows], TYPES.get(name)) for name in rows[0]}
         pq.write_table(pa.table(table), folder / f"{make.__name__}.parquet")

@@ -14,7 +14,7 @@ SCORE = "--as-of 2013-09-20 --category-count 1"
 
 @pytest.fixture
 def run(spark, tmp_path, capsys, awkward_dir):
-    """Runs a command line in which ``@name`` stands for ``--name`` and a small input of that kind."""
+    """Runs a command line in which ``@name`` stands for ``--name`` with a small input."""
     folder = tmp_path / "dictionaries" / "dictionary=main"
     folder.mkdir(parents=True)
     (folder / "map").write_text("/a;1\n")
@@ -33,7 +33,8 @@ def run(spark, tmp_path, capsys, awkward_dir):
     }
 
     def run_line(line: str) -> tuple[int, str]:
-        words = [f"--{word[1:]}={paths[word[1:]]}" if word[0] == "@" else word for word in line.split()]
+        inputs = {f"@{name}": f"--{name}={path}" for name, path in paths.items()}
+        words = [inputs.get(word, word) for word in line.split()]
         status = main([*words, "--output", str(tmp_path / "out")], spark)
         printed = capsys.readouterr()
         return status, printed.err if status else printed.out

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, plan_of, rows_of
 from warmtrail import schemas
-from warmtrail.operators.joins import BROADCAST_LIMIT_SETTING, look_up, measure_bytes
+from warmtrail.operators.joins import BROADCAST_LIMIT_SETTING, join_one, look_up, measure_bytes
 from warmtrail.operators.ordering import adjacent_pairs, top_per_group, with_place
 from warmtrail.operators.versions import flag_periods
 from warmtrail.session import session_settings
@@ -55,7 +55,8 @@ def test_the_top_of_each_group(rows, table):
         for key, group in groupby(sorted(rows), key=lambda row: row[0])
         for place, row in zip(range(1, 6), group)
     ]
-    assert rows_of(top_per_group(table, "key", "step", "step", 5), "key", "place", "step") == expected
+    best = top_per_group(table, "key", "step", "step", 5)
+    assert rows_of(best, "key", "place", "step") == expected
 
 
 @pytest.mark.parametrize("width", [1, 9, 10_000])
@@ -79,23 +80,33 @@ def test_flag_periods_are_joined_across_slices_of_any_width(spark, rows, width):
     assert rows_of(periods) == expected
 
 
-def test_a_lookup_table_is_broadcast_only_within_the_limit_and_a_hot_key_is_split(spark):
-    facts = spark.range(0, 60_000, numPartitions=8).selectExpr(
-        "id", "string(IF(id % 3 = 0, 0, id % 1000)) AS page"
-    )
-    table = spark.range(0, 1000).selectExpr("string(id % 500) AS page").groupBy("page").count()
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_keeps_every_row_and_spreads_hot_keys(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id % 1000 END"
+    facts = spark.range(400_000).selectExpr("id", f"{key} AS key")
+    table = spark.range(500).selectExpr("int(id) AS key", "-id AS value")
     settings = {
+        **MANY_PARTITIONS,
+        "spark.sql.shuffle.partitions": "64",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
-    results, plans, size = [], [], measure_bytes(table)
+    with session_settings(spark, settings):
+        joined = join_one(facts, table, ["key"], how)
+        digest = "count(*)", "bit_xor(xxhash64(*))"
+        assert rows_of(joined, *digest) == rows_of(facts.join(table, "key", how), *digest)
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        assert max(count for _, count in per_task.collect()) < 50_000
+
+
+def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, table):
+    labels = table.groupBy("key").count()
+    results, plans, size = [], [], measure_bytes(labels)
     for limit in (size, size - 1):
-        with session_settings(spark, {**settings, BROADCAST_LIMIT_SETTING: str(limit)}):
-            joined = look_up(facts, table, ["page"])
-            results.append(rows_of(joined))
+        settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: limit}
+        with session_settings(spark, settings):
+            joined = look_up(table, labels, ["key"])
             plans.append(plan_of(joined))
-    assert results[0] == results[1] and len(results[0]) == 60_000
-    assert "BroadcastHashJoin" in plans[0]
-    assert "Broadcast" not in plans[1] and "skew=true" in plans[1]
+            results.append(rows_of(joined))
+    assert results[0] == results[1] and len(results[0]) == 400
+    assert "BroadcastHashJoin [key" in plans[0]
+    assert "SortMergeJoin [key" in plans[1]

@@ -36,13 +36,13 @@ def test_segments_are_compact_and_can_be_assigned_again(spark, sample_dir, tmp_p
     means = np.array([profiles[labels == segment].mean(axis=0) for segment in range(8)])
     distances = ((profiles[:, np.newaxis] - means) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == labels) >= 0.95
-    assert ((profiles - means[labels]) ** 2).sum() <= 0.87 * profiles.var(axis=0).sum() * len(labels)
+    assert ((profiles - means[labels]) ** 2).mean(axis=0).sum() <= 0.87 * profiles.var(axis=0).sum()
 
     saved = jobs.load_segments(output.path)
     assert rows_of(segments.assign_segments(segments.interest_profiles(vectors), saved)) == assigned
 
 
-def test_components_carry_the_largest_variances_and_can_be_applied_again(spark, sample_dir, tmp_path):
+def test_components_carry_the_largest_variances_and_can_be_reused(spark, sample_dir, tmp_path):
     vectors = Site(spark, sample_dir).archived_vectors()
     output = jobs.learn_components(vectors, f"{tmp_path}/out")
     coordinates = np.array([row[1] for row in rows_of(output.table("coordinates"))])
@@ -76,7 +76,7 @@ def test_later_outcomes_have_no_influence_on_propensity(spark, awkward_dir, tmp_
         inputs = contacts, site.clients(), site.dictionary()
         results.append(jobs.learn_propensity(*inputs, f"{tmp_path}/{len(results)}", PARAMETERS))
     plain, flipped = (
-        dict(rows_of(output.table("predictions"), "contact_id", "probability")) for output in results
+        dict(rows_of(each.table("predictions"), "contact_id", "probability")) for each in results
     )
     assert plain and flipped == pytest.approx(plain)
     assert sum(output.report["true_rate"] for output in results) == pytest.approx(1)
@@ -84,10 +84,13 @@ def test_later_outcomes_have_no_influence_on_propensity(spark, awkward_dir, tmp_
 
 def test_fictive_clients_are_told_apart_on_held_out_folds(spark, sample_dir, tmp_path):
     site = Site(spark, sample_dir)
-    output = jobs.find_fictive_clients(site.clients(), site.dictionary(), f"{tmp_path}/out", PARAMETERS)
+    output = jobs.find_fictive_clients(
+        site.clients(), site.dictionary(), f"{tmp_path}/out", PARAMETERS
+    )
     predicted = output.table("predictions").toPandas()
     flags = connect(sample_dir).sql(
-        f"WITH {SCORED_STORE} SELECT client_id, is_fictive FROM scored JOIN readable USING (client_id)"
+        f"""WITH {SCORED_STORE}
+        SELECT client_id, is_fictive FROM scored JOIN readable USING (client_id)"""
     )
     assert sorted(zip(predicted.client_id, predicted.label)) == sorted(flags.fetchall())
     area = area_under_roc(predicted.label, predicted.probability)
@@ -96,11 +99,11 @@ def test_fictive_clients_are_told_apart_on_held_out_folds(spark, sample_dir, tmp
 
 
 def test_a_clients_own_flag_has_no_influence_on_its_probability(spark):
+    others = [
+        client(f"c{n}", *[visit(YESTERDAY)] * (n % 5), fictive=str(n % 3 == 0)) for n in range(30)
+    ]
     probabilities = []
     for flag in ("true", "false"):
-        others = [
-            client(f"c{n}", *[visit(YESTERDAY)] * (n % 5), fictive=str(n % 3 == 0)) for n in range(30)
-        ]
         clients = readable_clients(cells(spark, client("me", fictive=flag), *others))
         habits = behavior.client_behavior(clients, dictionary(spark, {"/a": 1}), PARAMETERS)
         probabilities += rows_of(behavior.predict_fictive(habits, 2).where("client_id = 'me'"))

@@ -5,7 +5,16 @@ import re
 import pytest
 
 from tests.builders import plan_of
-from warmtrail.queries import archive, audiences, dictionaries, histories, hits, scoring, store, traffic
+from warmtrail.queries import (
+    archive,
+    audiences,
+    dictionaries,
+    histories,
+    hits,
+    scoring,
+    store,
+    traffic,
+)
 
 # The start of the pattern that checks a whole history.
 HISTORY_CHECK = r"\A(?:(?:[^"

@@ -76,7 +76,8 @@ def test_records_reach_the_store_and_the_quarantine_once(spark, tmp_path):
 
 def test_scores_follow_cells_in_any_order_and_only_touched_clients_are_rescored(spark, tmp_path):
     def start_job(cells, *arguments):
-        return store_stream.stream_scores(cells, dictionary(spark, {"/a": 1}), PARAMETERS, *arguments)
+        entries = dictionary(spark, {"/a": 1})
+        return store_stream.stream_scores(cells, entries, PARAMETERS, *arguments)
 
     feed = Feed(spark, tmp_path, store_stream, schemas.CELLS, start_job)
     table = store_stream.live_scores(spark, feed.output)
@@ -132,7 +133,7 @@ def test_heat_follows_late_hits_and_cools_as_the_days_move_on(spark, tmp_path):
     feed.deliver(hit(5, "08-31 10:00", "c"))
     assert [row[2] for row in current()] == [1.0, 2.0, 1.0]
     feed.deliver(hit(6, "09-01 10:00", "c"))
-    assert current() == [("a", "2013-09-01", 1.0), ("b", "2013-09-01", 1.0), ("c", "2013-09-01", 8.0)]
+    assert current() == [(name, "2013-09-01", value) for name, value in zip("abc", [1, 1, 8])]
 
 
 def test_each_dictionary_line_and_each_unwritable_page_is_written_once(spark, tmp_path):

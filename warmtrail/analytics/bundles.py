@@ -76,7 +76,8 @@ def _count_candidates(
             for place, row in enumerate(holders)
         ]
         first, second = np.triu_indices(len(endings), k=1)
-        members = np.column_stack([np.tile(prefix, (len(first), 1)), endings[first], endings[second]])
+        prefixes = np.tile(prefix, (len(first), 1))
+        members = np.column_stack([prefixes, endings[first], endings[second]])
         if len(members):
             yield pa.record_batch(
                 {"members": as_lists(members.astype(np.int16)), "clients": np.concatenate(counts)}

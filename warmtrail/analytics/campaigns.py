@@ -15,7 +15,9 @@ def responders(contacts: DataFrame, campaign: str) -> DataFrame:
     return contacts.where(f"campaign = {literal(campaign)} AND responded").select("client_id")
 
 
-def campaign_lift(contacts: DataFrame, clients: DataFrame, parameters: ScoreParameters) -> DataFrame:
+def campaign_lift(
+    contacts: DataFrame, clients: DataFrame, parameters: ScoreParameters
+) -> DataFrame:
     """The response rate per campaign and band of heat on the sending day.
 
     ``lift`` is that rate over the whole campaign's, or null if nobody responded to the campaign.

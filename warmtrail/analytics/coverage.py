@@ -70,9 +70,10 @@ def dictionary_impact(
             f"fault AS {side}_fault",
         )
     faults = ("min(old_fault) AS old_fault", "min(new_fault) AS new_fault")
+    moves = "stack(2, old_slot, -bigint(freq), new_slot, bigint(freq)) AS (slot, move)"
     per_slot = (
         activity.where("old_slot IS DISTINCT FROM new_slot OR coalesce(old_fault, new_fault) >= 0")
-        .selectExpr("*", "stack(2, old_slot, -bigint(freq), new_slot, bigint(freq)) AS (slot, move)")
+        .selectExpr("*", moves)
         .groupBy("client_id", "slot")
         .agg(*columns("sum(IF(slot IS NULL, 0, move)) AS difference", *faults))
     )

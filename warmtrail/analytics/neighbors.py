@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from warmtrail.functions.sql import columns
-from warmtrail.operators.matrices import as_lists, as_matrix
+from warmtrail.operators.matrices import as_matrix
 from warmtrail.operators.ordering import with_place
 from warmtrail.parameters import CATEGORY_COUNT
 
@@ -53,10 +53,12 @@ def similar_clients(
     def match(members: pa.Table) -> pa.Table:
         return _best_matches(members, count, category_count)
 
-    matches = placed.selectExpr("*", block).groupBy("ordering", "block").applyInArrow(match, _MATCHES)
     best = f"slice(sort_array(array_distinct(flatten(collect_list(matches))), false), 1, {count})"
     return (
-        matches.groupBy("client_id")
+        placed.selectExpr("*", block)
+        .groupBy("ordering", "block")
+        .applyInArrow(match, _MATCHES)
+        .groupBy("client_id")
         .agg(*columns(f"{best} AS best"))
         .selectExpr("client_id", "posexplode(best) AS (pos, match)")
         .selectExpr("client_id", "pos + 1 AS place", "match.neighbor_id", "match.similarity")
@@ -95,7 +97,8 @@ def _strongest_slots(strengths: np.ndarray) -> pa.Array:
 
 def _best_matches(members: pa.Table, count: int, category_count: int) -> pa.Table:
     """For each client of one block, the ``count`` most similar others in that block."""
-    ids, slots, weights = (members[name].combine_chunks() for name in ("client_id", "slots", "weights"))
+    [block] = members.combine_chunks().to_batches()
+    ids, slots, weights = block["client_id"], block["slots"], block["weights"]
     profiles = np.zeros((len(ids), category_count))
     rows = np.repeat(np.arange(len(ids)), slots.value_lengths().to_numpy())
     profiles[rows, slots.flatten().to_numpy()] = weights.flatten().to_numpy()
@@ -109,4 +112,5 @@ def _best_matches(members: pa.Table, count: int, category_count: int) -> pa.Tabl
     pairs = pa.StructArray.from_arrays(
         [exact.ravel(), ids.take(best.ravel())], names=["similarity", "neighbor_id"]
     )
-    return pa.table({"client_id": ids, "matches": pa.ListArray.from_arrays(as_lists(best).offsets, pairs)})
+    offsets = np.arange(len(ids) + 1, dtype=np.int32) * count
+    return pa.table({"client_id": ids, "matches": pa.ListArray.from_arrays(offsets, pairs)})

@@ -62,8 +62,8 @@ def estimate_overlap(sketches: DataFrame, category_count: int = CATEGORY_COUNT)
         )
     )
     others = sketches.selectExpr("category AS category_b", "sketch AS b")
-    paired = look_up(wanted, others, ["category_b"], "inner", category_count * _OVERLAP_SKETCH_BYTES)
-    return paired.selectExpr(
+    most_bytes = category_count * _OVERLAP_SKETCH_BYTES
+    return look_up(wanted, others, ["category_b"], "inner", most_bytes).selectExpr(
         "category_a",
         "category_b",
         f"theta_sketch_estimate(theta_union(a, b, {_OVERLAP_PRECISION})) AS union_estimate",

@@ -22,7 +22,8 @@ def slot_statistics(vectors: DataFrame) -> DataFrame:
 
     def overflow_safe(aggregate: str) -> str:
         scaled = f"{aggregate}(value / {literal(_SCALE)}) * {literal(_SCALE)}"
-        return f"IF(greatest(max(value), -min(value)) > {literal(_HUGE)}, {scaled}, {aggregate}(value))"
+        is_huge = f"greatest(max(value), -min(value)) > {literal(_HUGE)}"
+        return f"IF({is_huge}, {scaled}, {aggregate}(value))"
 
     return (
         _slot_values(vectors)

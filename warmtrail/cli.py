@@ -130,9 +130,9 @@ def _score_advertisers(spark: SparkSession, args: Namespace) -> Report:
 @_command("score-with-partner", "store", "partner-rows", "dictionary", "output", *_SCORE, "strict")
 def _score_with_partner(spark: SparkSession, args: Namespace) -> Report:
     """Score clients on their stored visits and the partner's together."""
-    rows, entries = read_table(spark, args.partner_rows, schemas.PARTNER_ROWS), _entries(spark, args)
+    rows = read_table(spark, args.partner_rows, schemas.PARTNER_ROWS)
     return scoring.score_store_with_partner(
-        spark, args.store, rows, entries, args.output, _parameters(args), args.strict
+        spark, args.store, rows, _entries(spark, args), args.output, _parameters(args), args.strict
     ).report
 
 
@@ -146,7 +146,7 @@ def _score_hits(spark: SparkSession, args: Namespace) -> Report:
 @_command("rescore", "records", "store", "dictionary", "score-table", "output", *_SCORE)
 def _rescore(spark: SparkSession, args: Namespace) -> Report:
     """Upsert client records and bring a score table up to date, creating it if need be."""
-    records, entries = read_table(spark, args.records, schemas.CLIENT_RECORDS), _entries(spark, args)
+    records, entries = spark.read.parquet(args.records), _entries(spark, args)
     return rescoring.write_and_rescore(
         records, args.store, entries, args.score_table, args.output, _parameters(args)
     ).report
@@ -169,8 +169,9 @@ def _build_dictionary(spark: SparkSession, args: Namespace) -> Report:
 @_command("refresh-dictionary", "store", "dictionary", "output", "strict")
 def _refresh_dictionary(spark: SparkSession, args: Namespace) -> Report:
     """Write a dictionary anew, extended by the viewed pages that it lacks."""
-    entries = _entries(spark, args)
-    return dictionary.refresh_dictionary(spark, args.store, entries, args.output, args.strict).report
+    return dictionary.refresh_dictionary(
+        spark, args.store, _entries(spark, args), args.output, args.strict
+    ).report
 
 
 @_command("snapshot", "store", "output")
@@ -217,13 +218,15 @@ def _stream_scores(spark: SparkSession, args: Namespace) -> Report:
 @_command("stream-visits", "hits", *_STREAM)
 def _stream_visits(spark: SparkSession, args: Namespace) -> Report:
     """Maintain a table of visits from arriving hits."""
-    return _await(stream_visits(_hit_stream(spark, args), args.output, StreamOptions(args.interval)))
+    options = StreamOptions(args.interval)
+    return _await(stream_visits(_hit_stream(spark, args), args.output, options))
 
 
 @_command("stream-heat", "hits", *_STREAM)
 def _stream_heat(spark: SparkSession, args: Namespace) -> Report:
     """Keep every client's heat current as hits arrive."""
-    return _await(stream_heat(_hit_stream(spark, args), args.output, StreamOptions(args.interval)))
+    options = StreamOptions(args.interval)
+    return _await(stream_heat(_hit_stream(spark, args), args.output, options))
 
 
 @_command("stream-traffic", "hits", "dictionary", *_STREAM)

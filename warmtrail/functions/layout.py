@@ -8,7 +8,11 @@ from dataclasses import dataclass
 from warmtrail.functions.parsing import FLAG_PATTERN, integer_pattern
 from warmtrail.functions.sql import Sql, contains_any, identifier, literal, matches
 
-_TYPE_PATTERNS = {"int": integer_pattern(32), "bigint": integer_pattern(64), "boolean": FLAG_PATTERN}
+_TYPE_PATTERNS = {
+    "int": integer_pattern(32),
+    "bigint": integer_pattern(64),
+    "boolean": FLAG_PATTERN,
+}
 
 
 @dataclass(frozen=True)

@@ -96,7 +96,7 @@ def is_score_line(line: Sql, width: int) -> Sql:
 
 
 def log_scaled(vector: Sql) -> Sql:
-    """``ln(1 + x)`` of each number, negatives as 0, so that a few robots do not outweigh the rest."""
+    """``ln(1 + x)`` of each number, negatives as 0, so that robots do not outweigh the rest."""
     return f"transform({vector}, x -> IF(x > 0, log1p(x), 0D))"
 
 

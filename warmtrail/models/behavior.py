@@ -1,7 +1,9 @@
 """Models of how clients browse, whatever they browse: fictitious accounts, robots, bad trackers."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,12 +94,14 @@ def predict_fictive(behavior: DataFrame, folds: int = 3) -> DataFrame:
         )
     )
 
+    @inheritable_thread_target(behavior.sparkSession)
     def predict(fold: int) -> DataFrame:
         others = examples.where(f"fold != {fold}")
         model = fit_classifier(others, len(_FICTIVE_INPUTS), _FICTIVE_PENALTY)
         return with_probability(examples.where(f"fold = {fold}").drop("fold"), model)
 
-    return reduce(DataFrame.union, map(predict, range(folds)))
+    with ThreadPoolExecutor(max_workers=folds) as side_by_side:
+        return reduce(DataFrame.union, side_by_side.map(predict, range(folds)))
 
 
 def rank_unusual(behavior: DataFrame, threshold: float = 6.0) -> DataFrame:
@@ -115,10 +119,10 @@ def rank_unusual(behavior: DataFrame, threshold: float = 6.0) -> DataFrame:
     )
     with cached(signals):
         percentiles = (f"percentile_approx({name}, array(0.5, 0.95))" for name in SIGNALS)
-        usual = signals.selectExpr(*percentiles).first()
+        usual = [found or (0.0, 0.0) for found in signals.selectExpr(*percentiles).first()]
         excesses = signals.selectExpr(
             f"* EXCEPT ({', '.join(SIGNALS)})",
-            *(f"{_excess(name, *(found or (0.0, 0.0)))} AS {name}" for name, found in zip(SIGNALS, usual)),
+            *(f"{_excess(name, *found)} AS {name}" for name, found in zip(SIGNALS, usual)),
         )
         largest = ", ".join(f"struct({name} AS excess, '{name}' AS name)" for name in SIGNALS)
         judged = excesses.selectExpr(

@@ -33,9 +33,9 @@ def predict_page_categories(hits: DataFrame, dictionary: DataFrame) -> DataFrame
 
 def _with_folders(pages: DataFrame) -> DataFrame:
     """One row per leading part of the path, from the empty one, which all pages share, to all."""
+    folders = "transform(sequence(0, size(parts)), n -> xxhash64(n, slice(parts, 1, n)))"
     return pages.selectExpr("*", "split(lower(trim(page)), '[/?#;]') AS parts").selectExpr(
-        "* EXCEPT (parts)",
-        "explode(transform(sequence(0, size(parts)), n -> xxhash64(n, slice(parts, 1, n)))) AS folder",
+        "* EXCEPT (parts)", f"explode({folders}) AS folder"
     )
 
 
@@ -56,10 +56,10 @@ def _folder_votes(unmapped: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _neighbor_votes(labelled: DataFrame) -> DataFrame:
-    stops = labelled.selectExpr("*", "struct(IF(category IS NULL, page, NULL) AS page, category) AS stop")
+    stop = "struct(IF(category IS NULL, page, NULL) AS page, category) AS stop"
     both_ways = "stack(2, source.page, target.category, target.page, source.category)"
     return (
-        moves(stops, "stop")
+        moves(labelled.selectExpr("*", stop), "stop")
         .selectExpr(f"{both_ways} AS (page, category)")
         .where("page IS NOT NULL AND category IS NOT NULL")
         .groupBy("page", "category")

@@ -23,11 +23,9 @@ def propensity_examples(contact_scores: DataFrame, category_count: int) -> DataF
     bucket = f"pmod(hash(campaign), {_CAMPAIGN_BUCKETS})"
     campaign = f"""array_repeat(0D, {bucket}), array(1D),
         array_repeat(0D, {_CAMPAIGN_BUCKETS - 1} - {bucket})"""
-    return contact_scores.selectExpr(
-        "*",
-        f"{dense_slots('totals', category_count)} AS slots",
-        "aggregate(map_values(totals), 0D, (volume, total) -> volume + greatest(total, 0)) AS volume",
-    ).selectExpr(
+    volume = "aggregate(map_values(totals), 0D, (sum, total) -> sum + greatest(total, 0))"
+    slots = dense_slots("totals", category_count)
+    return contact_scores.selectExpr("*", f"{slots} AS slots", f"{volume} AS volume").selectExpr(
         "contact_id",
         "client_id",
         "sent_on",

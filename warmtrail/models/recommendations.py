@@ -13,6 +13,8 @@ from warmtrail.operators.activity import label_activity, packed_activity
 from warmtrail.operators.matrices import as_indicators, cooccurrence, symmetric_matrix
 from warmtrail.operators.scoring import score_status
 
+_RECOMMENDATIONS = "client_id string, place int, category int, succeeded boolean"
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -85,4 +87,4 @@ def recommend(interests: DataFrame, recommender: Recommender, count: int = 5) ->
                 }
             )
 
-    return interests.mapInArrow(choose, "client_id string, place int, category int, succeeded boolean")
+    return interests.mapInArrow(choose, _RECOMMENDATIONS)

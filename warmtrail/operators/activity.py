@@ -4,7 +4,7 @@ There is a row for each view, for each visit without views and for each client w
 a single pass of aggregation sees everything and loses nobody.
 
 =============  ===================================================================
-is_readable    False if the row shows that the client's history cannot be read.
+defect         Why the client cannot be read, if this row shows that; else null.
 opens_visit    True on exactly one row of each visit.
 date           The visit's date as stored; ``visit_date`` is the parsed day or null.
 page, freq     The view, or null on a row without one.
@@ -27,7 +27,7 @@ from warmtrail.operators.dictionary import with_category
 # What keeps a client from being scored, gravest first: its name, its test and what to show for it.
 # The column `fault` holds a position in this list.
 FAULTS = (
-    ("unreadable", "NOT is_readable", "NULL"),
+    ("unreadable", "defect IS NOT NULL", "defect"),
     ("bad_date", "opens_visit AND visit_date IS NULL", "date"),
     ("unknown_page", "page IS NOT NULL AND category IS NULL", "page"),
 )
@@ -36,18 +36,19 @@ _OPENS_VISIT = "visit_pos IS NOT NULL AND coalesce(view_pos, 0) = 0 AS opens_vis
 
 
 def packed_activity(clients: DataFrame, layout: Layout = STORED_VISITS) -> DataFrame:
-    """The activity in a packed ``history``, which is well formed, or null for an unreadable one."""
-    marked = clients.selectExpr("*", "history IS NOT NULL AS is_readable")
-    return views_of(marked, layout, keep_empty=True).selectExpr("*", _OPENS_VISIT)
+    """The activity in a well formed, packed ``history``."""
+    views = views_of(clients, layout, keep_empty=True)
+    return views.selectExpr("*", _OPENS_VISIT, "string(NULL) AS defect")
 
 
 def stored_activity(clients: DataFrame) -> DataFrame:
     """The activity of :func:`~warmtrail.operators.clients.stored_clients`, readable or not."""
-    return packed_activity(
-        clients.selectExpr(
-            "* EXCEPT (history, status)", "IF(status = 'ok', history, NULL) AS history"
-        )
+    readable_part = clients.selectExpr(
+        "* EXCEPT (history, status)",
+        "IF(status = 'ok', NULL, status) AS defect",
+        "IF(status = 'ok', history, NULL) AS history",
     )
+    return views_of(readable_part, keep_empty=True).selectExpr("*", _OPENS_VISIT)
 
 
 def nested_activity(records: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +67,7 @@ def nested_activity(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     has_view = "view.page IS NOT NULL AND view.freq IS NOT NULL"
     return visits.selectExpr("*", "posexplode_outer(views) AS (view_pos, view)").selectExpr(
         *keys,
-        f"has_lists AND (view_pos IS NULL OR {has_view}) AS is_readable",
+        f"IF(has_lists AND (view_pos IS NULL OR {has_view}), NULL, 'null_value') AS defect",
         _OPENS_VISIT,
         "date",
         "visit_date",

@@ -37,8 +37,8 @@ def merge_visits(cells: DataFrame, visits: DataFrame, cell_limit: int = CELL_LIM
 
     A visit whose cookie and day are already stored is skipped, so merging twice adds nothing.
 
-    The size of each new history is summed before any text is gathered. Only clients that stay
-    within ``cell_limit`` bytes have their visits brought together, which bounds every group.
+    The size of each new history is summed before any text is gathered. Only clients whose new
+    visits fit in ``cell_limit`` bytes have them brought together, which bounds every group.
     """
     visits = checkpoint(visits.select(*VISIT_KEY, "packed"))
     stored = checkpoint(_stored_histories(cells, visits))
@@ -47,11 +47,14 @@ def merge_visits(cells: DataFrame, visits: DataFrame, cell_limit: int = CELL_LIM
     repeats = checkpoint(visits.select(*VISIT_KEY).join(known, list(VISIT_KEY), "semi"))
     fresh = look_up(visits, repeats, VISIT_KEY, "anti")
     verdicts = checkpoint(_verdicts(stored, fresh, cell_limit))
-    refusals = verdicts.where(_IS_REFUSED).selectExpr("client_id", "status AS reason")
-    judged = look_up(fresh, refusals, ["client_id"])
 
+    oversized = verdicts.where(f"added_bytes > {cell_limit + 1}").select("client_id")
     in_order = "sort_array(collect_list(struct(visit_date, cookie, packed))).packed AS added"
-    additions = judged.where("reason IS NULL").groupBy("client_id").agg(*columns(in_order))
+    additions = (
+        look_up(fresh, oversized, ["client_id"], "anti")
+        .groupBy("client_id")
+        .agg(*columns(in_order))
+    )
     histories = (
         verdicts.join(stored, "client_id")
         .join(additions, "client_id", "left")
@@ -62,7 +65,8 @@ def merge_visits(cells: DataFrame, visits: DataFrame, cell_limit: int = CELL_LIM
             f"IF({_IS_REFUSED}, NULL, concat_ws({_SEPARATOR}, history, added)) AS history",
         )
     )
-    return Merge(histories, judged.where("reason IS NOT NULL"))
+    refusals = verdicts.where(_IS_REFUSED).selectExpr("client_id", "status AS reason")
+    return Merge(histories, look_up(fresh, refusals, ["client_id"], "inner"))
 
 
 def histories_to_cells(histories: DataFrame, version: int) -> DataFrame:
@@ -92,7 +96,7 @@ def _stored_histories(cells: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _verdicts(stored: DataFrame, fresh: DataFrame, cell_limit: int) -> DataFrame:
-    """Each client's status, from sizes alone. Every visit but a history's first costs a separator."""
+    """Each client's status, from sizes alone. All visits but the very first cost a separator."""
     growth = fresh.groupBy("client_id").agg(
         *columns("count(*) AS added_visits", "sum(octet_length(packed) + 1) AS added_bytes")
     )
@@ -104,5 +108,8 @@ def _verdicts(stored: DataFrame, fresh: DataFrame, cell_limit: int) -> DataFrame
         WHEN added_visits IS NULL THEN 'unchanged'
         ELSE 'appended' END"""
     return stored.join(growth, "client_id", "left").selectExpr(
-        "client_id", "coalesce(added_visits, 0) AS added_visits", f"{status} AS status"
+        "client_id",
+        "coalesce(added_visits, 0) AS added_visits",
+        "added_bytes",
+        f"{status} AS status",
     )

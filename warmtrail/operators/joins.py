@@ -1,29 +1,60 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+
+In all of them ``table`` has at most one row per key, and ``how`` is ``inner``, ``left``, ``semi``
+or ``anti``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warmtrail.functions.sql import identifier
+from warmtrail.functions.sql import Sql, identifier
 
 BROADCAST_LIMIT_SETTING = "spark.warmtrail.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 256 * 2**20
+DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 # What a field costs in a broadcast hash table, beyond the bytes of its text.
-_FIELD_OVERHEAD = 24
+_FIELD_OVERHEAD = 32
+
+# A key gets one salt for this many rows, up to a number that fills a large cluster.
+_ROWS_PER_SALT = 10_000
+_MOST_SALTS = 8192
+
+# Only the hottest keys are salted, which bounds their broadcast list. Every other key then has
+# less than one in this many of the rows, and is joined as it is.
+_MOST_SALTED_KEYS = 10_000
 
 
 def join_one(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``facts`` to a ``table`` of any size that has at most one row per key.
+    """Join ``facts`` to a ``table`` of any size, salting the keys that are hot among the facts.
 
-    Adaptive execution splits the partition of a hot key over many tasks, but only if both sides
-    come straight from a shuffle. A table just aggregated on the join key would not, so it is
-    rebalanced first. Pre-aggregate instead if the next step groups by the same key.
+    A hot key's facts are dealt out by a hash of their content, so a retried task deals the same
+    way, and its row of the table is repeated once per salt. ``facts`` is read twice.
     """
-    return facts.join(table.hint("rebalance"), list(on), how)
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a salted join cannot be {how!r}")
+    key = f"xxhash64({', '.join(f'string({identifier(name)})' for name in on)}) AS _key"
+    hot_keys = F.broadcast(
+        facts.selectExpr(key)
+        .groupBy("_key")
+        .count()
+        .where(f"count > {_ROWS_PER_SALT}")
+        .orderBy(F.desc("count"), "_key")
+        .limit(_MOST_SALTED_KEYS)
+        .selectExpr("_key", f"int(least(ceil(count / {_ROWS_PER_SALT}), {_MOST_SALTS})) AS _salts")
+    )
+
+    def salted(frame: DataFrame, salt: Sql) -> DataFrame:
+        keyed = frame.selectExpr("*", key).join(hot_keys, "_key", "left")
+        return keyed.selectExpr("* EXCEPT (_key, _salts)", f"{salt} AS _salt")
+
+    content = ", ".join(identifier(name) for name, kind in facts.dtypes if "map<" not in kind)
+    dealt = salted(facts, f"pmod(hash({content}), coalesce(_salts, 1))")
+    repeated = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def look_up(
@@ -37,12 +68,15 @@ def look_up(
 
     The table is measured, unless the caller knows ``table_bytes``. It is broadcast if that is
     within the session's ``spark.warmtrail.broadcastLimitBytes``, and else goes to :func:`join_one`.
+    A stream's keys cannot be counted ahead, so there the size of a batch bounds a hot key instead.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if table_bytes is None:
         table_bytes = measure_bytes(table)
     if table_bytes <= limit:
         return facts.join(F.broadcast(table), list(on), how)
+    if facts.isStreaming:
+        return facts.join(table, list(on), how)
     return join_one(facts, table, on, how)
 
 

@@ -30,8 +30,8 @@ def with_place(frame: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     sizes = dict(laid_out.groupBy("_part").count().collect())
     in_order = (sizes.get(part, 0) for part in range(max(sizes, default=0)))
     starts = ", ".join(f"{start}L" for start in accumulate(in_order, initial=1))
-    placed = laid_out.selectExpr("* EXCEPT (_part, _row)", f"array({starts})[_part] + _row AS place")
-    return placed, sum(sizes.values())
+    place = f"array({starts})[_part] + _row AS place"
+    return laid_out.selectExpr("* EXCEPT (_part, _row)", place), sum(sizes.values())
 
 
 def top_per_group(frame: DataFrame, group: str, member: str, order: Sql, count: int) -> DataFrame:

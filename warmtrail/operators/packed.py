@@ -35,7 +35,9 @@ def unpack(
     """
     text = identifier(column)
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    fields = [f"{layout.field_value('_parts', name)} AS {identifier(name)}" for name in layout.fields]
+    fields = [
+        f"{layout.field_value('_parts', name)} AS {identifier(name)}" for name in layout.fields
+    ]
     return (
         frame.selectExpr(
             "*", f"{explode}({layout.split_records(text)}) AS ({identifier(position)}, _record)"

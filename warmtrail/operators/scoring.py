@@ -133,15 +133,16 @@ def category_profiles(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
     activity = label_activity(stored_activity(stored_clients(cells)), dictionary)
     per_category = (
         activity.selectExpr("*", "IF(category IS NULL, page, NULL) AS unknown_page")
-        .groupBy("client_id", "is_readable", "category", "unknown_page")
+        .groupBy("client_id", "defect", "category", "unknown_page")
         .agg(*columns("sum(freq) AS total_freq"))
     )
     reason = """CASE
-        WHEN NOT every(is_readable) THEN 'unreadable'
+        WHEN min(defect) IS NOT NULL THEN 'unreadable'
         WHEN min(unknown_page) IS NOT NULL THEN 'unknown_page' END"""
     profile = "collect_list(struct(category, total_freq)) FILTER (WHERE category IS NOT NULL)"
+    detail = "min(coalesce(defect, unknown_page))"
     return per_category.groupBy("client_id").agg(
-        *columns(f"{reason} AS reason", "min(unknown_page) AS detail", f"{profile} AS profile")
+        *columns(f"{reason} AS reason", f"{detail} AS detail", f"{profile} AS profile")
     )
 
 

@@ -26,11 +26,13 @@ def build_dictionary(
     several categories is loaded with its largest. Unreadable ``clients`` and ``pages`` that would
     corrupt a line are quarantined.
     """
-    clients = stored_clients(read_store(spark, store_path))
-    activity = stored_activity(clients.selectExpr("*", "IF(status = 'ok', NULL, status) AS reason"))
+    activity = stored_activity(stored_clients(read_store(spark, store_path)))
     # One pass finds both the pairs and the unreadable clients; only this small result is cached.
     findings = activity.selectExpr(
-        "page", "category_id AS category", "IF(is_readable, NULL, client_id) AS client_id", "reason"
+        "page",
+        "category_id AS category",
+        "IF(defect IS NULL, NULL, client_id) AS client_id",
+        "defect AS reason",
     ).distinct()
     with new_output(spark, output_path, strict) as output, cached(findings):
         unreadable = findings.where("reason IS NOT NULL").select("client_id", "reason")

@@ -54,7 +54,8 @@ def score_hit_log(
             .selectExpr("hit_id", f"{IS_COMPLETE} AS is_complete")
             .distinct()
             .selectExpr(
-                "count_if(NOT is_complete) AS skipped_hits", "count_if(is_complete) AS unmapped_hits"
+                "count_if(NOT is_complete) AS skipped_hits",
+                "count_if(is_complete) AS unmapped_hits",
             )
         )
         output.report.update(unused.first().asDict())

@@ -76,8 +76,8 @@ def learn_propensity(
         fitted = propensity.fit_propensity(examples.where(is_earlier), parameters.category_count)
         fitted.save(output.folder(MODEL))
         saved = LogisticRegressionModel.load(output.folder(MODEL))
-        output.write_table("predictions", with_probability(examples.where(f"NOT {is_earlier}"), saved))
-        output.report.update(quality(output.table("predictions")))
+        predictions = with_probability(examples.where(f"NOT {is_earlier}"), saved)
+        output.report.update(quality(output.write_table("predictions", predictions)))
     return output
 
 
@@ -87,8 +87,8 @@ def find_fictive_clients(
     """Write held-out ``predictions`` of which clients are fictitious, and report their quality."""
     with new_output(clients.sparkSession, output_path) as output:
         habits = behavior.client_behavior(clients, dictionary, parameters)
-        output.write_table("predictions", behavior.predict_fictive(habits))
-        output.report.update(quality(output.table("predictions")))
+        predictions = behavior.predict_fictive(habits)
+        output.report.update(quality(output.write_table("predictions", predictions)))
     return output
 
 

@@ -1,7 +1,7 @@
 """The folder that a job publishes: its tables or lines, its quarantine and its report."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 
 from warmtrail.errors import BadRecordError
 from warmtrail.sources import files, text
-from warmtrail.sources.tables import read_table
+from warmtrail.sources.tables import publish_once, read_table
 
 LINES = "lines"
 QUARANTINE = "quarantine"
 REPORT = "report.json"
 
+_RUN = "run.json"
 _SHOWN_CHARACTERS = 4096
 
 log = logging.getLogger(__name__)
@@ -103,5 +104,15 @@ def finished_output(spark: SparkSession, path: str) -> JobOutput | None:
     return output
 
 
+def claim_folder(spark: SparkSession, path: str, arguments: Mapping[str, Any]) -> None:
+    """Note the ``arguments`` of a job that can be resumed, or check them against those noted."""
+    folder, wanted = f"{path}/arguments", {name: str(value) for name, value in arguments.items()}
+    publish_once(spark, folder, lambda new: files.write_json(spark, f"{new}/{_RUN}", wanted))
+    noted = files.read_json(spark, f"{folder}/{_RUN}")
+    if noted != wanted:
+        raise FileExistsError(f"{path} already holds a run with other arguments: {noted}")
+
+
 def _describe(row: Row) -> str:
-    return ", ".join(f"{name}={value!r:.{_SHOWN_CHARACTERS}}" for name, value in row.asDict().items())
+    values = row.asDict().items()
+    return ", ".join(f"{name}={value!r:.{_SHOWN_CHARACTERS}}" for name, value in values)

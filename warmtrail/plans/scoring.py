@@ -1,5 +1,6 @@
 """Jobs that score clients and check score files."""
 
+from dataclasses import asdict
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from warmtrail.operators.score_files import parse_score_lines
 from warmtrail.operators.scorers import Parameters, Scorer
 from warmtrail.parameters import CATEGORY_COUNT, DEFAULT_SIZES, ScoreParameters
 from warmtrail.plans.dictionary import build_dictionary
-from warmtrail.plans.output import LINES, JobOutput, finished_output, new_output
+from warmtrail.plans.output import LINES, JobOutput, claim_folder, finished_output, new_output
 from warmtrail.sources import files
 from warmtrail.sources.scratch import cached
 from warmtrail.sources.store import read_store
@@ -154,9 +155,13 @@ def rebuild_and_score(
     """Derive the dictionary, score the store with it, and read the scores back.
 
     The stages publish ``dictionary``, ``scores`` and ``readback`` under ``output_path``. After a
-    stop, call this again with the same arguments: finished stages are kept. Returns the output of
-    the scoring stage, with the figures of all three stages in its report.
+    stop, call this again: finished stages are kept. Returns the output of the scoring stage, with
+    the figures of all three stages in its report.
+
+    Raises:
+        FileExistsError: ``output_path`` holds a run on another store or with other parameters.
     """
+    claim_folder(spark, output_path, {"store": store_path, **asdict(parameters)})
     dictionary_path, scores_path, readback_path = (
         f"{output_path}/{stage}" for stage in ("dictionary", "scores", "readback")
     )

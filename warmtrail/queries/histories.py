@@ -42,8 +42,9 @@ def custom_layout_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the partner's histories from the partner's layout, and list their views."""
     site = Site(spark, data_dir)
     output = import_histories(site.partner_rows(), PARTNER_VISITS, site.scratch("partner"))
-    return clients.flatten_views(output.table("records")).selectExpr(
-        "row_id", "visit_pos", "view_pos", "client_id", "date AS date_text", "cookie", "page", "freq"
+    views = clients.flatten_views(output.table("records")).withColumnRenamed("date", "date_text")
+    return views.select(
+        "row_id", "visit_pos", "view_pos", "client_id", "date_text", "cookie", "page", "freq"
     )
 
 

@@ -68,10 +68,10 @@ def rescore_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the waiting records to the store, rescore just their clients, and show what changed."""
     site = Site(spark, data_dir)
     table, output = site.scratch("score-table"), site.scratch("rescore")
-    report = rescoring.write_and_rescore(
+    batch = rescoring.write_and_rescore(
         site.records(), site.working_store(), site.dictionary(), table, output, PARAMETERS
-    ).report
-    scores = rescoring.scores_with_change(rescoring.score_table(spark, table), report["score_batch"])
+    ).report["score_batch"]
+    scores = rescoring.scores_with_change(rescoring.score_table(spark, table), batch)
     return as_lines(scores, "client_id", "change", "status")
 
 

@@ -56,7 +56,8 @@ WITH {STORE}, {DICTIONARIES},
     {shared.scores(source='combined_')}
 SELECT client_id, coalesce(added, 0) AS partner_visits, status, heat, line
 FROM scores
-LEFT JOIN (SELECT client_id, count(*) AS added FROM partner_visits GROUP BY ALL) USING (client_id)"""
+LEFT JOIN (SELECT client_id, count(*) AS added FROM partner_visits GROUP BY ALL)
+USING (client_id)"""
 
 RESCORE_CHANGED = f"""
 WITH before AS ({SCORE_CLIENTS}),

@@ -17,7 +17,8 @@ def stream_write_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting records into a copy of the store, batch by batch."""
     site = Site(spark, data_dir)
     records, target = _replay(site, "client_records", schemas.CLIENT_RECORDS), site.working_store()
-    store.stream_records(records, target, site.scratch("stream"), _options(spark)).awaitTermination()
+    stream = store.stream_records(records, target, site.scratch("stream"), _options(spark))
+    stream.awaitTermination()
     return current_cells(read_store(spark, target))
 
 

@@ -37,7 +37,7 @@ ADVERTISERS = (
     " range_weeks int, range_months int, category_count int"
 )
 
-# `totals` holds the non-zero category totals; `detail` names the date or page that blocked a score.
+# `totals` holds the non-zero category totals; `detail` says just what blocked a score.
 SCORES = "client_id string, status string, detail string, heat double, totals map<int, bigint>"
 
 

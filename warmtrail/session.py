@@ -6,15 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Joins on hot keys rely on adaptive execution to split their oversized partitions.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # A shuffled byte of packed history unpacks into a lot of work, so tasks should stay small.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    # Lets cached results be coalesced too, so that small ones are not written as many tiny files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Iterative jobs leave a checkpoint per step; Spark drops those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }

@@ -7,8 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warmtrail.session import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, a small cached result keeps every shuffle partition and is written as tiny files.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nobody has used yet, in the cluster's shared checkpoint folder."""
@@ -25,9 +30,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while a block runs several actions on it.
 
-    The lineage stays, so Spark recomputes whatever a lost executor held.
+    The lineage stays, so Spark recomputes whatever a lost executor held. A frame that the caller
+    has cached already is left cached.
     """
-    frame.persist()
+    if frame.is_cached:
+        yield frame
+        return
+    with session_settings(frame.sparkSession, _COALESCE_CACHED):
+        frame.persist()
     try:
         yield frame
     finally:

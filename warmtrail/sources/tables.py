@@ -52,8 +52,8 @@ class KeyedTable:
     def next_batch(self) -> int:
         """A batch number above all that are in use."""
         names = files.child_names(self.spark, self.path)
-        used = [name.removeprefix(_BATCH_PREFIX) for name in names if name.startswith(_BATCH_PREFIX)]
-        return max(map(int, used), default=-1) + 1
+        folders = [name for name in names if name.startswith(_BATCH_PREFIX)]
+        return max((int(name.removeprefix(_BATCH_PREFIX)) for name in folders), default=-1) + 1
 
     def history(self) -> DataFrame:
         """Every row ever upserted, with its ``batch``."""

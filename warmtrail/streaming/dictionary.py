@@ -11,19 +11,20 @@ from warmtrail.sources.text import read_lines, write_lines
 from warmtrail.streaming.runner import StreamOptions, start
 
 _PAIR = ["page", "category"]
+_SEEN = "page string, category int, line string"
 
 
 def stream_dictionary(
     hits: DataFrame, output_path: str, options: StreamOptions | None = None
 ) -> StreamingQuery:
-    """Append a line to ``lines`` for each pair of page and category that is seen for the first time.
+    """Append a line to ``lines`` for each pair of page and category when it is first seen.
 
     Pairs whose page would corrupt a line go to ``quarantine``, also once. Each batch is reduced to
     its distinct pairs before any shuffle, which stateful de-duplication would not do for the home
     page's hits, and is then compared with the table of pairs seen so far.
     """
     spark = hits.sparkSession
-    seen = KeyedTable(spark, f"{output_path}/pairs", "page string, category int, line string", _PAIR)
+    seen = KeyedTable(spark, f"{output_path}/pairs", _SEEN, _PAIR)
     files.make_folder(spark, f"{output_path}/{LINES}")
 
     def handle_batch(views: DataFrame, batch: int) -> None:

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from warmtrail.functions.scores import LONGEST_RANGE
-from warmtrail.functions.sql import columns, literal
+from warmtrail.functions.sql import literal
 from warmtrail.operators.heat import visit_heat
 from warmtrail.operators.hits import VISIT_KEY, visit_hits
+from warmtrail.operators.joins import look_up
 from warmtrail.parameters import ScoreParameters
 from warmtrail.sources.tables import KeyedTable
-from warmtrail.streaming.runner import StreamOptions, start, upsert_batch
+from warmtrail.streaming.runner import StreamOptions, start
 
-_DAILY_VISITS = "client_id string, visit_date date, visits bigint"
+_VISITS = "client_id string, cookie string, visit_date date"
 _HEAT = (
     "client_id string, as_of date, day_visits bigint, week_visits bigint, month_visits bigint,"
     " heat double"
@@ -27,24 +28,23 @@ def stream_heat(
     """Maintain a heat table as of the latest visit day seen; read it with :func:`current_heat`.
 
     A batch rewrites the clients that it touched. If it moves the as-of day, it also rewrites the
-    clients that were still warm; those that had cooled down stay as they are.
+    clients that were still warm; those that had cooled down stay as they are. One client's hit can
+    thus change all others, which state per key cannot express, so visits are kept in a table.
     """
     spark = hits.sparkSession
-    daily = KeyedTable(spark, f"{output_path}/daily", _DAILY_VISITS, ["client_id", "visit_date"])
+    seen = KeyedTable(spark, f"{output_path}/visits", _VISITS, VISIT_KEY)
     heat = _heat_table(spark, output_path)
 
-    def handle_batch(changed_days: DataFrame, batch: int) -> None:
-        upsert_batch(daily, changed_days, batch)
-        days = daily.history()
-        as_of, previous_as_of = days.selectExpr(
+    def handle_batch(arrived: DataFrame, batch: int) -> None:
+        seen.upsert(arrived.distinct(), batch)
+        visits = seen.history()
+        as_of, previous_as_of = visits.selectExpr(
             "max(visit_date)", f"max(visit_date) FILTER (WHERE batch < {batch})"
         ).first()
         if as_of is not None:
-            heat.upsert(_changed_heat(days, batch, as_of, previous_as_of or as_of), batch)
+            heat.upsert(_changed_heat(visits, batch, as_of, previous_as_of), batch)
 
-    visits = visit_hits(hits).select(*VISIT_KEY).dropDuplicates()
-    per_day = visits.groupBy("client_id", "visit_date").agg(*columns("count(*) AS visits"))
-    return start(per_day, handle_batch, output_path, options)
+    return start(visit_hits(hits).select(*VISIT_KEY), handle_batch, output_path, options)
 
 
 def current_heat(spark: SparkSession, output_path: str) -> DataFrame:
@@ -58,17 +58,15 @@ def _heat_table(spark: SparkSession, output_path: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_path}/heat", _HEAT, ["client_id"])
 
 
-def _changed_heat(days: DataFrame, batch: int, as_of: date, previous_as_of: date) -> DataFrame:
-    """The heat of the clients that ``batch`` may have changed. A day's count only ever grows."""
-    settings = ScoreParameters(as_of).as_columns()
-    was_in_range = f"datediff({literal(previous_as_of)}, visit_date) < {LONGEST_RANGE}"
-    current = (
-        days.selectExpr("*", *settings)
-        .where(f"batch = {batch} OR {was_in_range}")
-        .groupBy("client_id", "visit_date")
-        .agg(*columns("max(visits) AS visits", "max(batch) AS batch"))
+def _changed_heat(
+    visits: DataFrame, batch: int, as_of: date, previous_as_of: date | None
+) -> DataFrame:
+    """The heat of the clients that ``batch`` may have changed."""
+    was_in_range = f"visit_date > {literal(previous_as_of or as_of)} - {LONGEST_RANGE}"
+    relevant = visits.selectExpr("*", *ScoreParameters(as_of).as_columns()).where(
+        f"batch = {batch} OR {was_in_range}"
     )
     if as_of == previous_as_of:
-        last_touched = "max(batch) OVER (PARTITION BY client_id) AS last_touched"
-        current = current.selectExpr("*", last_touched).where(f"last_touched = {batch}")
-    return visit_heat(current.selectExpr("*", *settings), "client_id", "as_of", weight="visits")
+        touched = visits.where(f"batch = {batch}").select("client_id").distinct()
+        relevant = look_up(relevant, touched, ["client_id"], "semi")
+    return visit_heat(relevant.drop("batch").distinct(), "client_id", "as_of")
