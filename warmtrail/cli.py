@@ -21,7 +21,7 @@ from warmtrail.plans import dictionary, hits, rescoring, scoring, store
 from warmtrail.plans.output import new_output
 from warmtrail.session import build_session
 from warmtrail.sources.tables import read_table
-from warmtrail.sources.text import read_ordered_lines
+from warmtrail.sources.text import read_ordered_lines, read_partitioned_lines
 from warmtrail.streaming.dictionary import stream_dictionary
 from warmtrail.streaming.heat import stream_heat
 from warmtrail.streaming.hits import stream_traffic, stream_visits
@@ -122,7 +122,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> Report:
 def _score_advertisers(spark: SparkSession, args: Namespace) -> Report:
     """Score the store for every advertiser, each with its own settings."""
     advertisers = read_table(spark, args.advertisers, schemas.ADVERTISERS)
-    lines = read_ordered_lines(spark, args.dictionaries, partition="dictionary")
+    lines = read_partitioned_lines(spark, args.dictionaries, "dictionary")
     entries = load_dictionary(lines, per=["dictionary"])
     return scoring.score_advertisers(spark, args.store, advertisers, entries, args.output).report
 

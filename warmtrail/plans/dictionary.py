@@ -14,7 +14,7 @@ from warmtrail.operators.dictionary import (
 from warmtrail.plans.output import JobOutput, new_output
 from warmtrail.sources.scratch import cached
 from warmtrail.sources.store import read_store
-from warmtrail.sources.text import read_ordered_lines
+from warmtrail.sources.text import read_partitioned_lines
 
 
 def build_dictionary(
@@ -67,7 +67,7 @@ def load_dictionaries(
 
     Bad ``dictionary_lines`` are quarantined and override nothing.
     """
-    lines = read_ordered_lines(spark, folder, partition="dictionary")
+    lines = read_partitioned_lines(spark, folder, "dictionary")
     with new_output(spark, output_path, strict) as output:
         output.quarantine("dictionary_lines", bad_lines(lines))
         entries = load_dictionary(lines, per=["dictionary"])

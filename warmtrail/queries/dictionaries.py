@@ -6,7 +6,7 @@ from warmtrail.analytics import coverage
 from warmtrail.operators import dictionary
 from warmtrail.plans import dictionary as jobs
 from warmtrail.queries.settings import REVISED_DICTIONARY, Site
-from warmtrail.sources.text import read_lines, read_ordered_lines, write_lines
+from warmtrail.sources.text import read_lines, read_partitioned_lines, write_lines
 
 
 def build_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line in the text files of the predefined dictionaries, good or bad."""
     folder = Site(spark, data_dir).dictionary_folders()
-    return read_ordered_lines(spark, folder, partition="dictionary").drop("position")
+    return read_partitioned_lines(spark, folder, "dictionary").drop("position")
 
 
 def client_page_categories(spark: SparkSession, data_dir: str) -> DataFrame:

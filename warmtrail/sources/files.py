@@ -23,12 +23,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names of what a folder holds; none if the folder is missing."""
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values in the names of a folder's ``<column>=<value>`` subfolders, if it exists."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

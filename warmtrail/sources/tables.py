@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 
 from warmtrail.sources import files
 
-_BATCH_PREFIX = "batch="
-
 
 def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A Parquet file or folder under a declared schema. A missing path fails at once."""
@@ -19,7 +17,7 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType) -> Data
 
 def batch_path(table_path: str, batch: int) -> str:
     """The folder of one batch. Spark reads the number back as the partition column ``batch``."""
-    return f"{table_path}/{_BATCH_PREFIX}{batch}"
+    return f"{table_path}/batch={batch}"
 
 
 def publish_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
@@ -51,9 +49,8 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """A batch number above all that are in use."""
-        names = files.child_names(self.spark, self.path)
-        folders = [name for name in names if name.startswith(_BATCH_PREFIX)]
-        return max((int(name.removeprefix(_BATCH_PREFIX)) for name in folders), default=-1) + 1
+        used = files.partition_values(self.spark, self.path, "batch")
+        return max(map(int, used), default=-1) + 1
 
     def history(self) -> DataFrame:
         """Every row ever upserted, with its ``batch``."""

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warmtrail.sources import files
+
 # The path comes percent-encoded, which sorts differently; url_decode would read `+` as a blank.
 _FILE = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 _POSITION = f"""struct(
@@ -17,17 +19,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line string").text(path, recursiveFileLookup=True)
 
 
-def read_ordered_lines(spark: SparkSession, path: str, partition: str | None = None) -> DataFrame:
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_lines`, with a ``position`` that sorts by file name, then place in the file.
 
-    The order holds however Spark splits or packs the files. With ``partition``, the folder holds
-    subfolders named ``<partition>=<value>`` and the value becomes a column.
+    The order holds however Spark splits or packs the files.
     """
-    if partition is None:
-        return read_lines(spark, path).selectExpr("line", f"{_POSITION} AS position")
-    lines = spark.read.schema(f"line string, {partition} string").text(path)
+    return read_lines(spark, path).selectExpr("line", f"{_POSITION} AS position")
+
+
+def read_partitioned_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Like :func:`read_ordered_lines`, for subfolders named ``<column>=<value>``."""
+    if files.exists(spark, path) and not files.partition_values(spark, path, column):
+        lines = read_lines(spark, path).where("false").selectExpr("*", f"'' AS {column}")
+    else:
+        lines = spark.read.schema(f"line string, {column} string").text(path)
+    # Spark reads the folder of the empty value back as null.
     return lines.selectExpr(
-        f"coalesce({partition}, '') AS {partition}", "line", f"{_POSITION} AS position"
+        f"coalesce({column}, '') AS {column}", "line", f"{_POSITION} AS position"
     )
 
 
