@@ -13,7 +13,8 @@ from warmtrail.session import build_session
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",

@@ -56,6 +56,8 @@ def run(spark, tmp_path, capsys, awkward_dir):
         ("snapshot @store", "cells", 3),
         ("import-clients @store --strict", "imported_clients", 1),
         ("write-clients @records @store", "cells_written", 3),
+        ("repair @store", "changed_histories", 0),
+        ("expire @store --before 2013-09-20", "changed_histories", 1),
         ("append-hits @hits @store", "cells_written", 1),
         ("stream-records @records @store", "last_batch", 0),
         (f"stream-scores @store @dictionary {SCORE}", "last_batch", 0),

@@ -63,6 +63,8 @@ STATEMENTS = {
     store.write_clients: store_sql.UPSERTED_CELLS,
     store.import_clients: store_sql.IMPORT_CLIENTS,
     store.custom_bindings: store_sql.CONTACT_CELLS,
+    store.repair_histories: store_sql.REPAIR_HISTORIES,
+    store.expire_visits: store_sql.EXPIRE_VISITS,
     store.store_changes: store_sql.STORE_CHANGES,
     store.validity_periods: store_sql.VALIDITY_PERIODS,
     dictionaries.build_dictionary: dictionaries_sql.BUILD_DICTIONARY,
@@ -117,7 +119,7 @@ def comparisons(request, spark):
         assert_same_rows(query(spark.newSession(), folder), expected)
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["query"], case["tables"]): pool.submit(
             compare, case["query"], request.getfixturevalue(case["tables"])

@@ -44,13 +44,15 @@ _PATHS = {
     "data": "a folder that holds the tables as <name>.parquet",
     "output": "the folder to publish; batch jobs refuse an existing one",
 }
+_DAY = {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS: dict[str, dict[str, Any]] = {
     **{name: {"required": True, "metavar": "PATH", "help": text} for name, text in _PATHS.items()},
     **{
         name.replace("_", "-"): {"type": int, "default": size, "metavar": "N", "help": f"({size})"}
         for name, size in DEFAULT_SIZES.items()
     },
-    "as-of": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "as-of": {**_DAY, "help": "the scoring date"},
+    "before": {**_DAY, "help": "the first day to keep"},
     "strict": {"action": "store_true", "help": "fail on a bad record instead of quarantining it"},
     "interval": {"help": "keep running and poll this often, such as '1 minute'"},
     "files-per-batch": {"type": int, "default": 1000, "metavar": "N", "help": "(1000)"},
@@ -193,6 +195,18 @@ def _write_clients(spark: SparkSession, args: Namespace) -> Report:
     return store.write_clients(records, args.store, args.output, args.strict).report
 
 
+@_command("repair", "store", "output")
+def _repair(spark: SparkSession, args: Namespace) -> Report:
+    """Drop faulty visits and views from the stored histories."""
+    return store.repair_store(spark, args.store, args.output).report
+
+
+@_command("expire", "store", "before", "output")
+def _expire(spark: SparkSession, args: Namespace) -> Report:
+    """Drop the visits before a day from the stored histories."""
+    return store.expire_visits(spark, args.store, args.output, args.before).report
+
+
 @_command("append-hits", "hits", "store", "output")
 def _append_hits(spark: SparkSession, args: Namespace) -> Report:
     """Merge the visits in a log of page hits into the stored histories."""

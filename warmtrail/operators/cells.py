@@ -25,6 +25,11 @@ def current_cells(cells: DataFrame) -> DataFrame:
     return newest.selectExpr(*CELL_KEY, "cell.value", "cell.version")
 
 
+def next_version(cells: DataFrame) -> int:
+    """A version above all that the store holds."""
+    return cells.selectExpr("coalesce(max(version), 0) + 1").first()[0]
+
+
 def from_cells(cells: DataFrame, key: str, bindings: Sequence[Binding]) -> DataFrame:
     """One row per row key, named ``key``, with the current text of each bound cell or null.
 

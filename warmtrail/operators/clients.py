@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from warmtrail import schemas
-from warmtrail.formats import CLIENT_CELLS, STORED_VISITS
+from warmtrail.formats import CLIENT_CELLS, HISTORY_CELL, STORED_VISITS
 from warmtrail.functions.layout import Layout
 from warmtrail.functions.parsing import FLAG_PATTERN, parse_date
 from warmtrail.functions.sql import matches
-from warmtrail.operators.cells import from_cells, to_cells
+from warmtrail.operators.cells import from_cells, is_cell, to_cells
 from warmtrail.operators.packed import decode_column, unpack
 
 _STATUS = f"""CASE
@@ -28,6 +28,11 @@ def stored_clients(cells: DataFrame) -> DataFrame:
     return from_cells(cells, "client_id", CLIENT_CELLS).selectExpr("*", f"{_STATUS} AS status")
 
 
+def stored_histories(cells: DataFrame) -> DataFrame:
+    """``client_id, history``: every current history as it is, whatever the other cells hold."""
+    return from_cells(cells.where(is_cell(HISTORY_CELL)), "client_id", [HISTORY_CELL])
+
+
 def only_readable(clients: DataFrame) -> DataFrame:
     """Those of :func:`stored_clients` that can be read, with typed flags and a packed history."""
     return clients.where("status = 'ok'").selectExpr(

@@ -2,22 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from warmtrail.formats import HISTORY_CELL, STORED_VIEWS, STORED_VISITS
+from warmtrail.formats import STORED_VIEWS, STORED_VISITS
 from warmtrail.functions.parsing import parse_date, parse_flag, parse_integer
 from warmtrail.functions.sql import Sql
-from warmtrail.operators.cells import from_cells, is_cell
 
 # The view position of a fault that lies in the visit itself.
 WHOLE_VISIT = -1
 
 
-def history_faults(cells: DataFrame) -> DataFrame:
-    """One row per fault in a current history: ``client_id, visit_pos, view_pos, fault``.
+def history_faults(histories: DataFrame) -> DataFrame:
+    """One row per fault in a packed ``history``: ``client_id, visit_pos, view_pos, fault``.
 
     A visit or view with the wrong number of fields has only the fault ``visit_fields`` or
     ``view_fields``. Others may have ``bad_flag``, ``bad_date``, ``bad_category`` and ``bad_freq``.
     """
-    histories = from_cells(cells.where(is_cell(HISTORY_CELL)), "client_id", [HISTORY_CELL])
     views = _split_faulty_views(_examine_visits(histories))
 
     def of_visit(fault: str, test: Sql) -> Sql:

@@ -1,6 +1,7 @@
 """Connected components and PageRank on edge tables."""
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,27 +10,28 @@ from pyspark.sql import DataFrame
 
 from warmtrail.functions.sql import columns, literal
 from warmtrail.operators.joins import join_one, look_up
-from warmtrail.sources.scratch import checkpoint
-
-# A task contracts at most about this many edges at a time, whatever the size of its partition.
-_EDGES_PER_CHUNK = 1_000_000
+from warmtrail.sources.scratch import as_table, checkpoint
 
+# The id of PageRank's extra node; real nodes are numbered from 0.
 _HUB = "-1L"
 _BYTES_PER_RANK = 64
 _STEPS_PER_CHECKPOINT = 3
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
     """``node, root``: the smallest node of each node's component. Roots themselves have no row.
 
     ``edges`` has the string columns ``node`` and ``parent``, with ``parent < node``.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so the number of passes grows with the logarithm of a chain's
-    length. Before each pass, tasks contract the edges they happen to hold, which saves most passes.
+    length. Before each pass, tasks collapse the edges they happen to hold, ``chunk_edges`` at a
+    time, which saves most passes.
     """
+    collapse = partial(_collapse, chunk_edges=chunk_edges)
     while True:
-        edges = checkpoint(edges.distinct().mapInArrow(_contract, "node string, parent string"))
+        collapsed = edges.distinct().mapInArrow(collapse, "node string, parent string")
+        edges = as_table(collapsed, "edges")
         if _is_settled(edges):
             return edges.withColumnRenamed("parent", "root")
         edges = _small_star(checkpoint(_large_star(edges)))
@@ -118,12 +120,12 @@ def _is_settled(edges: DataFrame) -> bool:
     return roles.where("is_loose").isEmpty()
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterable[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
     chunk, size = [], 0
     for batch in batches:
         chunk.append(batch)
         size += batch.num_rows
-        if size >= _EDGES_PER_CHUNK:
+        if size >= chunk_edges:
             yield _as_stars(pa.Table.from_batches(chunk))
             chunk, size = [], 0
     if size:

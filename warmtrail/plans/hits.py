@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from warmtrail.operators.appending import CELL_LIMIT_BYTES, histories_to_cells, merge_visits
+from warmtrail.operators.cells import next_version
 from warmtrail.operators.dictionary import with_category
 from warmtrail.operators.hits import IS_COMPLETE, check_hits, pack_visits, score_hits
 from warmtrail.operators.scoring import with_vector
@@ -34,7 +35,7 @@ def append_hits(
         merge = merge_visits(cells, _usable_visits(output, hits), cell_limit)
         output.quarantine("visits", merge.refused_visits)
         histories = output.write_table("histories", merge.histories)
-        version = cells.selectExpr("coalesce(max(version), 0) + 1").first()[0]
+        version = next_version(cells)
         written = upsert_cells(histories_to_cells(histories, version), store_path)
         output.report.update(version=version, cells_written=written.count())
     return output

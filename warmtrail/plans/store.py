@@ -1,19 +1,24 @@
 """Jobs that read the client store out and write to it."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from warmtrail.formats import Binding
-from warmtrail.operators.cells import check_bindings, current_cells, to_cells
+from warmtrail.formats import HISTORY_CELL, Binding
+from warmtrail.operators import upkeep
+from warmtrail.operators.cells import check_bindings, current_cells, next_version, to_cells
 from warmtrail.operators.clients import (
     check_records,
     nested_clients,
     only_readable,
+    readable_clients,
     records_to_cells,
     stored_clients,
+    stored_histories,
 )
 from warmtrail.plans.output import JobOutput, new_output
+from warmtrail.sources import files
 from warmtrail.sources.scratch import cached
 from warmtrail.sources.store import read_store, upsert_cells
 
@@ -21,6 +26,8 @@ from warmtrail.sources.store import read_store, upsert_cells
 def snapshot_store(spark: SparkSession, store_path: str, output_path: str) -> JobOutput:
     """Write ``cells``, the current version of every cell. That table is itself a compact store."""
     cells = read_store(spark, store_path)
+    if files.lies_within(spark, output_path, store_path):
+        raise FileExistsError(f"{output_path} is part of the store that is being read")
     with new_output(spark, output_path) as output:
         output.report["cells"] = output.write_table("cells", current_cells(cells)).count()
     return output
@@ -75,3 +82,32 @@ def write_bound_table(
         output.quarantine("rows", checked.where("reason IS NOT NULL"))
         output.report["cells_written"] = upsert_cells(cells, store_path).count()
     return output
+
+
+def repair_store(spark: SparkSession, store_path: str, output_path: str) -> JobOutput:
+    """Drop faulty visits and views from the stored histories; ``histories`` lists the changes."""
+    cells = read_store(spark, store_path)
+    repaired = upkeep.repair_histories(stored_histories(cells))
+    return _replace_histories(repaired, next_version(cells), store_path, output_path)
+
+
+def expire_visits(
+    spark: SparkSession, store_path: str, output_path: str, before: date
+) -> JobOutput:
+    """Drop visits before a day from the stored histories; ``histories`` lists the changes.
+
+    Older versions keep those visits until the store is replaced by a snapshot of it.
+    """
+    cells = read_store(spark, store_path)
+    shortened = upkeep.expire_visits(readable_clients(cells), before)
+    return _replace_histories(shortened, next_version(cells), store_path, output_path)
+
+
+def _replace_histories(
+    histories: DataFrame, version: int, store_path: str, output_path: str
+) -> JobOutput:
+    with new_output(histories.sparkSession, output_path) as output:
+        changed = output.write_table("histories", histories)
+        upsert_cells(to_cells(changed, "client_id", [HISTORY_CELL], version), store_path)
+        output.report.update(version=version, changed_histories=changed.count())
+    return output

@@ -85,7 +85,7 @@ def store(cells: str = "store_cells") -> str:
     any_visits AS (
         SELECT client_id, visit_pos, {has_fields('parts', 4)} AS is_whole, parts[1] AS cookie,
             parts[2] AS date_text, {day('parts[2]')} AS visit_date,
-            {flag('parts[3]')} AS is_verified, parts[4] AS views_text,
+            {flag('parts[3]')} AS is_verified, parts[4] AS views_text, parts,
             {items('parts[4]', 'chr(4)')} AS view_list
         FROM split_visits),
     split_views AS (
@@ -95,7 +95,8 @@ def store(cells: str = "store_cells") -> str:
         FROM any_visits WHERE is_whole),
     any_views AS (
         SELECT client_id, visit_pos, visit_date, view_pos, {has_fields('parts', 3)} AS is_whole,
-            parts[1] AS page, {integer('parts[2]')} AS category_id, {integer('parts[3]')} AS freq
+            parts[1] AS page, {integer('parts[2]')} AS category_id, {integer('parts[3]')} AS freq,
+            parts
         FROM split_views),
     malformed AS (
         SELECT client_id FROM any_visits WHERE NOT is_whole OR is_verified IS NULL

@@ -1,5 +1,7 @@
 """Queries on the wide-column store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from warmtrail.formats import Binding
@@ -9,11 +11,14 @@ from warmtrail.operators.versions import changed_cells, flag_periods
 from warmtrail.plans import store as jobs
 from warmtrail.queries.settings import Site
 from warmtrail.sources.store import read_store
+from warmtrail.sources.tables import read_table
 
 # Versions are epoch milliseconds: midnight UTC on 1 and 20 September 2013.
 CHANGES_SINCE = 1_377_993_600_000
 CONTACT_VERSION = 1_379_635_200_000
 
+RETAINED_FROM = date(2013, 6, 1)
+
 CONTACT_CELLS = (
     Binding("contact", "client", "client_id"),
     Binding("contact", "campaign", "campaign"),
@@ -21,6 +26,12 @@ CONTACT_CELLS = (
     Binding("outcome", "responded", "responded"),
 )
 
+# The part of the imported clients that their summary reads.
+_FREQUENCIES = (
+    "client_id string, is_fictive boolean, is_valid boolean,"
+    " visits array<struct<views: array<struct<freq: int>>>>"
+)
+
 
 def cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every cell."""
@@ -62,14 +73,14 @@ def import_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     output = jobs.import_clients(spark, site.store_path, site.scratch("clients"))
     imported = (
-        output.table("clients")
+        read_table(spark, output.folder("clients"), _FREQUENCIES)
         .selectExpr("*", "flatten(visits.views).freq AS freqs")
         .selectExpr(
             "client_id",
             "'ok' AS status",
             "is_fictive",
             "is_valid",
-            "bigint(size(visits.views)) AS visit_count",
+            "bigint(size(visits)) AS visit_count",
             "bigint(size(freqs)) AS view_count",
             "aggregate(freqs, 0L, (total, freq) -> total + freq) AS total_freq",
         )
@@ -88,6 +99,19 @@ def custom_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_store(spark, store).drop("version")
 
 
+def repair_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the faulty visits and views in a copy of the store, and return the mended histories."""
+    site = Site(spark, data_dir)
+    return jobs.repair_store(spark, site.working_store(), site.scratch("repair")).table("histories")
+
+
+def expire_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the visits before June in a copy of the store, and return the shortened histories."""
+    site = Site(spark, data_dir)
+    output = jobs.expire_visits(spark, site.working_store(), site.scratch("expiry"), RETAINED_FROM)
+    return output.table("histories")
+
+
 def store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that were added or changed since 1 September."""
     return changed_cells(Site(spark, data_dir).cells(), since=CHANGES_SINCE)

@@ -41,6 +41,34 @@ SELECT contact_id::VARCHAR AS row_key,
     unnest([client_id, campaign, strftime(sent_on, '%Y-%m-%d'), responded::VARCHAR]) AS value
 FROM campaign_responses WHERE client_id IS NOT NULL AND responded IS NOT NULL"""
 
+REPAIR_HISTORIES = f"""
+WITH {STORE},
+    judged_views AS (
+        SELECT *, is_whole AND category_id IS NOT NULL AND freq IS NOT NULL AS is_good
+        FROM any_views),
+    mended_views AS (
+        SELECT client_id, visit_pos, count_if(NOT is_good) AS lost,
+            coalesce(string_agg(array_to_string(parts, chr(5)), chr(4) ORDER BY view_pos)
+                FILTER (WHERE is_good), '') AS good_text
+        FROM judged_views GROUP BY client_id, visit_pos HAVING lost > 0),
+    judged_visits AS (
+        SELECT client_id, visit_pos, coalesce(lost, 0) AS lost,
+            is_whole AND is_verified IS NOT NULL AND visit_date IS NOT NULL AS is_good,
+            array_to_string(if(good_text IS NULL, parts, parts[:3] || [good_text]), chr(3)) AS text
+        FROM any_visits LEFT JOIN mended_views USING (client_id, visit_pos))
+SELECT client_id, count_if(NOT is_good)::INT AS dropped_visits,
+    sum(if(is_good, lost, 0))::INT AS dropped_views,
+    coalesce(string_agg(text, chr(2) ORDER BY visit_pos) FILTER (WHERE is_good), '') AS history
+FROM judged_visits GROUP BY client_id HAVING dropped_visits + dropped_views > 0"""
+
+EXPIRE_VISITS = f"""
+WITH {STORE}
+SELECT client_id, count_if(is_old)::INT AS expired_visits,
+    coalesce(string_agg(array_to_string(parts, chr(3)), chr(2) ORDER BY visit_pos)
+        FILTER (WHERE NOT is_old), '') AS history
+FROM (SELECT *, coalesce(visit_date < DATE '2013-06-01', false) AS is_old FROM visits)
+GROUP BY client_id HAVING expired_visits > 0"""
+
 STORE_CHANGES = f"""
 WITH early_cells AS (FROM store_cells WHERE version <= epoch_ms(TIMESTAMP '2013-09-01')),
     before AS ({shared.current_cells('early_cells')}),

@@ -23,6 +23,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or somewhere below it."""
+
+    def qualified(name: str) -> str:
+        file_system, location = _resolve(spark, name)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return qualified(path).startswith(qualified(folder))
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values in the names of a folder's ``<column>=<value>`` subfolders, if it exists."""
     file_system, location = _resolve(spark, path)

@@ -26,6 +26,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def as_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, through a Parquet table, whose size Spark then knows.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of self-joins that number soon
+    has millions of digits and stalls the planner, so such loops must use this instead.
+    """
+    path = scratch_path(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while a block runs several actions on it.
