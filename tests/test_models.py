@@ -179,7 +179,13 @@ def test_robots_and_broken_trackers_rank_above_ordinary_clients(spark):
     ranked = behavior.rank_unusual(behavior.client_behavior(clients, entries, PARAMETERS))
     assert rows_of(ranked, "place") == list(zip(range(1, 105)))
     assert rows_of(ranked.where("is_suspect"), "place", "client_id", "main_signal") == [
-        (1, "stuck-counter", "huge_frequency"),
-        (2, "robot", "many_visits_per_day"),
+        (1, "robot", "many_visits_per_day"),
+        (2, "stuck-counter", "huge_frequency"),
         (3, "silent-tracker", "empty_visits"),
     ]
+
+
+def test_the_samples_robots_are_suspects_and_few_others_are(spark, sample_dir):
+    ranked = queries.unusual_clients(spark, sample_dir).toPandas()
+    assert ranked.nlargest(1, "visit_count").is_suspect.all()
+    assert ranked.is_suspect.mean() < 0.02

@@ -34,10 +34,12 @@ SIGNALS = {
     "many_views_per_visit": "log1p(view_count / greatest(visit_count, 1))",
     "many_cookies": "log1p(cookie_count)",
     "repeated_pages": "log1p(view_count / greatest(page_count, 1))",
-    "huge_frequency": "log1p(largest_freq)",
+    # Twice logarithmic, or one overflowed counter would outrank a robot that is odd in every way.
+    "huge_frequency": "log1p(log1p(largest_freq))",
     "impossible_values": "log1p(impossible_values)",
     "empty_visits": "log1p(empty_visits)",
-    "unmapped_pages": "log1p(unmapped_views)",
+    # A share, since anyone who browses a lot meets a few pages that the dictionary lacks.
+    "unmapped_pages": "log1p(10 * unmapped_views / (view_count + 10))",
 }
 
 # Most clients have none of some signals, which would leave those without any spread.
