@@ -41,7 +41,7 @@ class Layout:
                 raise ValueError(f"field {name!r} has the unsupported type {kind!r}")
         for separator in (self.list_separator, self.field_separator):
             if len(separator) != 1 or separator.isalnum() or separator in "+-":
-                raise ValueError(f"{separator!r} is not one character other than a sign or alnum")
+                raise ValueError(f"{separator!r} must be one character, no letter, digit or sign")
         if len(set(self.separators)) != len(self.separators):
             raise ValueError("every separator of a layout must be different")
 

@@ -54,9 +54,8 @@ def stored_activity(clients: DataFrame) -> DataFrame:
 def nested_activity(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The activity in typed ``visits``. A null list, element, page or frequency is unreadable."""
     schemas.require_columns(records, schemas.SCORABLE_RECORDS)
-    visits = records.selectExpr(
-        *keys, "visits IS NOT NULL AS has_list", "posexplode_outer(visits) AS (visit_pos, visit)"
-    ).selectExpr(
+    marked = records.selectExpr(*keys, "visits", "visits IS NOT NULL AS has_list")
+    visits = marked.selectExpr("*", "posexplode_outer(visits) AS (visit_pos, visit)").selectExpr(
         *keys,
         "visit_pos",
         "has_list AND (visit_pos IS NULL OR visit.views IS NOT NULL) AS has_lists",

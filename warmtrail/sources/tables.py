@@ -1,7 +1,7 @@
 """Parquet tables, and tables that grow by batches which appear whole and only once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,3 +66,9 @@ class KeyedTable:
         values = ", ".join(name for name in names if name not in self.key)
         latest = history.groupBy(*self.key).agg(F.expr(f"max_by(struct({values}), batch) AS row"))
         return latest.selectExpr(*(name if name in self.key else f"row.{name}" for name in names))
+
+    def compact(self, path: str) -> "KeyedTable":
+        """Copy the current rows to a new table, as one batch under the last batch's number."""
+        with files.staged_folder(self.spark, path) as staging:
+            self.read().write.parquet(batch_path(staging, self.next_batch() - 1))
+        return replace(self, path=path)

@@ -38,10 +38,10 @@ def stream_heat(
     def handle_batch(arrived: DataFrame, batch: int) -> None:
         seen.upsert(arrived.distinct(), batch)
         visits = seen.history()
-        as_of, previous_as_of = visits.selectExpr(
-            "max(visit_date)", f"max(visit_date) FILTER (WHERE batch < {batch})"
-        ).first()
-        if as_of is not None:
+        latest = visits.where(f"batch = {batch}").selectExpr("max(visit_date)").first()[0]
+        if latest is not None and not heat.has_batch(batch):
+            previous_as_of = _as_of(heat)
+            as_of = max(latest, previous_as_of or latest)
             heat.upsert(_changed_heat(visits, batch, as_of, previous_as_of), batch)
 
     return start(visit_hits(hits).select(*VISIT_KEY), handle_batch, output_path, options)
@@ -50,23 +50,30 @@ def stream_heat(
 def current_heat(spark: SparkSession, output_path: str) -> DataFrame:
     """Every client's visit counts and heat, all as of the latest day."""
     table = _heat_table(spark, output_path)
-    as_of = table.history().selectExpr("max(as_of)").first()[0]
-    return table.read().withColumn("as_of", F.lit(as_of).cast("date"))
+    return table.read().withColumn("as_of", F.lit(_as_of(table)).cast("date"))
 
 
 def _heat_table(spark: SparkSession, output_path: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_path}/heat", _HEAT, ["client_id"])
 
 
+def _as_of(heat: KeyedTable) -> date | None:
+    """The as-of day of the last batch. Every batch that is written has a row."""
+    row = heat.history().where(f"batch = {heat.next_batch() - 1}").first()
+    return row.as_of if row else None
+
+
 def _changed_heat(
     visits: DataFrame, batch: int, as_of: date, previous_as_of: date | None
 ) -> DataFrame:
     """The heat of the clients that ``batch`` may have changed."""
-    was_in_range = f"visit_date > {literal(previous_as_of or as_of)} - {LONGEST_RANGE}"
-    relevant = visits.selectExpr("*", *ScoreParameters(as_of).as_columns()).where(
-        f"batch = {batch} OR {was_in_range}"
-    )
-    if as_of == previous_as_of:
-        touched = visits.where(f"batch = {batch}").select("client_id").distinct()
-        relevant = look_up(relevant, touched, ["client_id"], "semi")
-    return visit_heat(relevant.drop("batch").distinct(), "client_id", "as_of")
+    visits = visits.selectExpr("*", *ScoreParameters(as_of).as_columns())
+    relevant = arrived = visits.where(f"batch = {batch}")
+    if previous_as_of is not None:
+        was_in_range = f"visit_date > {literal(previous_as_of)} - {LONGEST_RANGE}"
+        earlier = visits.where(f"batch < {batch} AND {was_in_range}")
+        if as_of == previous_as_of:
+            touched = arrived.select("client_id").distinct()
+            earlier = look_up(earlier, touched, ["client_id"], "semi")
+        relevant = arrived.unionByName(earlier).drop("batch").distinct()
+    return visit_heat(relevant, "client_id", "as_of")

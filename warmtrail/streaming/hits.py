@@ -13,7 +13,7 @@ from warmtrail.operators.dictionary import with_category
 from warmtrail.operators.hits import VISIT_KEY, visit_hits
 from warmtrail.sources.scratch import checkpoint
 from warmtrail.sources.tables import KeyedTable
-from warmtrail.streaming.runner import StreamOptions, start, upsert_batch
+from warmtrail.streaming.runner import StreamOptions, first_arrivals, start, upsert_batch
 
 _VISITS = (
     "client_id string, cookie string, visit_date date, hit_count bigint, page_count bigint,"
@@ -43,7 +43,7 @@ def stream_visits(
             struct(bigint(NULL) AS hit_id, page, false AS is_verified)))""",
     )
     visits = (
-        facts.dropDuplicates()
+        first_arrivals(facts)
         .groupBy(*VISIT_KEY)
         .agg(
             *columns(
@@ -69,16 +69,15 @@ def stream_traffic(
 
     The dictionary is read once, when the stream starts.
     """
+    labelled = with_category(hits, checkpoint(dictionary)).selectExpr(
+        "hit_id",
+        "date(hit_time) AS hit_date",
+        "hour(hit_time) AS hit_hour",
+        "coalesce(string(category), 'unmapped') AS category",
+        "is_verified",
+    )
     traffic = (
-        with_category(hits, checkpoint(dictionary))
-        .selectExpr(
-            "hit_id",
-            "date(hit_time) AS hit_date",
-            "hour(hit_time) AS hit_hour",
-            "coalesce(string(category), 'unmapped') AS category",
-            "is_verified",
-        )
-        .dropDuplicates(["hit_id"])
+        first_arrivals(labelled, ["hit_id"])
         .groupBy(*_TRAFFIC_KEY)
         .agg(*columns("count(*) AS hit_count", "count_if(is_verified) AS verified_count"))
     )

@@ -5,9 +5,10 @@ after a stop; since every sink publishes a batch whole and at most once, nothing
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,6 +60,21 @@ def replay_table(spark: SparkSession, path: str, schema: str, batches: int) -> D
     return read_stream(spark, path, schema, max(1, round(len(table.inputFiles()) / batches)))
 
 
+def first_arrivals(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """The rows of a stream whose ``key``, by default the whole row, has not been seen before.
+
+    Stateful de-duplication does not combine before its shuffle, so a flood of copies would all go
+    to one task. Each task therefore first drops the copies within its own Arrow batches.
+    """
+
+    def drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates(list(key or rows.columns))
+
+
 def start(
     updates: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
