@@ -14,6 +14,7 @@ page, freq     The view, or null on a row without one.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,15 +22,24 @@ from warmtrail import schemas
 from warmtrail.formats import STORED_VISITS
 from warmtrail.functions.layout import Layout
 from warmtrail.functions.parsing import parse_date
+from warmtrail.functions.sql import Sql
 from warmtrail.operators.clients import views_of
 from warmtrail.operators.dictionary import with_category
 
-# What keeps a client from being scored, gravest first: its name, its test and what to show for it.
-# The column `fault` holds a position in this list.
+
+class Fault(NamedTuple):
+    """Something that keeps a client from being scored, and what to show of a row that has it."""
+
+    status: str
+    test: Sql
+    detail: Sql
+
+
+# Gravest first. The column `fault` holds a position in this list.
 FAULTS = (
-    ("unreadable", "defect IS NOT NULL", "defect"),
-    ("bad_date", "opens_visit AND visit_date IS NULL", "date"),
-    ("unknown_page", "page IS NOT NULL AND category IS NULL", "page"),
+    Fault("unreadable", "defect IS NOT NULL", detail="defect"),
+    Fault("bad_date", "opens_visit AND visit_date IS NULL", detail="date"),
+    Fault("unknown_page", "page IS NOT NULL AND category IS NULL", detail="page"),
 )
 
 _OPENS_VISIT = "visit_pos IS NOT NULL AND coalesce(view_pos, 0) = 0 AS opens_visit"
@@ -79,8 +89,8 @@ def label_activity(
     activity: DataFrame, dictionary: DataFrame, per: Sequence[str] = ()
 ) -> DataFrame:
     """Add each view's dictionary ``category``, and the row's ``fault`` with its ``detail``."""
-    ranks = " ".join(f"WHEN {test} THEN {rank}" for rank, (_, test, _) in enumerate(FAULTS))
-    details = " ".join(f"WHEN {test} THEN {detail}" for _, test, detail in FAULTS)
+    ranks = " ".join(f"WHEN {fault.test} THEN {rank}" for rank, fault in enumerate(FAULTS))
+    details = " ".join(f"WHEN {fault.test} THEN {fault.detail}" for fault in FAULTS)
     return with_category(activity, dictionary, per).selectExpr(
         "*", f"CASE {ranks} END AS fault", f"CASE {details} END AS detail"
     )

@@ -5,7 +5,7 @@ lines only on the way out. Totals cover views of every date, also after the as-o
 :mod:`warmtrail.operators.contacts` for scores as they stood on an earlier day.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -33,53 +33,24 @@ from warmtrail.parameters import ScoreParameters
 
 def score_status(fault: Sql, check_id: bool = True) -> Sql:
     """A client's status, given its gravest fault. An id that would break a line is ``bad_id``."""
-    cases = [f"WHEN {fault} = {rank} THEN '{name}'" for rank, (name, _, _) in enumerate(FAULTS)]
+    cases = [f"WHEN {fault} = {rank} THEN '{each.status}'" for rank, each in enumerate(FAULTS)]
     if check_id:
         cases.append(f"WHEN {breaks_line('client_id')} THEN 'bad_id'")
     return f"CASE {' '.join(cases)} ELSE 'scored' END"
 
 
 def tally(
-    activity: DataFrame,
-    keys: Sequence[str] = ("client_id",),
-    check_id: bool = True,
-    also_count: Mapping[str, Sql] | None = None,
+    activity: DataFrame, keys: Sequence[str] = ("client_id",), check_id: bool = True
 ) -> DataFrame:
     """Fold labelled activity, with its setting columns, into one sparse score per key.
 
-    Both aggregations combine before they shuffle, and a key's state never exceeds one entry per
+    ``check_id`` says whether a ``client_id`` that cannot stand in a line blocks the score.
+
+    The aggregations combine before they shuffle, and a key's state never exceeds one entry per
     category, so a client may have any number of rows. Activity from the store is already
     partitioned by client and is not shuffled at all.
-
-    Args:
-        check_id: Whether a ``client_id`` that cannot stand in a score line blocks the score.
-        also_count: Further result columns, each with the test of the rows that it counts.
     """
-    also_count = also_count or {}
-    counts = range_counts("int(opens_visit)")
-    counts += [f"count_if({test}) AS {name}" for name, test in also_count.items()]
-    slot = "IF(category >= 1 AND category <= category_count, category, NULL) AS slot"
-    per_slot = (
-        activity.selectExpr("*", slot)
-        .groupBy(*keys, "slot", "fault", "detail")
-        .agg(*columns("sum(freq) AS total", *counts))
-    )
-    per_key = per_slot.groupBy(*keys).agg(
-        *columns(
-            "min(struct(fault, detail)) FILTER (WHERE fault IS NOT NULL) AS problem",
-            "collect_list(struct(slot, total)) FILTER (WHERE slot > 0 AND total != 0) AS entries",
-            *(f"sum({count}) AS {count}" for count in (*RANGES, *also_count)),
-        )
-    )
-    judged = per_key.selectExpr("*", f"{score_status('problem.fault', check_id)} AS status")
-    return judged.selectExpr(
-        *keys,
-        "status",
-        "problem.detail",
-        f"IF(status = 'scored', {HEAT}, NULL) AS heat",
-        "IF(status = 'scored', map_from_entries(sort_array(entries)), NULL) AS totals",
-        *also_count,
-    )
+    return _as_scores(_sums(activity, keys), keys, check_id)
 
 
 def score_clients(
@@ -115,13 +86,28 @@ def score_with_partner(
     ``partner_rows`` hold a ``client_id`` and a well formed ``history``. Rows that were sent twice
     count once. ``partner_visits`` says how many visits the partner added.
     """
-    histories = partner_rows.select("client_id", "history").distinct()
-    combined = stored_activity(stored_clients(cells)).unionByName(
-        packed_activity(histories, layout).selectExpr("*", "true AS is_partner"),
-        allowMissingColumns=True,
+
+    def sums(activity: DataFrame) -> DataFrame:
+        labelled = label_activity(activity, dictionary).selectExpr("*", *parameters.as_columns())
+        return _sums(labelled, ["client_id"])
+
+    # The sources are summed apart, so that the store's views need not be shuffled.
+    stored = sums(stored_activity(stored_clients(cells)))
+    partner = sums(packed_activity(partner_rows.select("client_id", "history").distinct(), layout))
+    totals = """map_zip_with(coalesce(s.totals, map()), coalesce(p.totals, map()),
+        (slot, ours, theirs) -> coalesce(ours, 0) + coalesce(theirs, 0))"""
+    combined = (
+        stored.alias("s")
+        .join(partner.alias("p"), "client_id", "full")
+        .selectExpr(
+            "client_id",
+            "coalesce(p.visit_count, 0) AS partner_visits",
+            "least(s.problem, p.problem) AS problem",
+            f"map_filter({totals}, (slot, total) -> total != 0) AS totals",
+            *(f"coalesce(s.{count}, 0) + coalesce(p.{count}, 0) AS {count}" for count in RANGES),
+        )
     )
-    activity = label_activity(combined, dictionary).selectExpr("*", *parameters.as_columns())
-    return tally(activity, also_count={"partner_visits": "opens_visit AND is_partner"})
+    return _as_scores(combined, ["client_id", "partner_visits"], check_id=True)
 
 
 def category_profiles(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -178,3 +164,33 @@ def vector_rows(vectors: DataFrame) -> DataFrame:
     """Dense vectors in long form, ``client_id, slot, value``: slot 0 and each non-zero slot."""
     slots = vectors.selectExpr("client_id", "posexplode_outer(features) AS (slot, value)")
     return slots.where("slot = 0 OR value != 0")
+
+
+def _sums(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: its gravest ``problem``, its non-zero ``totals`` and its visit counts."""
+    slot = "IF(fault IS NULL AND category >= 1 AND category <= category_count, category, NULL)"
+    visit_counts = ["count_if(opens_visit) AS visit_count", *range_counts("int(opens_visit)")]
+    per_slot = (
+        activity.selectExpr("*", f"{slot} AS slot")
+        .groupBy(*keys, "slot", "fault", "detail")
+        .agg(*columns("sum(freq) AS total", *visit_counts))
+    )
+    entries = "collect_list(struct(slot, total)) FILTER (WHERE slot IS NOT NULL AND total != 0)"
+    return per_slot.groupBy(*keys).agg(
+        *columns(
+            "min(struct(fault, detail)) FILTER (WHERE fault IS NOT NULL) AS problem",
+            f"map_from_entries({entries}) AS totals",
+            *(f"sum({count}) AS {count}" for count in ("visit_count", *RANGES)),
+        )
+    )
+
+
+def _as_scores(sums: DataFrame, kept: Sequence[str], check_id: bool) -> DataFrame:
+    judged = sums.selectExpr("*", f"{score_status('problem.fault', check_id)} AS status")
+    return judged.selectExpr(
+        *kept,
+        "status",
+        "problem.detail",
+        f"IF(status = 'scored', {HEAT}, NULL) AS heat",
+        "IF(status = 'scored', totals, NULL) AS totals",
+    )

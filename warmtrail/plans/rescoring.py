@@ -53,7 +53,7 @@ def write_and_rescore(
 
 def scores_with_change(table: KeyedTable, since_batch: int) -> DataFrame:
     """The current scores, with what ``since_batch`` and later ones did to each as ``change``."""
-    score = "max_by(struct(status, heat, map_entries(totals) AS totals), batch)"
+    score = "max_by(struct(status, heat, sort_array(map_entries(totals)) AS totals), batch)"
     compared = (
         table.history()
         .groupBy("client_id")

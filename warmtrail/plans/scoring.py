@@ -125,11 +125,11 @@ def profile_store(
     ``clients`` that are unreadable or viewed an unmapped page are quarantined.
     """
     cells = read_store(spark, store_path)
-    with new_output(spark, output_path, strict) as output:
-        with cached(scoring.category_profiles(cells, dictionary)) as profiles:
-            output.quarantine("clients", profiles.where("reason IS NOT NULL").drop("profile"))
-            rows = profiles.where("reason IS NULL").selectExpr("client_id", "inline(profile)")
-            output.report["profile_rows"] = output.write_table("profiles", rows).count()
+    profiles = scoring.category_profiles(cells, dictionary)
+    with new_output(spark, output_path, strict) as output, cached(profiles):
+        output.quarantine("clients", profiles.where("reason IS NOT NULL").drop("profile"))
+        rows = profiles.where("reason IS NULL").selectExpr("client_id", "inline(profile)")
+        output.report["profile_rows"] = output.write_table("profiles", rows).count()
     return output
 
 
@@ -182,8 +182,7 @@ def _write_scores(
     output: JobOutput, scores: DataFrame, category_count: str | int, *partition_by: str
 ) -> DataFrame:
     """Write the sparse scores once, derive quarantine and lines from them, return the scored."""
-    output.write_table("scores", scores)
-    written = output.table("scores")
+    written = output.write_table("scores", scores)
     output.quarantine("clients", scoring.only_unscored(written))
     scored = scoring.only_scored(written)
     output.write_lines(scoring.with_line(scored, category_count), partition_by)
