@@ -11,6 +11,7 @@ from tests.builders import frame, plan_of, rows_of
 from warmtrail import schemas
 from warmtrail.operators.joins import BROADCAST_LIMIT_SETTING, join_one, look_up, measure_bytes
 from warmtrail.operators.ordering import adjacent_pairs, top_per_group, with_place
+from warmtrail.operators.skew import HOT_ROWS_SETTING, split_hot
 from warmtrail.operators.versions import flag_periods
 from warmtrail.session import session_settings
 
@@ -35,6 +36,13 @@ def table(spark, rows):
     return frame(spark, rows, "key string, step int, value int")
 
 
+def test_a_split_finds_the_hot_keys_and_loses_no_row(spark):
+    rows = spark.range(90_000).selectExpr("element_at(array(NULL, 0, id), int(id % 3 + 1)) AS key")
+    ordinary, hot = split_hot(rows, ["key"])
+    assert rows_of(hot.groupBy("key").count()) == [(None, 30_000), (0, 30_000)]
+    assert ordinary.count() == 30_000
+
+
 def test_places_run_through_all_partitions(spark, rows, table):
     with session_settings(spark, MANY_PARTITIONS):
         placed, count = with_place(table, "key", F.desc("step"))
@@ -60,9 +68,10 @@ def test_the_top_of_each_group(rows, table):
 
 
 @pytest.mark.parametrize("width", [1, 9, 10_000])
-def test_neighbours_are_paired_across_slices_of_any_width(rows, table, width):
+def test_neighbours_are_paired_across_slices_of_any_width(spark, rows, table, width):
     expected = Counter((a[2], b[2]) for a, b in pairwise(sorted(rows)) if a[0] == b[0])
-    pairs = adjacent_pairs(table, ["key"], ["step"], f"step DIV {width}", "value")
+    with session_settings(spark, {HOT_ROWS_SETTING: "100"}):
+        pairs = adjacent_pairs(table.union(table), ["key"], ["step"], f"step DIV {width}", "value")
     assert Counter(rows_of(pairs)) == expected
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.builders import plan_of
+from warmtrail.operators.hits import check_hits, moves, pack_visits
 from warmtrail.queries import (
     archive,
     audiences,
@@ -15,6 +16,7 @@ from warmtrail.queries import (
     store,
     traffic,
 )
+from warmtrail.queries.settings import Site
 
 # The start of the pattern that checks a whole history.
 HISTORY_CHECK = r"\A(?:(?:[^"
@@ -74,3 +76,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "EqualTo(family,navi)" in plan_of(store.validity_periods(spark, sample_dir))
     assert "EqualTo(dictionary,main)" in plan_of(scoring.score_lines(spark, sample_dir))
     assert "cookie" not in plan_of(traffic.category_trend(spark, sample_dir))
+
+
+def test_hits_of_ordinary_visits_cross_one_shuffle(spark, sample_dir):
+    log = Site(spark, sample_dir).hits()
+    for result in (pack_visits(check_hits(log)), moves(log, "page")):
+        assert plan_of(result).count("Exchange") == 1

@@ -1,10 +1,14 @@
 """Every exact query returns what its SQL statement does, on the sample and on awkward tables."""
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
 from tests.compare import assert_same_rows, connect
+from warmtrail.operators.joins import BROADCAST_LIMIT_SETTING
+from warmtrail.operators.skew import HOT_ROWS_SETTING
 from warmtrail.queries import (
     archive,
     archive_sql,
@@ -25,6 +29,7 @@ from warmtrail.queries import (
     traffic,
     traffic_sql,
 )
+from warmtrail.session import session_settings
 
 STATEMENTS = {
     scoring.score_clients: scoring_sql.SCORE_CLIENTS,
@@ -108,28 +113,57 @@ STATEMENTS = {
     streams.stream_dictionary: streams_sql.LIVE_DICTIONARY,
 }
 
+# Settings under which small tables take the paths meant for huge lookup tables and hot keys.
+AS_IF_HUGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    HOT_ROWS_SETTING: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+WITH_OTHER_PATHS = [
+    scoring.score_advertisers,
+    scoring.score_hits,
+    scoring.contact_features,
+    scoring.rescore_changed,
+    hits.append_hits,
+    hits.attribute_anonymous_hits,
+    audiences.cookie_households,
+    traffic.category_trend,
+    traffic.category_transitions,
+    streams.stream_category_traffic,
+]
+
+
+class Case(NamedTuple):
+    query: Callable
+    tables: str
+    as_if_huge: bool = False
+
+    def __str__(self) -> str:
+        return f"{self.query.__name__}-{self.tables}{'-as_if_huge' * self.as_if_huge}"
+
+
+CASES = [Case(query, tables) for query in STATEMENTS for tables in ("sample_dir", "awkward_dir")]
+CASES += [Case(query, "awkward_dir", as_if_huge=True) for query in WITH_OTHER_PATHS]
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """Starts the selected comparisons side by side; one alone would leave most cores idle."""
 
-    def compare(query, folder):
-        expected = connect(folder).sql(STATEMENTS[query]).to_arrow_table()
+    def compare(case: Case, folder: str) -> None:
+        expected = connect(folder).sql(STATEMENTS[case.query]).to_arrow_table()
         assert expected.num_rows > 0
-        assert_same_rows(query(spark.newSession(), folder), expected)
+        session = spark.newSession()
+        with session_settings(session, AS_IF_HUGE if case.as_if_huge else {}):
+            assert_same_rows(case.query(session, folder), expected)
 
-    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [item for item in request.session.items if item.path == request.path]
+    cases = [item.callspec.params["case"] for item in selected]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["query"], case["tables"]): pool.submit(
-            compare, case["query"], request.getfixturevalue(case["tables"])
-        )
-        for case in cases
-    }
+    yield {case: pool.submit(compare, case, request.getfixturevalue(case.tables)) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_statement(comparisons, query, tables):
-    comparisons[query, tables].result()
+@pytest.mark.parametrize("case", CASES, ids=str)
+def test_query_matches_its_statement(comparisons, case):
+    comparisons[case].result()

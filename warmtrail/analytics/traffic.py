@@ -6,6 +6,7 @@ from warmtrail.functions.sql import Sql, columns
 from warmtrail.operators.dictionary import with_category
 from warmtrail.operators.graphs import page_rank
 from warmtrail.operators.hits import category_hits, moves, visit_hits
+from warmtrail.operators.skew import aggregate_within
 
 
 def week_of(day: Sql) -> Sql:
@@ -19,14 +20,7 @@ def category_trend(hits: DataFrame, dictionary: DataFrame) -> DataFrame:
     A client's active day counts it for the days that follow, until a week is over or its next
     active day takes over. So each client counts once per day, and the rolling audience is a sum.
     """
-    next_day = "lead(hit_date) OVER (PARTITION BY category, client_id ORDER BY hit_date)"
-    active_days = (
-        category_hits(hits, dictionary)
-        .distinct()
-        .groupBy("category", "client_id", "hit_date")
-        .agg(*columns("count(*) AS hits"))
-        .selectExpr("*", f"least(datediff({next_day}, hit_date), 7) AS days_covered")
-    )
+    active_days = aggregate_within(category_hits(hits, dictionary), ["client_id"], _active_days)
     return (
         active_days.groupBy("category", "hit_date", "days_covered")
         .agg(*columns("sum(hits) AS hits", "count(*) AS clients"))
@@ -87,3 +81,14 @@ def page_importance(hits: DataFrame, iterations: int = 20) -> DataFrame:
         .agg(*columns("count(*) AS weight"))
     )
     return page_rank(pages, links, iterations).selectExpr("node AS page", "rank AS importance")
+
+
+def _active_days(hits: DataFrame) -> DataFrame:
+    """Each client's ``hits`` per category and day, and for how many days that day stands."""
+    next_day = "lead(hit_date) OVER (PARTITION BY category, client_id ORDER BY hit_date)"
+    return (
+        hits.distinct()
+        .groupBy("category", "client_id", "hit_date")
+        .agg(*columns("count(*) AS hits"))
+        .selectExpr("*", f"least(datediff({next_day}, hit_date), 7) AS days_covered")
+    )

@@ -96,15 +96,15 @@ def label_activity(
     )
 
 
-def flat_activity(visits: DataFrame, views: DataFrame) -> DataFrame:
+def flat_activity(rows: DataFrame) -> DataFrame:
     """Labelled activity from separate visits and views, which no history needs to hold.
 
-    Args:
-        visits: One row per visit, with ``client_id`` and ``visit_date``.
-        views: One row per page display, with ``client_id`` and ``category``.
+    Each row has a ``client_id``. It is a visit if it has a ``visit_date``, and else stands for
+    ``freq`` page displays in a ``category``.
     """
-    opened = visits.selectExpr("client_id", "true AS opens_visit", "visit_date")
-    viewed = views.selectExpr("client_id", "false AS opens_visit", "category", "1 AS freq")
-    return opened.unionByName(viewed, allowMissingColumns=True).selectExpr(
-        "*", "int(NULL) AS fault", "string(NULL) AS detail"
+    return rows.selectExpr(
+        "*",
+        "visit_date IS NOT NULL AS opens_visit",
+        "int(NULL) AS fault",
+        "string(NULL) AS detail",
     )

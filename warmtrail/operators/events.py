@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from warmtrail.operators.hits import VISIT_KEY, score_flat
+from warmtrail.operators.hits import VISIT_KEY
+from warmtrail.operators.scoring import score_flat
 from warmtrail.parameters import ScoreParameters
 
 
@@ -27,4 +28,6 @@ def events_as_views(events: DataFrame) -> DataFrame:
 def score_events(events: DataFrame, parameters: ScoreParameters) -> DataFrame:
     """``client_id, heat, totals`` for every user with a usable event. Repeated rows all count."""
     views = events_as_views(events)
-    return score_flat(views.select(*VISIT_KEY).distinct(), views, parameters)
+    visits = views.select(*VISIT_KEY).distinct()
+    displays = views.selectExpr("client_id", "category", "1 AS freq")
+    return score_flat(visits.unionByName(displays, allowMissingColumns=True), parameters)

@@ -1,24 +1,28 @@
 """From the collector's flat log to visits, scores and browsing paths.
 
 Rows with one ``hit_id`` are copies of each other, so ``distinct()`` on the id and the few columns
-a step needs removes repeated deliveries, and does so before the shuffle where it can.
+a step needs removes repeated deliveries.
 """
 
 from pyspark.sql import DataFrame
 
 from warmtrail.formats import CATCH_ALL_CLIENT, STORED_DATE_FORMAT, STORED_VIEWS, STORED_VISITS
-from warmtrail.functions.sql import Sql, columns, contains_any, literal
-from warmtrail.operators.activity import flat_activity
+from warmtrail.functions.sql import columns, contains_any, literal
 from warmtrail.operators.dictionary import with_category
 from warmtrail.operators.joins import look_up
 from warmtrail.operators.ordering import adjacent_pairs
-from warmtrail.operators.scoring import only_scored, tally
+from warmtrail.operators.scoring import score_flat
+from warmtrail.operators.skew import aggregate_within
 from warmtrail.parameters import CATEGORY_COUNT, ScoreParameters
 from warmtrail.sources.scratch import checkpoint
 
 VISIT_KEY = ("client_id", "cookie", "visit_date")
 IS_COMPLETE = "client_id IS NOT NULL AND cookie IS NOT NULL AND page IS NOT NULL"
 
+# The time of a hit in whole seconds, without regard to the session's time zone.
+_SECOND = """(unix_date(date(hit_time)) * 86400L
+    + hour(hit_time) * 3600 + minute(hit_time) * 60 + second(hit_time))"""
+
 # A signed-in hit as a value that sorts by time and then id, or null for an anonymous one.
 _SIGHTING = "IF(client_id IS NULL, NULL, struct(hit_time, hit_id, client_id))"
 
@@ -57,28 +61,10 @@ def pack_visits(checked: DataFrame) -> DataFrame:
     Hits are counted per page first, so a visit gathers one entry per distinct page: exactly
     what its packed text has to hold.
     """
-    views = (
-        visit_hits(checked.where("reason IS NULL"))
-        .select("hit_id", *VISIT_KEY, "page", "category_id", "is_verified")
-        .distinct()
-        .groupBy(*VISIT_KEY, "page")
-        .agg(
-            *columns(
-                "coalesce(max(category_id), 0) AS category_id",
-                "count(*) AS freq",
-                "any(is_verified IS TRUE) AS is_verified",
-            )
-        )
-    )
-    view = STORED_VIEWS.join_fields(page="page", category_id="category_id", freq="freq")
-    by_page = f"sort_array(collect_list(struct(page, {view} AS text))).text"
-    visits = views.groupBy(*VISIT_KEY).agg(
-        *columns(
-            "any(is_verified) AS is_verified",
-            "sum(freq) AS hit_count",
-            f"array_join({by_page}, {literal(STORED_VIEWS.list_separator)}) AS views",
-        )
+    usable = visit_hits(checked.where("reason IS NULL")).select(
+        "hit_id", *VISIT_KEY, "page", "category_id", "is_verified"
     )
+    visits = aggregate_within(usable, VISIT_KEY, _gather_views)
     packed = STORED_VISITS.join_fields(
         cookie="cookie",
         date=f"date_format(visit_date, '{STORED_DATE_FORMAT}')",
@@ -93,26 +79,27 @@ def score_hits(hits: DataFrame, dictionary: DataFrame, parameters: ScoreParamete
 
     A hit on an unmapped page makes a visit but fills no slot.
     """
-    usable = visit_hits(hits)
-    visits = usable.select(*VISIT_KEY).distinct()
-    views = with_category(usable, dictionary).select("hit_id", "client_id", "category").distinct()
-    return score_flat(visits, views, parameters)
 
+    def score(labelled: DataFrame) -> DataFrame:
+        # A hit shows that its visit took place and that a page was displayed. Each counts once.
+        facts = labelled.selectExpr(
+            "client_id",
+            """stack(2,
+                cookie, visit_date, NULL, NULL, NULL,
+                NULL, NULL, hit_id, category, 1) AS (cookie, visit_date, hit_id, category, freq)""",
+        )
+        return score_flat(facts.distinct(), parameters)
 
-def score_flat(visits: DataFrame, views: DataFrame, parameters: ScoreParameters) -> DataFrame:
-    """``client_id, heat, totals`` from the inputs of :func:`.activity.flat_activity`."""
-    activity = flat_activity(visits, views).selectExpr("*", *parameters.as_columns())
-    return only_scored(tally(activity, check_id=False))
+    labelled = with_category(visit_hits(hits), dictionary).select(*VISIT_KEY, "hit_id", "category")
+    return aggregate_within(labelled, ["client_id"], score)
 
 
-def moves(hits: DataFrame, value: str, slice_minutes: int = 10) -> DataFrame:
+def moves(hits: DataFrame, value: str) -> DataFrame:
     """``source, target``: the column ``value`` of every two successive hits of a visit."""
-    order = ("hit_time", "hit_id")
-    once = visit_hits(hits).select(*VISIT_KEY, *order, value).distinct()
-    return adjacent_pairs(once, VISIT_KEY, order, _time_slice(slice_minutes), value)
+    return adjacent_pairs(visit_hits(hits), VISIT_KEY, ("hit_time", "hit_id"), _SECOND, value)
 
 
-def attribute_anonymous_hits(hits: DataFrame, slice_minutes: int = 60) -> DataFrame:
+def attribute_anonymous_hits(hits: DataFrame, slice_seconds: int = 3600) -> DataFrame:
     """Give each anonymous hit the latest signed-in hit of its cookie that is not after it.
 
     Returns ``hit_id, source_hit_id, client_id``; the last two are null without such a hit.
@@ -122,7 +109,7 @@ def attribute_anonymous_hits(hits: DataFrame, slice_minutes: int = 60) -> DataFr
     """
     marked = hits.selectExpr(
         "cookie",
-        f"{_time_slice(slice_minutes)} AS slice",
+        f"{_SECOND} DIV {slice_seconds} AS slice",
         "hit_time",
         "hit_id",
         f"IF(client_id = {literal(CATCH_ALL_CLIENT)}, NULL, client_id) AS client_id",
@@ -157,7 +144,25 @@ def _possible_sources(tracked: DataFrame) -> DataFrame:
     return own.unionByName(carried)
 
 
-def _time_slice(minutes: int) -> Sql:
-    """The number of the bucket of ``minutes`` in which ``hit_time`` falls."""
-    minute = "unix_date(date(hit_time)) * 1440L + hour(hit_time) * 60 + minute(hit_time)"
-    return f"({minute}) DIV {minutes}"
+def _gather_views(hits: DataFrame) -> DataFrame:
+    """One row per visit, with its packed ``views`` in order of page."""
+    views = (
+        hits.distinct()
+        .groupBy(*VISIT_KEY, "page")
+        .agg(
+            *columns(
+                "coalesce(max(category_id), 0) AS category_id",
+                "count(*) AS freq",
+                "any(is_verified IS TRUE) AS is_verified",
+            )
+        )
+    )
+    view = STORED_VIEWS.join_fields(page="page", category_id="category_id", freq="freq")
+    by_page = f"sort_array(collect_list(struct(page, {view} AS text))).text"
+    return views.groupBy(*VISIT_KEY).agg(
+        *columns(
+            "any(is_verified) AS is_verified",
+            "sum(freq) AS hit_count",
+            f"array_join({by_page}, {literal(STORED_VIEWS.list_separator)}) AS views",
+        )
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmtrail.functions.sql import Sql, identifier
+from warmtrail.operators.skew import hot_rows, hottest_keys, key_hash
 
 BROADCAST_LIMIT_SETTING = "spark.warmtrail.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -17,14 +18,9 @@ DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 # What a field costs in a broadcast hash table, beyond the bytes of its text.
 _FIELD_OVERHEAD = 32
 
-# A key gets one salt for this many rows, up to a number that fills a large cluster.
-_ROWS_PER_SALT = 10_000
+# Enough to spread one key over a large cluster.
 _MOST_SALTS = 8192
 
-# Only the hottest keys are salted, which bounds their broadcast list. Every other key then has
-# less than one in this many of the rows, and is joined as it is.
-_MOST_SALTED_KEYS = 10_000
-
 
 def join_one(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
@@ -36,16 +32,10 @@ def join_one(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
-    key = f"xxhash64({', '.join(f'string({identifier(name)})' for name in on)}) AS _key"
-    hot_keys = F.broadcast(
-        facts.selectExpr(key)
-        .groupBy("_key")
-        .count()
-        .where(f"count > {_ROWS_PER_SALT}")
-        .orderBy(F.desc("count"), "_key")
-        .limit(_MOST_SALTED_KEYS)
-        .selectExpr("_key", f"int(least(ceil(count / {_ROWS_PER_SALT}), {_MOST_SALTS})) AS _salts")
-    )
+    key, rows = f"{key_hash(on)} AS _key", hot_rows(facts)
+    salts = f"int(least(ceil(count / {rows}), {_MOST_SALTS})) AS _salts"
+    # At most MOST_HOT_KEYS rows of two numbers.
+    hot_keys = F.broadcast(hottest_keys(facts, on, rows).selectExpr("_key", salts))
 
     def salted(frame: DataFrame, salt: Sql) -> DataFrame:
         keyed = frame.selectExpr("*", key).join(hot_keys, "_key", "left")

@@ -1,11 +1,13 @@
 """Order-dependent steps, arranged so that no task has to hold a whole table or a whole key."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 
 from warmtrail.functions.sql import Sql
+from warmtrail.operators.skew import split_hot
 from warmtrail.sources.scratch import cached, checkpoint
 
 # monotonically_increasing_id() keeps a row's number within its partition in this many low bits.
@@ -51,29 +53,30 @@ def adjacent_pairs(
 ) -> DataFrame:
     """``source, target``: the ``value`` of every two neighbouring rows of a key.
 
-    ``order_slice`` must not decrease along ``order``; a bucket of time is typical. Each slice of a
-    key is sorted apart, and only its first and last row go on to be paired across slices, so a
-    hot key is spread over as many tasks as it has slices.
+    Repeated rows count once. ``order_slice`` must not decrease along ``order``; a bucket of time
+    is typical. Each slice of a hot key is sorted apart, and only its first and last row go on to
+    be paired across slices, so the key is spread over as many tasks as it has slices.
     """
+    ordinary, hot = split_hot(frame.selectExpr(*keys, *order, f"{value} AS target"), keys)
     key_list, order_list = ", ".join(keys), ", ".join(order)
-    in_slice = f"OVER (PARTITION BY {key_list}, _slice ORDER BY {order_list})"
     in_key = f"OVER (PARTITION BY {key_list} ORDER BY {order_list})"
-    marked = frame.selectExpr(*keys, *order, f"{order_slice} AS _slice", f"{value} AS target")
-    marked = marked.selectExpr(
-        "*",
-        f"lag(target) {in_slice} AS source",
-        f"lag(false, 1, true) {in_slice} AS opens_slice",
-        f"lead(false, 1, true) {in_slice} AS closes_slice",
-    )
-    within = marked.where("NOT opens_slice").select("source", "target")
-    across = (
-        marked.where("opens_slice OR closes_slice")
-        .selectExpr(
-            f"lag(target) {in_key} AS source",
-            "target",
-            f"opens_slice AND lag(true, 1, false) {in_key} AS follows_cut",
+    in_slice = f"OVER (PARTITION BY {key_list}, _slice ORDER BY {order_list})"
+
+    def with_source(rows: DataFrame, window: Sql) -> DataFrame:
+        return rows.selectExpr(
+            "*", f"lag(target) {window} AS source", f"lag(true, 1, false) {window} AS has_source"
         )
-        .where("follows_cut")
-        .drop("follows_cut")
+
+    sliced = with_source(hot.distinct().selectExpr("*", f"{order_slice} AS _slice"), in_slice)
+    ends = (
+        sliced.selectExpr("*", f"lead(false, 1, true) {in_slice} AS closes_slice")
+        .where("NOT has_source OR closes_slice")
+        .selectExpr(*keys, *order, "target", "NOT has_source AS opens_slice")
+    )
+    parts = (
+        with_source(ordinary.distinct(), in_key),
+        sliced,
+        with_source(ends, in_key).where("opens_slice"),
     )
-    return within.unionByName(across)
+    pairs = (part.where("has_source").select("source", "target") for part in parts)
+    return reduce(DataFrame.union, pairs)

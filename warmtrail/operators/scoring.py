@@ -22,6 +22,7 @@ from warmtrail.functions.scores import (
 from warmtrail.functions.sql import Sql, columns
 from warmtrail.operators.activity import (
     FAULTS,
+    flat_activity,
     label_activity,
     nested_activity,
     packed_activity,
@@ -74,6 +75,12 @@ def score_records(
     return tally(activity.selectExpr("*", *parameters.as_columns()), keys, check_id=False)
 
 
+def score_flat(rows: DataFrame, parameters: ScoreParameters) -> DataFrame:
+    """``client_id, heat, totals`` from the rows that :func:`.activity.flat_activity` takes."""
+    activity = flat_activity(rows).selectExpr("*", *parameters.as_columns())
+    return only_scored(tally(activity, check_id=False))
+
+
 def score_with_partner(
     cells: DataFrame,
     partner_rows: DataFrame,

@@ -12,6 +12,10 @@ from warmtrail.formats import STORED_VIEWS, STORED_VISITS
 from warmtrail.functions.parsing import parse_date, parse_flag
 from warmtrail.functions.sql import Sql, literal
 
+# The visits of a history, each as the array of its fields' texts.
+_SPLIT_VISITS = f"""transform({STORED_VISITS.split_records('history')},
+    visit -> {STORED_VISITS.split_fields('visit')})"""
+
 
 def repair_histories(histories: DataFrame) -> DataFrame:
     """``client_id, dropped_visits, dropped_views, history``: histories without their faulty parts.
@@ -27,10 +31,11 @@ def repair_histories(histories: DataFrame) -> DataFrame:
     sound_views = f"filter({views}, view -> view != '' AND {STORED_VIEWS.is_well_formed('view')})"
     has_sound_views = STORED_VIEWS.is_well_formed(_field("views"))
 
+    has_bad_date = f"exists({_SPLIT_VISITS}, parts -> {parse_date(_field('date'))} IS NULL)"
     faulty = (
-        _with_split_visits(histories)
+        histories.where(f"NOT {STORED_VISITS.is_well_formed('history')} OR {has_bad_date}")
+        .selectExpr("client_id", f"{_SPLIT_VISITS} AS visits")
         .selectExpr("*", f"filter(visits, parts -> {is_sound}) AS kept")
-        .where(f"size(kept) < size(visits) OR exists(kept, parts -> NOT {has_sound_views})")
     )
     other_fields = f"slice(parts, 1, {len(STORED_VISITS.fields) - 1})"
     packed_views = f"array_join({sound_views}, {literal(STORED_VIEWS.list_separator)})"
@@ -52,7 +57,7 @@ def expire_visits(clients: DataFrame, before: date) -> DataFrame:
     """
     is_expired = f"({parse_date(_field('date'))} < {literal(before)})"
     return (
-        _with_split_visits(clients)
+        clients.selectExpr("client_id", f"{_SPLIT_VISITS} AS visits")
         .selectExpr("*", f"filter(visits, parts -> {is_expired} IS NOT TRUE) AS kept")
         .where("size(kept) < size(visits)")
         .selectExpr(
@@ -63,13 +68,6 @@ def expire_visits(clients: DataFrame, before: date) -> DataFrame:
     )
 
 
-def _with_split_visits(histories: DataFrame) -> DataFrame:
-    """``client_id, visits``, where each visit is the array of its fields' texts."""
-    records = STORED_VISITS.split_records("history")
-    visits = f"transform({records}, visit -> {STORED_VISITS.split_fields('visit')})"
-    return histories.selectExpr("client_id", f"{visits} AS visits")
-
-
 def _field(name: str) -> Sql:
     return STORED_VISITS.field_text("parts", name)
 

@@ -40,8 +40,9 @@ def flag_periods(
         .groupBy("row_key", "version")
         .agg(*columns(f"{parse_flag('max(value)')} AS flag"))
         .where("flag IS NOT NULL")
+        .selectExpr("*", f"version DIV {slice_versions} AS slice")
     )
-    in_slice = f"OVER (PARTITION BY row_key, version DIV {slice_versions} ORDER BY version)"
+    in_slice = "OVER (PARTITION BY row_key, slice ORDER BY version)"
     runs = (
         flags.selectExpr("*", f"lag(flag) {in_slice} AS previous")
         .where("previous IS DISTINCT FROM flag")

@@ -36,19 +36,23 @@ def stream_visits(
     A hit states two facts: this visit has this hit, and this visit has this page. Each fact gets
     through once and is then counted, so no state entry holds a set that grows with its visit.
     """
+    # With the lengths, no two visits and pages give the same text; the day leads, so that the
+    # state of one day lies together.
+    page_fact = """concat_ws(':', string(visit_date), string(length(client_id)),
+        string(length(cookie)), client_id, cookie, page)"""
     facts = visit_hits(hits).selectExpr(
         *VISIT_KEY,
-        """inline(array(
-            struct(hit_id, string(NULL) AS page, is_verified IS TRUE AS is_verified),
-            struct(bigint(NULL) AS hit_id, page, false AS is_verified)))""",
+        f"""stack(2,
+            string(hit_id), true, is_verified IS TRUE,
+            {page_fact}, false, false) AS (fact, is_hit, is_verified)""",
     )
     visits = (
-        first_arrivals(facts)
+        first_arrivals(facts, ["fact"])
         .groupBy(*VISIT_KEY)
         .agg(
             *columns(
-                "count(hit_id) AS hit_count",
-                "count(page) AS page_count",
+                "count_if(is_hit) AS hit_count",
+                "count_if(NOT is_hit) AS page_count",
                 "any(is_verified) AS is_verified",
             )
         )

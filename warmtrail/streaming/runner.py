@@ -25,6 +25,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Fewer rows than this are not worth a file and a task of their own.
+_ROWS_PER_TASK = 25_000
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -50,18 +53,21 @@ def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch:
 def replay_table(spark: SparkSession, path: str, schema: str, batches: int) -> DataFrame:
     """A finished table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A table with fewer files than that is first copied into more.
+    A table with fewer files than that is first copied into more: for a large one, enough to give
+    every core a file in every batch.
     """
     table = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-    if len(table.inputFiles()) < max(batches, 2):
+    if len(table.inputFiles()) < batches:
+        batch_rows = table.count() / batches
+        batch_files = min(1 + batch_rows // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
         path = scratch_path(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     return read_stream(spark, path, schema, max(1, round(len(table.inputFiles()) / batches)))
 
 
-def first_arrivals(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """The rows of a stream whose ``key``, by default the whole row, has not been seen before.
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a stream whose ``key`` has not been seen before.
 
     Stateful de-duplication does not combine before its shuffle, so a flood of copies would all go
     to one task. Each task therefore first drops the copies within its own Arrow batches.
@@ -72,7 +78,7 @@ def first_arrivals(rows: DataFrame, key: Sequence[str] | None = None) -> DataFra
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).cast(batch.schema).to_batches()
 
-    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates(list(key or rows.columns))
+    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates(list(key))
 
 
 def start(
