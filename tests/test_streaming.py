@@ -1,6 +1,7 @@
 """Streams resume after a stop, even one in the middle of a batch, losing and repeating nothing."""
 
-from datetime import date
+import os
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -154,3 +155,20 @@ def test_a_single_file_is_replayed_in_several_batches_and_settings_are_restored(
     query.awaitTermination()
     assert (len(sizes), sum(sizes)) == (3, 10)
     assert spark.conf.getAll == before
+
+
+def test_a_file_that_arrives_with_an_old_timestamp_is_still_read(spark, tmp_path):
+    source, seen = tmp_path / "source", []
+
+    def drain() -> None:
+        stream = runner.read_stream(spark, str(source), "id int", files_per_batch=1)
+        query = runner.start(stream, lambda rows, _: seen.extend(rows_of(rows)), str(tmp_path))
+        query.awaitTermination()
+
+    add_file(source, [(1,)], "id int")
+    drain()
+    add_file(source, [(2,)], "id int")
+    long_ago = datetime(2013, 9, 20).timestamp()
+    os.utime(source / "part-1.parquet", (long_ago, long_ago))
+    drain()
+    assert seen == [(1,), (2,)]

@@ -46,8 +46,9 @@ class StreamOptions:
 
 def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files arriving in a folder, at most ``files_per_batch`` at a time."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    # By default Spark skips a file whose timestamp is a week behind the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def replay_table(spark: SparkSession, path: str, schema: str, batches: int) -> DataFrame:
