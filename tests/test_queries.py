@@ -130,6 +130,7 @@ WITH_OTHER_PATHS = [
     traffic.category_trend,
     traffic.category_transitions,
     streams.stream_category_traffic,
+    streams.stream_client_scores,
 ]
 
 

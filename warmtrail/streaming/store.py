@@ -8,7 +8,7 @@ from warmtrail.operators.scoring import score_clients
 from warmtrail.parameters import ScoreParameters
 from warmtrail.plans.output import QUARANTINE
 from warmtrail.plans.rescoring import score_table
-from warmtrail.sources.scratch import checkpoint
+from warmtrail.sources.scratch import cached, checkpoint
 from warmtrail.sources.store import upsert_cells
 from warmtrail.sources.tables import KeyedTable, batch_path, publish_once
 from warmtrail.streaming.runner import StreamOptions, start, upsert_batch
@@ -54,6 +54,8 @@ def stream_scores(
     table, dictionary = live_scores(cells.sparkSession, output_path), checkpoint(dictionary)
 
     def handle_batch(touched: DataFrame, batch: int) -> None:
-        upsert_batch(table, score_clients(touched, dictionary, parameters), batch)
+        # A dictionary too large to broadcast has the batch read twice; state is updated once.
+        with cached(touched):
+            upsert_batch(table, score_clients(touched, dictionary, parameters), batch)
 
     return start(stored_clients(cells), handle_batch, output_path, options)
