@@ -18,9 +18,6 @@ DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 # What a field costs in a broadcast hash table, beyond the bytes of its text.
 _FIELD_OVERHEAD = 32
 
-# Enough to spread one key over a large cluster.
-_MOST_SALTS = 8192
-
 
 def join_one(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
@@ -32,10 +29,9 @@ def join_one(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
-    key, rows = f"{key_hash(on)} AS _key", hot_rows(facts)
-    salts = f"int(least(ceil(count / {rows}), {_MOST_SALTS})) AS _salts"
-    # At most MOST_HOT_KEYS rows of two numbers.
-    hot_keys = F.broadcast(hottest_keys(facts, on, rows).selectExpr("_key", salts))
+    key = f"{key_hash(on)} AS _key"
+    # Fewer than four rows of two numbers per shuffle partition.
+    hot_keys = F.broadcast(hottest_keys(facts, on, hot_rows(facts)).toDF("_key", "_salts"))
 
     def salted(frame: DataFrame, salt: Sql) -> DataFrame:
         keyed = frame.selectExpr("*", key).join(hot_keys, "_key", "left")

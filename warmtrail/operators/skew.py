@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmtrail.functions.sql import Sql, identifier
+from warmtrail.session import shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.warmtrail.hotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
 
-# Only the hottest keys are listed, which bounds the list. Every other key then has less than one
-# in this many of the rows, and is handled like an ordinary one.
-MOST_HOT_KEYS = 10_000
+# An ordinary key adds at most one part in this many to the even load of a shuffle partition.
+_PORTIONS_PER_PARTITION = 4
 
 # A key is recognised as hot from about this many of its rows.
 _WITNESSES = 100
@@ -33,7 +33,7 @@ class Split(NamedTuple):
 
 
 def hot_rows(frame: DataFrame) -> int:
-    """Above how many rows a key is hot, by the session's ``spark.warmtrail.hotKeyRows``."""
+    """Up to how many rows a key is never hot, by the session's ``spark.warmtrail.hotKeyRows``."""
     return int(frame.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
@@ -43,15 +43,16 @@ def key_hash(keys: Sequence[str]) -> Sql:
 
 
 def hottest_keys(frame: DataFrame, keys: Sequence[str], above: int) -> DataFrame:
-    """``_key, count``: the hashes of the largest keys with more than ``above`` rows."""
-    return (
-        frame.selectExpr(f"{key_hash(keys)} AS _key")
-        .groupBy("_key")
-        .count()
-        .where(f"count > {above}")
-        .orderBy(F.desc("count"), "_key")
-        .limit(MOST_HOT_KEYS)
-    )
+    """``_key, _portions``: the hash of every key that fills more than one portion, and how many.
+
+    A portion is a quarter of a shuffle partition's even share of the rows, and at least ``above``
+    rows. So however large the table is, fewer than four keys per partition are listed.
+    """
+    counts = frame.selectExpr(f"{key_hash(keys)} AS _key").groupBy("_key").count()
+    portions = _PORTIONS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    portion = counts.selectExpr(f"greatest({above}, sum(count) / {portions})").scalar()
+    filled = F.ceil(F.col("count") / portion).cast("int")
+    return counts.select("_key", filled.alias("_portions")).where("_portions > 1")
 
 
 def split_hot(frame: DataFrame, keys: Sequence[str]) -> Split:
