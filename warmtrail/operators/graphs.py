@@ -21,22 +21,33 @@ _STEPS_PER_CHECKPOINT = 3
 def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
     """``node, root``: the smallest node of each node's component. Roots themselves have no row.
 
-    ``edges`` has the string columns ``node`` and ``parent``, with ``parent < node``.
+    ``edges`` has ``node`` and ``parent``, both text or both integers, with ``parent < node``.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so the number of passes grows with the logarithm of a chain's
-    length. Before each pass, tasks collapse the edges they happen to hold, ``chunk_edges`` at a
-    time, which saves most passes.
+    length. Before each pass, tasks collapse about ``chunk_edges`` edges each, which saves most
+    passes.
     """
     collapse = partial(_collapse, chunk_edges=chunk_edges)
     while True:
-        collapsed = edges.distinct().mapInArrow(collapse, "node string, parent string")
-        edges = as_table(collapsed, "edges")
+        edges = as_table(edges.select("node", "parent").distinct(), "edges")
+        chunks = edges.coalesce(edges.count() // chunk_edges + 1)
+        edges = as_table(chunks.mapInArrow(collapse, edges.schema), "stars")
         if _is_settled(edges):
             return edges.withColumnRenamed("parent", "root")
         edges = _small_star(checkpoint(_large_star(edges)))
 
 
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: each node's smallest connected node, once the given links are added."""
+    while (root[left] != root[right]).any():
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -136,11 +147,6 @@ def _as_stars(edges: pa.Table) -> pa.RecordBatch:
     """Edges that connect the same nodes, each straight to the smallest node it can reach."""
     names = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks).unique().sort()
     left, right = (pc.index_in(edges[end], names).to_numpy() for end in ("node", "parent"))
-    root = np.arange(len(names))
-    while (root[left] != root[right]).any():
-        ends = root[left], root[right]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root != root[root]).any():
-            root = root[root]
+    root = unite(np.arange(len(names)), left, right)
     children = np.flatnonzero(root != np.arange(len(names)))
     return pa.record_batch({"node": names.take(children), "parent": names.take(root[children])})
