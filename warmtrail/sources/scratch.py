@@ -14,6 +14,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Without this, a small cached result keeps every shuffle partition and is written as tiny files.
 _COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Once a result is written, the shuffles behind it need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nobody has used yet, in the cluster's shared checkpoint folder."""
@@ -33,7 +36,8 @@ def as_table(frame: DataFrame, purpose: str) -> DataFrame:
     has millions of digits and stalls the planner, so such loops must use this instead.
     """
     path = scratch_path(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
