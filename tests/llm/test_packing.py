@@ -58,12 +58,13 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
 
 
 @given(st.lists(st.integers(1, 20), max_size=10))
-def test_each_bin_is_the_fullest_that_the_remaining_items_allow(lengths):
+def test_each_bin_is_the_fullest_that_holds_the_longest_remaining_item(lengths):
     remaining = set(range(len(lengths)))
     for members in minimum_slack_bins(lengths, 20):
-        left = [lengths[index] for index in remaining]
-        sums = {sum(some) for size in range(len(left) + 1) for some in combinations(left, size)}
-        assert sum(lengths[index] for index in members) == max(sums & set(range(21)))
+        *others, longest = sorted(lengths[index] for index in remaining)
+        choices = (some for size in range(len(remaining)) for some in combinations(others, size))
+        fitting = {longest + sum(some) for some in choices} & set(range(21))
+        assert sum(lengths[index] for index in members) == max(fitting)
         assert remaining >= set(members)
         remaining -= set(members)
     assert not remaining

@@ -1,7 +1,7 @@
 """Pack tokenized documents into few training sequences, by minimum bin slack.
 
-The method is that of Gupta and Ho, "A New Heuristic Algorithm for the One-Dimensional Bin-Packing
-Problem" (1999), with a bitset subset-sum in place of their search.
+The method is MBS' of Fleszar and Hindi, "New Heuristics for One-Dimensional Bin-Packing" (2002),
+with a bitset subset-sum in place of their search.
 """
 
 import os
@@ -93,49 +93,54 @@ def packed_pieces(sequences: DataFrame) -> DataFrame:
 
 
 def minimum_slack_bins(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """The indices of ``lengths`` in bins, each the fullest that the remaining items can make."""
+    """The indices of ``lengths`` in bins.
+
+    Each bin is the fullest combination of the remaining items that holds the longest of them. That
+    item needs a bin anyway, and would find its partners used up if it were left until the end.
+    """
     waiting = defaultdict(list)
     for index, length in enumerate(lengths):
         waiting[length].append(index)
     available, bins = sorted(waiting), []
+
+    def take(length: int) -> int:
+        if len(waiting[length]) == 1:
+            del available[bisect_right(available, length) - 1]
+        return waiting[length].pop()
+
     while available:
-        combination = _fullest_combination(available, waiting, capacity)
-        # Taking items away cannot make a fuller bin possible, so the combination is used up first.
-        for _ in range(min(len(waiting[length]) // count for length, count in combination)):
-            bins.append([waiting[size].pop() for size, count in combination for _ in range(count)])
-        for length, _ in combination:
-            if not waiting[length]:
-                available.remove(length)
+        longest = take(available[-1])
+        partners = _fullest_combination(available, waiting, capacity - lengths[longest])
+        bins.append([longest, *map(take, partners)])
     return bins
 
 
 def _fullest_combination(
-    available: Sequence[int], waiting: Mapping[int, list], capacity: int
-) -> list[tuple[int, int]]:
-    """Lengths and their counts with the greatest sum that fits; of those, the longest items.
+    available: Sequence[int], waiting: Mapping[int, list], room: int
+) -> list[int]:
+    """The lengths with the greatest sum that fits ``room``; of such choices, the longest items.
 
     Bit ``s`` of ``reachable[i]`` is set if items of the first ``i`` lengths can add up to ``s``.
+    The table ends early once no longer item could add a sum.
     """
-    fitting, sums = (2 << capacity) - 1, 1
+    fitting, sums = (2 << room) - 1, 1
     reachable = [sums]
     for length in available:
         if sums >> length == fitting >> length:
             break
-        for _ in range(min(len(waiting[length]), capacity // length)):
+        for _ in range(min(len(waiting[length]), room // length)):
             sums |= (sums << length) & fitting
         reachable.append(sums)
-    reachable += [sums] * (len(available) - len(reachable))
-
-    room, place, combination = sums.bit_length() - 1, len(available), []
-    while room:
-        place = bisect_right(available, room, 0, place) - 1
-        length = available[place]
-        count = min(len(waiting[length]), room // length)
-        while not reachable[place] >> (room - count * length) & 1:
+
+    rest, place, combination = sums.bit_length() - 1, len(available), []
+    while rest:
+        place = bisect_right(available, rest, 0, place) - 1
+        length, shorter_sums = available[place], reachable[min(place, len(reachable) - 1)]
+        count = min(len(waiting[length]), rest // length)
+        while not shorter_sums >> (rest - count * length) & 1:
             count -= 1
-        if count:
-            combination.append((length, count))
-            room -= count * length
+        combination += [length] * count
+        rest -= count * length
     return combination
 
 
