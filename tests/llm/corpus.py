@@ -44,7 +44,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple], *more: str) -> DataFra
     fields = {"doc_id": pa.int64()} | dict.fromkeys(("text", *more), pa.string())
     table = pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], pa.schema(fields))
     extras = (f"'{name}' AS {name}" for name in CLASHING)
-    return spark.createDataFrame(table).repartition(3).selectExpr("*", *extras, "map(1, 2) AS `a.b`")
+    spread = spark.createDataFrame(table).repartition(3)
+    return spread.selectExpr("*", *extras, "map(1, 2) AS `a.b`")
 
 
 def sample_rows(folder: str, table: str, *names: str) -> list[tuple]:

@@ -43,7 +43,8 @@ def test_odd_rows(spark, model):
     guesses = identify_languages(documents(spark, rows), model).collect()
     expected = Counter((doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in rows)
     assert Counter((row.doc_id, row.lang_pred in SYLLABLES) for row in guesses) == expected
-    assert all(row.score == 0 if row.lang_pred == "und" else 0.25 <= row.score <= 1 for row in guesses)
+    for row in guesses:
+        assert row.score == 0 if row.lang_pred == "und" else 0.25 <= row.score <= 1
 
 
 def test_the_fit_is_repeatable_and_the_lasso_thins_it(labelled, model):

@@ -49,7 +49,8 @@ def seeds_found(result):
 
 def test_seeds_in_odd_and_tangled_texts(spark):
     random = Random(9)
-    parts = [*"..- _@+(😀\n", "a@b.c", "1.2", "255", "256", "007", "4111 1111 1111 1111", "+1 555 010"]
+    parts = [*"..- _@+(😀\n", "a@b.c", "1.2", "255", "256", "007"]
+    parts += ["4111 1111 1111 1111", "+1 555 010"]
     rows = [(n, "".join(random.choices(parts, k=30))) for n in range(600)]
     rows += [*ODD_ROWS, *rows[:20], (None, "a@b.c_d@e.f"), (5, "1.2.3.4.5.6.7.8 999.1.1.1.1")]
     found = seeds_found(find_personal_data(documents(spark, rows)))
@@ -58,9 +59,10 @@ def test_seeds_in_odd_and_tangled_texts(spark):
 
 
 def test_long_runs_neither_stall_nor_overflow_the_search(spark):
-    runs = ["a" * 300_000 + "1", "7" * 300_000, "1 " * 150_000, "x@y" + ".z" * 100_000, "a@b.c " * 9000]
+    runs = ["a" * 300_000 + "1", "7" * 300_000, "1 " * 150_000, "x@y" + ".z" * 100_000]
+    runs.append("a@b.c " * 9000)
     found = find_personal_data(documents(spark, enumerate(runs)))
-    assert dict(found.selectExpr("doc_id", "size(spans)").collect()) == {0: 0, 1: 0, 2: 0, 3: 1, 4: 9000}
+    assert bag(found, "doc_id", "size(spans)") == Counter(enumerate([0, 0, 0, 1, 9000]))
 
 
 def test_patterns_discover_identifiers_step_by_step(spark):

@@ -17,6 +17,7 @@ from warmtrail.llm.hamming import close_pairs, hamming_links
 from warmtrail.llm.simhash import drop_near_duplicates, near_duplicates
 from warmtrail.operators.graphs import connected_components
 
+SET_BITS = st.frozensets(st.sampled_from([0, 1, 7, 31, 32, 62, 63]))
 ORIGINAL = prose("original", 300).split()
 ROWS = [
     *ODD_ROWS,
@@ -51,10 +52,7 @@ def by_all_pairs(rows):
     return [(doc_id, f"{value:016x}", names.get(root[value])) for doc_id, value in prints]
 
 
-@given(
-    st.lists(st.sets(st.frozensets(st.sampled_from([0, 1, 7, 31, 32, 62, 63])), min_size=1), min_size=1),
-    st.integers(0, 3),
-)
+@given(st.lists(st.sets(SET_BITS, min_size=1), min_size=1), st.integers(0, 3))
 def test_the_trie_join_finds_each_close_pair_of_a_bucket_once(buckets, max_distance):
     members = sorted(
         (number, sum(1 << bit for bit in bits))
@@ -63,8 +61,8 @@ def test_the_trie_join_finds_each_close_pair_of_a_bucket_once(buckets, max_dista
     )
     prints = np.array([value for _, value in members], np.uint64)
     starts = np.cumsum([0, *map(len, buckets[:-1])])
-    found = [sorted(pair) for ends in close_pairs(prints, starts, max_distance) for pair in zip(*ends)]
-    assert sorted(found) == [
+    found = [pair for ends in close_pairs(prints, starts, max_distance) for pair in zip(*ends)]
+    assert sorted(map(sorted, found)) == [
         [i, j]
         for (i, one), (j, other) in combinations(enumerate(members), 2)
         if one[0] == other[0] and (one[1] ^ other[1]).bit_count() <= max_distance

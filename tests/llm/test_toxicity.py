@@ -23,7 +23,8 @@ def chain(spark):
         abuse = random.sample(["grobnik", "snarf", "blorp"], 2 * insult) + ["zapyou"] * threat
         rows.append((doc_id, " ".join([prose(doc_id, 40), *abuse])))
         labels.append((doc_id, insult, None if doc_id % 5 == 0 else threat, insult | threat))
-    labels += [*labels[:50], (None, 1, 1, 1), (9001, None, None, None), (9002, 0, 0, 0), (777, 1, 1, 1)]
+    labels += [*labels[:50], (None, 1, 1, 1), (9001, None, None, None)]
+    labels += [(9002, 0, 0, 0), (777, 1, 1, 1)]
     table = documents(spark, rows + ODD_ROWS)
     return train_chain(table, spark.createDataFrame(labels, LABELS), ["insult", "threat", "toxic"])
 
@@ -41,7 +42,8 @@ def test_a_link_does_not_trust_what_an_earlier_one_merely_memorised(spark):
     random = Random(2)
     labels = [(n, *[int(random.random() < 0.1)] * 3) for n in range(400)]
     rows = [(n, " ".join(str(random.randrange(20_000)) for _ in range(100))) for n in range(400)]
-    noise = train_chain(documents(spark, rows), spark.createDataFrame(labels, LABELS), ["insult", "toxic"])
+    table = documents(spark, rows)
+    noise = train_chain(table, spark.createDataFrame(labels, LABELS), ["insult", "toxic"])
     fresh = [" ".join(str(random.randrange(20_000)) for _ in range(100)) for _ in range(400)]
     assert np.mean(noise.predict(fresh)[:, 1] > 0.5) < 0.15
 
@@ -62,7 +64,8 @@ def test_without_labels_nothing_is_rejected(spark):
 
 
 def test_held_out_documents_of_the_sample(spark, large_sample_dir):
-    table, labels = (settings.read(spark, large_sample_dir, name) for name in ("documents", "labels"))
+    table = settings.read(spark, large_sample_dir, "documents")
+    labels = settings.read(spark, large_sample_dir, "labels")
     trained = settings.toxicity_chain(table, labels.where("doc_id % 4 != 0"))
     scored = score_toxicity(table, trained, settings.TOXICITY_THRESHOLDS)
     outcomes = bag(scored.join(labels.where("doc_id % 4 = 0"), "doc_id"), "toxic", "rejected")

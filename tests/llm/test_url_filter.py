@@ -58,11 +58,12 @@ def test_a_long_list_whatever_the_filter_lets_through(spark, max_filter_bytes, b
 
     def address(depth):
         host = ".".join(random.choices("abcde", k=random.randint(2, depth)))
-        return host, "".join(f"/{part}" for part in random.choices("wxyz", k=random.randrange(depth)))
+        return host, "".join(random.choices(["/w", "/x", "/y", "/z"], k=random.randrange(depth)))
 
     rules = [(*address(3), random.choice(["allow", "block"])) for _ in range(600)]
     rows = [(number, "http://" + "".join(address(5))) for number in range(500)]
-    rows += [*rows[:40], (None, rows[0][1]), (None, None), (7, "x://" + "a." * 50_000 + "b/w" * 9000)]
+    rows += [*rows[:40], (None, rows[0][1]), (None, None)]
+    rows.append((7, "x://" + "a." * 50_000 + "b/w" * 9000))
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
         listed = spark.createDataFrame([*rules, (None, "/", "block"), ("a", "/", None)], RULES)
         judged = judge_urls(pages(spark, rows), listed, max_filter_bytes=max_filter_bytes)

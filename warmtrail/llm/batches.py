@@ -37,7 +37,8 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Sql, result_type: st
 def in_shards(frame: DataFrame, group: Sql, shard_count: int) -> GroupedData:
     """Pack many small groups into shards, so that one call of a kernel serves them all."""
     shard_count = max(shard_count, shuffle_partitions(frame.sparkSession))
-    return frame.selectExpr("*", f"pmod(xxhash64({group}), {shard_count}) AS shard").groupBy("shard")
+    shard = f"pmod(xxhash64({group}), {shard_count}) AS shard"
+    return frame.selectExpr("*", shard).groupBy("shard")
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -21,7 +21,9 @@ _BUCKET = ["mask", "agreed"]
 _PAIRS_AT_ONCE = 2**17
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = 2**16) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, max_distance: int, bucket_size: int = 2**16
+) -> DataFrame:
     """``node, parent``: links that connect every two close values of the column ``fingerprint``.
 
     The values must be distinct. A bucket's close pairs are reduced to a spanning forest before they

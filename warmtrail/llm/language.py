@@ -129,7 +129,8 @@ def _guess(texts: pa.Array, model: LanguageModel) -> pa.Array:
     margins = _margins(starts, features, values, model.features, model.weights)
     probabilities = _softmax(margins / model.temperature)
     best = pa.array(model.languages).take(probabilities.argmax(axis=1))
-    return pa.StructArray.from_arrays([best, pa.array(probabilities.max(axis=1))], ["lang", "score"])
+    score = pa.array(probabilities.max(axis=1))
+    return pa.StructArray.from_arrays([best, score], ["lang", "score"])
 
 
 def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -201,7 +202,7 @@ def _sample(
 ) -> tuple[list[_Example], list[_Example]]:
     """Examples for fitting and for calibrating. Every fifth text of a language calibrates."""
     quota = max_examples / len(counts)
-    rates = ", ".join(f"{literal(lang)}, {literal(quota / count)}" for lang, count in counts.items())
+    rates = ", ".join(f"{literal(lang)}, {literal(quota / n)}" for lang, n in counts.items())
     draw = f"shiftrightunsigned(xxhash64(text), 11) / pow(2, 53) / map({rates})[lang]"
     chosen = labelled.selectExpr("*", f"{draw} AS draw").where("draw < 1").distinct()
 
@@ -248,7 +249,8 @@ def _follow_the_leader(
 
     random = np.random.default_rng(0)
     for _ in range(training.epochs):
-        for features, values, language in map(examples.__getitem__, random.permutation(len(examples))):
+        for index in random.permutation(len(examples)):
+            features, values, language = examples[index]
             rows = row_of[features]
             pull, square = pulls.take(rows, axis=0), squares.take(rows, axis=0)
             weights = leader(pull, square)
@@ -274,7 +276,8 @@ def _calibrate(examples: Sequence[_Example], weighted: np.ndarray, weights: np.n
     margins = _margins(starts, np.concatenate(features), np.concatenate(values), weighted, weights)
     doubt = 1 / (len(examples) + 1)
     truth = np.eye(weights.shape[1])[list(languages)] * (1 - doubt) + doubt / weights.shape[1]
-    losses = [-(truth * np.log(_softmax(margins / t).clip(min=1e-300))).sum() for t in _TEMPERATURES]
+    guesses = (_softmax(margins / temperature).clip(min=1e-300) for temperature in _TEMPERATURES)
+    losses = [-(truth * np.log(guess)).sum() for guess in guesses]
     return float(_TEMPERATURES[np.argmin(losses)])
 
 

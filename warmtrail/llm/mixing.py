@@ -77,9 +77,8 @@ def _copies(documents: DataFrame, weights: Weights, scale: float, max_copies: in
         *columns("count(*) AS documents", "sum(size * repeats) AS words")
     )
     cells = as_table(cells, "size-counts")
-    sources = cells.groupBy("source_key").agg(
-        *columns("sum(words) AS source_size", f"ceil(sum(documents) / {_DOCUMENTS_PER_LOT}) AS lots")
-    )
+    lots = f"ceil(sum(documents) / {_DOCUMENTS_PER_LOT}) AS lots"
+    sources = cells.groupBy("source_key").agg(*columns("sum(words) AS source_size", lots))
     targets = _with_targets(as_table(_with_weights(sources, weights), "sources"), scale, max_copies)
     tilts = _solve_tilts(cells, targets, max_copies)
 

@@ -162,7 +162,8 @@ def _pack_task(
     pool, pooled = [], 0
     for part in text_slices(batches, "text"):
         encoder = encoder or Encoder(definition.value)
-        for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
+        encoded = encoder.encode(part["text"].to_pylist())
+        for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded):
             pool += _cut(doc_id, ids + end, capacity)
             pooled += len(ids) // _ID_BYTES + 1
         if pooled >= pool_tokens:

@@ -100,7 +100,8 @@ def find_personal_data(documents: DataFrame, trust: Bootstrapping = Bootstrappin
 
     places = mentions.select("instance", "row_key", "kind", "start", "end")
     seeds = places.where(_IS_SEED).selectExpr("*", "1D AS confidence")
-    discoveries = look_up(places.where(f"NOT {_IS_SEED}"), _discover(graph, trust), ["instance"], "inner")
+    candidates = places.where(f"NOT {_IS_SEED}")
+    discoveries = look_up(candidates, _discover(graph, trust), ["instance"], "inner")
     names = f"array({', '.join(literal(kind.name) for kind in _KINDS)})"
     spans = f"""transform(sort_array(collect_list(struct(kind, start, end, confidence))), span ->
         struct({names}[span.kind] AS kind, span.start AS start, span.end AS end,
@@ -121,12 +122,13 @@ def _mentions(texts: DataFrame) -> DataFrame:
         f"split(text, {literal(kind.pattern)}) AS gaps)"
         for number, kind in enumerate(_KINDS)
     )
+    each_match = "posexplode(arrays_zip(found, gaps, next_gaps)) AS (place, at)"
     matches = (
         texts.where("text RLIKE '[0-9_@]'")
         .selectExpr("row_key", f"inline(array({searches}))")
         .where("size(found) > 0")
         .selectExpr("*", "slice(gaps, 2, size(found)) AS next_gaps")
-        .selectExpr("row_key", "kind", "posexplode(arrays_zip(found, gaps, next_gaps)) AS (place, at)")
+        .selectExpr("row_key", "kind", each_match)
         .where("at.found IS NOT NULL")
         .selectExpr(
             "row_key",
@@ -184,8 +186,8 @@ def _pattern_graph(texts: DataFrame, mentions: DataFrame, min_support: int) -> D
         "patterns",
     )
     used = look_up(_phrases(texts), induced.select("phrase"), ["phrase"], "semi")
-    counted = induced.join(used.groupBy("phrase").agg(*columns("count(*) AS occurrences")), "phrase")
-    return join_one(links, counted, ["side", "phrase"])
+    counts = used.groupBy("phrase").agg(*columns("count(*) AS occurrences"))
+    return join_one(links, induced.join(counts, "phrase"), ["side", "phrase"])
 
 
 def _phrases(texts: DataFrame) -> DataFrame:

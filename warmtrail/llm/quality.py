@@ -49,8 +49,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     """Every document's ``doc_id`` with its measures, ``base_failed`` and ``kept``.
 
     Words are parted by ASCII white space and lines by line feeds. The measures are ``n_words``,
-    ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an
-    earlier one), ``n_repeat_words``, ``line_coverage`` and the map ``ngram_coverage``; see
+    ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal
+    an earlier one), ``n_repeat_words``, ``line_coverage`` and the map ``ngram_coverage``; see
     :class:`QualityRules`. Nothing is shuffled, and a task holds one slice of texts at a time.
 
     A null or blank text has no words and coverages of 0. Each row is judged by its own whole text,
@@ -100,7 +100,8 @@ def _measure(texts: pa.Array, lengths: Sequence[int], window: int) -> pa.Array:
     raw = texts.cast(pa.binary()).to_pylist()
     symbols = [len(text) - len(text.translate(None, _SYMBOLS)) for text in raw]
     dup_lines, dup_line_chars = zip(*map(_duplicated_lines, raw))
-    counts = [per_text(chars > 0), per_text(chars), symbols, dup_lines, repeat_words, dup_line_chars]
+    word_count, word_chars = per_text(chars > 0), per_text(chars)
+    counts = [word_count, word_chars, symbols, dup_lines, repeat_words, dup_line_chars]
     return pa.StructArray.from_arrays(
         [pa.array(values, pa.int64()) for values in counts + ngram_chars],
         [*_COUNTS, *(f"chars_{n}" for n in lengths)],

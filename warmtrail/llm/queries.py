@@ -114,7 +114,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     seeds = f"filter(spans, span -> span.kind != '{DISCOVERED}')"
     return find_personal_data(settings.read(spark, data_dir, "documents")).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        *(f"bigint(size(filter(spans.kind, it -> it = '{kind}'))) AS n_{kind}" for kind in kinds),
         f"sha2({listed(seeds)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )

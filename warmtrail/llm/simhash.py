@@ -31,10 +31,10 @@ def near_duplicates(
     """``doc_id, fingerprint, component_id`` for every document.
 
     Words are parted by ASCII white space, with A-Z in lower case. A shingle is ``shingle_words`` of
-    them, or all of a shorter text. A bit of the fingerprint is set if it is set in the XXH64 of more
-    than half of the shingles. Fingerprints link at ``max_distance`` or fewer differing bits, and
-    ``component_id`` is the smallest id that links lead to. Only distinct fingerprints are searched,
-    so copies cost nothing there.
+    them, or all of a shorter text. A bit of the fingerprint is set if it is set in the XXH64 of
+    more than half of the shingles. Fingerprints link at ``max_distance`` or fewer differing bits,
+    and ``component_id`` is the smallest id that links lead to. Only distinct fingerprints are
+    searched, so copies cost nothing there.
 
     A null or blank text has the fingerprint 0 and links like any other. Every row gets a result.
     Rows with one id link only by their texts, and a group of null ids has a null ``component_id``.

@@ -70,7 +70,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, group_bytes: int = 2
     spans = _repeats(texts.selectExpr("text_key", "bytes", "1L AS copies"), routing, group_bytes)
     per_text = spans.groupBy("text_key").agg(*columns("collect_set(array(start, end)) AS spans"))
     marked = texts.join(per_text, "text_key", "left").select("doc_id", "bytes", "spans")
-    return marked.mapInArrow(_cut_out, f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary")
+    schema = f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary"
+    return marked.mapInArrow(_cut_out, schema)
 
 
 def _repeats(texts: DataFrame, routing: _Routing, group_bytes: int) -> DataFrame:
