@@ -25,12 +25,14 @@ from warmtrail.sources.scratch import as_table
 # Words, and runs of punctuation. Longer runs are cut into several.
 _TOKEN = re.compile(r"\w{1,64}|[^\w\s]{1,64}")
 
-# Chance alone takes one word in a thousand past this chi-squared value.
-_SIGNIFICANT = 10.83
+# Chance alone takes one word in ten thousand past this log-likelihood ratio.
+_SIGNIFICANT = 15.1
 
 _SWEEPS = 25
-_LASSO = 1.0
-_RIDGE = 0.02
+_RIDGE = 0.5
+
+# Just enough to keep the intercept and the weights of earlier links finite.
+_CHAIN_RIDGE = 0.02
 
 
 class _Feature(NamedTuple):
@@ -186,15 +188,23 @@ def _typical_words(examples: DataFrame, category_count: int, per_category: int)
     for n in numbers:
         inside, outside = counts[f"inside_{n}"], counts[f"outside_{n}"]
         positives, negatives = totals[f"inside_{n}"], totals[f"outside_{n}"]
-        having, total = inside + outside, positives + negatives
-        excess = inside * negatives - outside * positives
-        spread = having * (total - having) * positives * negatives
-        signed_chi_squared = F.try_divide(total * excess * F.abs(excess), spread)
-        ranked = counts.where(signed_chi_squared >= _SIGNIFICANT).orderBy(-signed_chi_squared, "word")
+        cells = (inside, outside, positives - inside, negatives - outside)
+        ratio = _log_likelihood_ratio(*cells)
+        is_typical = (ratio >= _SIGNIFICANT) & (inside * negatives > outside * positives)
+        ranked = counts.where(is_typical).orderBy(-ratio, "word")
         words.update(word for (word,) in ranked.limit(per_category).select("word").collect())
     return sorted(words)
 
 
+def _log_likelihood_ratio(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """The G statistic of the table with the rows ``a b`` and ``c d``."""
+
+    def weigh(*counts: Column) -> Column:
+        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
+
+    return 2 * (weigh(a, b, c, d, a + b + c + d) - weigh(a + b, c + d, a + c, b + d))
+
+
 def _by_word(places: pa.Array, word_count: int) -> list[_Feature]:
     words = places.flatten().to_numpy()
     rows = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
@@ -208,24 +218,29 @@ def _fit_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights fitted to the ``used`` examples by coordinate descent, and every example's margin.
 
-    A word pays a lasso penalty that grows with its uses outside the category. So the weight goes to
-    the words that mark the category, not to common ones that happen to go with it in the sample.
+    A word pays a lasso penalty that grows with its uses outside the category, so common words that
+    merely go with it get no weight. A word used mostly inside is drawn towards its own log odds
+    instead of zero, so it keeps a weight even if other words already explain its examples.
     """
-    features = [*words, *chained]
-    weights = np.zeros(len(features))
     positives, negatives = used & (target == 1), used & (target == 0)
-    weights[len(words)] = np.log((positives.sum() + 1e-6) / (negatives.sum() + 1))
-    margins = np.full(len(target), weights[len(words)])
-    if not positives.any():
-        return weights, margins
-    penalties = [_LASSO * np.sqrt(negatives[rows].sum()) for rows, _ in words] + [0] * len(chained)
+    inside = np.array([positives[rows].sum() for rows, _ in words])
+    outside = np.array([negatives[rows].sum() for rows, _ in words])
+    base_odds = np.log((positives.sum() + 1e-6) / (negatives.sum() + 1))
+    own_odds = np.where(inside > outside, np.log((inside + 0.5) / (outside + 0.5)) - base_odds, 0)
+    priors = np.concatenate([own_odds, [base_odds], np.zeros(len(chained) - 1)])
+    lassos = np.pad(np.sqrt(outside), (0, len(chained)))
+    ridges = [_RIDGE] * len(words) + [_CHAIN_RIDGE] * len(chained)
+
+    features, weights, margins = [*words, *chained], priors.copy(), np.zeros(len(target))
+    for (rows, values), weight in zip(features, weights):
+        margins[rows] += weight * values
     for _ in range(_SWEEPS):
-        for place, ((rows, values), penalty) in enumerate(zip(features, penalties)):
+        for place, ((rows, values), ridge) in enumerate(zip(features, ridges)):
             predicted, counted = _sigmoid(margins[rows]), values * used[rows]
-            gradient = (counted * (predicted - target[rows])).sum() + _RIDGE * weights[place]
-            curvature = (counted * values * predicted * (1 - predicted)).sum() + _RIDGE
-            pull = curvature * weights[place] - gradient
-            best = np.sign(pull) * max(abs(pull) - penalty, 0) / curvature
+            gradient = (counted * (predicted - target[rows])).sum()
+            curvature = (counted * values * predicted * (1 - predicted)).sum()
+            pull = curvature * weights[place] - gradient + ridge * priors[place]
+            best = np.sign(pull) * max(abs(pull) - lassos[place], 0) / (curvature + ridge)
             if step := min(max(best - weights[place], -1), 1):
                 weights[place] += step
                 margins[rows] += step * values
