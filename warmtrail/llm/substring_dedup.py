@@ -109,11 +109,11 @@ def _repeats(texts: DataFrame, routing: _Routing, group_bytes: int) -> DataFrame
 def _excerpts(texts: DataFrame, routing: _Routing) -> DataFrame:
     """The stretches of windows whose anchors recur. No window lies in two of them."""
     find_runs = partial(_anchor_runs, length=routing.length, slack=routing.slack)
-    schema = "text_key binary, copies bigint, anchor bigint, start int, end int"
+    schema = "text_key binary, uses bigint, anchor bigint, start int, end int"
     runs = as_table(texts.mapInArrow(find_runs, schema), "anchors")
     group = "min(xxhash64(text_key))" if routing.by_owner else "min(anchor)"
-    anchors = runs.groupBy("anchor").agg(*columns(f"{group} AS group", "sum(copies) AS uses"))
-    recurring = join_one(runs.drop("copies"), anchors.where("uses > 1"), ["anchor"])
+    anchors = runs.groupBy("anchor").agg(*columns(f"{group} AS group", "sum(uses) AS uses"))
+    recurring = join_one(runs.drop("uses"), anchors.where("uses > 1"), ["anchor"])
     wanted = recurring.groupBy("text_key").agg(
         *columns("sort_array(collect_set(struct(start, end, group))) AS runs")
     )
@@ -148,17 +148,21 @@ def _anchor_runs(
         if not part.num_rows:
             continue
         data, starts, ends = _concatenated(part["bytes"])
-        anchors = _sliding_minimum(_rolling_hashes(data, length - slack), slack + 1)
+        hashes = _rolling_hashes(data, length - slack)
+        anchors = _sliding_minimum(hashes, slack + 1)
         cuts = np.unique(np.concatenate([run_starts(anchors), starts, ends - length + 1]))
         parts = -(-np.diff(cuts) // length)
         cuts = np.append(np.repeat(cuts[:-1], parts) + count_up(parts) * length, cuts[-1])
         text = np.searchsorted(ends, cuts[:-1], "right")
         inside = cuts[:-1] + length <= ends[text]
         text, first, last = text[inside], cuts[:-1][inside], cuts[1:][inside] - 1
+        # In a periodic text, one run can hold several uses of its anchor, and so repeat itself.
+        small = np.sort(hashes[hashes <= anchors.max()])
+        uses = small.searchsorted(anchors[first], "right") - small.searchsorted(anchors[first])
         yield pa.record_batch(
             {
                 "text_key": part["text_key"].take(text),
-                "copies": part["copies"].take(text),
+                "uses": part["copies"].to_numpy()[text] * uses,
                 "anchor": anchors[first].view(np.int64),
                 "start": (first - starts[text]).astype(np.int32),
                 "end": (last + length - starts[text]).astype(np.int32),
