@@ -4,6 +4,7 @@ The method is MBS' of Fleszar and Hindi, "New Heuristics for One-Dimensional Bin
 with a bitset subset-sum in place of their search.
 """
 
+import math
 import os
 from bisect import bisect_right
 from collections import defaultdict
@@ -25,6 +26,8 @@ from warmtrail.sources.scratch import as_table
 
 _ID_BYTES = ID_TYPE.itemsize
 _SEQUENCES_PER_BATCH = 1000
+_NEARLY_FEWEST = 1.001
+_LEEWAYS = (0.01, 0.03)
 
 _PLACEMENT = pa.struct(
     {
@@ -77,11 +80,13 @@ def pack_documents(
     first = as_table(_numbered(packed, "0"), "sequences")
 
     loose = first.where(f"n_tokens < {capacity}")
-    pools = loose.selectExpr("coalesce(sum(n_tokens), 0)").first()[0] // pool_tokens + 1
-    pool = f"pmod(xxhash64(sequence_id, offset), {pools}) AS pool"
+    loose_count, loose_tokens = loose.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    pool = f"pmod(xxhash64(sequence_id, offset), {loose_tokens // pool_tokens + 1}) AS pool"
     pooled = packed_pieces(loose).selectExpr(pool, *_Piece._fields).groupBy("pool")
     repacked = pooled.applyInArrow(lambda rows: _repack(rows, capacity), packed.schema)
     second = as_table(_numbered(repacked, "1"), "sequences")
+    if second.count() >= loose_count:
+        return first
     return first.where(f"n_tokens = {capacity}").union(second)
 
 
@@ -92,11 +97,24 @@ def packed_pieces(sequences: DataFrame) -> DataFrame:
     return placed.selectExpr("* EXCEPT (input_ids)", ids)
 
 
-def minimum_slack_bins(lengths: Sequence[int], capacity: int) -> list[list[int]]:
+def fewest_bins(lengths: Sequence[int], capacity: int) -> list[list[int]]:
+    """The :func:`minimum_slack_bins`, or those with some leeway if they are fewer.
+
+    A small pool can spend all its short items on perfect bins. Leeway is tried only if that shows.
+    """
+    bins = minimum_slack_bins(lengths, capacity)
+    for share in _LEEWAYS:
+        if len(bins) > math.ceil(sum(lengths) / capacity) * _NEARLY_FEWEST:
+            bins = min(bins, minimum_slack_bins(lengths, capacity, int(capacity * share)), key=len)
+    return bins
+
+
+def minimum_slack_bins(lengths: Sequence[int], capacity: int, leeway: int = 0) -> list[list[int]]:
     """The indices of ``lengths`` in bins.
 
     Each bin is the fullest combination of the remaining items that holds the longest of them. That
     item needs a bin anyway, and would find its partners used up if it were left until the end.
+    With ``leeway``, a bin may stay that much emptier if it then holds longer items.
     """
     waiting = defaultdict(list)
     for index, length in enumerate(lengths):
@@ -110,13 +128,13 @@ def minimum_slack_bins(lengths: Sequence[int], capacity: int) -> list[list[int]]
 
     while available:
         longest = take(available[-1])
-        partners = _fullest_combination(available, waiting, capacity - lengths[longest])
+        partners = _fullest_combination(available, waiting, capacity - lengths[longest], leeway)
         bins.append([longest, *map(take, partners)])
     return bins
 
 
 def _fullest_combination(
-    available: Sequence[int], waiting: Mapping[int, list], room: int
+    available: Sequence[int], waiting: Mapping[int, list], room: int, leeway: int
 ) -> list[int]:
     """The lengths with the greatest sum that fits ``room``; of such choices, the longest items.
 
@@ -133,11 +151,10 @@ def _fullest_combination(
         reachable.append(sums)
 
     rest, place, combination = sums.bit_length() - 1, len(available), []
-    while rest:
-        place = bisect_right(available, rest, 0, place) - 1
+    while (place := bisect_right(available, rest, 0, place) - 1) >= 0:
         length, shorter_sums = available[place], reachable[min(place, len(reachable) - 1)]
         count = min(len(waiting[length]), rest // length)
-        while not shorter_sums >> (rest - count * length) & 1:
+        while not (shorter_sums << leeway >> (rest - count * length)) & ((2 << leeway) - 1):
             count -= 1
         combination += [length] * count
         rest -= count * length
@@ -186,7 +203,7 @@ def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[_Piece]:
 
 
 def _as_sequences(pool: Sequence[_Piece], capacity: int) -> Iterator[pa.RecordBatch]:
-    bins = minimum_slack_bins([piece.length for piece in pool], capacity)
+    bins = fewest_bins([piece.length for piece in pool], capacity)
     for first in range(0, len(bins), _SEQUENCES_PER_BATCH):
         chosen = bins[first : first + _SEQUENCES_PER_BATCH]
         rows = [_sequence([pool[index] for index in members]) for members in chosen]
