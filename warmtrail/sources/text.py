@@ -1,8 +1,13 @@
-"""Folders of text files, one record per line."""
+"""Folders of text files, one record per line.
+
+U+FEFF at the very start of a file is a byte order mark, which readers drop. So where a file's first
+line itself begins with that character, a mark is written before it, and the line comes back whole.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from warmtrail.sources import files
 
@@ -13,6 +18,12 @@ _POSITION = f"""struct(
     _metadata.file_block_start AS block_start,
     monotonically_increasing_id() AS sequence)"""
 
+_MARK = r"'\uFEFF'"
+_LOOKS_MARKED = f"startswith(line, {_MARK})"
+
+# monotonically_increasing_id() keeps a row's number within its task in the low 33 bits.
+_ROW_IN_TASK = f"monotonically_increasing_id() & {2**33 - 1}"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of a file or of the files under a folder. A missing path fails at once."""
@@ -44,5 +55,26 @@ def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
     If ``lines`` is sorted, the files hold that order when read by name.
     """
-    writer = lines.select(*partition_by, "line").write
-    writer.save(path, format="text", partitionBy=list(partition_by) or None)
+    lines = lines.select(*partition_by, "line")
+    if not partition_by:
+        _write_folder(lines, path, partition_by, "errorifexists")
+        return
+    # A task's first row need not open a subfolder's file, so those that may need a mark go apart.
+    subfolders = [
+        F.struct(*partition_by) == F.struct(*map(F.lit, values))
+        for values in lines.where(_LOOKS_MARKED).select(*partition_by).distinct().collect()
+    ]
+    plain = lines.where(~F.array_contains(F.array(*subfolders), True)) if subfolders else lines
+    plain.write.save(path, format="text", partitionBy=list(partition_by))
+    for is_inside in subfolders:
+        _write_folder(lines.where(is_inside), path, partition_by, "append")
+
+
+def _write_folder(lines: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    """Write lines that all belong in one folder, as one file per task."""
+    numbered = lines.selectExpr("*", f"{_ROW_IN_TASK} AS _row")
+    if partition_by:
+        numbered = numbered.sortWithinPartitions(*partition_by, "_row")
+    line = f"IF(_row = 0 AND {_LOOKS_MARKED}, {_MARK} || line, line) AS line"
+    writer = numbered.selectExpr(*partition_by, line).write
+    writer.save(path, "text", mode, list(partition_by) or None, maxRecordsPerFile=0)
