@@ -42,12 +42,10 @@ def write_and_rescore(
         if table.next_batch() == 0:
             table.upsert(score_cells(read_store(spark, store_path), dictionary, parameters), 0)
         written = upsert_cells(records_to_cells(checked), store_path)
-        touched = written.selectExpr("row_key AS client_id").distinct()
-        # Stated after the aggregation, where each client is one row and no key is hot. Spark
-        # moves the join down to the scan by itself when the ids are few enough to broadcast.
-        clients = look_up(stored_clients(read_store(spark, store_path)), touched, _KEY, "semi")
+        touched = written.select("row_key").distinct()
+        cells = look_up(read_store(spark, store_path), touched, ["row_key"], "semi")
         output.report["score_batch"] = batch = table.next_batch()
-        table.upsert(score_clients(clients, dictionary, parameters), batch)
+        table.upsert(score_clients(stored_clients(cells), dictionary, parameters), batch)
     return output
 
 
