@@ -4,10 +4,11 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.builders import frame, rows_of
-from warmtrail.analytics.bundles import category_bundles
+from warmtrail.analytics.bundles import _count_candidates, category_bundles
 from warmtrail.analytics.slots import slot_correlation, slot_statistics
 from warmtrail.operators.matrices import cooccurrence, covariance, symmetric_matrix
 from warmtrail.session import session_settings
@@ -59,3 +60,10 @@ def test_bundles_are_exactly_the_frequent_sets(spark):
     expected = [(",".join(map(str, each)), len(each), n) for each, n in counts.items() if n >= 16.5]
     found = category_bundles(vectors(spark, matrix), 4, 2, min_percent=5.5, category_count=10)
     assert rows_of(found) == sorted(expected)
+
+
+def test_a_task_reports_no_set_that_it_lacks_or_that_has_a_rare_subset(spark):
+    frequent = np.array([(1, 2), (1, 3), (1, 4), (1, 5), (2, 3), (2, 5)], np.int16)
+    baskets = pa.record_batch({"categories": [[1, 2, 3, 4], [1, 2, 3]]})
+    (counted,) = _count_candidates([baskets], spark.sparkContext.broadcast(frequent), 5)
+    assert counted.to_pylist() == [{"members": [1, 2, 3], "clients": 2}]

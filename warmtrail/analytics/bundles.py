@@ -7,10 +7,10 @@ bit per client and category and counts the candidate sets with bitwise ANDs, and
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from warmtrail.functions.sql import columns, literal
@@ -31,8 +31,8 @@ def category_bundles(
     A set is frequent if at least ``min_clients``, and ``min_percent`` of all clients, have a total
     above zero in each of its categories. The counts are exact.
 
-    The frequent sets of one size are sent to the tasks that count the next. Their number is bound
-    by the choices of ``largest - 1`` categories, whatever the number of clients: 31 MB by default.
+    The frequent sets of one size are broadcast to count the next. Their number is bound by the
+    choices of ``largest - 1`` categories, whatever the number of clients: 31 MB by default.
     """
     held = "filter(transform(features, (total, slot) -> IF(total > 0, slot, 0)), slot -> slot > 0)"
     with cached(vectors.selectExpr(f"{held} AS categories")) as baskets:
@@ -40,7 +40,8 @@ def category_bundles(
         smaller = np.arange(1, category_count + 1, dtype=np.int16).reshape(-1, 1)
         levels = []
         for size in range(2, largest + 1):
-            count = partial(_count_candidates, smaller=smaller, category_count=category_count)
+            shared = vectors.sparkSession.sparkContext.broadcast(np.unique(smaller, axis=0))
+            count = partial(_count_candidates, shared=shared, category_count=category_count)
             frequent = checkpoint(
                 baskets.mapInArrow(count, "members array<smallint>, clients bigint")
                 .groupBy("members")
@@ -61,27 +62,42 @@ def category_bundles(
 
 
 def _count_candidates(
-    batches: Iterable[pa.RecordBatch], smaller: np.ndarray, category_count: int
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, category_count: int
 ) -> Iterator[pa.RecordBatch]:
-    """Count this task's clients for each union of two frequent sets that differ in the last."""
+    """Count this task's clients for each candidate set that at least one of them has."""
     blocks = [_bit_rows(as_indicators(batch["categories"], category_count)) for batch in batches]
     if not blocks:
         return
     bits = np.concatenate(blocks, axis=1)
-    for prefix, sets in groupby(np.unique(smaller, axis=0), key=lambda row: row[:-1].tolist()):
-        endings = np.array([row[-1] for row in sets])
-        holders = bits[endings - 1] & np.bitwise_and.reduce(bits[[each - 1 for each in prefix]])
-        counts = [
-            np.bitwise_count(holders[place + 1 :] & row).sum(axis=1, dtype=np.int64)
-            for place, row in enumerate(holders)
-        ]
-        first, second = np.triu_indices(len(endings), k=1)
-        prefixes = np.tile(prefix, (len(first), 1))
-        members = np.column_stack([prefixes, endings[first], endings[second]])
+    for members in _candidates(shared.value):
+        prefix_holders = np.bitwise_and.reduce(bits[members[0, :-2] - 1])
+        portions = np.array_split(members[:, -2:] - 1, len(members) // category_count + 1)
+        holders = (prefix_holders & bits[ends[:, 0]] & bits[ends[:, 1]] for ends in portions)
+        counts = np.concatenate([np.bitwise_count(each).sum(1, np.int64) for each in holders])
+        if counts.any():
+            held = counts > 0
+            yield pa.record_batch({"members": as_lists(members[held]), "clients": counts[held]})
+
+
+def _candidates(frequent: np.ndarray) -> Iterator[np.ndarray]:
+    """The sets of the next size whose subsets are all among the sorted ``frequent`` ones.
+
+    They come in groups that differ only in their last two members.
+    """
+    known = _sort_keys(frequent)
+    prefix_changes = np.flatnonzero(np.diff(frequent[:, :-1], axis=0).any(axis=1)) + 1
+    for siblings in np.split(frequent, prefix_changes):
+        first, second = np.triu_indices(len(siblings), k=1)
+        members = np.column_stack([siblings[first], siblings[second, -1]])
+        for left_out in range(frequent.shape[1] - 1):
+            subsets = _sort_keys(np.delete(members, left_out, axis=1))
+            members = members[known.take(known.searchsorted(subsets), mode="clip") == subsets]
         if len(members):
-            yield pa.record_batch(
-                {"members": as_lists(members.astype(np.int16)), "clients": np.concatenate(counts)}
-            )
+            yield members
+
+
+def _sort_keys(sets: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(sets, ">i2").view(f"S{2 * sets.shape[1]}").ravel()
 
 
 def _bit_rows(indicators: np.ndarray) -> np.ndarray:
