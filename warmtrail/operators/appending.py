@@ -8,9 +8,9 @@ from warmtrail.formats import CLIENT_CELLS, HISTORY_CELL, STORED_VISITS
 from warmtrail.functions.sql import columns, literal
 from warmtrail.operators.cells import to_cells
 from warmtrail.operators.clients import stored_clients, visits_of
-from warmtrail.operators.hits import VISIT_KEY
+from warmtrail.operators.hits import VISIT_KEY, pack_views, packed_sizes
 from warmtrail.operators.joins import look_up
-from warmtrail.sources.scratch import checkpoint
+from warmtrail.sources.scratch import as_table
 
 CELL_LIMIT_BYTES = 524_288
 
@@ -25,36 +25,35 @@ class Merge(NamedTuple):
         histories: ``client_id, status, added_visits, history`` for each client with a new visit.
             The status is ``inserted``, ``appended`` or ``unchanged``; or else ``unreadable`` or
             ``too_long``, and the last two columns are null.
-        refused_visits: The visits that could not be added, with that status as their ``reason``.
+        refused_views: All views of the visits that could not be added, with that status as their
+            ``reason``. They are left unpacked, since such a visit can be of any size.
     """
 
     histories: DataFrame
-    refused_visits: DataFrame
+    refused_views: DataFrame
 
 
-def merge_visits(cells: DataFrame, visits: DataFrame, cell_limit: int = CELL_LIMIT_BYTES) -> Merge:
-    """Append packed ``visits`` to the current histories, by day and then cookie.
+def merge_visits(cells: DataFrame, views: DataFrame, cell_limit: int = CELL_LIMIT_BYTES) -> Merge:
+    """Append the visits of :func:`.hits.visit_views` to the histories, by day and then cookie.
 
     A visit whose cookie and day are already stored is skipped, so merging twice adds nothing.
 
-    The size of each new history is summed before any text is gathered. Only clients whose new
-    visits fit in ``cell_limit`` bytes have them brought together, which bounds every group.
+    The size of each new history is summed from its views before any text is gathered. Only clients
+    that stay within ``cell_limit`` bytes have their visits packed, which bounds every group.
     """
-    visits = checkpoint(visits.select(*VISIT_KEY, "packed"))
-    stored = checkpoint(_stored_histories(cells, visits))
-    # Decisions are made on keys and sizes, so the packed text crosses only the last shuffle.
+    views = as_table(views, "new-views")
+    visits = as_table(packed_sizes(views), "new-visits")
+    stored = as_table(_stored_histories(cells, visits), "stored-histories")
     known = visits_of(stored.select("client_id", "history")).select(*VISIT_KEY)
-    repeats = checkpoint(visits.select(*VISIT_KEY).join(known, list(VISIT_KEY), "semi"))
-    fresh = look_up(visits, repeats, VISIT_KEY, "anti")
-    verdicts = checkpoint(_verdicts(stored, fresh, cell_limit))
+    repeats = as_table(visits.select(*VISIT_KEY).join(known, list(VISIT_KEY), "semi"), "repeats")
+    fresh_visits = look_up(visits, repeats, VISIT_KEY, "anti")
+    verdicts = as_table(_verdicts(stored, fresh_visits, cell_limit), "verdicts")
 
-    oversized = verdicts.where(f"added_bytes > {cell_limit + 1}").select("client_id")
+    refusals = verdicts.where(_IS_REFUSED).selectExpr("client_id", "status AS reason")
+    judged = look_up(look_up(views, repeats, VISIT_KEY, "anti"), refusals, ["client_id"])
+    packed = pack_views(judged.where("reason IS NULL").repartition("client_id"))
     in_order = "sort_array(collect_list(struct(visit_date, cookie, packed))).packed AS added"
-    additions = (
-        look_up(fresh, oversized, ["client_id"], "anti")
-        .groupBy("client_id")
-        .agg(*columns(in_order))
-    )
+    additions = packed.groupBy("client_id").agg(*columns(in_order))
     histories = (
         verdicts.join(stored, "client_id")
         .join(additions, "client_id", "left")
@@ -65,8 +64,7 @@ def merge_visits(cells: DataFrame, visits: DataFrame, cell_limit: int = CELL_LIM
             f"IF({_IS_REFUSED}, NULL, concat_ws({_SEPARATOR}, history, added)) AS history",
         )
     )
-    refusals = verdicts.where(_IS_REFUSED).selectExpr("client_id", "status AS reason")
-    return Merge(histories, look_up(fresh, refusals, ["client_id"], "inner"))
+    return Merge(histories, judged.where("reason IS NOT NULL"))
 
 
 def histories_to_cells(histories: DataFrame, version: int) -> DataFrame:
@@ -98,7 +96,7 @@ def _stored_histories(cells: DataFrame, visits: DataFrame) -> DataFrame:
 def _verdicts(stored: DataFrame, fresh: DataFrame, cell_limit: int) -> DataFrame:
     """Each client's status, from sizes alone. All visits but the very first cost a separator."""
     growth = fresh.groupBy("client_id").agg(
-        *columns("count(*) AS added_visits", "sum(octet_length(packed) + 1) AS added_bytes")
+        *columns("count(*) AS added_visits", "sum(packed_bytes + 1) AS added_bytes")
     )
     new_size = "coalesce(octet_length(history), -1) + coalesce(added_bytes, 0)"
     status = f"""CASE

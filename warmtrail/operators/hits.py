@@ -4,10 +4,12 @@ Rows with one ``hit_id`` are copies of each other, so ``distinct()`` on the id a
 a step needs removes repeated deliveries.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from warmtrail.formats import CATCH_ALL_CLIENT, STORED_DATE_FORMAT, STORED_VIEWS, STORED_VISITS
-from warmtrail.functions.sql import columns, contains_any, literal
+from warmtrail.functions.sql import Sql, columns, contains_any, literal
 from warmtrail.operators.dictionary import with_category
 from warmtrail.operators.joins import look_up
 from warmtrail.operators.ordering import adjacent_pairs
@@ -19,6 +21,8 @@ from warmtrail.sources.scratch import checkpoint
 VISIT_KEY = ("client_id", "cookie", "visit_date")
 IS_COMPLETE = "client_id IS NOT NULL AND cookie IS NOT NULL AND page IS NOT NULL"
 
+_PACKED_VIEW = STORED_VIEWS.join_fields(page="page", category_id="category_id", freq="freq")
+
 # The time of a hit in whole seconds, without regard to the session's time zone.
 _SECOND = """(unix_date(date(hit_time)) * 86400L
     + hour(hit_time) * 3600 + minute(hit_time) * 60 + second(hit_time))"""
@@ -61,17 +65,41 @@ def pack_visits(checked: DataFrame) -> DataFrame:
     Hits are counted per page first, so a visit gathers one entry per distinct page: exactly
     what its packed text has to hold.
     """
-    usable = visit_hits(checked.where("reason IS NULL")).select(
-        "hit_id", *VISIT_KEY, "page", "category_id", "is_verified"
+    hits = _usable(checked)
+    return aggregate_within(hits, VISIT_KEY, lambda part: pack_views(_count_views(part)))
+
+
+def visit_views(checked: DataFrame) -> DataFrame:
+    """One row per visit and page of the hits that :func:`check_hits` passed.
+
+    It has the view's ``category_id`` and ``freq``, and whether any of its hits ``is_verified``.
+    """
+    return aggregate_within(_usable(checked), VISIT_KEY, _count_views)
+
+
+def pack_views(views: DataFrame) -> DataFrame:
+    """One row per visit of :func:`visit_views`, ``packed`` with its views in order of page."""
+    by_page = f"sort_array(collect_list(struct(page, {_PACKED_VIEW} AS text))).text"
+    visits = views.groupBy(*VISIT_KEY).agg(
+        *columns(
+            "any(is_verified) AS is_verified",
+            "sum(freq) AS hit_count",
+            f"array_join({by_page}, {literal(STORED_VIEWS.list_separator)}) AS views",
+        )
     )
-    visits = aggregate_within(usable, VISIT_KEY, _gather_views)
-    packed = STORED_VISITS.join_fields(
-        cookie="cookie",
-        date=f"date_format(visit_date, '{STORED_DATE_FORMAT}')",
-        is_verified="is_verified",
-        views="views",
+    return visits.selectExpr("* EXCEPT (views)", f"{_packed_visit('views')} AS packed")
+
+
+def packed_sizes(views: DataFrame) -> DataFrame:
+    """The ``packed_bytes`` that :func:`pack_views` would give each visit, without gathering it."""
+    visits = views.groupBy(*VISIT_KEY).agg(
+        *columns(
+            "any(is_verified) AS is_verified",
+            f"sum(octet_length({_PACKED_VIEW}) + 1) - 1 AS view_bytes",
+        )
     )
-    return visits.selectExpr("* EXCEPT (views)", f"{packed} AS packed")
+    size = f"octet_length({_packed_visit(literal(''))}) + view_bytes AS packed_bytes"
+    return visits.selectExpr(*VISIT_KEY, size)
 
 
 def score_hits(hits: DataFrame, dictionary: DataFrame, parameters: ScoreParameters) -> DataFrame:
@@ -79,6 +107,16 @@ def score_hits(hits: DataFrame, dictionary: DataFrame, parameters: ScoreParamete
 
     A hit on an unmapped page makes a visit but fills no slot.
     """
+    tallies = tally_hits(hits, dictionary, parameters)
+    return tallies.where("client_id IS NOT NULL").drop("unused_hits")
+
+
+def tally_hits(hits: DataFrame, dictionary: DataFrame, parameters: ScoreParameters) -> DataFrame:
+    """Like :func:`score_hits`, with each client's hits on unmapped pages as ``unused_hits``.
+
+    Incomplete hits are counted in the same pass, as the unused hits of a null client.
+    """
+    spare_slot = parameters.category_count + 1
 
     def score(labelled: DataFrame) -> DataFrame:
         # A hit shows that its visit took place and that a page was displayed. Each counts once.
@@ -88,10 +126,22 @@ def score_hits(hits: DataFrame, dictionary: DataFrame, parameters: ScoreParamete
                 cookie, visit_date, NULL, NULL, NULL,
                 NULL, NULL, hit_id, category, 1) AS (cookie, visit_date, hit_id, category, freq)""",
         )
-        return score_flat(facts.distinct(), parameters)
+        return score_flat(facts.distinct(), replace(parameters, category_count=spare_slot))
 
-    labelled = with_category(visit_hits(hits), dictionary).select(*VISIT_KEY, "hit_id", "category")
-    return aggregate_within(labelled, ["client_id"], score)
+    is_used = f"{IS_COMPLETE} AND category IS NOT NULL"
+    labelled = with_category(hits, dictionary).selectExpr(
+        f"IF({IS_COMPLETE}, client_id, NULL) AS client_id",
+        "cookie",
+        "date(hit_time) AS visit_date",
+        "hit_id",
+        f"IF({is_used}, nullif(category, {spare_slot}), {spare_slot}) AS category",
+    )
+    return aggregate_within(labelled, ["client_id"], score).selectExpr(
+        "client_id",
+        "heat",
+        f"map_filter(totals, (slot, total) -> slot != {spare_slot}) AS totals",
+        f"coalesce(totals[{spare_slot}], 0) AS unused_hits",
+    )
 
 
 def moves(hits: DataFrame, value: str) -> DataFrame:
@@ -144,9 +194,13 @@ def _possible_sources(tracked: DataFrame) -> DataFrame:
     return own.unionByName(carried)
 
 
-def _gather_views(hits: DataFrame) -> DataFrame:
-    """One row per visit, with its packed ``views`` in order of page."""
-    views = (
+def _usable(checked: DataFrame) -> DataFrame:
+    passed = visit_hits(checked.where("reason IS NULL"))
+    return passed.select("hit_id", *VISIT_KEY, "page", "category_id", "is_verified")
+
+
+def _count_views(hits: DataFrame) -> DataFrame:
+    return (
         hits.distinct()
         .groupBy(*VISIT_KEY, "page")
         .agg(
@@ -157,12 +211,10 @@ def _gather_views(hits: DataFrame) -> DataFrame:
             )
         )
     )
-    view = STORED_VIEWS.join_fields(page="page", category_id="category_id", freq="freq")
-    by_page = f"sort_array(collect_list(struct(page, {view} AS text))).text"
-    return views.groupBy(*VISIT_KEY).agg(
-        *columns(
-            "any(is_verified) AS is_verified",
-            "sum(freq) AS hit_count",
-            f"array_join({by_page}, {literal(STORED_VIEWS.list_separator)}) AS views",
-        )
+
+
+def _packed_visit(views: Sql) -> Sql:
+    day = f"date_format(visit_date, '{STORED_DATE_FORMAT}')"
+    return STORED_VISITS.join_fields(
+        cookie="cookie", date=day, is_verified="is_verified", views=views
     )

@@ -61,12 +61,7 @@ def split_hot(frame: DataFrame, keys: Sequence[str]) -> Split:
     Key sizes are estimated from a sample. That only decides which way a key's rows go: every row
     is in exactly one part, and all rows of a key are in the same.
     """
-    rows = hot_rows(frame)
-    witnesses = min(_WITNESSES, rows)
-    found = hottest_keys(frame.sample(witnesses / rows, seed=0), keys, witnesses).collect()
-    hashes = ", ".join(f"{key}L" for key, _ in found)
-    is_hot = f"{key_hash(keys)} IN ({hashes})" if found else "false"
-    return Split(frame.where(f"NOT ({is_hot})").repartition(*keys), frame.where(is_hot))
+    return _split(frame, keys, _hot_hashes(frame, keys))
 
 
 def aggregate_within(
@@ -77,5 +72,19 @@ def aggregate_within(
     Ordinary keys cross one shuffle for the whole chain. Hot keys cross one per aggregation, each
     time combined beforehand and spread by the finer grouping.
     """
-    ordinary, hot = split_hot(frame, keys)
-    return aggregate(ordinary).unionByName(aggregate(hot))
+    hashes = _hot_hashes(frame, keys)
+    ordinary, hot = _split(frame, keys, hashes)
+    return aggregate(ordinary).unionByName(aggregate(hot)) if hashes else aggregate(ordinary)
+
+
+def _hot_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
+    rows = hot_rows(frame)
+    witnesses = min(_WITNESSES, rows)
+    found = hottest_keys(frame.sample(witnesses / rows, seed=0), keys, witnesses)
+    return [key for key, _ in found.collect()]
+
+
+def _split(frame: DataFrame, keys: Sequence[str], hot_hashes: Sequence[int]) -> Split:
+    listed = ", ".join(f"{key}L" for key in hot_hashes)
+    is_hot = f"{key_hash(keys)} IN ({listed})" if hot_hashes else "false"
+    return Split(frame.where(f"NOT ({is_hot})").repartition(*keys), frame.where(is_hot))

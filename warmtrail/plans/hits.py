@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 
 from warmtrail.operators.appending import CELL_LIMIT_BYTES, histories_to_cells, merge_visits
 from warmtrail.operators.cells import next_version
-from warmtrail.operators.dictionary import with_category
-from warmtrail.operators.hits import IS_COMPLETE, check_hits, pack_visits, score_hits
+from warmtrail.operators.hits import check_hits, pack_visits, tally_hits, visit_views
 from warmtrail.operators.scoring import with_vector
 from warmtrail.parameters import ScoreParameters
 from warmtrail.plans.output import JobOutput, new_output
+from warmtrail.sources.scratch import as_table
 from warmtrail.sources.store import read_store, upsert_cells
 
 
 def form_visits(hits: DataFrame, output_path: str, strict: bool = False) -> JobOutput:
     """Write ``visits``, packed in the stored layout. Skipped ``hits`` are quarantined."""
     with new_output(hits.sparkSession, output_path, strict) as output:
-        visits = output.write_table("visits", _usable_visits(output, hits))
+        visits = output.write_table("visits", pack_visits(_checked(output, hits)))
         output.report["visits"] = visits.count()
     return output
 
@@ -26,14 +26,15 @@ def append_hits(
     """Merge the visits in ``hits`` into the stored histories, above all versions in the store.
 
     ``histories`` records the outcome for each client. Skipped ``hits``, and the ``visits`` of
-    clients that are unreadable or would outgrow ``cell_limit`` bytes, are quarantined. The store
-    changes in one step at the very end, and a second run with the same hits adds nothing.
+    clients that are unreadable or would outgrow ``cell_limit`` bytes, are quarantined; those visits
+    as one row per view. The store changes in one step at the very end, and a second run with the
+    same hits adds nothing.
     """
     spark = hits.sparkSession
     cells = read_store(spark, store_path)
     with new_output(spark, output_path) as output:
-        merge = merge_visits(cells, _usable_visits(output, hits), cell_limit)
-        output.quarantine("visits", merge.refused_visits)
+        merge = merge_visits(cells, visit_views(_checked(output, hits)), cell_limit)
+        output.quarantine("visits", merge.refused_views)
         histories = output.write_table("histories", merge.histories)
         version = next_version(cells)
         written = upsert_cells(histories_to_cells(histories, version), store_path)
@@ -46,24 +47,19 @@ def score_hit_log(
 ) -> JobOutput:
     """Write ``vectors``, a dense score per client, and report the hits that filled no slot."""
     with new_output(hits.sparkSession, output_path) as output:
-        scores = with_vector(score_hits(hits, dictionary, parameters), parameters.category_count)
-        vectors = scores.select("client_id", "features")
-        output.report["scored_clients"] = output.write_table("vectors", vectors).count()
-        unused = (
-            with_category(hits, dictionary)
-            .where(f"NOT ({IS_COMPLETE}) OR category IS NULL")
-            .selectExpr("hit_id", f"{IS_COMPLETE} AS is_complete")
-            .distinct()
-            .selectExpr(
-                "count_if(NOT is_complete) AS skipped_hits",
-                "count_if(is_complete) AS unmapped_hits",
-            )
+        tallies = as_table(tally_hits(hits, dictionary, parameters), "hit-tallies")
+        scores = with_vector(tallies.where("client_id IS NOT NULL"), parameters.category_count)
+        output.write_table("vectors", scores.select("client_id", "features"))
+        figures = tallies.selectExpr(
+            "count(client_id) AS scored_clients",
+            "coalesce(sum(IF(client_id IS NULL, unused_hits, 0)), 0) AS skipped_hits",
+            "coalesce(sum(IF(client_id IS NULL, 0, unused_hits)), 0) AS unmapped_hits",
         )
-        output.report.update(unused.first().asDict())
+        output.report.update(figures.first().asDict())
     return output
 
 
-def _usable_visits(output: JobOutput, hits: DataFrame) -> DataFrame:
+def _checked(output: JobOutput, hits: DataFrame) -> DataFrame:
     checked = check_hits(hits)
     output.quarantine("hits", checked.where("reason IS NOT NULL").distinct())
-    return pack_visits(checked)
+    return checked
