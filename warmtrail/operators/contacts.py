@@ -1,13 +1,14 @@
 """Scores as they stood when a campaign message was sent, with no later visit leaking in.
 
-A client is scored once per day on which it was contacted, however many contacts that day has. The
-as-of date of the parameters is replaced by each contact's ``sent_on``.
+A history is unpacked once and summed by day. Those sums are then scored once per day on which the
+client was contacted, with that ``sent_on`` in place of the parameters' as-of date.
 """
 
 from pyspark.sql import DataFrame
 
+from warmtrail.functions.sql import columns
 from warmtrail.operators.activity import label_activity, packed_activity
-from warmtrail.operators.heat import history_heat
+from warmtrail.operators.heat import daily_visits, visit_heat
 from warmtrail.operators.joins import join_one
 from warmtrail.operators.scoring import only_scored, tally
 from warmtrail.parameters import ScoreParameters
@@ -19,8 +20,12 @@ def contact_scores(
     contacts: DataFrame, clients: DataFrame, dictionary: DataFrame, parameters: ScoreParameters
 ) -> DataFrame:
     """Add ``heat`` and ``totals`` to the contacts of those readable clients that can be scored."""
-    histories = _history_per_day(contacts, clients, parameters)
-    earlier = label_activity(packed_activity(histories), dictionary).selectExpr(
+    daily = (
+        label_activity(packed_activity(_contacted(clients, contacts)), dictionary)
+        .groupBy("client_id", "visit_date", "category", "fault", "detail")
+        .agg(*columns("count_if(opens_visit) AS opens_visit", "sum(freq) AS freq"))
+    )
+    earlier = _per_sending_day(daily, contacts, parameters).selectExpr(
         "* EXCEPT (freq)", "IF(visit_date < sent_on, freq, 0) AS freq"
     )
     return join_one(contacts, only_scored(tally(earlier, _CONTACT_DAY)), _CONTACT_DAY)
@@ -28,12 +33,17 @@ def contact_scores(
 
 def contact_heat(contacts: DataFrame, clients: DataFrame, parameters: ScoreParameters) -> DataFrame:
     """Add ``heat`` to the contacts of those readable clients whose dates are all good."""
-    heat = history_heat(_history_per_day(contacts, clients, parameters), *_CONTACT_DAY)
+    daily = _per_sending_day(daily_visits(_contacted(clients, contacts)), contacts, parameters)
+    heat = visit_heat(daily, *_CONTACT_DAY, weight="visits")
     return join_one(contacts, heat.select(*_CONTACT_DAY, "heat"), _CONTACT_DAY)
 
 
-def _history_per_day(
-    contacts: DataFrame, clients: DataFrame, parameters: ScoreParameters
+def _contacted(clients: DataFrame, contacts: DataFrame) -> DataFrame:
+    return clients.join(contacts.select("client_id").distinct(), "client_id", "semi")
+
+
+def _per_sending_day(
+    daily: DataFrame, contacts: DataFrame, parameters: ScoreParameters
 ) -> DataFrame:
     days = contacts.select(*_CONTACT_DAY).distinct()
-    return clients.join(days, "client_id").selectExpr("*", *parameters.as_columns(as_of="sent_on"))
+    return daily.join(days, "client_id").selectExpr("*", *parameters.as_columns(as_of="sent_on"))

@@ -50,20 +50,29 @@ def client_heat(clients: DataFrame, parameters: ScoreParameters) -> DataFrame:
     return history_heat(clients.selectExpr("*", *parameters.as_columns()), "client_id")
 
 
+def daily_visits(clients: DataFrame) -> DataFrame:
+    """``client_id, visit_date, visits`` for the readable clients whose dates are all good.
+
+    A client without visits has one row with none, on a null day.
+    """
+    has_bad_date = "any(visit_date IS NULL AND visits > 0) OVER (PARTITION BY client_id)"
+    return (
+        visits_of(clients, keep_empty=True)
+        .groupBy("client_id", "visit_date")
+        .agg(*columns("count(visit_pos) AS visits"))
+        .selectExpr("*", f"{has_bad_date} AS has_bad_date")
+        .where("NOT has_bad_date")
+        .drop("has_bad_date")
+    )
+
+
 def heat_backtest(clients: DataFrame, parameters: ScoreParameters, days: int) -> DataFrame:
     """Each client's heat on each of the ``days`` days up to the as-of date, where it is above 1.
 
     Visits are first counted per day, and a day is then copied only to the as-of dates that it
     warms, so idle clients and old visits cost nothing.
     """
-    daily = (
-        visits_of(clients)
-        .groupBy("client_id", "visit_date")
-        .agg(*columns("count(*) AS visits"))
-        .selectExpr("*", "any(visit_date IS NULL) OVER (PARTITION BY client_id) AS has_bad_date")
-        .where("NOT has_bad_date")
-        .selectExpr("*", *parameters.as_columns())
-    )
+    daily = daily_visits(clients).where("visits > 0").selectExpr("*", *parameters.as_columns())
     replayed = (
         daily.selectExpr(
             "* EXCEPT (as_of)",

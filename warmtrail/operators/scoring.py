@@ -45,7 +45,8 @@ def tally(
 ) -> DataFrame:
     """Fold labelled activity, with its setting columns, into one sparse score per key.
 
-    ``check_id`` says whether a ``client_id`` that cannot stand in a line blocks the score.
+    ``check_id`` says whether a ``client_id`` that cannot stand in a line blocks the score. Rows
+    may be partly summed already, with the number of their visits as ``opens_visit``.
 
     The aggregations combine before they shuffle, and a key's state never exceeds one entry per
     category, so a client may have any number of rows. Activity from the store is already
@@ -71,7 +72,8 @@ def score_records(
     records: DataFrame, dictionary: DataFrame, parameters: ScoreParameters, keys: Sequence[str]
 ) -> DataFrame:
     """One sparse score per typed record; ``keys`` identify a record and are passed through."""
-    activity = label_activity(nested_activity(records, keys), dictionary)
+    # Partitioned while they are still one row each, records need no shuffle of their views.
+    activity = label_activity(nested_activity(records.repartition(*keys), keys), dictionary)
     return tally(activity.selectExpr("*", *parameters.as_columns()), keys, check_id=False)
 
 
@@ -176,7 +178,7 @@ def vector_rows(vectors: DataFrame) -> DataFrame:
 def _sums(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: its gravest ``problem``, its non-zero ``totals`` and its visit counts."""
     slot = "IF(fault IS NULL AND category >= 1 AND category <= category_count, category, NULL)"
-    visit_counts = ["count_if(opens_visit) AS visit_count", *range_counts("int(opens_visit)")]
+    visit_counts = ["sum(int(opens_visit)) AS visit_count", *range_counts("int(opens_visit)")]
     per_slot = (
         activity.selectExpr("*", f"{slot} AS slot")
         .groupBy(*keys, "slot", "fault", "detail")
