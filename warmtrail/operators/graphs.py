@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from warmtrail.functions.sql import columns, literal
-from warmtrail.operators.joins import join_one, look_up
+from warmtrail.operators.joins import join_one, repeated_look_up
 from warmtrail.sources.scratch import as_table, checkpoint
 
 # The id of PageRank's extra node; real nodes are numbered from 0.
@@ -68,10 +68,11 @@ def page_rank(
     node_count = max(numbered.count(), 1)
     flows = checkpoint(_flows(numbered, links, node_count, damping))
 
+    flows_with = repeated_look_up(flows, ["id"], "inner", node_count * _BYTES_PER_RANK)
     ranks = flows.where(f"id = {_HUB}").selectExpr("target AS id", "share AS rank")
     for step in range(1, iterations + 1):
         ranks = (
-            look_up(flows, ranks, ["id"], "inner", node_count * _BYTES_PER_RANK)
+            flows_with(ranks)
             .selectExpr("target AS id", "share * rank AS flow")
             .groupBy("id")
             .agg(*columns("sum(flow) AS rank"))

@@ -4,13 +4,15 @@ In all of them ``table`` has at most one row per key, and ``how`` is ``inner``,
 or ``anti``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmtrail.functions.sql import Sql, identifier
 from warmtrail.operators.skew import hot_rows, hottest_keys, key_hash
+from warmtrail.session import session_settings
+from warmtrail.sources.scratch import as_table, checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.warmtrail.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -27,20 +29,8 @@ def join_one(
     A hot key's facts are dealt out by a hash of their content, so a retried task deals the same
     way, and its row of the table is repeated once per salt. ``facts`` is read twice.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a salted join cannot be {how!r}")
-    key = f"{key_hash(on)} AS _key"
-    # Fewer than four rows of two numbers per shuffle partition.
-    hot_keys = F.broadcast(hottest_keys(facts, on, hot_rows(facts)).toDF("_key", "_salts"))
-
-    def salted(frame: DataFrame, salt: Sql) -> DataFrame:
-        keyed = frame.selectExpr("*", key).join(hot_keys, "_key", "left")
-        return keyed.selectExpr("* EXCEPT (_key, _salts)", f"{salt} AS _salt")
-
-    content = ", ".join(identifier(name) for name, kind in facts.dtypes if "map<" not in kind)
-    dealt = salted(facts, f"pmod(hash({content}), coalesce(_salts, 1))")
-    repeated = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+    hot_keys = hottest_keys(facts, on, hot_rows(facts))
+    return _join_dealt(_deal(facts, hot_keys, on), table, hot_keys, on, how)
 
 
 def look_up(
@@ -54,18 +44,30 @@ def look_up(
 
     The table is measured, unless the caller knows ``table_bytes``. It is broadcast if that is
     within the session's ``spark.warmtrail.broadcastLimitBytes``, and else goes to :func:`join_one`.
-    A stream's keys cannot be counted ahead, so there the size of a batch bounds a hot key instead.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if table_bytes is None:
-        table_bytes = measure_bytes(table)
-    if table_bytes <= limit:
+    if _fits_broadcast(table, measure_bytes(table) if table_bytes is None else table_bytes):
         return facts.join(F.broadcast(table), list(on), how)
-    if facts.isStreaming:
-        return facts.join(table, list(on), how)
     return join_one(facts, table, on, how)
 
 
+def repeated_look_up(
+    facts: DataFrame, on: Sequence[str], how: str, table_bytes: int
+) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`look_up` of the same ``facts`` in one table after another, each of ``table_bytes``.
+
+    If the tables are too large to broadcast, the facts are salted, partitioned and sorted once.
+    Every join then shuffles only its table.
+    """
+    if _fits_broadcast(facts, table_bytes):
+        return lambda table: facts.join(F.broadcast(table), list(on), how)
+    hot_keys = as_table(hottest_keys(facts, on, hot_rows(facts)), "hot-keys")
+    dealt = _deal(facts, hot_keys, on).repartition(*on, "_salt").sortWithinPartitions(*on, "_salt")
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned.
+    with session_settings(facts.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        dealt = checkpoint(dealt)
+    return lambda table: _join_dealt(dealt, table, hot_keys, on, how)
+
+
 def measure_bytes(table: DataFrame) -> int:
     """How much memory a broadcast of a flat table would take."""
     sizes = [str(_FIELD_OVERHEAD * len(table.columns))]
@@ -75,3 +77,29 @@ def measure_bytes(table: DataFrame) -> int:
         if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({identifier(name)}), 0)")
     return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
+def _fits_broadcast(frame: DataFrame, size: int) -> bool:
+    settings = frame.sparkSession.conf
+    return size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _deal(facts: DataFrame, hot_keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    content = ", ".join(identifier(name) for name, kind in facts.dtypes if "map<" not in kind)
+    return _salted(facts, hot_keys, on, f"pmod(hash({content}), coalesce(_portions, 1))")
+
+
+def _join_dealt(
+    dealt: DataFrame, table: DataFrame, hot_keys: DataFrame, on: Sequence[str], how: str
+) -> DataFrame:
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a salted join cannot be {how!r}")
+    repeated = _salted(table, hot_keys, on, "explode(sequence(0, coalesce(_portions, 1) - 1))")
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _salted(frame: DataFrame, hot_keys: DataFrame, on: Sequence[str], salt: Sql) -> DataFrame:
+    keyed = frame.selectExpr("*", f"{key_hash(on)} AS _key")
+    # Fewer than four rows of two numbers per shuffle partition.
+    marked = keyed.join(F.broadcast(hot_keys), "_key", "left")
+    return marked.selectExpr("* EXCEPT (_key, _portions)", f"{salt} AS _salt")
