@@ -1,4 +1,4 @@
-"""Score the store with a rule of your own."""
+"""Score the store, or any other source of browsing, with a rule of your own."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,10 +11,12 @@ from pyspark.sql.types import ArrayType, NumericType, StringType
 from warmtrail.errors import SchemaError
 from warmtrail.functions.scores import AGE, breaks_line, is_recent, score_vector
 from warmtrail.functions.sql import columns, literal
-from warmtrail.operators.activity import label_activity, packed_activity
+from warmtrail.operators.activity import label_activity, nested_activity, packed_activity
 from warmtrail.operators.clients import readable_clients
+from warmtrail.operators.joins import look_up
 from warmtrail.operators.scoring import tally, with_vector
 from warmtrail.parameters import CATEGORY_COUNT, ScoreParameters
+from warmtrail.sources.scratch import as_table
 
 Parameters = TypeVar("Parameters")
 
@@ -39,8 +41,8 @@ def scorable_activity(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
 class Scorer(Generic[Parameters]):
     """A scoring rule and the type of the parameters it takes.
 
-    The rule receives :func:`scorable_activity` and the parameters. It returns one row per client,
-    with just ``client_id`` and ``features``, an array of numbers.
+    The rule receives the labelled activity of faultless clients, and the parameters. It returns one
+    row per client, with just ``client_id`` and ``features``, an array of numbers.
     """
 
     rule: Callable[[DataFrame, Parameters], DataFrame]
@@ -53,11 +55,36 @@ class Scorer(Generic[Parameters]):
             TypeError: The parameters are meant for another scorer. No data has been read.
             SchemaError: The rule's result is not an id and a numeric vector.
         """
+        self._require_own(parameters)
+        return self._apply(scorable_activity(cells, dictionary), parameters)
+
+    def score_records(
+        self, records: DataFrame, dictionary: DataFrame, parameters: Parameters
+    ) -> DataFrame:
+        """Like :meth:`score`, for typed records. Several records of one client count together."""
+        return self.score_activity(nested_activity(records, ["client_id"]), dictionary, parameters)
+
+    def score_activity(
+        self, activity: DataFrame, dictionary: DataFrame, parameters: Parameters
+    ) -> DataFrame:
+        """Like :meth:`score`, for any :mod:`~warmtrail.operators.activity` with a ``client_id``.
+
+        A client may have any number of rows. One with a fault in any of them is left out.
+        """
+        self._require_own(parameters)
+        labelled = label_activity(activity.where(f"NOT {breaks_line('client_id')}"), dictionary)
+        faulty = labelled.where("fault IS NOT NULL").select("client_id").distinct()
+        sound = look_up(labelled, as_table(faulty, "faulty-clients"), ["client_id"], "anti")
+        return self._apply(sound, parameters)
+
+    def _require_own(self, parameters: Parameters) -> None:
         if not isinstance(parameters, self.parameter_type):
             raise TypeError(
                 f"this scorer takes {self.parameter_type.__name__}, not {type(parameters).__name__}"
             )
-        vectors = self.rule(scorable_activity(cells, dictionary), parameters)
+
+    def _apply(self, activity: DataFrame, parameters: Parameters) -> DataFrame:
+        vectors = self.rule(activity, parameters)
         _require_vectors(vectors)
         return vectors.selectExpr("client_id", "CAST(features AS array<double>) AS features")
 
