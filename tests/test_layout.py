@@ -24,6 +24,9 @@ ORDERS = Layout(
     field_separator="&",
 )
 
+# Separators of two characters, whose single characters may stand in a text.
+PRICES = Layout({"item": "string", "price": "double"}, list_separator="||", field_separator="=>")
+
 TEXTS = st.text(st.characters(codec="utf-8", exclude_characters=STORED_VISITS.separators))
 INTEGERS = st.integers(-(2**31), 2**31 - 1)
 VIEWS = st.lists(st.tuples(TEXTS, INTEGERS, INTEGERS), max_size=3)
@@ -88,6 +91,25 @@ def test_decoding_undoes_encoding(spark, histories):
     assert dict(decoded.collect()) == dict(enumerate(histories))
 
 
+def test_long_separators_and_doubles_come_back(spark):
+    lists = [[], [("", 0.1)], [("|a|b=", -1e-7), (">\n", 3e300), ("c", float("inf"))]]
+    refused = [[("a||b", 1.0)], [("a|", 1.0)], [("=>", 1.0)]]
+    schema = "key int, items array<struct<item: string, price: double>>"
+    records = frame(spark, enumerate(lists + refused), schema)
+    encoded = encode_column(records, "items", PRICES, "text")
+    assert rows_of(encoded.where("reason = 'separator'"), "key") == [(3,), (4,), (5,)]
+    packed = check_packed(encoded.select("key", "text"), "text", PRICES).where("reason IS NULL")
+    decoded = decode_column(packed.drop("reason"), "text", PRICES, "items")
+    assert dict(decoded.collect()) == dict(enumerate(lists))
+
+
+def test_long_separators_may_trail_but_not_be_cut(spark):
+    texts = ["a=>1=>||||", "||", "a=>1|", "a=>1|||", "a=>1||||b=>2", "a=>1,5", "a=>"]
+    checked = check_packed(frame(spark, enumerate(texts), "key int, text string"), "text", PRICES)
+    decoded = decode_column(checked.where("reason IS NULL"), "text", PRICES, "items")
+    assert rows_of(decoded, "key", "items") == [(0, [("a", 1.0)]), (1, [])]
+
+
 def test_a_very_long_history_is_checked_to_its_end(spark):
     many_views = "d^c^" + "$".join(["/page*1"] * 50_000)
     history = "|".join([many_views, *["d^c^/page*1"] * 50_000])
@@ -128,6 +150,8 @@ def test_what_would_not_come_back_is_not_encoded(spark, visits, reason):
         ({"x": "int"}, "||"),
         ({"x": "int"}, "|-"),
         ({"x": PARTNER_VISITS}, ";*"),
+        ({"x": "int"}, ["||", "|"]),
+        ({"x": "double"}, "|."),
     ],
 )
 def test_ambiguous_layouts_are_refused(fields, separators):

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from warmtrail.functions.parsing import FLAG_PATTERN, integer_pattern
-from warmtrail.functions.sql import Sql, contains_any, identifier, literal, matches
+from warmtrail.functions.sql import Sql, identifier, literal, matches
 
 _TYPE_PATTERNS = {
     "int": integer_pattern(32),
     "bigint": integer_pattern(64),
     "boolean": FLAG_PATTERN,
+    "double": r"(?:[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-?Infinity|NaN)",
 }
 
 
@@ -23,10 +24,10 @@ class Layout:
     record may carry further fields as long as they are empty.
 
     Attributes:
-        fields: Field names in stored order, each with ``string``, ``int``, ``bigint``, ``boolean``
-            or the layout of a nested list.
-        list_separator: The character between records.
-        field_separator: The character between the fields of a record.
+        fields: Field names in stored order, each with ``string``, ``int``, ``bigint``, ``boolean``,
+            ``double`` or the layout of a nested list.
+        list_separator: The text between records, of one or more characters.
+        field_separator: The text between the fields of a record.
     """
 
     fields: Mapping[str, str | Layout]
@@ -40,27 +41,34 @@ class Layout:
             if not isinstance(kind, Layout) and kind not in ("string", *_TYPE_PATTERNS):
                 raise ValueError(f"field {name!r} has the unsupported type {kind!r}")
         for separator in (self.list_separator, self.field_separator):
-            if len(separator) != 1 or separator.isalnum() or separator in "+-":
-                raise ValueError(f"{separator!r} must be one character, no letter, digit or sign")
-        if len(set(self.separators)) != len(self.separators):
-            raise ValueError("every separator of a layout must be different")
+            if not separator or any(each.isalnum() or each in "+-" for each in separator):
+                raise ValueError(f"{separator!r} is empty, or holds a letter, digit or sign")
+        characters = [each for separator in self.separators for each in set(separator)]
+        if len(set(characters)) != len(characters):
+            raise ValueError("no two separators of a layout may share a character")
+        if "." in characters and any("double" in each.fields.values() for each in self._levels()):
+            raise ValueError("a point cannot separate in a layout with a double")
 
     @property
-    def separators(self) -> str:
+    def separators(self) -> tuple[str, ...]:
         """The separators of this list and of all lists nested in it."""
-        nested = (kind.separators for kind in self.fields.values() if isinstance(kind, Layout))
-        return self.list_separator + self.field_separator + "".join(nested)
+        pairs = ((level.list_separator, level.field_separator) for level in self._levels())
+        return sum(pairs, ())
 
     def is_well_formed(self, text: Sql) -> Sql:
         """Whether every record, at every depth, has all its fields with valid values.
 
         This is one pass of one pattern over the text, so nothing is split just to be checked.
         """
-        return matches(text, self._pattern(outer_separators=""))
+        return matches(text, self._pattern(outer_separators=()))
 
     def split_records(self, text: Sql) -> Sql:
         """The text of each record, as an array."""
         separator, splitter = literal(self.list_separator), literal(_escape(self.list_separator))
+        if len(self.list_separator) > 1:
+            parts = f"split({text}, {splitter})"
+            last = f"array_max(transform({parts}, (part, place) -> IF(part = '', 0, place + 1)))"
+            return f"slice({parts}, 1, {last})"
         trimmed = f"trim(TRAILING {separator} FROM {text})"
         # Trimming walks the whole text, so the usual case goes first and does without it.
         return f"""CASE
@@ -126,6 +134,12 @@ class Layout:
         """A lambda variable for one record that no nested layout uses."""
         return f"record_{len(self.separators)}"
 
+    def _levels(self) -> Iterator[Layout]:
+        yield self
+        for kind in self.fields.values():
+            if isinstance(kind, Layout):
+                yield from kind._levels()
+
     def _members(self) -> list[tuple[Sql, str | Layout]]:
         return [
             (f"{self._variable}.{identifier(name)}", kind) for name, kind in self.fields.items()
@@ -138,18 +152,18 @@ class Layout:
         ]
         return f"({records} IS NULL OR exists({records}, {self._variable} -> {' OR '.join(tests)}))"
 
-    def _holds_any(self, records: Sql, characters: str) -> Sql:
+    def _holds_any(self, records: Sql, separators: Sequence[str]) -> Sql:
         tests = ["false"]
         for value, kind in self._members():
             if isinstance(kind, Layout):
-                tests.append(kind._holds_any(value, characters))
+                tests.append(kind._holds_any(value, separators))
             elif kind == "string":
-                tests.append(contains_any(value, characters))
+                tests += [_is_cut_short(value, separator) for separator in separators]
         return f"exists({records}, {self._variable} -> {' OR '.join(tests)})"
 
-    def _pattern(self, outer_separators: str) -> str:
-        stops = outer_separators + self.list_separator + self.field_separator
-        patterns = {"string": f"[^{_escape(stops)}]*", **_TYPE_PATTERNS}
+    def _pattern(self, outer_separators: Sequence[str]) -> str:
+        stops = (*outer_separators, self.list_separator, self.field_separator)
+        patterns = {"string": _text_up_to(stops), **_TYPE_PATTERNS}
         fields = [
             kind._pattern(stops) if isinstance(kind, Layout) else patterns[kind]
             for kind in self.fields.values()
@@ -160,6 +174,20 @@ class Layout:
         return f"(?:{record}(?:{next_record}{record})*+)?+{next_record}*"
 
 
-def _escape(separators: str) -> str:
-    """Separators as literal characters of a Java regular expression."""
-    return "".join("\\" + each for each in separators)
+def _is_cut_short(value: Sql, separator: str) -> Sql:
+    """Whether a reader would find ``separator`` too early if it followed ``value``."""
+    followed = f"concat({value}, {literal(separator[:-1])})" if separator[:-1] else value
+    return f"contains({followed}, {literal(separator)})"
+
+
+def _text_up_to(separators: Sequence[str]) -> str:
+    """A pattern for any text that ends where one of ``separators`` first begins."""
+    if all(len(separator) == 1 for separator in separators):
+        return f"[^{''.join(map(_escape, separators))}]*"
+    return f"(?:(?!{'|'.join(map(_escape, separators))})(?s:.))*+"
+
+
+def _escape(separator: str) -> str:
+    """A separator as one literal unit of a Java regular expression."""
+    escaped = "".join("\\" + each for each in separator)
+    return f"(?:{escaped})" if len(separator) > 1 else escaped

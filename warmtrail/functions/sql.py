@@ -5,6 +5,7 @@ whole expression is parsed in one. Pass them to ``selectExpr``, ``where`` or ``F
 """
 
 import re
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -39,7 +40,7 @@ def matches(text: Sql, pattern: str) -> Sql:
     return f"({text} RLIKE {literal(anchored)})"
 
 
-def contains_any(text: Sql, characters: str) -> Sql:
+def contains_any(text: Sql, characters: Iterable[str]) -> Sql:
     """Whether ``text`` holds at least one of ``characters``."""
     return "(" + " OR ".join(f"contains({text}, {literal(each)})" for each in characters) + ")"
 
