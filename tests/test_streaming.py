@@ -1,11 +1,13 @@
 """Streams resume after a stop, even one in the middle of a batch, losing and repeating nothing."""
 
 import os
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import (
     PARAMETERS,
@@ -14,18 +16,22 @@ from tests.builders import (
     client,
     dictionary,
     hit,
+    plan_of,
     record,
     rows_of,
     store,
     visit,
 )
 from warmtrail import schemas
+from warmtrail.operators.joins import BROADCAST_LIMIT_SETTING
+from warmtrail.operators.skew import HOT_ROWS_SETTING
+from warmtrail.session import session_settings
 from warmtrail.sources.store import read_store
 from warmtrail.streaming import dictionary as dictionary_stream
 from warmtrail.streaming import heat, hits, runner
 from warmtrail.streaming import store as store_stream
 
-OPTIONS = runner.StreamOptions(state_partitions=2)
+OPTIONS = runner.StreamOptions(state_partitions=2, compact_every=2)
 
 
 class Feed:
@@ -34,6 +40,7 @@ class Feed:
     def __init__(self, spark, folder: Path, module, schema: str, start_job):
         self.spark, self.module, self.schema, self.start_job = spark, module, schema, start_job
         self.source, self.output = folder / "source", str(folder / "output")
+        self.options = OPTIONS
 
     def deliver(self, *rows: tuple) -> None:
         add_file(self.source, rows, self.schema)
@@ -57,7 +64,7 @@ class Feed:
 
     def _run(self) -> None:
         stream = runner.read_stream(self.spark, str(self.source), self.schema, files_per_batch=1)
-        self.start_job(stream, self.output, OPTIONS).awaitTermination()
+        self.start_job(stream, self.output, self.options).awaitTermination()
 
 
 def test_records_reach_the_store_and_the_quarantine_once(spark, tmp_path):
@@ -120,6 +127,64 @@ def test_traffic_counts_late_hits_in_their_own_hour(spark, tmp_path):
     ]
 
 
+def test_a_stream_resumes_on_its_compacted_table(spark, tmp_path):
+    feed = Feed(spark, tmp_path, hits, schemas.PAGE_HITS, hits.stream_visits)
+    table = hits.live_visits(spark, feed.output)
+    feed.deliver(hit(1, "09-19 10:00"), hit(2, "09-19 10:00", "other"))
+    feed.deliver(hit(3, "09-19 10:00"))
+    assert rows_of(table.history(), "client_id", "hit_count") == [("c", 2), ("other", 1)]
+    feed.deliver_with_a_stop(hit(3, "09-19 10:00"), hit(4, "09-19 10:00"))
+    assert rows_of(table.read(), "client_id", "hit_count") == [("c", 3), ("other", 1)]
+    assert not any(re.search("batch=[01]", name) for name in table.read().inputFiles())
+
+
+def test_a_hot_page_is_spread_when_the_dictionary_is_too_large_to_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    hits_per_task, with_category = [], hits.with_category
+
+    def note_and_label(*arguments):
+        labelled = with_category(*arguments)
+        home = labelled.withColumn("task", F.spark_partition_id()).where("page = '/'")
+        hits_per_task.extend(count for _, count in home.groupBy("task").sum("hit_count").collect())
+        return labelled
+
+    def start_job(log, *arguments):
+        return hits.stream_traffic(log, dictionary(spark, {"/": 1}), *arguments)
+
+    monkeypatch.setattr(hits, "with_category", note_and_label)
+    pages = ["/" if n % 3 == 0 else f"/{n % 2}" for n in range(2100)]
+    log = [hit(n, f"09-{10 + n % 7} {10 + n % 10}:00", page=page) for n, page in enumerate(pages)]
+    settings = {
+        BROADCAST_LIMIT_SETTING: "0",
+        HOT_ROWS_SETTING: "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    feed = Feed(spark, tmp_path, hits, schemas.PAGE_HITS, start_job)
+    feed.options = runner.StreamOptions(state_partitions=8)
+    with session_settings(spark, settings):
+        feed.deliver(*log)
+    assert sum(hits_per_task) == 700 and max(hits_per_task) < 350
+
+
+def test_heat_on_an_unchanged_day_reads_only_the_touched_bucket(spark, tmp_path, monkeypatch):
+    plans, visit_heat = [], heat.visit_heat
+
+    def note_and_count(visits, *keys):
+        plans.append(plan_of(visits))
+        return visit_heat(visits, *keys)
+
+    monkeypatch.setattr(heat, "visit_heat", note_and_count)
+    feed = Feed(spark, tmp_path, heat, schemas.PAGE_HITS, heat.stream_heat)
+    feed.deliver(*(hit(n, "09-19 10:00", f"c{n}") for n in range(40)))
+    feed.deliver(hit(40, "09-18 10:00", "c0"), hit(41, "09-19 11:00", "c1"))
+    assert re.search(r"PartitionFilters: \[[^\]]*\(bucket#\d+ = \d+\)", plans[1])
+    assert spark.read.parquet(f"{feed.output}/visits").count() == 41
+    warm = heat.current_heat(spark, feed.output).where("heat > 1")
+    assert rows_of(warm, "client_id") == [("c0",)]
+
+
 def test_heat_follows_late_hits_and_cools_as_the_days_move_on(spark, tmp_path):
     def current() -> list[tuple]:
         return rows_of(heat.current_heat(spark, feed.output), "client_id", "string(as_of)", "heat")

@@ -8,7 +8,7 @@ from warmtrail.operators.dictionary import parse_lines
 from warmtrail.queries.settings import PARAMETERS, Site, as_lines
 from warmtrail.sources.store import read_store
 from warmtrail.streaming import dictionary, heat, hits, store
-from warmtrail.streaming.runner import StreamOptions, replay_table
+from warmtrail.streaming.runner import replay_table
 
 REPLAY_BATCHES = 3
 
@@ -17,7 +17,7 @@ def stream_write_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting records into a copy of the store, batch by batch."""
     site = Site(spark, data_dir)
     records, target = _replay(site, "client_records", schemas.CLIENT_RECORDS), site.working_store()
-    stream = store.stream_records(records, target, site.scratch("stream"), _options(spark))
+    stream = store.stream_records(records, target, site.scratch("stream"))
     stream.awaitTermination()
     return current_cells(read_store(spark, target))
 
@@ -26,7 +26,7 @@ def stream_client_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a score table current while the store's cells arrive."""
     site = Site(spark, data_dir)
     cells, output = _replay(site, "store_cells", schemas.CELLS), site.scratch("stream")
-    stream = store.stream_scores(cells, site.dictionary(), PARAMETERS, output, _options(spark))
+    stream = store.stream_scores(cells, site.dictionary(), PARAMETERS, output)
     stream.awaitTermination()
     return as_lines(store.live_scores(spark, output).read(), "client_id", "status")
 
@@ -35,7 +35,7 @@ def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a table of visits from the hit stream."""
     site = Site(spark, data_dir)
     output = site.scratch("stream")
-    hits.stream_visits(_replay_hits(site), output, _options(spark)).awaitTermination()
+    hits.stream_visits(_replay_hits(site), output).awaitTermination()
     return hits.live_visits(spark, output).read()
 
 
@@ -43,7 +43,7 @@ def stream_client_heat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every client's heat current as hits arrive and the as-of day moves on."""
     site = Site(spark, data_dir)
     output = site.scratch("stream")
-    heat.stream_heat(_replay_hits(site), output, _options(spark)).awaitTermination()
+    heat.stream_heat(_replay_hits(site), output).awaitTermination()
     return heat.current_heat(spark, output)
 
 
@@ -51,7 +51,7 @@ def stream_category_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count live traffic per hour and category of the main dictionary."""
     site = Site(spark, data_dir)
     output = site.scratch("stream")
-    stream = hits.stream_traffic(_replay_hits(site), site.dictionary(), output, _options(spark))
+    stream = hits.stream_traffic(_replay_hits(site), site.dictionary(), output)
     stream.awaitTermination()
     return hits.live_traffic(spark, output).read()
 
@@ -60,7 +60,7 @@ def stream_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow dictionary files from the hit stream, writing each page and category once."""
     site = Site(spark, data_dir)
     output = site.scratch("stream")
-    dictionary.stream_dictionary(_replay_hits(site), output, _options(spark)).awaitTermination()
+    dictionary.stream_dictionary(_replay_hits(site), output).awaitTermination()
     return parse_lines(dictionary.streamed_lines(spark, output)).select("page", "category", "line")
 
 
@@ -70,8 +70,3 @@ def _replay(site: Site, table: str, schema: str) -> DataFrame:
 
 def _replay_hits(site: Site) -> DataFrame:
     return _replay(site, "page_hits", schemas.PAGE_HITS)
-
-
-def _options(spark: SparkSession) -> StreamOptions:
-    """One state store per core, since state partitions are not coalesced as batch ones are."""
-    return StreamOptions(state_partitions=spark.sparkContext.defaultParallelism)

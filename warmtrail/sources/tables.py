@@ -1,7 +1,7 @@
 """Parquet tables, and tables that grow by batches which appear whole and only once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from warmtrail.sources import files
 
+_COMPACTED = "_compacted"
+
 
 def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A Parquet file or folder under a declared schema. A missing path fails at once."""
@@ -31,44 +33,76 @@ def publish_once(spark: SparkSession, path: str, write: Callable[[str], object])
 class KeyedTable:
     """A Parquet folder that takes upserts: for each key, the row of the highest batch counts.
 
-    An upsert writes only its own rows and never touches a file that someone may be reading.
+    An upsert writes only its own rows and never touches a file that someone may be reading. Neither
+    does :meth:`compact`, after which readers skip the earlier batches.
+
+    Attributes:
+        partition_by: Columns of the key that get subfolders, so that a filter on them skips files.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    partition_by: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows``, one per key, as batch number ``batch``. Repeating a batch does nothing."""
-        publish_once(self.spark, batch_path(self.path, batch), rows.write.parquet)
+        if not self.has_batch(batch):
+            self._publish(rows, batch_path(self.path, batch))
 
     def has_batch(self, batch: int) -> bool:
         """Whether that batch has been upserted."""
-        return files.exists(self.spark, batch_path(self.path, batch))
+        return files.exists(self.spark, batch_path(self.path, batch)) or batch <= self._compacted()
 
     def next_batch(self) -> int:
         """A batch number above all that are in use."""
-        used = files.partition_values(self.spark, self.path, "batch")
-        return max(map(int, used), default=-1) + 1
+        return max([self._compacted(), *self._batches()]) + 1
 
     def history(self) -> DataFrame:
-        """Every row ever upserted, with its ``batch``."""
-        schema = f"{self.schema}, batch bigint"
-        if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema)
-        return read_table(self.spark, self.path, schema)
+        """The upserted rows with their ``batch``, less those that a compaction found replaced."""
+        schema, compacted = f"{self.schema}, batch bigint", self._compacted()
+        history = self.spark.createDataFrame([], schema).limit(0)
+        if compacted >= 0:
+            settled = read_table(self.spark, self._compaction_path(compacted), schema)
+            history = history.unionByName(settled)
+        if later := [batch_path(self.path, each) for each in self._batches() if each > compacted]:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            history = history.unionByName(reader.parquet(*later))
+        return history
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        history = self.history()
-        names = [name for name in history.columns if name != "batch"]
+        return self._current().drop("batch")
+
+    def compact(self) -> None:
+        """Write the current rows once more, for readers to use in place of all batches so far.
+
+        This is safe while the table is read or upserted. Nothing is deleted: the folders of those
+        batches and of earlier compactions can be expired once no reader has them open.
+        """
+        last = self.next_batch() - 1
+        if last > self._compacted():
+            self._publish(self._current(f"batch <= {last}"), self._compaction_path(last))
+
+    def _current(self, condition: str = "true") -> DataFrame:
+        history = self.history().where(condition)
+        names = history.columns
         values = ", ".join(name for name in names if name not in self.key)
         latest = history.groupBy(*self.key).agg(F.expr(f"max_by(struct({values}), batch) AS row"))
         return latest.selectExpr(*(name if name in self.key else f"row.{name}" for name in names))
 
-    def compact(self, path: str) -> "KeyedTable":
-        """Copy the current rows to a new table, as one batch under the last batch's number."""
-        with files.staged_folder(self.spark, path) as staging:
-            self.read().write.parquet(batch_path(staging, self.next_batch() - 1))
-        return replace(self, path=path)
+    def _publish(self, rows: DataFrame, path: str) -> None:
+        writer = rows.write.partitionBy(*self.partition_by)
+        publish_once(self.spark, path, writer.parquet)
+
+    def _batches(self) -> list[int]:
+        return list(map(int, files.partition_values(self.spark, self.path, "batch")))
+
+    def _compacted(self) -> int:
+        """The last batch that a compaction covers, or -1."""
+        folder = f"{self.path}/{_COMPACTED}"
+        return max(map(int, files.partition_values(self.spark, folder, "through")), default=-1)
+
+    def _compaction_path(self, last_batch: int) -> str:
+        return f"{self.path}/{_COMPACTED}/through={last_batch}"

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from warmtrail.functions.scores import LONGEST_RANGE
-from warmtrail.functions.sql import literal
+from warmtrail.functions.sql import Sql, literal
 from warmtrail.operators.heat import visit_heat
 from warmtrail.operators.hits import VISIT_KEY, visit_hits
 from warmtrail.operators.joins import look_up
 from warmtrail.parameters import ScoreParameters
+from warmtrail.sources.scratch import cached
 from warmtrail.sources.tables import KeyedTable
 from warmtrail.streaming.runner import StreamOptions, start
 
-_VISITS = "client_id string, cookie string, visit_date date"
+_VISITS = "client_id string, cookie string, visit_date date, bucket int"
+_BUCKETS = 16
 _HEAT = (
     "client_id string, as_of date, day_visits bigint, week_visits bigint, month_visits bigint,"
     " heat double"
@@ -30,13 +32,22 @@ def stream_heat(
     A batch rewrites the clients that it touched. If it moves the as-of day, it also rewrites the
     clients that were still warm; those that had cooled down stay as they are. One client's hit can
     thus change all others, which state per key cannot express, so visits are kept in a table.
+
+    That table holds each visit once, in buckets of clients and sorted by day. Unless the day moves,
+    a batch reads only the buckets of its own clients.
     """
-    spark = hits.sparkSession
-    seen = KeyedTable(spark, f"{output_path}/visits", _VISITS, VISIT_KEY)
+    spark, key = hits.sparkSession, ["bucket", *VISIT_KEY]
+    seen = KeyedTable(spark, f"{output_path}/visits", _VISITS, key, partition_by=["bucket"])
     heat = _heat_table(spark, output_path)
 
     def handle_batch(arrived: DataFrame, batch: int) -> None:
-        seen.upsert(arrived.distinct(), batch)
+        with cached(arrived.distinct()) as distinct:
+            first_day = distinct.selectExpr("min(visit_date)").first()[0]
+            if first_day is None:
+                return
+            may_repeat = f"{_in_buckets_of(distinct)} AND visit_date >= {literal(first_day)}"
+            unseen = distinct.join(seen.history().where(may_repeat), key, "anti")
+            seen.upsert(unseen.sortWithinPartitions("bucket", "visit_date"), batch)
         visits = seen.history()
         latest = visits.where(f"batch = {batch}").selectExpr("max(visit_date)").first()[0]
         if latest is not None and not heat.has_batch(batch):
@@ -44,7 +55,9 @@ def stream_heat(
             as_of = max(latest, previous_as_of or latest)
             heat.upsert(_changed_heat(visits, batch, as_of, previous_as_of), batch)
 
-    return start(visit_hits(hits).select(*VISIT_KEY), handle_batch, output_path, options)
+    bucket = f"int(pmod(xxhash64(client_id), {_BUCKETS})) AS bucket"
+    arrivals = visit_hits(hits).selectExpr(*VISIT_KEY, bucket)
+    return start(arrivals, handle_batch, output_path, options, [seen, heat])
 
 
 def current_heat(spark: SparkSession, output_path: str) -> DataFrame:
@@ -63,6 +76,11 @@ def _as_of(heat: KeyedTable) -> date | None:
     return row.as_of if row else None
 
 
+def _in_buckets_of(visits: DataFrame) -> Sql:
+    buckets = sorted(bucket for (bucket,) in visits.select("bucket").distinct().collect())
+    return f"bucket IN ({', '.join(map(str, buckets))})"
+
+
 def _changed_heat(
     visits: DataFrame, batch: int, as_of: date, previous_as_of: date | None
 ) -> DataFrame:
@@ -74,6 +92,7 @@ def _changed_heat(
         earlier = visits.where(f"batch < {batch} AND {was_in_range}")
         if as_of == previous_as_of:
             touched = arrived.select("client_id").distinct()
-            earlier = look_up(earlier, touched, ["client_id"], "semi")
+            nearby = earlier.where(_in_buckets_of(arrived))
+            earlier = look_up(nearby, touched, ["client_id"], "semi")
         relevant = arrived.unionByName(earlier).drop("batch").distinct()
     return visit_heat(relevant, "client_id", "as_of")

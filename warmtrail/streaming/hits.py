@@ -8,12 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from warmtrail.functions.sql import columns
+from warmtrail.functions.sql import columns, literal
 from warmtrail.operators.dictionary import with_category
 from warmtrail.operators.hits import VISIT_KEY, visit_hits
-from warmtrail.sources.scratch import checkpoint
+from warmtrail.sources.scratch import cached, checkpoint
 from warmtrail.sources.tables import KeyedTable
-from warmtrail.streaming.runner import StreamOptions, first_arrivals, start, upsert_batch
+from warmtrail.streaming.runner import (
+    StreamOptions,
+    first_arrivals,
+    mark_candidates,
+    start,
+    upsert_batch,
+)
 
 _VISITS = (
     "client_id string, cookie string, visit_date date, hit_count bigint, page_count bigint,"
@@ -40,14 +46,19 @@ def stream_visits(
     # state of one day lies together.
     page_fact = """concat_ws(':', string(visit_date), string(length(client_id)),
         string(length(cookie)), client_id, cookie, page)"""
-    facts = visit_hits(hits).selectExpr(
+    marked = mark_candidates(
+        visit_hits(hits).select(*VISIT_KEY, "hit_id", "page", "is_verified"),
+        {"may_add_hit": ["hit_id"], "may_add_page": [*VISIT_KEY, "page"]},
+    )
+    facts = marked.selectExpr(
         *VISIT_KEY,
         f"""stack(2,
-            string(hit_id), true, is_verified IS TRUE,
-            {page_fact}, false, false) AS (fact, is_hit, is_verified)""",
+            IF(may_add_hit, string(hit_id), NULL), true, is_verified IS TRUE,
+            IF(may_add_page, {page_fact}, NULL), false, false) AS (fact, is_hit, is_verified)""",
     )
     visits = (
-        first_arrivals(facts, ["fact"])
+        facts.where("fact IS NOT NULL")
+        .dropDuplicates(["fact"])
         .groupBy(*VISIT_KEY)
         .agg(
             *columns(
@@ -58,7 +69,7 @@ def stream_visits(
         )
     )
     table = live_visits(hits.sparkSession, output_path)
-    return start(visits, partial(upsert_batch, table), output_path, options)
+    return start(visits, partial(upsert_batch, table), output_path, options, [table])
 
 
 def live_traffic(spark: SparkSession, output_path: str) -> KeyedTable:
@@ -71,19 +82,35 @@ def stream_traffic(
 ) -> StreamingQuery:
     """Count hits per hour and dictionary category; pages without one count as ``unmapped``.
 
-    The dictionary is read once, when the stream starts.
+    A batch's new hits are counted per hour and page before they meet the dictionary, so the home
+    page is one row per hour there. The dictionary is read once, when the stream starts.
     """
-    labelled = with_category(hits, checkpoint(dictionary)).selectExpr(
-        "hit_id",
-        "date(hit_time) AS hit_date",
-        "hour(hit_time) AS hit_hour",
-        "coalesce(string(category), 'unmapped') AS category",
-        "is_verified",
+    table, dictionary = live_traffic(hits.sparkSession, output_path), checkpoint(dictionary)
+
+    def handle_batch(arrived: DataFrame, batch: int) -> None:
+        counts = columns("count(*) AS hit_count", "count_if(is_verified) AS verified_count")
+        with cached(arrived.groupBy("hit_date", "hit_hour", "page").agg(*counts)) as per_page:
+            # This computes the batch, and so commits its state, also when the batch is repeated.
+            first_day = per_page.selectExpr("min(hit_date)").first()[0]
+            if first_day is not None:
+                earlier = table.read().where(f"hit_date >= {literal(first_day)}")
+                table.upsert(_raised_counts(with_category(per_page, dictionary), earlier), batch)
+
+    timed = hits.selectExpr(
+        "hit_id", "date(hit_time) AS hit_date", "hour(hit_time) AS hit_hour", "page", "is_verified"
     )
-    traffic = (
-        first_arrivals(labelled, ["hit_id"])
+    return start(first_arrivals(timed, ["hit_id"]), handle_batch, output_path, options, [table])
+
+
+def _raised_counts(per_page: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The new totals of the hours and categories that ``per_page`` adds to."""
+    category = "coalesce(string(category), 'unmapped') AS category"
+    added = per_page.selectExpr("* EXCEPT (page, category)", category, "true AS is_raised")
+    totals = (f"sum({name}) AS {name}" for name in ("hit_count", "verified_count"))
+    return (
+        added.unionByName(earlier, allowMissingColumns=True)
         .groupBy(*_TRAFFIC_KEY)
-        .agg(*columns("count(*) AS hit_count", "count_if(is_verified) AS verified_count"))
+        .agg(*columns(*totals, "any(is_raised) AS is_raised"))
+        .where("is_raised")
+        .drop("is_raised")
     )
-    table = live_traffic(hits.sparkSession, output_path)
-    return start(traffic, partial(upsert_batch, table), output_path, options)

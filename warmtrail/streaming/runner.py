@@ -5,9 +5,10 @@ after a stop; since every sink publishes a batch whole and at most once, nothing
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,10 +39,13 @@ class StreamOptions:
             works off what has arrived and stops.
         state_partitions: Over how many partitions state is spread; fixed at the first start.
             The default is the session's number of shuffle partitions.
+        compact_every: After so many batches the stream compacts its tables, which bounds the
+            number of folders that a later batch or a reader has to merge.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
+    compact_every: int = 100
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -68,18 +72,29 @@ def replay_table(spark: SparkSession, path: str, schema: str, batches: int) -> D
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a stream whose ``key`` has not been seen before.
+    """The rows of a stream whose ``key`` has not been seen before."""
+    candidates = mark_candidates(rows, {"is_candidate": key}).where("is_candidate")
+    return candidates.drop("is_candidate").dropDuplicates(list(key))
+
+
+def mark_candidates(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add a flag for each named key. It is false where a row is surely not its key's first.
 
     Stateful de-duplication does not combine before its shuffle, so a flood of copies would all go
-    to one task. Each task therefore first drops the copies within its own Arrow batches.
+    to one task. With these flags, each task can first drop the copies within its Arrow batches.
     """
 
-    def drop_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+            numbered = pa.table(batch.append_column("_row", pa.array(np.arange(len(batch)))))
+            for name, key in keys.items():
+                groups = numbered.group_by(list(key), use_threads=False)
+                flags = np.zeros(len(batch), bool)
+                flags[groups.aggregate([("_row", "min")])["_row_min"].to_numpy()] = True
+                batch = batch.append_column(name, pa.array(flags))
+            yield batch
 
-    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates(list(key))
+    return rows.mapInArrow(mark, rows.selectExpr("*", *(f"true AS {name}" for name in keys)).schema)
 
 
 def start(
@@ -87,14 +102,25 @@ def start(
     handle_batch: Callable[[DataFrame, int], None],
     output_path: str,
     options: StreamOptions | None = None,
+    tables: Sequence[KeyedTable] = (),
 ) -> StreamingQuery:
-    """Start or resume a stream that hands each batch of changed rows to ``handle_batch``."""
+    """Start or resume a stream that hands each batch of changed rows to ``handle_batch``.
+
+    ``tables`` are those that it upserts; they are compacted as the options say.
+    """
     options = options or StreamOptions()
+
+    def handle_and_compact(rows: DataFrame, batch: int) -> None:
+        handle_batch(rows, batch)
+        if (batch + 1) % options.compact_every == 0:
+            for table in tables:
+                table.compact()
+
     settings = dict(_STATE_SETTINGS)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = updates.writeStream.foreachBatch(handle_batch).trigger(**trigger)
+    writer = updates.writeStream.foreachBatch(handle_and_compact).trigger(**trigger)
     with session_settings(updates.sparkSession, settings):
         return writer.start(outputMode="update", checkpointLocation=f"{output_path}/progress")
 

@@ -58,4 +58,4 @@ def stream_scores(
         with cached(touched):
             upsert_batch(table, score_clients(touched, dictionary, parameters), batch)
 
-    return start(stored_clients(cells), handle_batch, output_path, options)
+    return start(stored_clients(cells), handle_batch, output_path, options, [table])
