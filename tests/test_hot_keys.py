@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, plan_of, rows_of
 from warmtrail import schemas
-from warmtrail.operators.joins import BROADCAST_LIMIT_SETTING, join_one, look_up, measure_bytes
+from warmtrail.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    join_one,
+    look_up,
+    measure_bytes,
+    repeated_look_up,
+)
 from warmtrail.operators.ordering import adjacent_pairs, top_per_group, with_place
-from warmtrail.operators.skew import HOT_ROWS_SETTING, split_hot
+from warmtrail.operators.skew import HOT_ROWS_SETTING, hottest_keys, split_hot
 from warmtrail.operators.versions import flag_periods
 from warmtrail.session import session_settings
 
@@ -43,6 +49,14 @@ def test_a_split_finds_the_hot_keys_and_loses_no_row(spark):
     assert ordinary.count() == 30_000
 
 
+@pytest.mark.parametrize("partitions, portions", [(2, [3]), (20, [27]), (400, [534] + [11] * 100)])
+def test_what_is_hot_follows_from_the_rows_per_partition(spark, partitions, portions):
+    rows = spark.range(3000).selectExpr("IF(id < 1000, -1, id % 100) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        found = hottest_keys(rows, ["key"], above=1).collect()
+    assert sorted((count for _, count in found), reverse=True) == portions
+
+
 def test_places_run_through_all_partitions(spark, rows, table):
     with session_settings(spark, MANY_PARTITIONS):
         placed, count = with_place(table, "key", F.desc("step"))
@@ -119,3 +133,12 @@ def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, table):
     assert results[0] == results[1] and len(results[0]) == 400
     assert "BroadcastHashJoin [key" in plans[0]
     assert "SortMergeJoin [key" in plans[1]
+
+
+def test_a_repeated_lookup_shuffles_only_its_tables(spark, table):
+    labels = frame(spark, [("hot", 1), ("3", 2)], "key string, label int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "10"}
+    with session_settings(spark, settings):
+        joined = repeated_look_up(table, ["key"], "inner", table_bytes=2**40)(labels)
+        assert plan_of(joined).count("Exchange hashpartitioning") == 1
+        assert rows_of(joined) == rows_of(table.join(labels, "key"))

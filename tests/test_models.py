@@ -189,3 +189,19 @@ def test_the_samples_robots_are_suspects_and_few_others_are(spark, sample_dir):
     ranked = queries.unusual_clients(spark, sample_dir).toPandas()
     assert ranked.nlargest(1, "visit_count").is_suspect.all()
     assert ranked.is_suspect.mean() < 0.02
+
+
+@pytest.mark.parametrize(
+    "query, key, values",
+    [
+        (queries.client_segments, "", "segment int"),
+        (queries.score_components, ", component int", "value double"),
+        (queries.fictive_client_model, "", "is_fictive boolean, probability double"),
+        (queries.category_recommendations, ", place int", "category int"),
+    ],
+)
+def test_a_model_query_has_one_complete_row_per_key(spark, sample_dir, query, key, values):
+    result = query(spark, sample_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == f"client_id string{key}, {values}"
+    rows = rows_of(result)
+    assert len({row[: 2 if key else 1] for row in rows if None not in row}) == len(rows) > 0

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tests.builders import plan_of
-from warmtrail.operators.hits import check_hits, moves, pack_visits
+from warmtrail.operators.hits import check_hits, moves, pack_visits, tally_hits
+from warmtrail.plans import rescoring
 from warmtrail.queries import (
     archive,
     audiences,
@@ -16,7 +17,7 @@ from warmtrail.queries import (
     store,
     traffic,
 )
-from warmtrail.queries.settings import Site
+from warmtrail.queries.settings import PARAMETERS, Site
 
 # The start of the pattern that checks a whole history.
 HISTORY_CHECK = r"\A(?:(?:[^"
@@ -82,3 +83,35 @@ def test_hits_of_ordinary_visits_cross_one_shuffle(spark, sample_dir):
     log = Site(spark, sample_dir).hits()
     for result in (pack_visits(check_hits(log)), moves(log, "page")):
         assert plan_of(result).count("Exchange") == 1
+
+
+def test_hits_are_scored_and_reported_from_one_scan(spark, sample_dir):
+    site = Site(spark, sample_dir)
+    plan = plan_of(tally_hits(site.hits(), site.dictionary(), PARAMETERS))
+    assert plan.count("FileScan parquet [hit_id") == 1
+    assert plan.count("Exchange hashpartitioning(client_id") == 1
+
+
+def test_typed_records_cross_one_shuffle(spark, sample_dir):
+    plan = plan_of(scoring.score_vectors(spark, sample_dir))
+    assert plan.count("Exchange hashpartitioning(record_id") == 1
+
+
+@pytest.mark.parametrize("query", [scoring.contact_features, audiences.campaign_lift])
+def test_a_history_is_unpacked_before_it_meets_its_sending_days(spark, sample_dir, query):
+    plan = plan_of(query(spark, sample_dir))
+    unpacking = [step for step in plan.splitlines() if "Generate posexplode" in step]
+    assert unpacking and not any("sent_on" in step for step in unpacking)
+    assert plan.count("Exchange hashpartitioning(row_key") == 1
+
+
+def test_rescoring_drops_untouched_cells_before_the_shuffle(spark, sample_dir, monkeypatch):
+    plans, score_clients = [], rescoring.score_clients
+
+    def note_and_score(clients, *arguments):
+        plans.append(plan_of(clients))
+        return score_clients(clients, *arguments)
+
+    monkeypatch.setattr(rescoring, "score_clients", note_and_score)
+    scoring.rescore_changed(spark, sample_dir)
+    assert plans[0].index("Exchange hashpartitioning(row_key") < plans[0].index("LeftSemi")

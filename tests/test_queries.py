@@ -124,11 +124,14 @@ WITH_OTHER_PATHS = [
     scoring.score_hits,
     scoring.contact_features,
     scoring.rescore_changed,
+    hits.visits_from_hits,
     hits.append_hits,
     hits.attribute_anonymous_hits,
     audiences.cookie_households,
     traffic.category_trend,
     traffic.category_transitions,
+    traffic.page_importance,
+    streams.stream_client_heat,
     streams.stream_category_traffic,
     streams.stream_client_scores,
 ]
