@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from warmtrail.functions.sql import Sql, columns
-from warmtrail.llm.batches import count_up, in_shards, run_starts, text_slices
+from warmtrail.llm.batches import SLICE_BYTES, count_up, in_shards, run_starts, text_slices
 from warmtrail.llm.rows import TEXT_BYTES, row_key
 from warmtrail.llm.suffix_array import common_prefixes, sort_suffixes
 from warmtrail.operators.joins import join_one, look_up
@@ -143,10 +143,7 @@ def _anchor_runs(
     batches: Iterable[pa.RecordBatch], length: int, slack: int
 ) -> Iterator[pa.RecordBatch]:
     """The bytes under each run of at most ``length`` consecutive windows with one anchor."""
-    for part in text_slices(batches, "bytes"):
-        part = part.filter(pc.greater_equal(pc.binary_length(part["bytes"]), length))
-        if not part.num_rows:
-            continue
+    for part in _sections(batches, length):
         data, starts, ends = _concatenated(part["bytes"])
         hashes = _rolling_hashes(data, length - slack)
         anchors = _sliding_minimum(hashes, slack + 1)
@@ -159,17 +156,32 @@ def _anchor_runs(
         # In a periodic text, one run can hold several uses of its anchor, and so repeat itself.
         small = np.sort(hashes[hashes <= anchors.max()])
         uses = small.searchsorted(anchors[first], "right") - small.searchsorted(anchors[first])
+        origin = (starts - part["start"].to_numpy())[text]
         yield pa.record_batch(
             {
                 "text_key": part["text_key"].take(text),
                 "uses": part["copies"].to_numpy()[text] * uses,
                 "anchor": anchors[first].view(np.int64),
-                "start": (first - starts[text]).astype(np.int32),
-                "end": (last + length - starts[text]).astype(np.int32),
+                "start": (first - origin).astype(np.int32),
+                "end": (last + length - origin).astype(np.int32),
             }
         )
 
 
+def _sections(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """All windows in slices of bounded size. A long text is cut into overlapping sections."""
+    for part in text_slices(batches, "bytes"):
+        sections = [
+            (row, start, text[start : start + SLICE_BYTES + length - 1])
+            for row, text in enumerate(part["bytes"].to_pylist())
+            for start in range(0, len(text) - length + 1, SLICE_BYTES)
+        ]
+        if sections:
+            rows, starts, texts = map(pa.array, zip(*sections))
+            owners = part.drop_columns("bytes").take(rows).append_column("start", starts)
+            yield from text_slices([owners.append_column("bytes", texts)], "bytes")
+
+
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A polynomial hash, modulo 2**64, of every ``width`` consecutive bytes."""
     powers = np.cumprod(np.full(len(data), _HASH_BASE, np.uint64))
