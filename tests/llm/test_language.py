@@ -4,11 +4,12 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, sample_rows
 from warmtrail.llm import queries
-from warmtrail.llm.language import Training, identify_languages, train_identifier
+from warmtrail.llm.language import Training, _ngram_counts, identify_languages, train_identifier
 
 SYLLABLES = {"aa": "ka lo mi nu", "bb": "ka ol im un", "ru": "да не то ка", "zh": "漢 字 語 文"}
 
@@ -31,6 +32,17 @@ def model(labelled):
     return train_identifier(labelled, Training(max_examples=200))
 
 
+@pytest.mark.parametrize("section_chars", [5, 2**20])
+def test_ngrams_are_counted_across_sections_but_not_across_texts(monkeypatch, section_chars):
+    monkeypatch.setattr("warmtrail.llm.language._SECTION_CHARS", section_chars)
+    texts = ["abab ab", "", "é😀", speech("ru", 1, 5)]
+    starts, _, counts = _ngram_counts(pa.array(texts))
+    for text, found in zip(texts, np.split(counts, starts[1:]), strict=True):
+        padded = f" {text} "
+        ngrams = (padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1))
+        assert sorted(found) == sorted(Counter(ngrams).values())
+
+
 def test_the_whole_text_decides(spark, model):
     rows = [(n, speech(language, "new", 12).upper()) for n, language in enumerate(SYLLABLES)]
     rows.append((4, f"{speech('aa', 1, 300)} {speech('bb', 1, 40_000)}"))

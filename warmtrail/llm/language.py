@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 
 _HAS_LETTER = "coalesce(text RLIKE " + literal(r"\p{L}") + ", false)"
 _LONGEST_NGRAM = 4
+_SECTION_CHARS = 2**20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # A text's number within its slice and a feature share one 32-bit sort key.
@@ -136,24 +137,34 @@ def _guess(texts: pa.Array, model: LanguageModel) -> pa.Array:
 def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each text's entries start, and the feature and count of every entry."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    sizes = np.array([len(text) for text in padded])
-    joined = "".join(padded).replace("\n", " ") + " " * _LONGEST_NGRAM
-    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(padded), dtype=np.uint32) << _FEATURE_BITS, sizes)
-    ends = np.cumsum(sizes)
-
-    keys = np.empty((_LONGEST_NGRAM, len(owners)), np.uint32)
-    hashes = np.ones(len(owners), np.uint32)
+    bounds = np.cumsum([0, *map(len, padded)])
+    joined = "".join([*padded, " " * _LONGEST_NGRAM]).replace("\n", " ")
+    keys, counts = _count_section(joined, bounds, 0)
+    for first in range(_SECTION_CHARS, bounds[-1], _SECTION_CHARS):
+        more_keys, more_counts = _count_section(joined, bounds, first)
+        keys, places = np.unique(np.append(keys, more_keys), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts))
+    return run_starts(keys >> _FEATURE_BITS), keys % _FEATURES, counts
+
+
+def _count_section(joined: str, bounds: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys and counts of the n-grams that start in one section of the joined texts."""
+    size = min(_SECTION_CHARS, bounds[-1] - first)
+    section = joined[first : first + size + _LONGEST_NGRAM]
+    points = np.frombuffer(section.encode("utf-32-le"), np.uint32)
+    shares = np.diff(bounds.clip(first, first + size))
+    owners = np.repeat(np.arange(len(shares), dtype=np.uint32) << _FEATURE_BITS, shares)
+
+    keys = np.empty((_LONGEST_NGRAM, size), np.uint32)
+    hashes = np.ones(size, np.uint32)
     for extra, row in enumerate(keys):
-        hashes = ((hashes ^ hashes >> 15) + points[extra : extra + len(owners)]) * _MULTIPLIER
+        hashes = ((hashes ^ hashes >> 15) + points[extra : extra + size]) * _MULTIPLIER
         np.bitwise_or(owners, hashes >> (32 - _FEATURE_BITS), out=row)
-        for overhang in range(1, extra + 1):
-            row[(ends - overhang)[sizes >= overhang]] = _NO_NGRAM
-    keys = keys.ravel()
-    keys.sort()
-    firsts = run_starts(keys)
-    distinct = keys[firsts[:-1]]
-    return run_starts(distinct >> _FEATURE_BITS), distinct % _FEATURES, np.diff(firsts)
+        overhanging = bounds[1:, None] - first - np.arange(1, extra + 1)
+        row[overhanging[(overhanging >= 0) & (overhanging < size)]] = _NO_NGRAM
+    distinct, counts = np.unique(keys, return_counts=True)
+    real = distinct.searchsorted(np.uint32(_NO_NGRAM))
+    return distinct[:real], counts[:real]
 
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
