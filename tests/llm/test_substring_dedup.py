@@ -73,6 +73,7 @@ def test_a_repeat_counts_from_exactly_the_given_length(spark):
 def test_odd_rows_and_crowded_groups(spark, length, group_bytes):
     random, passage = Random(5), prose("shared", 90)
     rows = [*ODD_ROWS, (1, "a" * 5000), (2, "xyz" * 900), (3, passage[:300]), (4, passage[300:])]
+    rows.append((5, prose("very long", 60_000)[240_000:250_000]))
     for doc_id in range(10, 70):
         edit = random.randrange(len(passage))
         rows.append((doc_id, f"{prose(doc_id, 9)}{passage[:edit]}#{passage[edit:]}{doc_id}"))

@@ -6,8 +6,9 @@ from random import Random
 
 import pytest
 
+from tests.compare import assert_same_rows, connect
 from tests.llm.corpus import bag, documents, sample_rows
-from warmtrail.llm import queries, settings
+from warmtrail.llm import queries, queries_sql, settings
 from warmtrail.llm.bloom import build_filter, might_contain
 from warmtrail.llm.url_filter import judge_urls
 from warmtrail.operators.joins import BROADCAST_LIMIT_SETTING
@@ -85,4 +86,6 @@ def test_the_filter_passes_all_members_and_few_strangers(spark):
 def test_the_sample(spark, sample_dir):
     rows = sample_rows(sample_dir, "pages", "page_id", "url")
     expected = Counter(by_trying_every_rule(rows, settings.URL_RULES))
-    assert bag(queries.url_verdicts(spark, sample_dir)) == expected
+    result = queries.url_verdicts(spark, sample_dir)
+    assert bag(result) == expected
+    assert_same_rows(result, connect(sample_dir).sql(queries_sql.URL_VERDICTS).to_arrow_table())

@@ -37,16 +37,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return lay_out(settings.read(spark, data_dir, "documents"))
+    return lay_out(settings.read(spark, data_dir, "documents")).drop("ids")
 
 
 def lay_out(documents: DataFrame) -> DataFrame:
-    """Pack ``documents``, and give every piece's place and the CRC-32 of the ids found there."""
+    """Pack ``documents``, and give every piece's place, the ``ids`` there and their CRC-32."""
     sequences = pack_documents(
         documents, settings.tokenizer_path(), settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT
     )
+    checksum = "crc32(ids) AS ids_crc32"
     return packed_pieces(sequences).selectExpr(
-        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset"
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
     )
 
 
