@@ -37,7 +37,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, and return one row per piece with its place in a sequence."""
+    """Tokenize and pack every row, and return each piece's token ids and place in a sequence."""
     return lay_out(docs)
 
 
