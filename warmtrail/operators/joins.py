@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from warmtrail.functions.sql import Sql, identifier
 from warmtrail.operators.skew import hot_rows, hottest_keys, key_hash
 from warmtrail.session import session_settings
-from warmtrail.sources.scratch import as_table, checkpoint
+from warmtrail.sources.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.warmtrail.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -29,7 +29,7 @@ def join_one(
     A hot key's facts are dealt out by a hash of their content, so a retried task deals the same
     way, and its row of the table is repeated once per salt. ``facts`` is read twice.
     """
-    hot_keys = hottest_keys(facts, on, hot_rows(facts))
+    hot_keys = _hot_keys(facts, on)
     return _join_dealt(_deal(facts, hot_keys, on), table, hot_keys, on, how)
 
 
@@ -60,7 +60,7 @@ def repeated_look_up(
     """
     if _fits_broadcast(facts, table_bytes):
         return lambda table: facts.join(F.broadcast(table), list(on), how)
-    hot_keys = as_table(hottest_keys(facts, on, hot_rows(facts)), "hot-keys")
+    hot_keys = _hot_keys(facts, on)
     dealt = _deal(facts, hot_keys, on).repartition(*on, "_salt").sortWithinPartitions(*on, "_salt")
     # The checkpoint of an adaptive plan forgets how its rows are partitioned.
     with session_settings(facts.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
@@ -84,6 +84,12 @@ def _fits_broadcast(frame: DataFrame, size: int) -> bool:
     return size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """One fixed list for both sides of a join: fewer than four short rows per shuffle partition."""
+    found = hottest_keys(facts, on, hot_rows(facts))
+    return F.broadcast(facts.sparkSession.createDataFrame(found.toArrow()))
+
+
 def _deal(facts: DataFrame, hot_keys: DataFrame, on: Sequence[str]) -> DataFrame:
     content = ", ".join(identifier(name) for name, kind in facts.dtypes if "map<" not in kind)
     return _salted(facts, hot_keys, on, f"pmod(hash({content}), coalesce(_portions, 1))")
@@ -100,6 +106,5 @@ def _join_dealt(
 
 def _salted(frame: DataFrame, hot_keys: DataFrame, on: Sequence[str], salt: Sql) -> DataFrame:
     keyed = frame.selectExpr("*", f"{key_hash(on)} AS _key")
-    # Fewer than four rows of two numbers per shuffle partition.
-    marked = keyed.join(F.broadcast(hot_keys), "_key", "left")
+    marked = keyed.join(hot_keys, "_key", "left")
     return marked.selectExpr("* EXCEPT (_key, _portions)", f"{salt} AS _salt")
