@@ -7,8 +7,12 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import settings
 from pyspark.sql import DataFrame, SparkSession
 
+# For property tests, whose first example also pays for lazy imports.
+UNHURRIED = settings(deadline=None, database=None, max_examples=300)
+
 # Names that the operators use for columns of their own.
 CLASHING = """bytes copies digest document fingerprint host kept path place rank repeat row_key size
     spans text_key tokens verdict winner""".split()

@@ -7,17 +7,19 @@ from math import ceil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_ROWS, bag, documents, sample_rows
+from tests.llm.corpus import ODD_ROWS, UNHURRIED, bag, documents, sample_rows
 from warmtrail.llm import queries, settings
 from warmtrail.llm.packing import minimum_slack_bins, pack_documents, packed_pieces
 from warmtrail.llm.tokenizing import Encoder
 
-FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0\u2003\u180e1.é漢😀", "the", " of", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\r\x1c\x85\xa0\u1680\u180e\u2003\u30001.é漢क😀"]
+FRAGMENTS += ["the", " of", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -44,19 +46,22 @@ def expected_pieces(tokenizer, rows, capacity):
             start, length, number = start + length, capacity, number + 1
 
 
+@UNHURRIED
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), max_size=6))
-def test_remembering_words_changes_no_id(tokenizer, encoder, texts):
-    encoded = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+def test_encoding_each_word_once_changes_no_id(tokenizer, encoder, texts):
+    sliced = pa.array(["not these", *texts])[1:]
+    encoded = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(sliced)]
     assert encoded == [ids_of(tokenizer, text) for text in texts]
 
 
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path = Path(settings.tokenizer_path()).with_name("word_bpe_49k.json")
     text = "Some  MIXED text, é\nand more"
-    (ids,) = Encoder(path.read_text(encoding="utf-8")).encode([text])
+    (ids,) = Encoder(path.read_text(encoding="utf-8")).encode(pa.array([text]))
     assert np.frombuffer(ids, "<u4").tolist() == ids_of(Tokenizer.from_file(str(path)), text)
 
 
+@UNHURRIED
 @given(st.lists(st.integers(1, 20), max_size=10))
 def test_each_bin_is_the_fullest_that_holds_the_longest_remaining_item(lengths):
     remaining = set(range(len(lengths)))

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_rows, words_of
+from tests.llm.corpus import ODD_ROWS, UNHURRIED, bag, documents, prose, sample_rows, words_of
 from warmtrail.llm import queries
 from warmtrail.llm.hamming import close_pairs, hamming_links
 from warmtrail.llm.simhash import drop_near_duplicates, near_duplicates
@@ -52,6 +52,7 @@ def by_all_pairs(rows):
     return [(doc_id, f"{value:016x}", names.get(root[value])) for doc_id, value in prints]
 
 
+@UNHURRIED
 @given(st.lists(st.sets(SET_BITS, min_size=1), min_size=1), st.integers(0, 3))
 def test_the_trie_join_finds_each_close_pair_of_a_bucket_once(buckets, max_distance):
     members = sorted(

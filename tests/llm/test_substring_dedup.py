@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_rows
+from tests.llm.corpus import ODD_ROWS, UNHURRIED, bag, documents, prose, sample_rows
 from warmtrail.llm import queries, suffix_array
 from warmtrail.llm.substring_dedup import remove_repeats
 from warmtrail.llm.suffix_array import common_prefixes, sort_suffixes
@@ -33,6 +33,7 @@ def by_counting_windows(rows, length):
         yield doc_id, len(data), int(removed.sum()), spans, kept
 
 
+@UNHURRIED
 @given(st.lists(st.sampled_from(b"\x00aab\xff"), min_size=1, max_size=120), st.integers(1, 40))
 def test_suffixes_are_in_order_with_their_common_prefixes(values, depth):
     data = bytes(values) * 2

@@ -19,10 +19,12 @@ SLICE_BYTES = 2**18
 _ROW_BYTES = 64
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of at most one text of ``column`` plus :data:`SLICE_BYTES`."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of at most one text of ``column`` plus ``size`` bytes."""
     for batch in batches:
-        yield from (batch[start:end] for start, end in _slice_bounds(batch[column]))
+        yield from (batch[start:end] for start, end in _slice_bounds(batch[column], size))
 
 
 def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Sql, result_type: str) -> Column:
@@ -41,6 +43,14 @@ def in_shards(frame: DataFrame, group: Sql, shard_count: int) -> GroupedData:
     return frame.selectExpr("*", shard).groupBy("shard")
 
 
+def bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A view of all bytes of ``texts``, and where in it each text starts and the last one ends."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     opens = np.ones(len(values), bool)
@@ -53,6 +63,6 @@ def count_up(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _slice_bounds(texts: pa.Array) -> Iterable[tuple[int, int]]:
+def _slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterable[tuple[int, int]]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES, dtype=np.int64)
-    return pairwise([*run_starts(ends // SLICE_BYTES).tolist(), len(texts)])
+    return pairwise([*run_starts(ends // size).tolist(), len(texts)])

@@ -29,6 +29,9 @@ _SEQUENCES_PER_BATCH = 1000
 _NEARLY_FEWEST = 1.001
 _LEEWAYS = (0.01, 0.03)
 
+# The more text is encoded at once, the fewer of its words are distinct.
+_BYTES_PER_ENCODING = 2**25
+
 _PLACEMENT = pa.struct(
     {
         "doc_id": pa.int64(),
@@ -141,6 +144,8 @@ def _fullest_combination(
     Bit ``s`` of ``reachable[i]`` is set if items of the first ``i`` lengths can add up to ``s``.
     The table ends early once no longer item could add a sum.
     """
+    if waiting.get(room):
+        return [room]
     fitting, sums = (2 << room) - 1, 1
     reachable = [sums]
     for length in available:
@@ -177,10 +182,9 @@ def _pack_task(
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder, end = None, end_id.to_bytes(_ID_BYTES, "little")
     pool, pooled = [], 0
-    for part in text_slices(batches, "text"):
+    for part in text_slices(batches, "text", _BYTES_PER_ENCODING):
         encoder = encoder or Encoder(definition.value)
-        encoded = encoder.encode(part["text"].to_pylist())
-        for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded):
+        for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
             pool += _cut(doc_id, ids + end, capacity)
             pooled += len(ids) // _ID_BYTES + 1
         if pooled >= pool_tokens:

@@ -1,26 +1,25 @@
 """Token ids of whole texts, from a ``tokenizers`` definition."""
 
 import json
-import re
-from collections.abc import Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from warmtrail.llm.batches import bytes_and_bounds
+
 ID_TYPE = np.dtype("<u4")
 
-# Byte-level pre-tokenization always starts a new token at a space that follows a visible character.
-_WORD_BREAK = re.compile(r" (?<=\S )")
-_CACHED_WORDS = 700_000
-_WORDS_PER_CALL = 200
+_WORDS_PER_STRING = 200
+_STRINGS_PER_CALL = 100
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, without added special tokens, as :data:`ID_TYPE` bytes.
 
-    A byte-level BPE encodes each word by itself, so there the ids of words are remembered and the
-    tokenizer sees only new ones. Any other kind of tokenizer gets the texts as they are.
+    A byte-level BPE encodes each word by itself, so there the tokenizer sees each distinct word of
+    a call only once. Any other kind of tokenizer gets the texts as they are.
     """
 
     def __init__(self, definition: str) -> None:
@@ -28,38 +27,54 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _bytes_per_token(json.loads(definition))
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
         if self._token_bytes is None:
             return self._encode_apart(texts)
-        split = [_WORD_BREAK.split(text) for text in texts]
-        inner = [words[1:-1] for words in split]
-        self._learn(set(chain.from_iterable(inner)))
-        heads = self._encode_apart([words[0] for words in split])
-        tails = self._encode_apart([f" {words[-1]}" if words[1:2] else "" for words in split])
-        return [
-            b"".join([head, *map(self._known.__getitem__, words), tail])
-            for head, words, tail in zip(heads, inner, tails)
-        ]
-
-    def _encode_apart(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode the unknown words in long strings, and part their ids again by counting bytes."""
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = list(words.difference(self._known))
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        strings = [" " + " ".join(new[first : first + _WORDS_PER_CALL]) for first in calls]
-        ids = b"".join(self._encode_apart(strings))
+        data, text_bounds = bytes_and_bounds(texts)
+        opens_word = _surely_opens_token(data)
+        opens_word[text_bounds] = True
+        word_bounds = np.flatnonzero(opens_word).astype(np.int32)
+        words = _cut(data, word_bounds).dictionary_encode()
+        ids, id_bounds = bytes_and_bounds(self._encode_words(words.dictionary).take(words.indices))
+        cuts = id_bounds[word_bounds.searchsorted(text_bounds.astype(np.int32))].tolist()
+        return [ids[start:end].tobytes() for start, end in pairwise(cuts)]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode the words in long strings, and part their ids again by counting bytes."""
+        data, bounds = bytes_and_bounds(words)
+        opens_string = ~_surely_opens_token(data)[bounds]
+        opens_string[::_WORDS_PER_STRING] = True
+        ids = b"".join(self._encode_apart(_cut(data, bounds[opens_string]).cast(pa.string())))
         token_ends = np.cumsum(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in new])
-        cuts = np.searchsorted(token_ends, word_ends, "right") * ID_TYPE.itemsize
-        self._known.update(zip(new, [ids[a:b] for a, b in pairwise([0, *cuts.tolist()])]))
+        return _cut(ids, token_ends.searchsorted(bounds, "right") * ID_TYPE.itemsize)
+
+    def _encode_apart(self, texts: pa.Array) -> list[bytes]:
+        encoded = []
+        for first in range(0, len(texts), _STRINGS_PER_CALL):
+            strings = texts[first : first + _STRINGS_PER_CALL].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            encoded += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return encoded
+
+
+def _surely_opens_token(data: np.ndarray) -> np.ndarray:
+    """For each byte, and the end: whether it is a space that follows no white space.
+
+    Beyond ASCII, the UTF-8 of all white space begins with one of the bytes C2, E1, E2 and E3.
+    """
+    is_visible = (data > 0x20) & (data < 0x7F)
+    is_visible[1:] |= data[:-1] > 0xC2
+    is_visible[2:] |= (data[:-2] == 0xE0) | (data[:-2] > 0xE3)
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = (data[1:] == 0x20) & is_visible[:-1]
+    return opens
+
+
+def _cut(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _bytes_per_token(definition: dict) -> np.ndarray | None:
