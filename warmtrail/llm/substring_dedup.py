@@ -9,7 +9,6 @@ only route bytes: a collision costs time, but cannot change the result.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +26,6 @@ from warmtrail.sources.scratch import as_table
 _SHARD_BYTES = 2**17
 _HASH_BASE = 0x9E3779B97F4A7C15
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 class _Routing(NamedTuple):
@@ -68,14 +66,15 @@ def remove_repeats(documents: DataFrame, length: int = 400, group_bytes: int = 2
     texts = texts.selectExpr("*", f"{row_key(texts)} AS text_key")
     routing = _Routing(length, slack=length * 3 // 4, by_owner=True)
     spans = _repeats(texts.selectExpr("text_key", "bytes", "1L AS copies"), routing, group_bytes)
-    per_text = spans.groupBy("text_key").agg(*columns("collect_set(array(start, end)) AS spans"))
-    marked = texts.join(per_text, "text_key", "left").select("doc_id", "bytes", "spans")
+    marked = texts.join(spans, "text_key", "left").selectExpr(
+        "doc_id", "bigint(length(bytes)) AS n_bytes", "coalesce(spans, array()) AS spans", "bytes"
+    )
     schema = f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary"
     return marked.mapInArrow(_cut_out, schema)
 
 
 def _repeats(texts: DataFrame, routing: _Routing, group_bytes: int) -> DataFrame:
-    """``text_key, start, end``: spans that together cover the repeated windows of ``texts``."""
+    """``text_key, spans``: the maximal runs of repeated windows, for the texts that have any."""
     excerpts = as_table(_excerpts(texts, routing), "excerpts")
     sizes = excerpts.select("group", "excerpt_key", "size").distinct().groupBy("group")
     groups = as_table(sizes.agg(*columns("sum(size) AS size")), "excerpt-groups")
@@ -91,19 +90,27 @@ def _repeats(texts: DataFrame, routing: _Routing, group_bytes: int) -> DataFrame
     crowded = groups.where(is_crowded).select("group")
     fitting = look_up(excerpts, crowded, ["group"], "anti") if crowded_count else excerpts
     found = in_shards(counted(fitting), "group", other_bytes // _SHARD_BYTES).applyInArrow(
-        lambda shard: _repeats_in_shard(shard, routing.length),
-        "text_key binary, start bigint, end bigint",
+        lambda shard: _repeats_in_shard(shard, routing.length), f"text_key binary, spans {_SPANS}"
     )
     if crowded_count:
         rest = as_table(counted(look_up(excerpts, crowded, ["group"], "semi")), "crowded-excerpts")
         found = found.union(_repeats(rest.drop("group"), routing.finer(), group_bytes))
 
-    per_excerpt = found.selectExpr("text_key AS excerpt_key", "struct(start, end) AS span")
-    per_excerpt = per_excerpt.groupBy("excerpt_key").agg(*columns("collect_list(span) AS spans"))
-    places = excerpts.selectExpr("excerpt_key", "text_key", "start AS shift")
-    placed = join_one(places, per_excerpt, ["excerpt_key"])
-    spans = placed.selectExpr("text_key", "shift", "inline(spans)")
-    return spans.selectExpr("text_key", "start + shift AS start", "end + shift AS end")
+    places = excerpts.select("excerpt_key", "text_key", "start")
+    placed = join_one(places, found.toDF("excerpt_key", "spans"), ["excerpt_key"])
+    shifted = "transform(spans, it -> struct(it.start + start AS start, it.end + start AS end))"
+    gathered = columns(f"flatten(collect_set({shifted})) AS spans")
+    return _merge_spans(placed.groupBy("text_key").agg(*gathered))
+
+
+def _merge_spans(texts: DataFrame) -> DataFrame:
+    """Replace each text's ``spans`` by their union, in order. Spans that touch become one."""
+    merged = """zip_with(
+        filter(starts, (start, place) -> (start <= get(ends, place - 1)) IS NOT TRUE),
+        filter(ends, (end, place) -> (get(starts, place + 1) <= end) IS NOT TRUE),
+        (start, end) -> named_struct('start', start, 'end', end)) AS spans"""
+    bounds = "sort_array(spans.start) AS starts", "sort_array(spans.end) AS ends"
+    return texts.selectExpr("text_key", *bounds).selectExpr("text_key", merged)
 
 
 def _excerpts(texts: DataFrame, routing: _Routing) -> DataFrame:
@@ -226,41 +233,25 @@ def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     is_window = np.arange(len(data)) + length <= ends[excerpt]
     copies = (shard["copies"].to_numpy()[excerpt] * is_window)[suffixes]
     occurrences = np.bincount(string_number, copies)[string_number]
-    windows = suffixes[(copies > 0) & (occurrences > 1)]
+    windows = np.sort(suffixes[(copies > 0) & (occurrences > 1)])
 
-    # A byte of room between the excerpts keeps their spans apart.
-    windows, starts = windows + excerpt[windows], starts + np.arange(len(starts))
-    first, last = _merge_spans(windows, windows + length)
-    owner = np.searchsorted(starts, first, "right") - 1
-    keys = shard["text_key"].take(owner)
-    return pa.table({"text_key": keys, "start": first - starts[owner], "end": last - starts[owner]})
+    # The windows of two excerpts are a whole length apart, so no span runs from one into the next.
+    first = windows[np.diff(windows, prepend=-length) >= length]
+    last = windows[np.diff(windows, append=len(data)) >= length]
+    owner = excerpt[first]
+    bounds = [first - starts[owner], last + length - starts[owner]]
+    offsets = np.append(run_starts(owner), len(owner)).astype(np.int32)
+    spans = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "end"]))
+    return pa.table({"text_key": shard["text_key"].take(np.unique(owner)), "spans": spans})
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "bytes"):
-        texts = part["bytes"].to_pylist()
-        removed = [[] for _ in texts]
-        for row, spans in enumerate(part["spans"].to_pylist()):
-            if spans:
-                starts, ends = _merge_spans(*np.array(spans).T)
-                removed[row] = list(zip(starts.tolist(), ends.tolist()))
-                gaps = pairwise([(0, 0), *removed[row], (len(texts[row]), 0)])
-                texts[row] = b"".join(texts[row][end:start] for (_, end), (start, _) in gaps)
-        yield pa.record_batch(
-            {
-                "doc_id": part["doc_id"],
-                "n_bytes": pc.binary_length(part["bytes"]).cast(pa.int64()),
-                "spans": pa.array(removed, _ARROW_SPANS),
-                "kept": pa.array(texts, pa.binary()),
-            }
-        )
-
-
-def _merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The union of spans, in order; spans that touch become one."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    return np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])
+        kept = []
+        for text, spans in zip(part["bytes"].to_pylist(), part["spans"].to_pylist()):
+            cuts = [0, *(bound for span in spans for bound in span.values()), len(text)]
+            kept.append(b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2])))
+        yield part.drop_columns("bytes").append_column("kept", pa.array(kept, pa.binary()))
 
 
 def _concatenated(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
