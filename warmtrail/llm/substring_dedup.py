@@ -17,7 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from warmtrail.functions.sql import Sql, columns
-from warmtrail.llm.batches import SLICE_BYTES, count_up, in_shards, run_starts, text_slices
+from warmtrail.llm.batches import (
+    SLICE_BYTES,
+    bytes_and_bounds,
+    count_up,
+    in_shards,
+    run_starts,
+    text_slices,
+)
 from warmtrail.llm.rows import TEXT_BYTES, row_key
 from warmtrail.llm.suffix_array import common_prefixes, sort_suffixes
 from warmtrail.operators.joins import join_one, look_up
@@ -151,7 +158,8 @@ def _anchor_runs(
 ) -> Iterator[pa.RecordBatch]:
     """The bytes under each run of at most ``length`` consecutive windows with one anchor."""
     for part in _sections(batches, length):
-        data, starts, ends = _concatenated(part["bytes"])
+        data, bounds = bytes_and_bounds(part["bytes"])
+        starts, ends = bounds[:-1], bounds[1:]
         hashes = _rolling_hashes(data, length - slack)
         anchors = _sliding_minimum(hashes, slack + 1)
         cuts = np.unique(np.concatenate([run_starts(anchors), starts, ends - length + 1]))
@@ -225,7 +233,8 @@ def _copy_excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     """Equal windows are neighbours in the suffix array, with ``length`` bytes in common."""
-    data, starts, ends = _concatenated(shard["bytes"])
+    data, bounds = bytes_and_bounds(shard["bytes"].combine_chunks())
+    starts, ends = bounds[:-1], bounds[1:]
     suffixes = sort_suffixes(data, length)
     string_number = np.cumsum(common_prefixes(data, suffixes, length) < length)
 
@@ -239,9 +248,9 @@ def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     first = windows[np.diff(windows, prepend=-length) >= length]
     last = windows[np.diff(windows, append=len(data)) >= length]
     owner = excerpt[first]
-    bounds = [first - starts[owner], last + length - starts[owner]]
+    places = [first - starts[owner], last + length - starts[owner]]
     offsets = np.append(run_starts(owner), len(owner)).astype(np.int32)
-    spans = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "end"]))
+    spans = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(places, ["start", "end"]))
     return pa.table({"text_key": shard["text_key"].take(np.unique(owner)), "spans": spans})
 
 
@@ -252,10 +261,3 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cuts = [0, *(bound for span in spans for bound in span.values()), len(text)]
             kept.append(b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2])))
         yield part.drop_columns("bytes").append_column("kept", pa.array(kept, pa.binary()))
-
-
-def _concatenated(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes in one array, and where each text starts and ends in it."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    ends = np.cumsum(sizes)
-    return np.frombuffer(b"".join(texts.to_pylist()), np.uint8), ends - sizes, ends
