@@ -73,7 +73,8 @@ def score_records(
 ) -> DataFrame:
     """One sparse score per typed record; ``keys`` identify a record and are passed through."""
     # Partitioned while they are still one row each, records need no shuffle of their views.
-    activity = label_activity(nested_activity(records.repartition(*keys), keys), dictionary)
+    records = records.repartition(*keys) if keys else records
+    activity = label_activity(nested_activity(records, keys), dictionary)
     return tally(activity.selectExpr("*", *parameters.as_columns()), keys, check_id=False)
 
 
