@@ -4,6 +4,7 @@ In all of them ``table`` has at most one row per key, and ``how`` is ``inner``,
 or ``anti``.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -86,8 +87,10 @@ def _fits_broadcast(frame: DataFrame, size: int) -> bool:
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """One fixed list for both sides of a join: fewer than four short rows per shuffle partition."""
-    found = hottest_keys(facts, on, hot_rows(facts))
-    return F.broadcast(facts.sparkSession.createDataFrame(found.toArrow()))
+    found = [row.asDict() for row in hottest_keys(facts, on, hot_rows(facts)).collect()]
+    rows = f"from_json('{json.dumps(found)}', 'array<struct<_key: bigint, _portions: int>>')"
+    listed = facts.sparkSession.sql(f"SELECT inline({rows})")
+    return F.broadcast(listed if found else listed.limit(0))
 
 
 def _deal(facts: DataFrame, hot_keys: DataFrame, on: Sequence[str]) -> DataFrame:
