@@ -54,6 +54,12 @@ def test_encoding_each_word_once_changes_no_id(tokenizer, encoder, texts):
     assert encoded == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_whole_slices_of_empty_texts(tokenizer, encoder):
+    texts = [""] * 9000 + ["some words"] + [""] * 9000
+    encoded = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert encoded == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path = Path(settings.tokenizer_path()).with_name("word_bpe_49k.json")
     text = "Some  MIXED text, é\nand more"

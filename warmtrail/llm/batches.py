@@ -27,11 +27,16 @@ def text_slices(
         yield from (batch[start:end] for start, end in _slice_bounds(batch[column], size))
 
 
+def array_slices(texts: pa.Array) -> list[pa.Array]:
+    """Like :func:`text_slices`, for one array."""
+    return [texts[start:end] for start, end in _slice_bounds(texts, SLICE_BYTES)]
+
+
 def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Sql, result_type: str) -> Column:
     """The column that ``kernel`` computes from ``text``, one slice of texts at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[start:end]) for start, end in _slice_bounds(texts)])
+        return pa.concat_arrays([kernel(part) for part in array_slices(texts)])
 
     return F.arrow_udf(apply, result_type)(F.expr(text))
 
@@ -63,6 +68,6 @@ def count_up(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterable[tuple[int, int]]:
+def _slice_bounds(texts: pa.Array, size: int) -> Iterable[tuple[int, int]]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES, dtype=np.int64)
     return pairwise([*run_starts(ends // size).tolist(), len(texts)])

@@ -1,18 +1,19 @@
 """Token ids of whole texts, from a ``tokenizers`` definition."""
 
 import json
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from warmtrail.llm.batches import bytes_and_bounds
+from warmtrail.llm.batches import array_slices, bytes_and_bounds
 
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_STRING = 200
-_STRINGS_PER_CALL = 100
 
 
 class Encoder:
@@ -28,35 +29,46 @@ class Encoder:
         self._tokenizer.no_padding()
         self._token_bytes = _bytes_per_token(json.loads(definition))
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text."""
-        if self._token_bytes is None:
-            return self._encode_apart(texts)
-        data, text_bounds = bytes_and_bounds(texts)
-        opens_word = _surely_opens_token(data)
-        opens_word[text_bounds] = True
-        word_bounds = np.flatnonzero(opens_word).astype(np.int32)
-        words = _cut(data, word_bounds).dictionary_encode()
-        ids, id_bounds = bytes_and_bounds(self._encode_words(words.dictionary).take(words.indices))
-        cuts = id_bounds[word_bounds.searchsorted(text_bounds.astype(np.int32))].tolist()
-        return [ids[start:end].tobytes() for start, end in pairwise(cuts)]
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text. Only the list of words is held for all texts at once."""
+        if self._token_bytes is None or not pc.sum(pc.binary_length(texts)).as_py():
+            yield from self._encode_apart(texts)
+            return
+        slices = [_as_words(part) for part in array_slices(texts)]
+        numbered = pa.chunked_array([words for words, _ in slices]).dictionary_encode()
+        # Arrow would keep the pages of its hash table, which the tokenizer and NumPy cannot use.
+        pa.default_memory_pool().release_unused()
+        word_ids = self._encode_words(numbered.chunk(0).dictionary)
+        numbers = pa.chunked_array([chunk.indices for chunk in numbered.chunks])
+        for words, first_words in slices:
+            own, numbers = numbers[: len(words)].combine_chunks(), numbers[len(words) :]
+            ids, bounds = bytes_and_bounds(word_ids.take(own))
+            yield from (ids[start:end].tobytes() for start, end in pairwise(bounds[first_words]))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode the words in long strings, and part their ids again by counting bytes."""
-        data, bounds = bytes_and_bounds(words)
-        opens_string = ~_surely_opens_token(data)[bounds]
-        opens_string[::_WORDS_PER_STRING] = True
-        ids = b"".join(self._encode_apart(_cut(data, bounds[opens_string]).cast(pa.string())))
-        token_ends = np.cumsum(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
-        return _cut(ids, token_ends.searchsorted(bounds, "right") * ID_TYPE.itemsize)
-
-    def _encode_apart(self, texts: pa.Array) -> list[bytes]:
         encoded = []
-        for first in range(0, len(texts), _STRINGS_PER_CALL):
-            strings = texts[first : first + _STRINGS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            encoded += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        return encoded
+        for data, bounds in map(bytes_and_bounds, array_slices(words)):
+            opens_string = ~_surely_opens_token(data)[bounds]
+            opens_string[::_WORDS_PER_STRING] = True
+            ids = b"".join(self._encode_apart(_cut(data, bounds[opens_string]).cast(pa.string())))
+            token_ends = np.cumsum(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
+            encoded.append(_cut(ids, token_ends.searchsorted(bounds, "right") * ID_TYPE.itemsize))
+        return pa.concat_arrays(encoded)
+
+    def _encode_apart(self, texts: pa.Array) -> Iterator[bytes]:
+        for part in array_slices(texts):
+            found = self._tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
+            yield from (np.array(encoding.ids, ID_TYPE).tobytes() for encoding in found)
+
+
+def _as_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut into words, spaces included, and at which word each text starts."""
+    data, text_bounds = bytes_and_bounds(texts)
+    opens_word = _surely_opens_token(data)
+    opens_word[text_bounds] = True
+    word_bounds = np.flatnonzero(opens_word)
+    return _cut(data, word_bounds), word_bounds.searchsorted(text_bounds)
 
 
 def _surely_opens_token(data: np.ndarray) -> np.ndarray:
