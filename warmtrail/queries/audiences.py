@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from warmtrail.analytics import audiences, campaigns, households
+from warmtrail.analytics import attribution, audiences, campaigns, households
 from warmtrail.operators.heat import client_heat
 from warmtrail.queries.settings import PARAMETERS, Site
 
@@ -47,6 +47,12 @@ def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_lift(site.contacts(), site.clients(), PARAMETERS)
 
 
+def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each message with the visits of the week after it, by last touch and equal shares."""
+    site = Site(spark, data_dir)
+    return attribution.attribute_visits(site.contacts(), site.hits(), window_days=7)
+
+
 def cookie_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients grouped into households through chains of shared cookies."""
     return households.cookie_households(Site(spark, data_dir).clients())

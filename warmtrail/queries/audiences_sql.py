@@ -95,3 +95,17 @@ WITH RECURSIVE {STORE},
 SELECT client_id, min(origin) AS household_id,
     count(*) OVER (PARTITION BY min(origin)) AS household_size
 FROM reached GROUP BY client_id"""
+
+CAMPAIGN_ATTRIBUTION = f"""
+WITH {shared.HITS},
+    touches AS (
+        SELECT contact_id, 1 / count(*) OVER visit AS share,
+            row_number() OVER (visit ORDER BY sent_on DESC, contact_id DESC) AS recency
+        FROM (SELECT DISTINCT client_id, cookie, visit_date FROM visit_hits)
+        JOIN campaign_responses USING (client_id)
+        WHERE visit_date - sent_on BETWEEN 1 AND 7
+        WINDOW visit AS (PARTITION BY client_id, cookie, visit_date))
+SELECT contact_id, campaign, count(share) AS touched_visits,
+    count(*) FILTER (WHERE recency = 1) AS last_touch_visits,
+    coalesce(sum(share), 0) AS shared_credit
+FROM campaign_responses LEFT JOIN touches USING (contact_id) GROUP BY contact_id, campaign"""
