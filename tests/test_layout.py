@@ -148,10 +148,10 @@ def test_what_would_not_come_back_is_not_encoded(spark, visits, reason):
         ({}, "|^"),
         ({"x": "float"}, "|^"),
         ({"x": "int"}, "||"),
-        ({"x": "int"}, "|-"),
+        ({"x": "int"}, ["|", ""]),
         ({"x": PARTNER_VISITS}, ";*"),
-        ({"x": "int"}, ["||", "|"]),
-        ({"x": "double"}, "|."),
+        ({"x": "int"}, ["|", "||"]),
+        ({"x": "decimal(2,3)"}, "|^"),
     ],
 )
 def test_ambiguous_layouts_are_refused(fields, separators):

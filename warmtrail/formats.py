@@ -40,5 +40,17 @@ PARTNER_VISITS = Layout(
     field_separator="^",
 )
 
+# How the hit log is exchanged as text files: a line per visit. A delay is in seconds.
+EXCHANGED_HITS = Layout(
+    {"hit_id": "bigint", "hit_time": "timestamp", "page": "string", "delay": "decimal(18,6)"},
+    list_separator="||",
+    field_separator="**",
+)
+EXCHANGED_VISITS = Layout(
+    {"visit_date": "date", "client_id": "string", "cookie": "string", "hits": EXCHANGED_HITS},
+    list_separator="\n",
+    field_separator="^^",
+)
+
 # The account under which the site files visitors who are not signed in.
 CATCH_ALL_CLIENT = "0000000000"

@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from warmtrail.functions.parsing import FLAG_PATTERN, integer_pattern
-from warmtrail.functions.sql import Sql, identifier, literal, matches
-
-_TYPE_PATTERNS = {
-    "int": integer_pattern(32),
-    "bigint": integer_pattern(64),
-    "boolean": FLAG_PATTERN,
-    "double": r"(?:[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-?Infinity|NaN)",
-}
+from warmtrail.functions.fields import FieldType, field_type
+from warmtrail.functions.sql import Sql, contains_any, identifier, literal, matches
 
 
 @dataclass(frozen=True)
@@ -23,10 +16,14 @@ class Layout:
     When reading, separators at the end of a list are ignored, empty text is the empty list, and a
     record may carry further fields as long as they are empty.
 
+    Separators may be any non-empty text and are taken literally, but none may hold one that is
+    split off before it. A value that would be confused with a separator is refused when encoding.
+
     Attributes:
-        fields: Field names in stored order, each with ``string``, ``int``, ``bigint``, ``boolean``,
-            ``double`` or the layout of a nested list.
-        list_separator: The text between records, of one or more characters.
+        fields: Field names in stored order, each with the layout of a nested list or a type:
+            ``string``, ``int``, ``bigint``, ``boolean``, ``double``, ``decimal(p,s)``, ``date``
+            (``20/09/2013``) or ``timestamp`` (``2013-09-20 17:04:09.000000``, without a zone).
+        list_separator: The text between records.
         field_separator: The text between the fields of a record.
     """
 
@@ -37,30 +34,44 @@ class Layout:
     def __post_init__(self) -> None:
         if not self.fields:
             raise ValueError("a layout needs at least one field")
-        for name, kind in self.fields.items():
-            if not isinstance(kind, Layout) and kind not in ("string", *_TYPE_PATTERNS):
-                raise ValueError(f"field {name!r} has the unsupported type {kind!r}")
-        for separator in (self.list_separator, self.field_separator):
-            if not separator or any(each.isalnum() or each in "+-" for each in separator):
-                raise ValueError(f"{separator!r} is empty, or holds a letter, digit or sign")
-        characters = [each for separator in self.separators for each in set(separator)]
-        if len(set(characters)) != len(characters):
-            raise ValueError("no two separators of a layout may share a character")
-        if "." in characters and any("double" in each.fields.values() for each in self._levels()):
-            raise ValueError("a point cannot separate in a layout with a double")
+        for kind in self.fields.values():
+            if not isinstance(kind, Layout):
+                field_type(kind)
+        if not all(self.separators):
+            raise ValueError("a separator cannot be empty")
+        for place, outer in enumerate((self.list_separator, self.field_separator), start=1):
+            if any(outer in inner for inner in self.separators[place:]):
+                raise ValueError(f"{outer!r} is part of a separator that is used inside it")
 
     @property
     def separators(self) -> tuple[str, ...]:
         """The separators of this list and of all lists nested in it."""
-        pairs = ((level.list_separator, level.field_separator) for level in self._levels())
+        pairs = ((level.list_separator, level.field_separator) for level in self.levels())
         return sum(pairs, ())
 
+    def levels(self) -> Iterator[Layout]:
+        """This layout and all that are nested in it."""
+        yield self
+        for kind in self.fields.values():
+            if isinstance(kind, Layout):
+                yield from kind.levels()
+
     def is_well_formed(self, text: Sql) -> Sql:
         """Whether every record, at every depth, has all its fields with valid values.
 
-        This is one pass of one pattern over the text, so nothing is split just to be checked.
+        Where one pattern can tell, this is a single pass over the text, and nothing is split.
         """
-        return matches(text, self._pattern(outer_separators=()))
+        if self._has_pattern:
+            return matches(text, self._pattern(outer_separators=()))
+        return f"forall({self._split(text)}, {self._variable} -> {self.is_record(self._variable)})"
+
+    def is_record(self, parts: Sql) -> Sql:
+        """Like :meth:`is_well_formed`, for one split record."""
+        tests = [self.has_all_fields(parts)]
+        for name, kind in self.fields.items():
+            test = kind.is_well_formed if isinstance(kind, Layout) else field_type(kind).is_valid
+            tests.append(test(self.field_text(parts, name)))
+        return f"({' AND '.join(tests)})"
 
     def split_records(self, text: Sql) -> Sql:
         """The text of each record, as an array."""
@@ -93,17 +104,18 @@ class Layout:
     def field_value(self, parts: Sql, name: str) -> Sql:
         """One field of a well formed split record, typed. A nested list stays packed."""
         kind, text = self.fields[name], self.field_text(parts, name)
-        return text if isinstance(kind, Layout) else f"try_cast({text} AS {kind})"
+        return text if isinstance(kind, Layout) else field_type(kind).read(text)
+
+    def decode_field(self, parts: Sql, name: str) -> Sql:
+        """Like :meth:`field_value`, but a nested list is decoded too."""
+        kind, value = self.fields[name], self.field_value(parts, name)
+        return kind.decode(value) if isinstance(kind, Layout) else value
 
     def decode(self, text: Sql) -> Sql:
         """Well formed text as an array of structs, nested lists included."""
         record = self._variable
-        members = []
-        for name, kind in self.fields.items():
-            value = self.field_value(record, name)
-            members += [literal(name), kind.decode(value) if isinstance(kind, Layout) else value]
-        split = f"transform({self.split_records(text)}, {record} -> {self.split_fields(record)})"
-        return f"transform({split}, {record} -> named_struct({', '.join(members)}))"
+        members = (f"{literal(name)}, {self.decode_field(record, name)}" for name in self.fields)
+        return f"transform({self._split(text)}, {record} -> named_struct({', '.join(members)}))"
 
     def encode(self, records: Sql) -> Sql:
         """An array of structs as text. Check :meth:`encoding_fault` first.
@@ -111,34 +123,71 @@ class Layout:
         Fields are picked by name, so the structs may hold others, in any order.
         """
         values = [
-            kind.encode(value) if isinstance(kind, Layout) else f"string({value})"
+            kind.encode(value) if isinstance(kind, Layout) else value
             for value, kind in self._members()
         ]
-        record = f"concat_ws({literal(self.field_separator)}, {', '.join(values)})"
-        texts = f"transform({records}, {self._variable} -> {record})"
-        return f"array_join({texts}, {literal(self.list_separator)})"
+        record = self.join_fields(**dict(zip(self.fields, values)))
+        return self.join_records(f"transform({records}, {self._variable} -> {record})")
 
-    def join_fields(self, **values: Sql) -> Sql:
+    def join_fields(self, /, **values: Sql) -> Sql:
         """One record as text, from an expression per field. Nested lists are given packed."""
-        texts = ", ".join(f"string({values[name]})" for name in self.fields)
-        return f"concat_ws({literal(self.field_separator)}, {texts})"
+        texts = [
+            values[name] if isinstance(kind, Layout) else field_type(kind).write(values[name])
+            for name, kind in self.fields.items()
+        ]
+        return f"concat_ws({literal(self.field_separator)}, {', '.join(texts)})"
+
+    def join_records(self, texts: Sql) -> Sql:
+        """A list as text, from an array of its records' texts."""
+        return f"array_join({texts}, {literal(self.list_separator)})"
 
     def encoding_fault(self, records: Sql) -> Sql:
-        """Why ``records`` would not survive encoding: ``null_value``, ``separator``, or null."""
+        """Why ``records`` would not survive encoding, or null.
+
+        That is ``null_value``, ``separator``, or ``bad_value`` for one that its type cannot state.
+        """
         return f"""CASE
             WHEN {self._holds_null(records)} THEN 'null_value'
-            WHEN {self._holds_any(records, self.separators)} THEN 'separator' END"""
+            WHEN {self._holds(records, self._is_misread)} THEN 'separator'
+            WHEN {self._holds(records, FieldType.is_lost)} THEN 'bad_value' END"""
+
+    def clashes(self, text: Sql) -> Sql:
+        """Whether ``text`` holds a separator, ends as one begins, or begins as one ends.
+
+        Where separators share characters, so does a text that is the middle of one, even if empty.
+        """
+        cuts = [(each[:at], each[at:]) for each in self.separators for at in range(1, len(each))]
+        tests = [contains_any(text, self.separators)]
+        tests += [f"endswith({text}, {literal(start)})" for start, _ in cuts]
+        tests += [f"startswith({text}, {literal(end)})" for _, end in cuts]
+        if self._separators_overlap:
+            middles = [each[1:-1] for each in self.separators if len(each) > 1]
+            tests += [f"contains({literal(middle)}, {text})" for middle in middles]
+        return f"({' OR '.join(tests)})"
 
     @property
     def _variable(self) -> str:
         """A lambda variable for one record that no nested layout uses."""
         return f"record_{len(self.separators)}"
 
-    def _levels(self) -> Iterator[Layout]:
-        yield self
-        for kind in self.fields.values():
-            if isinstance(kind, Layout):
-                yield from kind._levels()
+    @property
+    def _separators_overlap(self) -> bool:
+        characters = [each for separator in self.separators for each in set(separator)]
+        return len(set(characters)) != len(characters)
+
+    @property
+    def _has_pattern(self) -> bool:
+        """Whether each typed field has a pattern, and shares no character with a separator."""
+        kinds = [kind for level in self.levels() for kind in level.fields.values()]
+        typed = [field_type(kind) for kind in kinds if isinstance(kind, str) and kind != "string"]
+        reserved = "".join(self.separators)
+        return not self._separators_overlap and all(
+            kind.pattern and not kind.may_hold(reserved) for kind in typed
+        )
+
+    def _split(self, text: Sql) -> Sql:
+        record = self._variable
+        return f"transform({self.split_records(text)}, {record} -> {self.split_fields(record)})"
 
     def _members(self) -> list[tuple[Sql, str | Layout]]:
         return [
@@ -152,22 +201,31 @@ class Layout:
         ]
         return f"({records} IS NULL OR exists({records}, {self._variable} -> {' OR '.join(tests)}))"
 
-    def _holds_any(self, records: Sql, separators: Sequence[str]) -> Sql:
-        tests = ["false"]
-        for value, kind in self._members():
-            if isinstance(kind, Layout):
-                tests.append(kind._holds_any(value, separators))
-            elif kind == "string":
-                tests += [_is_cut_short(value, separator) for separator in separators]
-        return f"exists({records}, {self._variable} -> {' OR '.join(tests)})"
+    def _holds(self, records: Sql, test: Callable[[FieldType, Sql], Sql]) -> Sql:
+        """Whether ``test`` is true of a value at any depth."""
+        tests = [
+            kind._holds(value, test) if isinstance(kind, Layout) else test(field_type(kind), value)
+            for value, kind in self._members()
+        ]
+        possible = " OR ".join(each for each in tests if each != "false")
+        return f"exists({records}, {self._variable} -> {possible})" if possible else "false"
+
+    def _is_misread(self, kind: FieldType, value: Sql) -> Sql:
+        if not kind.may_hold("".join(self.separators)):
+            return "false"
+        if self._separators_overlap:
+            return self.clashes(kind.write(value))
+        return " OR ".join(_is_cut_short(kind.write(value), each) for each in self.separators)
 
     def _pattern(self, outer_separators: Sequence[str]) -> str:
         stops = (*outer_separators, self.list_separator, self.field_separator)
-        patterns = {"string": _text_up_to(stops), **_TYPE_PATTERNS}
-        fields = [
-            kind._pattern(stops) if isinstance(kind, Layout) else patterns[kind]
-            for kind in self.fields.values()
-        ]
+
+        def field_pattern(kind: str | Layout) -> str:
+            if isinstance(kind, Layout):
+                return kind._pattern(stops)
+            return _text_up_to(stops) if kind == "string" else field_type(kind).pattern
+
+        fields = map(field_pattern, self.fields.values())
         next_field, next_record = _escape(self.field_separator), _escape(self.list_separator)
         record = f"{next_field.join(fields)}{next_field}*"
         # Possessive groups loop instead of recursing, so no list is too long for the stack.
@@ -189,5 +247,5 @@ def _text_up_to(separators: Sequence[str]) -> str:
 
 def _escape(separator: str) -> str:
     """A separator as one literal unit of a Java regular expression."""
-    escaped = "".join("\\" + each for each in separator)
+    escaped = "".join(rf"\x{{{ord(it):x}}}" if it.isalnum() else "\\" + it for it in separator)
     return f"(?:{escaped})" if len(separator) > 1 else escaped

@@ -36,6 +36,13 @@ def visit_hits(hits: DataFrame) -> DataFrame:
     return hits.where(IS_COMPLETE).selectExpr("*", "date(hit_time) AS visit_date")
 
 
+def delayed_hits(hits: DataFrame) -> DataFrame:
+    """Each hit once, with its ``visit_date`` and the exact ``delay`` of its arrival in seconds."""
+    once = hits.drop("is_verified", "category_id").distinct()
+    delay = "CAST(received_at - hit_time AS decimal(20, 6)) AS delay"
+    return once.selectExpr("* EXCEPT (received_at)", "date(hit_time) AS visit_date", delay)
+
+
 def category_hits(
     hits: DataFrame, dictionary: DataFrame, category_count: int = CATEGORY_COUNT
 ) -> DataFrame:

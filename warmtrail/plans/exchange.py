@@ -1,10 +1,14 @@
-"""Jobs that take in and hand out histories in someone else's layout."""
+"""Jobs that take in and hand out histories and text files in someone else's layout."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from warmtrail.functions.layout import Layout
+from warmtrail.operators.lines import check_lines, check_rows, decode_lines, encode_lines
 from warmtrail.operators.packed import check_packed, decode_column, encode_column
 from warmtrail.plans.output import JobOutput, new_output
+from warmtrail.sources.text import read_lines
 
 
 def import_histories(
@@ -36,3 +40,37 @@ def export_histories(
         rows = encoded.where("reason IS NULL").drop("visits", "reason")
         output.report["exported_rows"] = output.write_table("rows", rows).count()
     return output
+
+
+def export_lines(
+    rows: DataFrame,
+    layout: Layout,
+    output_path: str,
+    order_by: Sequence[str] = (),
+    strict: bool = False,
+) -> JobOutput:
+    """Write flat rows as the text folder ``lines``; see :func:`.lines.encode_lines`.
+
+    ``rows`` with a value that would not be read back exactly are quarantined.
+    """
+    checked = check_rows(rows, layout)
+    lines = encode_lines(checked.where("reason IS NULL"), layout, order_by)
+    with new_output(rows.sparkSession, output_path, strict) as output:
+        output.quarantine("rows", checked.where("reason IS NOT NULL"))
+        output.write_lines(lines)
+    return output
+
+
+def import_lines(
+    spark: SparkSession, lines_path: str, layout: Layout, output_path: str, strict: bool = False
+) -> JobOutput:
+    """Write ``records``: each ``line`` of a text folder, and a typed column per field.
+
+    Malformed ``lines`` are quarantined.
+    """
+    checked = check_lines(read_lines(spark, lines_path), layout)
+    with new_output(spark, output_path, strict) as output:
+        output.quarantine("lines", checked.where("reason IS NOT NULL"))
+        records = decode_lines(checked.where("reason IS NULL").drop("reason"), layout)
+        output.report["imported_lines"] = output.write_table("records", records).count()
+    return output

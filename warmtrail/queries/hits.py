@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warmtrail.formats import EXCHANGED_VISITS
 from warmtrail.operators import hits
 from warmtrail.plans import hits as jobs
+from warmtrail.plans.exchange import export_lines, import_lines
+from warmtrail.plans.output import LINES
 from warmtrail.queries.settings import Site
 
 
@@ -23,3 +26,17 @@ def append_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_anonymous_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each anonymous hit to the client last seen with the same cookie."""
     return hits.attribute_anonymous_hits(Site(spark, data_dir).hits())
+
+
+def custom_layout_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the hit log as text files with a line per visit, and decode those files again."""
+    site, layout = Site(spark, data_dir), EXCHANGED_VISITS
+    rows = hits.delayed_hits(site.hits())
+    sent = export_lines(rows, layout, site.scratch("export"), order_by=("hit_time", "hit_id"))
+    received = import_lines(spark, sent.folder(LINES), layout, site.scratch("import"))
+    return received.table("records").selectExpr(
+        *hits.VISIT_KEY,
+        "bigint(size(hits)) AS hit_count",
+        "double(array_max(hits.delay)) AS max_delay",
+        "line",
+    )

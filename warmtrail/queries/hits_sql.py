@@ -1,6 +1,6 @@
 """What the queries of :mod:`warmtrail.queries.hits` return, in DuckDB SQL."""
 
-from warmtrail.queries.shared_sql import HITS, STORE, STORED_SEPARATORS
+from warmtrail.queries.shared_sql import HITS, STORED_SEPARATORS, store
 
 VISITS_FROM_HITS = f"""
 WITH {HITS},
@@ -16,8 +16,11 @@ SELECT client_id, cookie, visit_date, bool_or(verified) AS is_verified,
         string_agg(concat_ws(chr(5), page, category, freq), chr(4) ORDER BY page)) AS packed
 FROM hit_views GROUP BY client_id, cookie, visit_date"""
 
-APPEND_HITS = f"""
-WITH {STORE},
+
+def appended_histories(cells: str) -> str:
+    """A statement for the outcome of merging the hits into the store ``cells``."""
+    return f"""
+WITH {store(cells)},
     collected AS ({VISITS_FROM_HITS}),
     additions AS (
         SELECT client_id, count(*) AS added,
@@ -38,6 +41,9 @@ FROM merged WHERE outcome NOT IN ('unreadable', 'too_long')
 UNION ALL BY NAME
 SELECT client_id, outcome AS status FROM merged WHERE outcome IN ('unreadable', 'too_long')"""
 
+
+APPEND_HITS = appended_histories("store_cells")
+
 ATTRIBUTE_ANONYMOUS_HITS = f"""
 WITH {HITS},
     anonymous AS (FROM hits WHERE coalesce(client_id, '0000000000') = '0000000000'),
@@ -47,3 +53,19 @@ WITH {HITS},
 SELECT anonymous.hit_id, signed_in.hit_id AS source_hit_id, signed_in.client_id
 FROM anonymous ASOF LEFT JOIN signed_in
     ON anonymous.cookie = signed_in.cookie AND anonymous.hit_time >= signed_in.hit_time"""
+
+_UNSAFE_TEXT = r"'\^\^|\|\||\*\*|[\r\n]|^[|*^]|[|*^]$'"
+
+EXCHANGED_VISIT_LINES = f"""
+WITH {HITS},
+    sent AS (
+        SELECT *, (epoch_us(received_at) - epoch_us(hit_time))::DECIMAL(20, 0) * 0.000001 AS delay
+        FROM visit_hits
+        WHERE NOT regexp_matches(client_id, {_UNSAFE_TEXT})
+            AND NOT regexp_matches(cookie, {_UNSAFE_TEXT})
+            AND NOT regexp_matches(page, {_UNSAFE_TEXT}))
+SELECT client_id, cookie, visit_date, count(*) AS hit_count, max(delay)::DOUBLE AS max_delay,
+    concat_ws('^^', strftime(visit_date, '%d/%m/%Y'), client_id, cookie, string_agg(
+        concat_ws('**', hit_id, strftime(hit_time, '%Y-%m-%d %H:%M:%S.%f'), page, delay),
+        '||' ORDER BY hit_time, hit_id)) AS line
+FROM sent GROUP BY client_id, cookie, visit_date"""
