@@ -7,3 +7,7 @@ class SchemaError(ValueError):
 
 class BadRecordError(ValueError):
     """A strict run met a record that a lenient run would have quarantined."""
+
+
+class VerificationError(OSError):
+    """What a job read back from its own output is not what it had to write."""

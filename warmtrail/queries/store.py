@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from warmtrail.formats import Binding
 from warmtrail.operators.cells import current_cells
 from warmtrail.operators.clients import check_records, nested_clients, records_to_cells
+from warmtrail.operators.erasure import invalid_clients
 from warmtrail.operators.versions import changed_cells, flag_periods
+from warmtrail.plans import erasure
 from warmtrail.plans import store as jobs
 from warmtrail.queries.settings import Site
 from warmtrail.sources.store import read_store
@@ -112,6 +114,13 @@ def expire_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.table("histories")
 
 
+def erase_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy all tables without the invalid clients; return the rows removed per client and table."""
+    site = Site(spark, data_dir)
+    output = erasure.erase_clients(invalid_clients(site.cells()), data_dir, site.scratch("erased"))
+    return output.table("receipts")
+
+
 def store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that were added or changed since 1 September."""
     return changed_cells(Site(spark, data_dir).cells(), since=CHANGES_SINCE)

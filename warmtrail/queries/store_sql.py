@@ -1,6 +1,7 @@
 """What the queries of :mod:`warmtrail.queries.store` return, in DuckDB SQL."""
 
 from warmtrail.queries import shared_sql as shared
+from warmtrail.queries.hits_sql import ATTRIBUTE_ANONYMOUS_HITS
 from warmtrail.queries.shared_sql import RECORD_CELLS, STORE
 
 CURRENT_CELLS = shared.current_cells()
@@ -89,3 +90,25 @@ WITH flags AS (
 SELECT row_key AS client_id, version AS from_version,
     lead(version) OVER (PARTITION BY row_key ORDER BY version) AS to_version, is_valid
 FROM changes"""
+
+ERASURE_RECEIPTS = f"""
+WITH erased AS (
+        SELECT row_key AS client_id FROM ({CURRENT_CELLS})
+        WHERE family = 'navi' AND qualifier = 'isvalid' AND NOT {shared.flag('value')}
+            AND row_key != '0000000000'),
+    owned AS (
+        SELECT row_key AS client_id, 'store_cells' AS table_name FROM store_cells
+        UNION ALL SELECT client_id, 'page_hits' FROM page_hits
+        UNION ALL SELECT traced.client_id, 'page_hits'
+            FROM page_hits JOIN ({ATTRIBUTE_ANONYMOUS_HITS}) AS traced USING (hit_id)
+        UNION ALL SELECT client_id, 'client_records' FROM client_records
+        UNION ALL SELECT client_id, 'partner_rows' FROM partner_rows
+        UNION ALL SELECT client_id, 'campaign_responses' FROM campaign_responses
+        UNION ALL SELECT client_id, 'score_archive'
+            FROM score_archive JOIN erased ON starts_with(line, client_id || ';'))
+SELECT client_id, table_name, count(owned.table_name) AS removed_rows
+FROM (
+    SELECT client_id, unnest(['store_cells', 'page_hits', 'client_records', 'partner_rows',
+        'campaign_responses', 'score_archive']) AS table_name
+    FROM erased)
+LEFT JOIN owned USING (client_id, table_name) GROUP BY ALL"""

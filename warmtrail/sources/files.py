@@ -33,6 +33,13 @@ def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     return qualified(path).startswith(qualified(folder))
 
 
+def require_outside(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Raise FileExistsError if writing to ``output`` would add files to one of ``inputs``."""
+    for folder in inputs:
+        if lies_within(spark, output, folder):
+            raise FileExistsError(f"{output} is part of {folder}, which is being read")
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values in the names of a folder's ``<column>=<value>`` subfolders, if it exists."""
     file_system, location = _resolve(spark, path)

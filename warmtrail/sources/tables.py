@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from warmtrail.schemas import require_columns
 from warmtrail.sources import files
 
 _COMPACTED = "_compacted"
@@ -17,6 +18,17 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def read_checked(spark: SparkSession, path: str, schema: str, nested: bool = False) -> DataFrame:
+    """A Parquet table with all the columns that its files have, which must include ``schema``.
+
+    :func:`read_table` would fill a missing column with nulls. With ``nested``, subfolders of any
+    name are read, as a store needs; else they are partitions.
+    """
+    table = spark.read.parquet(path, recursiveFileLookup=nested)
+    require_columns(table, schema)
+    return table
+
+
 def batch_path(table_path: str, batch: int) -> str:
     """The folder of one batch. Spark reads the number back as the partition column ``batch``."""
     return f"{table_path}/batch={batch}"
