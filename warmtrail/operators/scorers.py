@@ -9,34 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, NumericType, StringType
 
 from warmtrail.errors import SchemaError
-from warmtrail.functions.scores import AGE, breaks_line, is_recent, score_vector
+from warmtrail.functions.scores import AGE, is_recent, score_vector
 from warmtrail.functions.sql import columns, literal
-from warmtrail.operators.activity import label_activity, nested_activity, packed_activity
-from warmtrail.operators.clients import readable_clients
-from warmtrail.operators.joins import look_up
+from warmtrail.operators.entities import Source, from_activity, from_records, from_store
 from warmtrail.operators.scoring import tally, with_vector
 from warmtrail.parameters import CATEGORY_COUNT, ScoreParameters
-from warmtrail.sources.scratch import as_table
 
 Parameters = TypeVar("Parameters")
 
 
-def scorable_activity(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The labelled activity of exactly those clients that the standard score accepts.
-
-    Beside the columns of :mod:`warmtrail.operators.activity`, rows carry ``client_id``, the
-    client's flags, and ``cookie``, ``is_verified`` and ``category_id``. The window that finds a
-    client's faults holds the views of a single cell.
-    """
-    clients = readable_clients(cells).where(f"NOT {breaks_line('client_id')}")
-    return (
-        label_activity(packed_activity(clients), dictionary)
-        .selectExpr("*", "count(fault) OVER (PARTITION BY client_id) AS fault_count")
-        .where("fault_count = 0")
-        .drop("fault_count")
-    )
-
-
 @dataclass(frozen=True)
 class Scorer(Generic[Parameters]):
     """A scoring rule and the type of the parameters it takes.
@@ -48,45 +29,38 @@ class Scorer(Generic[Parameters]):
     rule: Callable[[DataFrame, Parameters], DataFrame]
     parameter_type: type[Parameters]
 
-    def score(self, cells: DataFrame, dictionary: DataFrame, parameters: Parameters) -> DataFrame:
-        """Apply the rule to the store.
+    def score_source(
+        self, source: Source, dictionary: DataFrame, parameters: Parameters
+    ) -> DataFrame:
+        """Apply the rule to any source of :mod:`~warmtrail.operators.entities`.
 
         Raises:
             TypeError: The parameters are meant for another scorer. No data has been read.
             SchemaError: The rule's result is not an id and a numeric vector.
         """
-        self._require_own(parameters)
-        return self._apply(scorable_activity(cells, dictionary), parameters)
+        if not isinstance(parameters, self.parameter_type):
+            raise TypeError(
+                f"this scorer takes {self.parameter_type.__name__}, not {type(parameters).__name__}"
+            )
+        vectors = self.rule(source(dictionary), parameters)
+        _require_vectors(vectors)
+        return vectors.selectExpr("client_id", "CAST(features AS array<double>) AS features")
+
+    def score(self, cells: DataFrame, dictionary: DataFrame, parameters: Parameters) -> DataFrame:
+        """Apply the rule to the store."""
+        return self.score_source(from_store(cells), dictionary, parameters)
 
     def score_records(
         self, records: DataFrame, dictionary: DataFrame, parameters: Parameters
     ) -> DataFrame:
-        """Like :meth:`score`, for typed records. Several records of one client count together."""
-        return self.score_activity(nested_activity(records, ["client_id"]), dictionary, parameters)
+        """Apply the rule to typed records. Several records of one client count together."""
+        return self.score_source(from_records(records), dictionary, parameters)
 
     def score_activity(
         self, activity: DataFrame, dictionary: DataFrame, parameters: Parameters
     ) -> DataFrame:
-        """Like :meth:`score`, for any :mod:`~warmtrail.operators.activity` with a ``client_id``.
-
-        A client may have any number of rows. One with a fault in any of them is left out.
-        """
-        self._require_own(parameters)
-        labelled = label_activity(activity.where(f"NOT {breaks_line('client_id')}"), dictionary)
-        faulty = labelled.where("fault IS NOT NULL").select("client_id").distinct()
-        sound = look_up(labelled, as_table(faulty, "faulty-clients"), ["client_id"], "anti")
-        return self._apply(sound, parameters)
-
-    def _require_own(self, parameters: Parameters) -> None:
-        if not isinstance(parameters, self.parameter_type):
-            raise TypeError(
-                f"this scorer takes {self.parameter_type.__name__}, not {type(parameters).__name__}"
-            )
-
-    def _apply(self, activity: DataFrame, parameters: Parameters) -> DataFrame:
-        vectors = self.rule(activity, parameters)
-        _require_vectors(vectors)
-        return vectors.selectExpr("client_id", "CAST(features AS array<double>) AS features")
+        """Apply the rule to any :mod:`~warmtrail.operators.activity` with a ``client_id``."""
+        return self.score_source(from_activity(activity), dictionary, parameters)
 
 
 def _require_vectors(result: DataFrame) -> None:
@@ -105,7 +79,7 @@ def _require_vectors(result: DataFrame) -> None:
 
 def standard_rule(activity: DataFrame, parameters: ScoreParameters) -> DataFrame:
     """Heat, then the total view frequency of each category."""
-    scores = tally(activity.selectExpr("*", *parameters.as_columns()))
+    scores = tally(activity.selectExpr("*", *parameters.as_columns()), check_id=False)
     return with_vector(scores, parameters.category_count).select("client_id", "features")
 
 
