@@ -33,12 +33,19 @@ def append_hits(
     spark = hits.sparkSession
     cells = read_store(spark, store_path)
     with new_output(spark, output_path) as output:
-        merge = merge_visits(cells, visit_views(_checked(output, hits)), cell_limit)
-        output.quarantine("visits", merge.refused_views)
-        histories = output.write_table("histories", merge.histories)
-        version = next_version(cells)
-        written = upsert_cells(histories_to_cells(histories, version), store_path)
-        output.report.update(version=version, cells_written=written.count())
+        histories = _write_merge(output, hits, cells, cell_limit)
+        written = upsert_cells(histories_to_cells(histories, output.report["version"]), store_path)
+        output.report["cells_written"] = written.count()
+    return output
+
+
+def merge_hits(
+    hits: DataFrame, store_path: str, output_path: str, cell_limit: int = CELL_LIMIT_BYTES
+) -> JobOutput:
+    """Like :func:`append_hits`, but leave the upsert to the caller, at the report's ``version``."""
+    cells = read_store(hits.sparkSession, store_path)
+    with new_output(hits.sparkSession, output_path) as output:
+        _write_merge(output, hits, cells, cell_limit)
     return output
 
 
@@ -59,6 +66,13 @@ def score_hit_log(
     return output
 
 
+def _write_merge(output: JobOutput, hits: DataFrame, cells: DataFrame, limit: int) -> DataFrame:
+    merge = merge_visits(cells, visit_views(_checked(output, hits)), limit)
+    output.quarantine("visits", merge.refused_views)
+    output.report["version"] = next_version(cells)
+    return output.write_table("histories", merge.histories)
+
+
 def _checked(output: JobOutput, hits: DataFrame) -> DataFrame:
     checked = check_hits(hits)
     output.quarantine("hits", checked.where("reason IS NOT NULL").distinct())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warmtrail import schemas
 from warmtrail.sources import files
+from warmtrail.sources.tables import publish_once
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -17,19 +18,19 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CELLS).parquet(path, recursiveFileLookup=True)
 
 
-def upsert_cells(cells: DataFrame, path: str) -> DataFrame:
+def upsert_cells(cells: DataFrame, path: str, write_id: str | None = None) -> DataFrame:
     """Add ``cells`` to the store, creating it if need be, and return them as written.
 
     All of them become visible together or not at all. Cells carry their own version, so writing
-    the same ones again changes nothing that a reader sees.
+    the same ones again changes nothing that a reader sees. If the store has already taken a write
+    with this ``write_id``, nothing is even written.
     """
     spark = cells.sparkSession
     schemas.require_columns(cells, schemas.CELLS)
     if files.exists(spark, path) and not files.is_folder(spark, path):
         raise NotADirectoryError(f"{path} is a single file; upsert into a copy made by copy_store")
-    folder = f"{path}/write-{uuid.uuid4().hex}"
-    with files.staged_folder(spark, folder) as staging:
-        cells.write.parquet(staging)
+    folder = f"{path}/write-{write_id or uuid.uuid4().hex}"
+    publish_once(spark, folder, cells.write.parquet)
     return read_store(spark, folder)
 
 
