@@ -28,6 +28,7 @@ def run(spark, tmp_path, capsys, awkward_dir):
         "score-table": tmp_path / "table",
         "hits": add_file(tmp_path / "hits", [hit(1, "09-18 10:00")], schemas.PAGE_HITS),
         "records": add_file(tmp_path / "records", [record(1, "d")], schemas.CLIENT_RECORDS),
+        "clients": add_file(tmp_path / "clients", [("a;b",)], "client_id string"),
         "partner-rows": add_file(tmp_path / "partner", [(1, "p", "")], schemas.PARTNER_ROWS),
         "advertisers": add_file(tmp_path / "advertisers", [advertiser], schemas.ADVERTISERS),
     }
@@ -46,6 +47,8 @@ def run(spark, tmp_path, capsys, awkward_dir):
     "line, figure, value",
     [
         (f"rebuild @store {SCORE}", "lines_read", 1),
+        (f"nightly @store @records @hits @dictionary {SCORE}", "scored_clients", 2),
+        ("erase @clients @data", "erased_clients", 1),
         ("score-advertisers @store @advertisers @dictionaries", "scored_per_advertiser", {"x": 1}),
         (f"score-with-partner @store @partner-rows @dictionary {SCORE}", "scored_clients", 2),
         (f"score-hits @hits @dictionary {SCORE}", "scored_clients", 1),

@@ -34,6 +34,7 @@ from warmtrail.session import session_settings
 STATEMENTS = {
     scoring.score_clients: scoring_sql.SCORE_CLIENTS,
     scoring.rebuild_and_score: scoring_sql.REBUILD_AND_SCORE,
+    scoring.ingest_and_score: scoring_sql.INGEST_AND_SCORE,
     scoring.score_advertisers: scoring_sql.SCORE_ADVERTISERS,
     scoring.score_with_partner: scoring_sql.SCORE_WITH_PARTNER,
     scoring.rescore_changed: scoring_sql.RESCORE_CHANGED,
@@ -41,6 +42,7 @@ STATEMENTS = {
     scoring.score_hits: scoring_sql.SCORE_HITS,
     scoring.score_events: scoring_sql.SCORE_EVENTS,
     scoring.custom_scorer: scoring_sql.FADING_SCORES,
+    scoring.score_any_source: scoring_sql.FADING_SCORES_BY_SOURCE,
     scoring.contact_features: scoring_sql.CONTACT_FEATURES,
     scoring.category_frequency: scoring_sql.CATEGORY_FREQUENCY,
     scoring.dense_categories: scoring_sql.DENSE_CATEGORIES,
@@ -70,6 +72,7 @@ STATEMENTS = {
     store.custom_bindings: store_sql.CONTACT_CELLS,
     store.repair_histories: store_sql.REPAIR_HISTORIES,
     store.expire_visits: store_sql.EXPIRE_VISITS,
+    store.erase_clients: store_sql.ERASURE_RECEIPTS,
     store.store_changes: store_sql.STORE_CHANGES,
     store.validity_periods: store_sql.VALIDITY_PERIODS,
     dictionaries.build_dictionary: dictionaries_sql.BUILD_DICTIONARY,
@@ -87,6 +90,7 @@ STATEMENTS = {
     hits.visits_from_hits: hits_sql.VISITS_FROM_HITS,
     hits.append_hits: hits_sql.APPEND_HITS,
     hits.attribute_anonymous_hits: hits_sql.ATTRIBUTE_ANONYMOUS_HITS,
+    hits.custom_layout_exchange: hits_sql.EXCHANGED_VISIT_LINES,
     audiences.top_clients_per_category: audiences_sql.TOP_CLIENTS_PER_CATEGORY,
     audiences.top_categories_per_client: audiences_sql.TOP_CATEGORIES_PER_CLIENT,
     audiences.heat_deciles: audiences_sql.HEAT_DECILES,
@@ -94,6 +98,7 @@ STATEMENTS = {
     audiences.category_reach: audiences_sql.CATEGORY_REACH,
     audiences.category_affinity: audiences_sql.CATEGORY_AFFINITY,
     audiences.campaign_lift: audiences_sql.CAMPAIGN_LIFT,
+    audiences.campaign_attribution: audiences_sql.CAMPAIGN_ATTRIBUTION,
     audiences.cookie_households: audiences_sql.COOKIE_HOUSEHOLDS,
     traffic.category_trend: traffic_sql.CATEGORY_TREND,
     traffic.visit_retention: traffic_sql.VISIT_RETENTION,
@@ -124,9 +129,12 @@ WITH_OTHER_PATHS = [
     scoring.score_hits,
     scoring.contact_features,
     scoring.rescore_changed,
+    scoring.score_any_source,
+    store.erase_clients,
     hits.visits_from_hits,
     hits.append_hits,
     hits.attribute_anonymous_hits,
+    audiences.campaign_attribution,
     audiences.cookie_households,
     traffic.category_trend,
     traffic.category_transitions,

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from warmtrail import queries, schemas
 from warmtrail.operators.dictionary import load_dictionary
 from warmtrail.parameters import DEFAULT_SIZES, ScoreParameters
-from warmtrail.plans import dictionary, hits, rescoring, scoring, store
+from warmtrail.plans import dictionary, erasure, hits, nightly, rescoring, scoring, store
 from warmtrail.plans.output import new_output
 from warmtrail.session import build_session
 from warmtrail.sources.tables import read_table
@@ -39,6 +39,7 @@ _PATHS = {
     "records": "a Parquet table of typed client records",
     "partner-rows": "a Parquet table of the partner's histories",
     "hits": "a Parquet table of page hits",
+    "clients": "a Parquet table with the client_id of each client to erase",
     "lines": "a folder of score files",
     "score-table": "the keyed table of scores to keep current",
     "data": "a folder that holds the tables as <name>.parquet",
@@ -120,6 +121,13 @@ def _rebuild(spark: SparkSession, args: Namespace) -> Report:
     return scoring.rebuild_and_score(spark, args.store, args.output, _parameters(args)).report
 
 
+@_command("nightly", "store", "records", "hits", "dictionary", "output", *_SCORE)
+def _nightly(spark: SparkSession, args: Namespace) -> Report:
+    """Take in records and hits, extend the dictionary and score; resumes after a stop."""
+    inputs = nightly.NightlyInputs(args.store, args.records, args.hits, args.dictionary)
+    return nightly.ingest_and_score(spark, inputs, args.output, _parameters(args)).report
+
+
 @_command("score-advertisers", "store", "advertisers", "dictionaries", "output")
 def _score_advertisers(spark: SparkSession, args: Namespace) -> Report:
     """Score the store for every advertiser, each with its own settings."""
@@ -207,6 +215,12 @@ def _expire(spark: SparkSession, args: Namespace) -> Report:
     return store.expire_visits(spark, args.store, args.output, args.before).report
 
 
+@_command("erase", "clients", "data", "output")
+def _erase(spark: SparkSession, args: Namespace) -> Report:
+    """Copy all tables without the listed clients, verify the copies and write receipts."""
+    return erasure.erase_clients(spark.read.parquet(args.clients), args.data, args.output).report
+
+
 @_command("append-hits", "hits", "store", "output")
 def _append_hits(spark: SparkSession, args: Namespace) -> Report:
     """Merge the visits in a log of page hits into the stored histories."""

@@ -1,21 +1,24 @@
 """Queries that score clients."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from warmtrail.functions.scores import dense_slots, line_heat, line_key
-from warmtrail.operators import events, scoring
+from warmtrail.operators import entities, events, scoring
 from warmtrail.operators.contacts import contact_scores
 from warmtrail.operators.dictionary import load_dictionary
 from warmtrail.operators.scorers import FADING_SCORER, FadingParameters
 from warmtrail.parameters import ScoreParameters
 from warmtrail.plans import hits as hit_jobs
-from warmtrail.plans import rescoring
+from warmtrail.plans import nightly, rescoring
 from warmtrail.plans import scoring as jobs
+from warmtrail.plans.output import JobOutput
 from warmtrail.queries.settings import PARAMETERS, Site, as_lines
 
 EVENT_PARAMETERS = ScoreParameters(as_of=date(2024, 1, 31))
+FADING_PARAMETERS = FadingParameters(PARAMETERS.as_of, horizon=30)
 
 _CLIENT_ID = f"{line_key('line')} AS client_id"
 _HEAT = f"{line_heat('line')} AS heat"
@@ -27,9 +30,22 @@ def score_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     output = jobs.score_store(
         spark, site.store_path, site.dictionary_folder(), site.scratch("scores"), PARAMETERS
     )
-    scored = output.lines().selectExpr(_CLIENT_ID, "'scored' AS status", _HEAT, "line")
-    unscored = output.quarantined("clients").selectExpr("client_id", "reason AS status")
-    return scored.unionByName(unscored, allowMissingColumns=True)
+    return _every_client(output)
+
+
+def ingest_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly job; return every client's score and what became of its new visits."""
+    site = Site(spark, data_dir)
+    inputs = nightly.NightlyInputs(
+        store=site.store_path,
+        records=site.path("client_records"),
+        hits=site.path("page_hits"),
+        dictionary=site.dictionary_folder(),
+    )
+    run = nightly.ingest_and_score(spark, inputs, site.scratch("nightly"), PARAMETERS)
+    appended = run.hits.table("histories").withColumnRenamed("status", "append_status")
+    clients = _every_client(run.scores).join(appended, "client_id", "left")
+    return clients.select("client_id", "append_status", "added_visits", "status", "heat", "line")
 
 
 def rebuild_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +116,26 @@ def score_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the store with a user's rule: a profile that fades over 30 days."""
     site = Site(spark, data_dir)
-    parameters = FadingParameters(PARAMETERS.as_of, horizon=30)
-    return scoring.vector_rows(FADING_SCORER.score(site.cells(), site.dictionary(), parameters))
+    vectors = FADING_SCORER.score(site.cells(), site.dictionary(), FADING_PARAMETERS)
+    return scoring.vector_rows(vectors)
+
+
+def score_any_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the fading rule to each typed record, the partner's clients and those of the hits."""
+    site = Site(spark, data_dir)
+    dictionary = site.dictionary()
+    sources = {
+        "records": entities.from_records(site.records(), id_column="record_id"),
+        "partner": entities.from_histories(site.partner_rows()),
+        "hits": entities.from_hits(site.hits()),
+    }
+
+    def slots_of(name: str) -> DataFrame:
+        vectors = FADING_SCORER.score_source(sources[name], dictionary, FADING_PARAMETERS)
+        slots = scoring.vector_rows(vectors)
+        return slots.selectExpr(f"'{name}' AS source", "client_id AS entity_id", "slot", "value")
+
+    return reduce(DataFrame.unionByName, map(slots_of, sources))
 
 
 def contact_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +172,10 @@ def score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of clients that the main dictionary can score."""
     return Site(spark, data_dir).scores().selectExpr("count(*) AS scored_clients")
+
+
+def _every_client(output: JobOutput) -> DataFrame:
+    """``client_id, status, heat, line`` from a scoring job's files and its quarantine."""
+    scored = output.lines().selectExpr(_CLIENT_ID, "'scored' AS status", _HEAT, "line")
+    unscored = output.quarantined("clients").selectExpr("client_id", "reason AS status")
+    return scored.unionByName(unscored, allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """What the queries of :mod:`warmtrail.queries.scoring` return, in DuckDB SQL."""
 
 from warmtrail.queries import shared_sql as shared
+from warmtrail.queries.hits_sql import appended_histories
 from warmtrail.queries.shared_sql import AS_OF, DICTIONARIES, HITS, SCORED_STORE, STORE
 
 SCORE_CLIENTS = f"WITH {SCORED_STORE} SELECT client_id, status, heat, line FROM scores"
@@ -26,6 +27,31 @@ WITH {STORE},
     {shared.scores(shared.standard_settings('derived'))}
 SELECT client_id, heat, line FROM scored"""
 
+INGEST_AND_SCORE = f"""
+WITH {shared.RECORD_CELLS},
+    appended AS ({appended_histories('merged_cells')}),
+    offered_cells AS (
+        SELECT status, client_id AS row_key, 'navi' AS family,
+            unnest(['isfictif', 'isvalid', 'visites']) AS qualifier,
+            unnest(['false', 'true', history]) AS value,
+            (SELECT coalesce(max(version), 0) + 1 FROM merged_cells) AS version
+        FROM appended),
+    final_cells AS (
+        FROM merged_cells
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (status) FROM offered_cells
+        WHERE status = 'inserted' OR status = 'appended' AND qualifier = 'visites'),
+    {shared.store('final_cells')},
+    listed AS (WITH {DICTIONARIES} FROM main),
+    dictionaries AS (
+        SELECT 'main' AS dictionary, page, category FROM listed
+        UNION ALL
+        SELECT 'main', page, max(category_id) FROM views ANTI JOIN listed USING (page)
+        WHERE NOT {shared.breaks_line('page')} GROUP BY page),
+    {shared.scores()}
+SELECT client_id, appended.status AS append_status, added_visits, scores.status, heat, line
+FROM scores LEFT JOIN appended USING (client_id)"""
+
 _ACCEPTED_ADVERTISERS = f"""
     SELECT advertiser, dictionary, day AS as_of, days AS short_range, 7 * weeks AS middle_range,
         30 * months AS long_range, categories AS category_count
@@ -134,6 +160,40 @@ SELECT client_id, category, sum({_FADING_WEIGHT} * freq)::DOUBLE AS value
 FROM labelled SEMI JOIN scored USING (client_id)
 WHERE category BETWEEN 1 AND 100 GROUP BY client_id, category HAVING value != 0"""
 
+FADING_SCORES_BY_SOURCE = f"""
+WITH {DICTIONARIES}, {HITS},
+    sent_once AS (
+        SELECT min(row_id) AS row_id, client_id, history
+        FROM partner_rows WHERE client_id IS NOT NULL GROUP BY client_id, history),
+    {shared.partner('sent_once')},
+    record_visits AS (
+        SELECT entity_id, {shared.day('visit.date')} AS visit_date, visit.views AS view_list
+        FROM (SELECT record_id::VARCHAR AS entity_id, unnest(visits) AS visit FROM client_records)),
+    entities AS (
+        SELECT 'records' AS source, record_id::VARCHAR AS entity_id
+        FROM ({SCORE_VECTORS}) WHERE features IS NOT NULL
+        UNION SELECT 'hits', client_id FROM visit_hits
+        UNION SELECT 'partner', client_id FROM good_rows
+        EXCEPT SELECT 'partner', client_id FROM partner_visits WHERE visit_date IS NULL
+        EXCEPT SELECT 'partner', client_id FROM partner_views ANTI JOIN main USING (page)),
+    all_visits AS (
+        SELECT 'records' AS source, entity_id, visit_date FROM record_visits
+        UNION ALL SELECT 'partner', client_id, visit_date FROM partner_visits
+        UNION ALL SELECT 'hits', client_id, visit_date
+            FROM visit_hits GROUP BY client_id, cookie, visit_date),
+    all_views AS (
+        SELECT 'records' AS source, entity_id, visit_date, seen.page AS page, seen.freq AS freq
+        FROM (SELECT *, unnest(view_list) AS seen FROM record_visits)
+        UNION ALL SELECT 'partner', client_id, {shared.day('date_text')}, page, freq
+            FROM partner_views
+        UNION ALL SELECT 'hits', client_id, visit_date, page, 1 FROM visit_hits)
+SELECT source, entity_id, 0 AS slot, sum({_FADING_WEIGHT})::DOUBLE AS value
+FROM entities LEFT JOIN all_visits USING (source, entity_id) GROUP BY source, entity_id
+UNION ALL
+SELECT source, entity_id, category, sum({_FADING_WEIGHT} * freq)::DOUBLE AS value
+FROM all_views JOIN main USING (page) SEMI JOIN entities USING (source, entity_id)
+WHERE category BETWEEN 1 AND 100 GROUP BY source, entity_id, category HAVING value != 0"""
+
 CONTACT_FEATURES = f"""
 WITH {SCORED_STORE}, contacts AS (FROM campaign_responses SEMI JOIN scored USING (client_id))
 SELECT contact_id, 0 AS slot, {shared.heat('sent_on')}::DOUBLE AS value
