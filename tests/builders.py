@@ -48,6 +48,12 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def parts_read(result: DataFrame, folder: str) -> list[str]:
+    """The names directly under ``folder`` in which a result reads files."""
+    inside = (name.partition(f"{folder}/")[2] for name in result.inputFiles())
+    return sorted({name.partition("/")[0] for name in inside if name})
+
+
 def visit(day: str, *views: str, cookie: str = "ck", verified: str = "true") -> str:
     """A visit in the stored layout; views are written ``page:category:freq``."""
     packed_views = "\x04".join(view.replace(":", "\x05") for view in views)

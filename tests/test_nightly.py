@@ -35,7 +35,7 @@ def stopping_after(step):
 
 
 def test_a_run_that_stops_after_every_step_adds_each_visit_once(spark, inputs, tmp_path):
-    steps = ["copy_store", "merge_hits", "upsert_cells", "refresh_dictionary", "score_store"]
+    steps = ["arrange_store", "merge_hits", "upsert_cells", "refresh_dictionary", "score_store"]
     stops = [(nightly, name) for name in steps]
     stops.insert(1, (store_jobs, "upsert_cells"))
     for module, name in stops:

@@ -45,6 +45,12 @@ def contains_any(text: Sql, characters: Iterable[str]) -> Sql:
     return "(" + " OR ".join(f"contains({text}, {literal(each)})" for each in characters) + ")"
 
 
+def is_one_of(value: Sql, constants: Iterable[str | int]) -> Sql:
+    """Whether ``value`` equals any of ``constants``, in a form that scans use to skip data."""
+    listed = ", ".join(map(literal, constants))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
 def columns(*expressions: Sql) -> list[Column]:
     """Expressions as columns, for methods such as ``agg`` that take no text."""
     return [F.expr(expression) for expression in expressions]

@@ -8,6 +8,7 @@ from warmtrail.formats import Binding
 from warmtrail.functions.sql import Sql, columns, identifier, literal
 
 CELL_KEY = ("row_key", "family", "qualifier")
+VERSION_KEY = (*CELL_KEY, "version")
 
 # The highest version wins, then the greatest value, with null lowest. As an aggregate this is
 # combined before the shuffle, so a key that is rewritten all day sends one row per task.

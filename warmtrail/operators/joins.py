@@ -1,7 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
-In all of them ``table`` has at most one row per key, and ``how`` is ``inner``, ``left``, ``semi``
-or ``anti``.
+In all of them ``table`` has one row per key, or at most a few, and ``how`` is ``inner``, ``left``,
+``semi`` or ``anti``.
 """
 
 import json
@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from warmtrail.functions.sql import Sql, identifier
+from warmtrail.functions.sql import Sql, identifier, is_one_of
 from warmtrail.operators.skew import hot_rows, hottest_keys, key_hash
 from warmtrail.session import session_settings
 from warmtrail.sources.scratch import checkpoint
@@ -18,6 +18,9 @@ from warmtrail.sources.scratch import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.warmtrail.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
+FEW_KEYS_SETTING = "spark.warmtrail.fewKeysLimitBytes"
+DEFAULT_FEW_KEYS_LIMIT = 64 * 2**10
+
 # What a field costs in a broadcast hash table, beyond the bytes of its text.
 _FIELD_OVERHEAD = 32
 
@@ -51,6 +54,27 @@ def look_up(
     return join_one(facts, table, on, how)
 
 
+def narrowed(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``facts``, less the rows that can be told without a shuffle to have none of ``keys``.
+
+    ``keys`` has one column, of distinct values. :func:`few_keys` become a filter, by which a scan
+    skips buckets and row groups. More are broadcast. If they are too many for that, all facts stay:
+    it is then cheaper to join after the shuffle that the caller needs anyway.
+    """
+    (name,), size = keys.columns, measure_bytes(keys)
+    if (values := few_keys(keys, size)) is not None:
+        return facts.where(is_one_of(identifier(name), values))
+    return facts.join(F.broadcast(keys), name, "semi") if _fits_broadcast(keys, size) else facts
+
+
+def few_keys(keys: DataFrame, size: int | None = None) -> list | None:
+    """The values of a one-column table, if it is within ``spark.warmtrail.fewKeysLimitBytes``."""
+    limit = int(keys.sparkSession.conf.get(FEW_KEYS_SETTING, str(DEFAULT_FEW_KEYS_LIMIT)))
+    if (measure_bytes(keys) if size is None else size) > limit:
+        return None
+    return sorted(value for (value,) in keys.dropna().collect())
+
+
 def repeated_look_up(
     facts: DataFrame, on: Sequence[str], how: str, table_bytes: int
 ) -> Callable[[DataFrame], DataFrame]:

@@ -5,9 +5,35 @@ from pyspark.sql import DataFrame
 from warmtrail.formats import VALID_CELL, Binding
 from warmtrail.functions.parsing import parse_flag
 from warmtrail.functions.sql import columns, identifier
-from warmtrail.operators.cells import CELL_KEY, NEWEST, is_cell
+from warmtrail.operators.cells import CELL_KEY, NEWEST, VERSION_KEY, is_cell
+from warmtrail.operators.joins import look_up
+from warmtrail.operators.skew import split_hot
 
-_HOUR_MILLIS = 3_600_000
+HOUR_MILLIS = 3_600_000
+
+
+def one_value_per_version(cells: DataFrame) -> DataFrame:
+    """Each version of each cell once, with its greatest value; null is the lowest."""
+    settled = cells.groupBy(*VERSION_KEY).agg(*columns("max(value) AS value"))
+    return settled.select(*CELL_KEY, "value", "version")
+
+
+def settled_versions(cells: DataFrame, partitions: int | None = None) -> DataFrame:
+    """:func:`one_value_per_version`, and whether it ``is_current``, the highest of its cell.
+
+    Ordinary clients cross one shuffle, into so many ``partitions`` by ``row_key``. The versions of
+    a hot client are spread over further partitions.
+    """
+    ordinary, hot = split_hot(cells, ["row_key"])
+    if partitions:
+        ordinary = ordinary.repartition(partitions, "row_key")
+    following = f"lead(version) OVER (PARTITION BY {', '.join(CELL_KEY)} ORDER BY version)"
+    marked = one_value_per_version(ordinary).selectExpr("*", f"{following} IS NULL AS is_current")
+    highest = hot.groupBy(*CELL_KEY).agg(*columns("max(version) AS highest"))
+    spread = look_up(one_value_per_version(hot), highest, CELL_KEY).selectExpr(
+        "* EXCEPT (highest)", "version = highest AS is_current"
+    )
+    return marked.unionByName(spread)
 
 
 def changed_cells(cells: DataFrame, since: int) -> DataFrame:
@@ -25,7 +51,7 @@ def changed_cells(cells: DataFrame, since: int) -> DataFrame:
 
 
 def flag_periods(
-    cells: DataFrame, binding: Binding = VALID_CELL, slice_versions: int = _HOUR_MILLIS
+    cells: DataFrame, binding: Binding = VALID_CELL, slice_versions: int = HOUR_MILLIS
 ) -> DataFrame:
     """The spans of versions over which each client's flag kept its value.
 

@@ -13,7 +13,7 @@ from warmtrail.operators.dictionary import (
 )
 from warmtrail.plans.output import JobOutput, new_output
 from warmtrail.sources.scratch import cached
-from warmtrail.sources.store import read_store
+from warmtrail.sources.store import read_latest
 from warmtrail.sources.text import read_partitioned_lines
 
 
@@ -26,7 +26,7 @@ def build_dictionary(
     several categories is loaded with its largest. Unreadable ``clients`` and ``pages`` that would
     corrupt a line are quarantined.
     """
-    activity = stored_activity(stored_clients(read_store(spark, store_path)))
+    activity = stored_activity(stored_clients(read_latest(spark, store_path)))
     # One pass finds both the pairs and the unreadable clients; only this small result is cached.
     findings = activity.selectExpr(
         "page",
@@ -52,7 +52,7 @@ def refresh_dictionary(
 
     The table ``entries`` gives the origin of each line. Unwritable ``pages`` are quarantined.
     """
-    views = views_of(readable_clients(read_store(spark, store_path)))
+    views = views_of(readable_clients(read_latest(spark, store_path)))
     extended = extend_dictionary(dictionary, views)
     with new_output(spark, output_path, strict) as output, cached(extended):
         written = _write_pairs(output, extended)

@@ -9,7 +9,7 @@ from warmtrail.operators.scoring import with_vector
 from warmtrail.parameters import ScoreParameters
 from warmtrail.plans.output import JobOutput, new_output
 from warmtrail.sources.scratch import as_table
-from warmtrail.sources.store import read_store, upsert_cells
+from warmtrail.sources.store import read_latest, upsert_cells
 
 
 def form_visits(hits: DataFrame, output_path: str, strict: bool = False) -> JobOutput:
@@ -31,7 +31,7 @@ def append_hits(
     same hits adds nothing.
     """
     spark = hits.sparkSession
-    cells = read_store(spark, store_path)
+    cells = read_latest(spark, store_path)
     with new_output(spark, output_path) as output:
         histories = _write_merge(output, hits, cells, cell_limit)
         written = upsert_cells(histories_to_cells(histories, output.report["version"]), store_path)
@@ -43,7 +43,7 @@ def merge_hits(
     hits: DataFrame, store_path: str, output_path: str, cell_limit: int = CELL_LIMIT_BYTES
 ) -> JobOutput:
     """Like :func:`append_hits`, but leave the upsert to the caller, at the report's ``version``."""
-    cells = read_store(hits.sparkSession, store_path)
+    cells = read_latest(hits.sparkSession, store_path)
     with new_output(hits.sparkSession, output_path) as output:
         _write_merge(output, hits, cells, cell_limit)
     return output

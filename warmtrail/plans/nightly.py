@@ -11,13 +11,14 @@ from warmtrail.formats import CLIENT_CELLS
 from warmtrail.operators.appending import histories_to_cells
 from warmtrail.operators.dictionary import load_dictionary
 from warmtrail.parameters import ScoreParameters
+from warmtrail.plans.compaction import arrange_store
 from warmtrail.plans.dictionary import refresh_dictionary
 from warmtrail.plans.hits import merge_hits
 from warmtrail.plans.output import LINES, JobOutput, claim_folder, finished_output, new_output
 from warmtrail.plans.scoring import score_store
 from warmtrail.plans.store import write_clients
 from warmtrail.sources import files
-from warmtrail.sources.store import copy_store, upsert_cells
+from warmtrail.sources.store import read_checked_store, upsert_cells
 from warmtrail.sources.tables import read_checked
 from warmtrail.sources.text import read_ordered_lines
 
@@ -51,12 +52,14 @@ def ingest_and_score(
     quarantine; and last ``summary``. After a stop, call this again with unchanged inputs: finished
     stages are kept, and the results are those of a run that never stopped.
 
+    The working copy is arranged by client, so no later stage shuffles more than the night's writes.
+
     Raises:
         AnalysisException: An input is missing. Nothing has been written.
         SchemaError: An input lacks a declared column. Nothing has been written.
         FileExistsError: ``output_path`` holds a run with other arguments, or lies in an input.
     """
-    read_checked(spark, inputs.store, schemas.CELLS, nested=True)
+    read_checked_store(spark, inputs.store)
     records = read_checked(spark, inputs.records, schemas.CLIENT_RECORDS)
     hits = read_checked(spark, inputs.hits, schemas.PAGE_HITS)
     entries = load_dictionary(read_ordered_lines(spark, inputs.dictionary))
@@ -69,7 +72,7 @@ def ingest_and_score(
 
     store = f"{output_path}/store"
     if not files.exists(spark, store):
-        copy_store(spark, inputs.store, store)
+        arrange_store(spark, inputs.store, store)
     written = stage("records", lambda path: write_clients(records, store, path))
     # Published before the store changes, since a merge redone after that would find nothing new.
     merged = stage("hits", lambda path: merge_hits(hits, store, path))

@@ -18,7 +18,7 @@ from warmtrail.plans.dictionary import build_dictionary
 from warmtrail.plans.output import LINES, JobOutput, claim_folder, finished_output, new_output
 from warmtrail.sources import files
 from warmtrail.sources.scratch import cached
-from warmtrail.sources.store import read_store
+from warmtrail.sources.store import read_latest
 from warmtrail.sources.text import read_lines, read_ordered_lines
 
 
@@ -36,7 +36,7 @@ def score_store(
     Bad ``dictionary_lines`` and unscored ``clients`` are quarantined with a reason; with
     ``strict``, one of them fails the job and is named.
     """
-    cells = read_store(spark, store_path)
+    cells = read_latest(spark, store_path)
     dictionary_lines = read_ordered_lines(spark, dictionary_path)
     dictionary = load_dictionary(dictionary_lines)
     with new_output(spark, output_path, strict) as output, cached(dictionary):
@@ -60,7 +60,7 @@ def score_store_with_partner(
 
     ``partner_rows`` without a client id or a well formed history are quarantined as well.
     """
-    cells = read_store(spark, store_path)
+    cells = read_latest(spark, store_path)
     checked = check_packed(partner_rows, "history", PARTNER_VISITS).selectExpr(
         "* EXCEPT (reason)", "IF(client_id IS NULL, 'null_client_id', reason) AS reason"
     )
@@ -84,7 +84,7 @@ def score_advertisers(
     Writes ``lines/advertiser=<name>/`` for each, and the table ``scores`` for all. The report
     lists the refused advertisers with a reason, and the scored clients per accepted one.
     """
-    cells = read_store(spark, store_path)
+    cells = read_latest(spark, store_path)
     with new_output(spark, output_path) as output, cached(dictionaries):
         briefs, output.report["refused_advertisers"] = _read_briefs(advertisers, dictionaries)
         scores = score_for_advertisers(cells, dictionaries, briefs)
@@ -105,7 +105,7 @@ def score_with_rule(
     parameters: Parameters,
 ) -> JobOutput:
     """Score the store with any :class:`Scorer`, and write its ``vectors`` and their ``lines``."""
-    vectors = scorer.score(read_store(spark, store_path), dictionary, parameters)
+    vectors = scorer.score(read_latest(spark, store_path), dictionary, parameters)
     with new_output(spark, output_path) as output:
         written = output.write_table("vectors", vectors)
         output.write_lines(written.selectExpr(f"{vector_line('client_id', 'features')} AS line"))
@@ -124,7 +124,7 @@ def profile_store(
 
     ``clients`` that are unreadable or viewed an unmapped page are quarantined.
     """
-    cells = read_store(spark, store_path)
+    cells = read_latest(spark, store_path)
     profiles = scoring.category_profiles(cells, dictionary)
     with new_output(spark, output_path, strict) as output, cached(profiles):
         output.quarantine("clients", profiles.where("reason IS NOT NULL").drop("profile"))

@@ -20,16 +20,25 @@ from warmtrail.operators.clients import (
 from warmtrail.plans.output import JobOutput, new_output
 from warmtrail.sources import files
 from warmtrail.sources.scratch import cached
-from warmtrail.sources.store import read_store, upsert_cells
+from warmtrail.sources.store import StoreParts, read_latest, read_store, upsert_cells
 
 
-def snapshot_store(spark: SparkSession, store_path: str, output_path: str) -> JobOutput:
-    """Write ``cells``, the current version of every cell. That table is itself a compact store."""
-    cells = read_store(spark, store_path)
-    if files.lies_within(spark, output_path, store_path):
-        raise FileExistsError(f"{output_path} is part of the store that is being read")
+def snapshot_store(
+    spark: SparkSession, store_path: str, output_path: str, buckets: int | None = None
+) -> JobOutput:
+    """Write ``cells``, the current version of every cell. That folder is itself a store.
+
+    With ``buckets`` it is arranged by client, like a compacted store; else it is a plain table.
+    """
+    cells = current_cells(read_latest(spark, store_path))
+    files.require_outside(spark, output_path, store_path)
     with new_output(spark, output_path) as output:
-        output.report["cells"] = output.write_table("cells", current_cells(cells)).count()
+        if buckets:
+            StoreParts(spark, output.folder("cells")).add_compaction(cells, buckets)
+            written = read_store(spark, output.folder("cells"))
+        else:
+            written = output.write_table("cells", cells)
+        output.report["cells"] = written.count()
     return output
 
 
@@ -40,7 +49,7 @@ def import_clients(
 
     ``clients`` that cannot be read are quarantined with the text of their three cells.
     """
-    clients = stored_clients(read_store(spark, store_path))
+    clients = stored_clients(read_latest(spark, store_path))
     with new_output(spark, output_path, strict) as output, cached(clients):
         unreadable = clients.where("status != 'ok'").withColumnRenamed("status", "reason")
         output.quarantine("clients", unreadable)
@@ -86,7 +95,7 @@ def write_bound_table(
 
 def repair_store(spark: SparkSession, store_path: str, output_path: str) -> JobOutput:
     """Drop faulty visits and views from the stored histories; ``histories`` lists the changes."""
-    cells = read_store(spark, store_path)
+    cells = read_latest(spark, store_path)
     repaired = upkeep.repair_histories(stored_histories(cells))
     return _replace_histories(repaired, next_version(cells), store_path, output_path)
 
@@ -98,7 +107,7 @@ def expire_visits(
 
     Older versions keep those visits until the store is replaced by a snapshot of it.
     """
-    cells = read_store(spark, store_path)
+    cells = read_latest(spark, store_path)
     shortened = upkeep.expire_visits(readable_clients(cells), before)
     return _replace_histories(shortened, next_version(cells), store_path, output_path)
 

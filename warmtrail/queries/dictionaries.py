@@ -86,5 +86,5 @@ def dictionary_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose scores would change if the revised dictionary replaced the main one."""
     site = Site(spark, data_dir)
     return coverage.dictionary_impact(
-        site.cells(), site.dictionary(), site.dictionary(REVISED_DICTIONARY)
+        site.latest_cells(), site.dictionary(), site.dictionary(REVISED_DICTIONARY)
     )

@@ -72,7 +72,7 @@ def flatten_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every faulty visit and view in the current histories."""
-    return faults.history_faults(clients.stored_histories(Site(spark, data_dir).cells()))
+    return faults.history_faults(clients.stored_histories(Site(spark, data_dir).latest_cells()))
 
 
 def visit_age(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def score_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the store with a user's rule: a profile that fades over 30 days."""
     site = Site(spark, data_dir)
-    vectors = FADING_SCORER.score(site.cells(), site.dictionary(), FADING_PARAMETERS)
+    vectors = FADING_SCORER.score(site.latest_cells(), site.dictionary(), FADING_PARAMETERS)
     return scoring.vector_rows(vectors)
 
 

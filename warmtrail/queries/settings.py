@@ -28,7 +28,7 @@ class Site(Dataset):
 
     def clients(self) -> DataFrame:
         """The readable clients of the store."""
-        return readable_clients(self.cells())
+        return readable_clients(self.latest_cells())
 
     def visits(self) -> DataFrame:
         """The visits of the readable clients."""
@@ -40,7 +40,7 @@ class Site(Dataset):
 
     def scores(self) -> DataFrame:
         """The sparse scores of the clients that the main dictionary can score."""
-        return only_scored(score_cells(self.cells(), self.dictionary(), PARAMETERS))
+        return only_scored(score_cells(self.latest_cells(), self.dictionary(), PARAMETERS))
 
     def archived_vectors(self) -> DataFrame:
         """Each client's last good vector in the files of the earlier run."""

@@ -9,6 +9,9 @@ from warmtrail.errors import SchemaError
 
 CELLS = "row_key string, family string, qualifier string, value string, version bigint"
 
+# A request for a client's cells as they stood just before a version, or now if that is null.
+REQUESTS = "client_id string, before bigint"
+
 VISITS = (
     "array<struct<cookie: string, date: string, is_verified: boolean,"
     " views: array<struct<page: string, category_id: int, freq: int>>>>"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warmtrail import schemas
 from warmtrail.functions.sql import literal
-from warmtrail.sources.store import read_store
+from warmtrail.sources.store import read_latest, read_store
 from warmtrail.sources.tables import read_table
 
 
@@ -30,6 +30,10 @@ class Dataset:
         """Every version of every cell of the client store."""
         return read_store(self.spark, self.store_path)
 
+    def latest_cells(self) -> DataFrame:
+        """Like :meth:`cells`, less the versions that the store knows to be outdated."""
+        return read_latest(self.spark, self.store_path)
+
     def hits(self) -> DataFrame:
         """The collector's log: one row per delivery of a page display."""
         return self._read("page_hits", schemas.PAGE_HITS)

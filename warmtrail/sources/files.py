@@ -23,14 +23,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` or somewhere below it."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
-    def qualified(name: str) -> str:
-        file_system, location = _resolve(spark, name)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    return qualified(path).startswith(qualified(folder))
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or somewhere below it."""
+    inner, outer = (qualified(spark, each).rstrip("/") + "/" for each in (path, folder))
+    return inner.startswith(outer)
 
 
 def require_outside(spark: SparkSession, output: str, *inputs: str) -> None:
@@ -40,12 +48,21 @@ def require_outside(spark: SparkSession, output: str, *inputs: str) -> None:
             raise FileExistsError(f"{output} is part of {folder}, which is being read")
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values in the names of a folder's ``<column>=<value>`` subfolders, if it exists."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder, less those that Spark's readers skip. A file has none."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
+    if not file_system.isDirectory(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, since fetching each name on its own takes several round trips.
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(found).mkString("\0")
+    names = map(posixpath.basename, listing.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values in the names of a folder's ``<column>=<value>`` subfolders, if it exists."""
+    names = names_in(spark, path)
     return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
 
 
@@ -98,6 +115,18 @@ def staged_folder(spark: SparkSession, target: str) -> Iterator[str]:
         raise
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name under ``parent``, and remove it when the block ends."""
+    path = f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def _refuse_existing(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         raise FileExistsError(f"{path} already exists")

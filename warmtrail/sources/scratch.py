@@ -4,10 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from warmtrail.session import session_settings
+from warmtrail.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,14 +19,33 @@ _COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning":
 # Once a result is written, the shuffles behind it need not wait for a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_own_folder: ContextVar[str | None] = ContextVar("own_scratch", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nobody has used yet, in the cluster's shared checkpoint folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = _own_folder.get() or _shared_folder(spark)
+    return f"{folder.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep all scratch results of a block in a new folder, which is removed when the block ends.
+
+    Whatever is to outlive the block must be written elsewhere before that.
+    """
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        before = _own_folder.set(folder)
+        try:
+            yield
+        finally:
+            _own_folder.reset(before)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, keep it in the shared checkpoint folder and cut its lineage."""
+    if _own_folder.get():
+        return as_table(frame, "checkpoint")
     _shared_folder(frame.sparkSession)
     return frame.checkpoint()
 

@@ -1,21 +1,164 @@
-"""The wide-column client store: Parquet files that hold every written version of every cell.
+"""The wide-column client store: a folder of Parquet files with every written version of every cell.
 
-Writers only add files. Readers settle which version counts, with
-:func:`warmtrail.operators.cells.current_cells`.
+=====================  =======================================================================
+``*.parquet``          The cells that the store began with, if any.
+``write-<id>/``        One upsert.
+``compaction-<n>/``    Earlier parts merged into one, in buckets by ``row_key``. Current cells
+                       lie apart from older versions. Its manifest names the replaced parts.
+=====================  =======================================================================
+
+Parts appear whole and never change, so upserts, a compaction and readers may all run at once.
+Replaced parts are no longer opened. They only repeat cells, so even a plain Parquet reader of the
+whole folder finds the right :func:`~warmtrail.operators.cells.current_cells`.
 """
 
+import re
 import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from warmtrail import schemas
+from warmtrail.functions.sql import Sql, is_one_of, literal
+from warmtrail.operators.cells import VERSION_KEY, current_cells
+from warmtrail.operators.versions import settled_versions
 from warmtrail.sources import files
-from warmtrail.sources.tables import publish_once
+from warmtrail.sources.buckets import read_buckets, write_buckets
+from warmtrail.sources.tables import publish_once, read_checked, read_table
+
+# One task unpacks a bucket, and a stored byte of history unpacks into a lot of work.
+BUCKET_BYTES = 32 * 2**20
+
+_MOST_BUCKETS = 2**16
+_COMPACTION = r"compaction-[0-9]{9}"
+_MANIFEST = "_manifest.json"
+_CURRENT = "is_current=true"
+
+# In a scan of the store's files: the name of the compaction that a row is from, else empty.
+COMPACTION_OF_ROW: Sql = (
+    f"regexp_extract(_metadata.file_path, {literal(f'/({_COMPACTION})/[^/]+/[^/]+$')}, 1)"
+)
+
+
+@dataclass(frozen=True)
+class StoreParts:
+    """What a store's folder held at one moment.
+
+    Attributes:
+        live: The names of the parts that together hold every cell version.
+        replaced: The names of the others. They can be expired once no reader or stream needs them.
+    """
+
+    spark: SparkSession
+    path: str
+    live: Sequence[str] = ()
+    replaced: Sequence[str] = ()
+
+    @property
+    def compactions(self) -> list[str]:
+        """The live compactions, oldest first."""
+        return [name for name in self.live if re.fullmatch(_COMPACTION, name)]
+
+    @property
+    def writes(self) -> list[str]:
+        """The upserts that no compaction has merged yet."""
+        return [name for name in self.live if name.startswith("write-")]
+
+    def size(self, name: str) -> int:
+        """The bytes of a part."""
+        return files.size(self.spark, f"{self.path}/{name}")
+
+    def bucket_count(self, compaction: str) -> int:
+        """How many buckets a compaction has."""
+        return self._manifest(compaction)["buckets"]
+
+    def read(self, names: Iterable[str]) -> DataFrame:
+        """The cells in some parts, split among tasks by size, whatever their buckets."""
+        return _read(self.spark, *(f"{self.path}/{name}" for name in names))
+
+    def read_by_bucket(self, compaction: str, subfolder: str = "") -> DataFrame:
+        """The cells of a compaction, with their layout known to Spark."""
+        folder, count = f"{self.path}/{compaction}/{subfolder}", self.bucket_count(compaction)
+        return read_buckets(self.spark, folder, schemas.CELLS, count, VERSION_KEY)
+
+    def add_compaction(self, cells: DataFrame, buckets: int, replaces: Sequence[str] = ()) -> None:
+        """Publish ``cells`` in the place of the parts that they were read from, in one step."""
+        number = max((int(name.partition("-")[2]) for name in self.compactions), default=0) + 1
+        manifest = {"buckets": buckets, "replaces": [*self.replaced, *replaces]}
+        with files.staged_folder(self.spark, f"{self.path}/compaction-{number:09}") as staging:
+            versions = settled_versions(cells, buckets)
+            write_buckets(versions, staging, buckets, VERSION_KEY, partition_by=["is_current"])
+            files.make_folder(self.spark, f"{staging}/{_CURRENT}")
+            files.write_json(self.spark, f"{staging}/{_MANIFEST}", manifest)
+
+    def _manifest(self, compaction: str) -> dict:
+        return files.read_json(self.spark, f"{self.path}/{compaction}/{_MANIFEST}")
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> "StoreParts":
+        """List a store now. A missing store or a single file has no parts."""
+        found = cls(spark, path, files.names_in(spark, path))
+        if not found.compactions:
+            return found
+        replaced = set(found._manifest(found.compactions[-1])["replaces"]) & set(found.live)
+        return cls(spark, path, sorted(set(found.live) - replaced), sorted(replaced))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Every cell version in the store. A missing store fails at once, before any job runs."""
-    return spark.read.schema(schemas.CELLS).parquet(path, recursiveFileLookup=True)
+    parts = StoreParts.of(spark, path)
+    return parts.read(parts.live) if parts.compactions else _read(spark, path)
+
+
+def read_checked_store(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_store`, but files that lack a cell's columns raise a ``SchemaError``."""
+    parts = StoreParts.of(spark, path)
+    if parts.compactions:
+        return parts.read(parts.live)
+    return read_checked(spark, path, schemas.CELLS, nested=True)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_store`, less the versions that a compaction has found outdated.
+
+    A compacted store comes partitioned by ``row_key``, so grouping it by client needs no shuffle.
+    Only what was written since is shuffled, into the same buckets, unless it has outgrown them.
+    """
+    parts = StoreParts.of(spark, path)
+    if not parts.compactions:
+        return _read(spark, path)
+    main = max(parts.compactions, key=parts.size)
+    current, buckets = parts.read_by_bucket(main, _CURRENT), parts.bucket_count(main)
+    folders = {name: f"{name}/{_CURRENT}" for name in parts.compactions}
+    others = [folders.get(name, name) for name in parts.live if name != main]
+    if not others:
+        return current
+    room = max(parts.size(main), buckets * BUCKET_BYTES)
+    if any(total > room for total in accumulate(map(parts.size, others))):
+        return parts.read([folders[main], *others])
+    return current.unionByName(current_cells(parts.read(others)).repartition(buckets, "row_key"))
+
+
+def read_clients(spark: SparkSession, path: str, row_keys: Sequence[str]) -> DataFrame:
+    """Every cell version of a few clients. Of a compaction, only their buckets are opened."""
+    parts = StoreParts.of(spark, path)
+    scans = [parts.read_by_bucket(name) for name in parts.compactions]
+    if not scans:
+        scans.append(_read(spark, path))
+    elif others := sorted(set(parts.live) - set(parts.compactions)):
+        scans.append(parts.read(others))
+    return reduce(DataFrame.unionByName, scans).where(is_one_of("row_key", row_keys))
+
+
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The store's :func:`.settled_versions`. Right after a compaction, that is a plain scan."""
+    parts = StoreParts.of(spark, path)
+    if len(parts.live) == len(parts.compactions) == 1:
+        return read_table(spark, f"{path}/{parts.live[0]}", f"{schemas.CELLS}, is_current boolean")
+    return settled_versions(read_store(spark, path))
 
 
 def upsert_cells(cells: DataFrame, path: str, write_id: str | None = None) -> DataFrame:
@@ -27,14 +170,29 @@ def upsert_cells(cells: DataFrame, path: str, write_id: str | None = None) -> Da
     """
     spark = cells.sparkSession
     schemas.require_columns(cells, schemas.CELLS)
-    if files.exists(spark, path) and not files.is_folder(spark, path):
-        raise NotADirectoryError(f"{path} is a single file; upsert into a copy made by copy_store")
+    require_folder(spark, path)
     folder = f"{path}/write-{write_id or uuid.uuid4().hex}"
     publish_once(spark, folder, cells.write.parquet)
-    return read_store(spark, folder)
+    return _read(spark, folder)
 
 
 def copy_store(spark: SparkSession, source: str, target: str) -> None:
     """Make a working copy of a store, with all its versions, in a new folder."""
     with files.staged_folder(spark, target) as staging:
         read_store(spark, source).write.parquet(staging)
+
+
+def require_folder(spark: SparkSession, path: str) -> None:
+    """Raise NotADirectoryError for a store that is a single file, which can only be read."""
+    if files.exists(spark, path) and not files.is_folder(spark, path):
+        raise NotADirectoryError(f"{path} is a single file; write to a copy made by copy_store")
+
+
+def buckets_for(spark: SparkSession, stored_bytes: int) -> int:
+    """Enough buckets to keep each small and all cores busy, as far as Spark allows."""
+    wanted = max(stored_bytes // BUCKET_BYTES + 1, spark.sparkContext.defaultParallelism)
+    return min(wanted, _MOST_BUCKETS)
+
+
+def _read(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.schema(schemas.CELLS).parquet(*paths, recursiveFileLookup=True)
