@@ -7,7 +7,7 @@ from typing import NamedTuple
 import pytest
 
 from tests.compare import assert_same_rows, connect
-from warmtrail.operators.joins import BROADCAST_LIMIT_SETTING
+from warmtrail.operators.joins import BROADCAST_LIMIT_SETTING, FEW_KEYS_SETTING
 from warmtrail.operators.skew import HOT_ROWS_SETTING
 from warmtrail.queries import (
     archive,
@@ -68,6 +68,9 @@ STATEMENTS = {
     store.clients_to_cells: store_sql.CLIENTS_TO_CELLS,
     store.cell_upsert: store_sql.UPSERTED_CELLS,
     store.write_clients: store_sql.UPSERTED_CELLS,
+    store.compact_store: store_sql.COMPACTED_CELLS,
+    store.fetch_clients: store_sql.CELLS_BEFORE_CONTACT,
+    store.recover_visits: store_sql.LOST_VISITS,
     store.import_clients: store_sql.IMPORT_CLIENTS,
     store.custom_bindings: store_sql.CONTACT_CELLS,
     store.repair_histories: store_sql.REPAIR_HISTORIES,
@@ -121,6 +124,7 @@ STATEMENTS = {
 # Settings under which small tables take the paths meant for huge lookup tables and hot keys.
 AS_IF_HUGE = {
     BROADCAST_LIMIT_SETTING: "0",
+    FEW_KEYS_SETTING: "0",
     HOT_ROWS_SETTING: "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -130,6 +134,9 @@ WITH_OTHER_PATHS = [
     scoring.contact_features,
     scoring.rescore_changed,
     scoring.score_any_source,
+    store.compact_store,
+    store.fetch_clients,
+    store.recover_visits,
     store.erase_clients,
     hits.visits_from_hits,
     hits.append_hits,

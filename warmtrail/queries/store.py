@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from warmtrail.formats import Binding
-from warmtrail.operators.cells import current_cells
+from warmtrail.operators.cells import VERSION_KEY, current_cells
 from warmtrail.operators.clients import check_records, nested_clients, records_to_cells
 from warmtrail.operators.erasure import invalid_clients
 from warmtrail.operators.versions import changed_cells, flag_periods
-from warmtrail.plans import erasure
+from warmtrail.plans import compaction, erasure, versions
 from warmtrail.plans import store as jobs
 from warmtrail.queries.settings import Site
-from warmtrail.sources.store import read_store
+from warmtrail.sources.store import read_store, read_versions
 from warmtrail.sources.tables import read_table
 
 # Versions are epoch milliseconds: midnight UTC on 1 and 20 September 2013.
@@ -37,7 +37,7 @@ _FREQUENCIES = (
 
 def cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every cell."""
-    return current_cells(Site(spark, data_dir).cells())
+    return current_cells(Site(spark, data_dir).latest_cells())
 
 
 def cell_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def clients_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the store as it would read after an upsert of the waiting records."""
-    stored = Site(spark, data_dir).cells()
+    stored = Site(spark, data_dir).latest_cells()
     return current_cells(stored.unionByName(clients_to_cells(spark, data_dir)))
 
 
@@ -70,6 +70,34 @@ def write_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_cells(read_store(spark, store))
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the waiting records in two halves, compact after each, and read every version back."""
+    site = Site(spark, data_dir)
+    store = site.working_store()
+    for half in (0, 1):
+        records = site.records().where(f"pmod(record_id, 2) = {half}")
+        jobs.write_clients(records, store, site.scratch("upsert"))
+        compaction.compact_store(spark, store, site.scratch("compaction"))
+    return read_versions(spark, store).select(*VERSION_KEY, "value", "is_current")
+
+
+def fetch_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrange the store by client, and fetch each contact's cells as its sending day began."""
+    site = Site(spark, data_dir)
+    store = compaction.arrange_store(spark, site.store_path, site.scratch("store")).path
+    midnight = "unix_date(sent_on) * 86400000L AS before"
+    requests = site.contacts().selectExpr("contact_id", "client_id", midnight)
+    output = versions.fetch_clients(requests, store, site.scratch("fetched"))
+    return output.table("cells").drop("before")
+
+
+def recover_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits that older versions hold, but that a later write overwrote or damaged."""
+    site = Site(spark, data_dir)
+    output = versions.recover_visits(spark, site.store_path, site.scratch("recovered"))
+    return output.table("visits")
+
+
 def import_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the store into a typed table, and sum up what became of each client."""
     site = Site(spark, data_dir)
@@ -117,8 +145,8 @@ def expire_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all tables without the invalid clients; return the rows removed per client and table."""
     site = Site(spark, data_dir)
-    output = erasure.erase_clients(invalid_clients(site.cells()), data_dir, site.scratch("erased"))
-    return output.table("receipts")
+    clients = invalid_clients(site.latest_cells())
+    return erasure.erase_clients(clients, data_dir, site.scratch("erased")).table("receipts")
 
 
 def store_changes(spark: SparkSession, data_dir: str) -> DataFrame:

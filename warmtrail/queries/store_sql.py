@@ -10,6 +10,38 @@ CLIENTS_TO_CELLS = f"WITH {RECORD_CELLS} FROM record_cells"
 
 UPSERTED_CELLS = f"WITH {RECORD_CELLS} {shared.current_cells('merged_cells')}"
 
+COMPACTED_CELLS = f"""
+WITH {RECORD_CELLS}
+SELECT row_key, family, qualifier, version, max(value) AS value,
+    version = max(version) OVER (PARTITION BY row_key, family, qualifier) AS is_current
+FROM merged_cells GROUP BY row_key, family, qualifier, version"""
+
+CELLS_BEFORE_CONTACT = """
+SELECT contact_id, client_id, family, qualifier, value, version
+FROM campaign_responses
+JOIN store_cells ON row_key = client_id AND version < epoch_ms(sent_on::TIMESTAMP)
+QUALIFY row_number() OVER (
+    PARTITION BY contact_id, family, qualifier ORDER BY version DESC, value DESC NULLS LAST) = 1"""
+
+# Each distinct history is parsed as if it were a client of its own, named by its number.
+LOST_VISITS = f"""
+WITH numbered AS MATERIALIZED (
+        SELECT *, (row_number() OVER ())::VARCHAR AS number, row_number() OVER (
+            PARTITION BY row_key ORDER BY version DESC, value DESC NULLS LAST) AS age
+        FROM (SELECT DISTINCT * FROM store_cells WHERE family = 'navi' AND qualifier = 'visites')),
+    lone_cells AS (SELECT * REPLACE (number AS row_key) FROM numbered),
+    {shared.store('lone_cells')},
+    usable AS (FROM numbered WHERE value IS NOT NULL AND number NOT IN (FROM malformed)),
+    held AS (
+        SELECT row_key, cookie, visit_date, version, age,
+            string_agg(array_to_string(parts, chr(3)), chr(2) ORDER BY visit_pos) AS packed
+        FROM usable JOIN any_visits ON client_id = number
+        WHERE visit_date IS NOT NULL GROUP BY ALL)
+SELECT row_key AS client_id, cookie, visit_date, arg_min(version, age) AS last_version,
+    if(row_key IN (SELECT row_key FROM usable WHERE age = 1), 'overwritten', 'damaged') AS cause,
+    arg_min(packed, age) AS packed
+FROM held GROUP BY row_key, cookie, visit_date HAVING min(age) > 1"""
+
 CELLS_TO_CLIENTS = f"""
 WITH {STORE},
     view_lists AS (
