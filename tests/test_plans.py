@@ -5,7 +5,10 @@ import re
 import pytest
 
 from tests.builders import plan_of
+from warmtrail.operators import appending
+from warmtrail.operators.clients import stored_clients
 from warmtrail.operators.hits import check_hits, moves, pack_visits, tally_hits
+from warmtrail.operators.joins import FEW_KEYS_SETTING
 from warmtrail.plans import rescoring
 from warmtrail.queries import (
     archive,
@@ -18,6 +21,7 @@ from warmtrail.queries import (
     traffic,
 )
 from warmtrail.queries.settings import PARAMETERS, Site
+from warmtrail.session import session_settings
 
 # The start of the pattern that checks a whole history.
 HISTORY_CHECK = r"\A(?:(?:[^"
@@ -105,13 +109,19 @@ def test_a_history_is_unpacked_before_it_meets_its_sending_days(spark, sample_di
     assert plan.count("Exchange hashpartitioning(row_key") == 1
 
 
-def test_rescoring_drops_untouched_cells_before_the_shuffle(spark, sample_dir, monkeypatch):
-    plans, score_clients = [], rescoring.score_clients
-
-    def note_and_score(clients, *arguments):
-        plans.append(plan_of(clients))
-        return score_clients(clients, *arguments)
-
-    monkeypatch.setattr(rescoring, "score_clients", note_and_score)
-    scoring.rescore_changed(spark, sample_dir)
-    assert plans[0].index("Exchange hashpartitioning(row_key") < plans[0].index("LeftSemi")
+@pytest.mark.parametrize("few_keys_limit, step", [("0", "LeftSemi"), ("1000000", "INSET")])
+@pytest.mark.parametrize(
+    "module, query", [(rescoring, scoring.rescore_changed), (appending, hits.append_hits)]
+)
+def test_untouched_cells_are_dropped_before_the_shuffle(
+    spark, sample_dir, monkeypatch, module, query, few_keys_limit, step
+):
+    def show_plan(cells):
+        raise InterruptedError(plan_of(stored_clients(cells)))
+
+    monkeypatch.setattr(module, "stored_clients", show_plan)
+    settings = session_settings(spark, {FEW_KEYS_SETTING: few_keys_limit})
+    with settings, pytest.raises(InterruptedError) as shown:
+        query(spark, sample_dir)
+    plan = str(shown.value)
+    assert plan.index("Exchange hashpartitioning(row_key") < plan.index(step)

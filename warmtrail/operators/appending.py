@@ -9,7 +9,7 @@ from warmtrail.functions.sql import columns, literal
 from warmtrail.operators.cells import to_cells
 from warmtrail.operators.clients import stored_clients, visits_of
 from warmtrail.operators.hits import VISIT_KEY, pack_views, packed_sizes
-from warmtrail.operators.joins import look_up
+from warmtrail.operators.joins import look_up, narrowed
 from warmtrail.sources.scratch import as_table
 
 CELL_LIMIT_BYTES = 524_288
@@ -36,7 +36,8 @@ class Merge(NamedTuple):
 def merge_visits(cells: DataFrame, views: DataFrame, cell_limit: int = CELL_LIMIT_BYTES) -> Merge:
     """Append the visits of :func:`.hits.visit_views` to the histories, by day and then cookie.
 
-    A visit whose cookie and day are already stored is skipped, so merging twice adds nothing.
+    A visit whose cookie and day are already stored is skipped, so merging twice adds nothing. The
+    cells of clients without a visit are dropped before the store is shuffled.
 
     The size of each new history is summed from its views before any text is gathered. Only clients
     that stay within ``cell_limit`` bytes have their visits packed, which bounds every group.
@@ -81,15 +82,12 @@ def histories_to_cells(histories: DataFrame, version: int) -> DataFrame:
 def _stored_histories(cells: DataFrame, visits: DataFrame) -> DataFrame:
     """One row per visiting client. ``is_readable`` is null for one that the store lacks."""
     trimmed = f"nullif(trim(TRAILING {_SEPARATOR} FROM history), '')"
-    return (
-        visits.select("client_id")
-        .distinct()
-        .join(stored_clients(cells), "client_id", "left")
-        .selectExpr(
-            "client_id",
-            "status = 'ok' AS is_readable",
-            f"IF(status = 'ok', {trimmed}, NULL) AS history",
-        )
+    visitors = as_table(visits.select("client_id").distinct(), "visitors")
+    stored = stored_clients(narrowed(cells, visitors.toDF("row_key")))
+    return visitors.join(stored, "client_id", "left").selectExpr(
+        "client_id",
+        "status = 'ok' AS is_readable",
+        f"IF(status = 'ok', {trimmed}, NULL) AS history",
     )
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from warmtrail import schemas
 from warmtrail.functions.sql import columns
 from warmtrail.operators.clients import check_records, records_to_cells, stored_clients
-from warmtrail.operators.joins import look_up
+from warmtrail.operators.joins import narrowed
 from warmtrail.operators.scoring import score_cells, score_clients
 from warmtrail.parameters import ScoreParameters
 from warmtrail.plans.output import JobOutput, new_output
-from warmtrail.sources.store import read_store, upsert_cells
+from warmtrail.sources.store import read_latest, upsert_cells
 from warmtrail.sources.tables import KeyedTable
 
 _KEY = ("client_id",)
@@ -40,12 +40,13 @@ def write_and_rescore(
     with new_output(spark, output_path) as output:
         output.quarantine("records", checked.where("reason IS NOT NULL"))
         if table.next_batch() == 0:
-            table.upsert(score_cells(read_store(spark, store_path), dictionary, parameters), 0)
+            table.upsert(score_cells(read_latest(spark, store_path), dictionary, parameters), 0)
         written = upsert_cells(records_to_cells(checked), store_path)
         touched = written.select("row_key").distinct()
-        cells = look_up(read_store(spark, store_path), touched, ["row_key"], "semi")
+        clients = stored_clients(narrowed(read_latest(spark, store_path), touched))
+        clients = clients.join(touched.toDF("client_id"), "client_id", "semi")
         output.report["score_batch"] = batch = table.next_batch()
-        table.upsert(score_clients(stored_clients(cells), dictionary, parameters), batch)
+        table.upsert(score_clients(clients, dictionary, parameters), batch)
     return output
 
 
