@@ -13,20 +13,23 @@ from tests.builders import (
     PARAMETERS,
     YESTERDAY,
     add_file,
+    cells,
     client,
     dictionary,
     hit,
-    plan_of,
+    parts_read,
     record,
     rows_of,
     store,
     visit,
 )
 from warmtrail import schemas
+from warmtrail.operators.cells import current_cells
 from warmtrail.operators.joins import BROADCAST_LIMIT_SETTING
 from warmtrail.operators.skew import HOT_ROWS_SETTING
+from warmtrail.plans.compaction import arrange_store, compact_store
 from warmtrail.session import session_settings
-from warmtrail.sources.store import read_store
+from warmtrail.sources.store import read_latest, read_store, upsert_cells
 from warmtrail.streaming import dictionary as dictionary_stream
 from warmtrail.streaming import heat, hits, runner
 from warmtrail.streaming import store as store_stream
@@ -74,6 +77,7 @@ def test_records_reach_the_store_and_the_quarantine_once(spark, tmp_path):
         return store_stream.stream_records(records, path, *arguments)
 
     feed = Feed(spark, tmp_path, store_stream, schemas.CLIENT_RECORDS, start_job)
+    feed.options = runner.StreamOptions()
     feed.deliver_with_a_stop(record(1, "new"), record(2, None))
     feed.deliver(record(3, "old", version=4))
     versions = read_store(spark, path).groupBy("row_key", "version").count()
@@ -82,6 +86,42 @@ def test_records_reach_the_store_and_the_quarantine_once(spark, tmp_path):
     assert rows_of(quarantine, "record_id", "reason") == [(2, "null_value")]
 
 
+def test_a_record_stream_resumes_on_a_compacted_store_and_merges_its_own_writes(spark, tmp_path):
+    path = store(tmp_path, client("a", version=1))
+
+    def start_job(records, *arguments):
+        return store_stream.stream_records(records, path, *arguments)
+
+    feed = Feed(spark, tmp_path, store_stream, schemas.CLIENT_RECORDS, start_job)
+    feed.deliver(record(1, "a", version=5))
+    compact_store(spark, path, str(tmp_path / "compaction"))
+    upsert_cells(cells(spark, client("a", version=3)), path)
+    feed.deliver_with_a_stop(record(2, "a", version=4), record(3, "b", version=2))
+
+    current = current_cells(read_latest(spark, path))
+    assert rows_of(current, "row_key", "version") == [("a", 5)] * 3 + [("b", 2)] * 3
+    versions = read_store(spark, path)
+    assert rows_of(versions.groupBy("version").count()) == [(each, 3) for each in range(1, 6)]
+    assert all(name.startswith("compaction-") for name in parts_read(versions, path))
+
+
+def test_a_follower_starts_from_an_arranged_store_and_skips_later_compactions(spark, tmp_path):
+    path, output = str(tmp_path / "arranged"), str(tmp_path / "output")
+    arrange_store(spark, store(tmp_path, client("a"), client("b")), path)
+
+    def follow() -> None:
+        arrivals = store_stream.follow_store(spark, path, output, files_per_batch=100)
+        entries = dictionary(spark, {"/a": 1})
+        store_stream.stream_scores(arrivals, entries, PARAMETERS, output).awaitTermination()
+
+    follow()
+    upsert_cells(cells(spark, client("b", visit(YESTERDAY), version=2)), path)
+    compact_store(spark, path, str(tmp_path / "compaction"))
+    follow()
+    scored = store_stream.live_scores(spark, output).history()
+    assert rows_of(scored, "batch", "client_id", "heat") == [(0, "a", 1), (0, "b", 1), (1, "b", 8)]
+
+
 def test_scores_follow_cells_in_any_order_and_only_touched_clients_are_rescored(spark, tmp_path):
     def start_job(cells, *arguments):
         entries = dictionary(spark, {"/a": 1})
@@ -168,21 +208,30 @@ def test_a_hot_page_is_spread_when_the_dictionary_is_too_large_to_broadcast(
     assert sum(hits_per_task) == 700 and max(hits_per_task) < 350
 
 
-def test_heat_on_an_unchanged_day_reads_only_the_touched_bucket(spark, tmp_path, monkeypatch):
-    plans, visit_heat = [], heat.visit_heat
+def test_heat_on_an_unchanged_day_reads_and_writes_no_other_client(spark, tmp_path, monkeypatch):
+    work, with_heat = [], heat._with_heat
+
+    def note_and_count(rows, as_of):
+        work.append((bool(rows.inputFiles()), rows.select("client_id").distinct().count()))
+        return with_heat(rows, as_of)
+
+    monkeypatch.setattr(heat, "_with_heat", note_and_count)
+    feed = Feed(spark, tmp_path, heat, schemas.PAGE_HITS, heat.stream_heat)
+    first = [hit(n, "09-19 10:00" if n < 3000 else "08-01 10:00", f"c{n}") for n in range(4000)]
+    feed.deliver(*first)
+    feed.deliver(first[0], *(hit(-n, "09-18 10:00", f"c{n}") for n in range(1, 1001)))
+    by_heat = heat.current_heat(spark, feed.output).groupBy("heat").count()
+    assert rows_of(by_heat) == [(1.0, 3000), (8.0, 1000)]
+    feed.deliver(hit(4000, "09-20 10:00", "c0"))
+    assert work == [(False, 4000), (False, 1000), (True, 3000)]
 
-    def note_and_count(visits, *keys):
-        plans.append(plan_of(visits))
-        return visit_heat(visits, *keys)
 
-    monkeypatch.setattr(heat, "visit_heat", note_and_count)
+def test_a_very_late_hit_adds_its_client_but_cools_nobody(spark, tmp_path):
     feed = Feed(spark, tmp_path, heat, schemas.PAGE_HITS, heat.stream_heat)
-    feed.deliver(*(hit(n, "09-19 10:00", f"c{n}") for n in range(40)))
-    feed.deliver(hit(40, "09-18 10:00", "c0"), hit(41, "09-19 11:00", "c1"))
-    assert re.search(r"PartitionFilters: \[[^\]]*\(bucket#\d+ = \d+\)", plans[1])
-    assert spark.read.parquet(f"{feed.output}/visits").count() == 41
-    warm = heat.current_heat(spark, feed.output).where("heat > 1")
-    assert rows_of(warm, "client_id") == [("c0",)]
+    feed.deliver(hit(1, "09-18 10:00", "warm"), hit(2, "09-19 10:00", "warm"))
+    feed.deliver(hit(3, "01-01 10:00", "warm"), hit(4, "01-01 10:00", "cold"))
+    found = rows_of(heat.current_heat(spark, feed.output), "client_id", "string(as_of)", "heat")
+    assert found == [("cold", "2013-09-19", 1.0), ("warm", "2013-09-19", 8.0)]
 
 
 def test_heat_follows_late_hits_and_cools_as_the_days_move_on(spark, tmp_path):

@@ -43,7 +43,8 @@ def stream_dictionary(
         )
 
     labelled = hits.where("page IS NOT NULL AND category_id IS NOT NULL")
-    return start(labelled.select("page", "category_id"), handle_batch, output_path, options, [seen])
+    pairs = labelled.select("page", "category_id")
+    return start(pairs, handle_batch, output_path, options, [seen.compact])
 
 
 def streamed_lines(spark: SparkSession, output_path: str) -> DataFrame:

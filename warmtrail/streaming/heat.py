@@ -1,26 +1,28 @@
-"""Every client's heat, kept current as hits arrive and the as-of day moves on."""
+"""Every client's heat, kept current as hits arrive and the as-of day moves on.
+
+Time is cut into *periods* as long as the longest look-back range. Whatever the as-of day, its heat
+then depends only on the days of its own period and of the one before. The stream's state holds a
+client's number of visits on each of those days, in one entry of fixed size per client and period.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from warmtrail.functions.scores import LONGEST_RANGE
-from warmtrail.functions.sql import Sql, literal
-from warmtrail.operators.heat import visit_heat
+from warmtrail.functions.scores import HEAT, RANGES, is_recent
+from warmtrail.functions.sql import Sql, columns, literal
 from warmtrail.operators.hits import VISIT_KEY, visit_hits
-from warmtrail.operators.joins import look_up
 from warmtrail.parameters import ScoreParameters
 from warmtrail.sources.scratch import cached
 from warmtrail.sources.tables import KeyedTable
-from warmtrail.streaming.runner import StreamOptions, start
+from warmtrail.streaming.runner import StreamOptions, first_arrivals, start
 
-_VISITS = "client_id string, cookie string, visit_date date, bucket int"
-_BUCKETS = 16
+_PERIOD_DAYS = 30
+_KEY = ["period", "client_id"]
 _HEAT = (
-    "client_id string, as_of date, day_visits bigint, week_visits bigint, month_visits bigint,"
-    " heat double"
+    "period int, client_id string, last_visit date, daily_visits map<date, bigint>, as_of date,"
+    " day_visits bigint, week_visits bigint, month_visits bigint, heat double"
 )
 
 
@@ -29,70 +31,83 @@ def stream_heat(
 ) -> StreamingQuery:
     """Maintain a heat table as of the latest visit day seen; read it with :func:`current_heat`.
 
-    A batch rewrites the clients that it touched. If it moves the as-of day, it also rewrites the
-    clients that were still warm; those that had cooled down stay as they are. One client's hit can
-    thus change all others, which state per key cannot express, so visits are kept in a table.
-
-    That table holds each visit once, in buckets of clients and sorted by day. Unless the day moves,
-    a batch reads only the buckets of its own clients.
+    A batch rewrites the clients that it brought a new visit, from their state alone, so it costs
+    what it brings. Only a batch that moves the as-of day reads the table, for the clients that were
+    still warm. Visits are counted before they are shuffled by client, so a client may have any
+    number of them.
     """
-    spark, key = hits.sparkSession, ["bucket", *VISIT_KEY]
-    seen = KeyedTable(spark, f"{output_path}/visits", _VISITS, key, partition_by=["bucket"])
-    heat = _heat_table(spark, output_path)
-
-    def handle_batch(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived.distinct()) as distinct:
-            first_day = distinct.selectExpr("min(visit_date)").first()[0]
-            if first_day is None:
-                return
-            may_repeat = f"{_in_buckets_of(distinct)} AND visit_date >= {literal(first_day)}"
-            unseen = distinct.join(seen.history().where(may_repeat), key, "anti")
-            seen.upsert(unseen.sortWithinPartitions("bucket", "visit_date"), batch)
-        visits = seen.history()
-        latest = visits.where(f"batch = {batch}").selectExpr("max(visit_date)").first()[0]
-        if latest is not None and not heat.has_batch(batch):
-            previous_as_of = _as_of(heat)
-            as_of = max(latest, previous_as_of or latest)
-            heat.upsert(_changed_heat(visits, batch, as_of, previous_as_of), batch)
-
-    bucket = f"int(pmod(xxhash64(client_id), {_BUCKETS})) AS bucket"
-    arrivals = visit_hits(hits).selectExpr(*VISIT_KEY, bucket)
-    return start(arrivals, handle_batch, output_path, options, [seen, heat])
+    table = _heat_table(hits.sparkSession, output_path)
+
+    def handle_batch(touched: DataFrame, batch: int) -> None:
+        with cached(touched):
+            # This computes the batch, and so commits its state, also when the batch is repeated.
+            latest = touched.selectExpr("max(last_visit)").first()[0]
+            if latest is not None and not table.has_batch(batch):
+                table.upsert(_changed_heat(table, touched, latest), batch)
+
+    visits = first_arrivals(visit_hits(hits).select(*VISIT_KEY), VISIT_KEY)
+    return start(_daily_visits(visits), handle_batch, output_path, options, [table.compact])
 
 
 def current_heat(spark: SparkSession, output_path: str) -> DataFrame:
     """Every client's visit counts and heat, all as of the latest day."""
     table = _heat_table(spark, output_path)
-    return table.read().withColumn("as_of", F.lit(_as_of(table)).cast("date"))
+    as_of = literal(_as_of(table) or date.min)
+    warm = table.read().where(f"period = {_period(as_of)}").select("client_id", *RANGES, "heat")
+    known = table.history().select("client_id").distinct()
+    return known.join(warm, "client_id", "left").selectExpr(
+        "client_id",
+        f"{as_of} AS as_of",
+        *(f"coalesce({count}, 0) AS {count}" for count in RANGES),
+        "coalesce(heat, 1) AS heat",
+    )
 
 
 def _heat_table(spark: SparkSession, output_path: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_path}/heat", _HEAT, ["client_id"])
+    return KeyedTable(spark, f"{output_path}/heat", _HEAT, _KEY, partition_by=["period"])
 
 
-def _as_of(heat: KeyedTable) -> date | None:
+def _as_of(table: KeyedTable) -> date | None:
     """The as-of day of the last batch. Every batch that is written has a row."""
-    row = heat.history().where(f"batch = {heat.next_batch() - 1}").first()
+    row = table.history().where(f"batch = {table.next_batch() - 1}").select("as_of").first()
     return row.as_of if row else None
 
 
-def _in_buckets_of(visits: DataFrame) -> Sql:
-    buckets = sorted(bucket for (bucket,) in visits.select("bucket").distinct().collect())
-    return f"bucket IN ({', '.join(map(str, buckets))})"
-
-
-def _changed_heat(
-    visits: DataFrame, batch: int, as_of: date, previous_as_of: date | None
-) -> DataFrame:
-    """The heat of the clients that ``batch`` may have changed."""
-    visits = visits.selectExpr("*", *ScoreParameters(as_of).as_columns())
-    relevant = arrived = visits.where(f"batch = {batch}")
-    if previous_as_of is not None:
-        was_in_range = f"visit_date > {literal(previous_as_of)} - {LONGEST_RANGE}"
-        earlier = visits.where(f"batch < {batch} AND {was_in_range}")
-        if as_of == previous_as_of:
-            touched = arrived.select("client_id").distinct()
-            nearby = earlier.where(_in_buckets_of(arrived))
-            earlier = look_up(nearby, touched, ["client_id"], "semi")
-        relevant = arrived.unionByName(earlier).drop("batch").distinct()
-    return visit_heat(relevant, "client_id", "as_of")
+def _period(day: Sql) -> Sql:
+    return f"int(floor(unix_date({day}) / {_PERIOD_DAYS}))"
+
+
+def _daily_visits(visits: DataFrame) -> DataFrame:
+    """Per period and client: the ``daily_visits`` that can count, and the ``last_visit``."""
+    own, first_day = _period("visit_date"), f"(period - 1) * {_PERIOD_DAYS}"
+    counts = ", ".join(f"count_if(day = {day})" for day in range(2 * _PERIOD_DAYS))
+    days = f"transform(counts, (count, day) -> date_from_unix_date({first_day} + day))"
+    by_day = f"map_filter(map_from_arrays({days}, counts), (day, count) -> count > 0)"
+    return (
+        visits.selectExpr("*", f"explode(array({own}, {own} + 1)) AS period")
+        .selectExpr("*", f"unix_date(visit_date) - {first_day} AS day")
+        .groupBy(*_KEY)
+        .agg(*columns("max(visit_date) AS last_visit", f"array({counts}) AS counts"))
+        .selectExpr(*_KEY, "last_visit", f"{by_day} AS daily_visits")
+    )
+
+
+def _changed_heat(table: KeyedTable, touched: DataFrame, latest: date) -> DataFrame:
+    """The rows that a batch changes, given the ``latest`` visit day among those it touched."""
+    previous = _as_of(table) or latest
+    if latest <= previous:
+        return _with_heat(touched, previous)
+    was_warm = f"last_visit > {literal(previous)} - {_PERIOD_DAYS}"
+    cooling = table.read().where(f"period = {_period(literal(latest))} AND {was_warm}")
+    others = cooling.select(*touched.columns).join(touched, _KEY, "anti")
+    return _with_heat(touched.unionByName(others), latest)
+
+
+def _with_heat(rows: DataFrame, as_of: date) -> DataFrame:
+    def count(days: Sql) -> Sql:
+        in_range = f"map_filter(daily_visits, (visit_date, count) -> {is_recent(days)})"
+        return f"aggregate(map_values({in_range}), 0L, (total, count) -> total + count)"
+
+    counts = (f"{count(days)} AS {name}" for name, days in RANGES.items())
+    dated = rows.selectExpr("*", *ScoreParameters(as_of).as_columns())
+    return dated.selectExpr(*rows.columns, "as_of", *counts).selectExpr("*", f"{HEAT} AS heat")

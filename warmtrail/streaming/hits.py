@@ -69,7 +69,7 @@ def stream_visits(
         )
     )
     table = live_visits(hits.sparkSession, output_path)
-    return start(visits, partial(upsert_batch, table), output_path, options, [table])
+    return start(visits, partial(upsert_batch, table), output_path, options, [table.compact])
 
 
 def live_traffic(spark: SparkSession, output_path: str) -> KeyedTable:
@@ -99,7 +99,8 @@ def stream_traffic(
     timed = hits.selectExpr(
         "hit_id", "date(hit_time) AS hit_date", "hour(hit_time) AS hit_hour", "page", "is_verified"
     )
-    return start(first_arrivals(timed, ["hit_id"]), handle_batch, output_path, options, [table])
+    arrivals = first_arrivals(timed, ["hit_id"])
+    return start(arrivals, handle_batch, output_path, options, [table.compact])
 
 
 def _raised_counts(per_page: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ class StreamOptions:
             works off what has arrived and stops.
         state_partitions: Over how many partitions state is spread; fixed at the first start.
             The default is the session's number of shuffle partitions.
-        compact_every: After so many batches the stream compacts its tables, which bounds the
-            number of folders that a later batch or a reader has to merge.
+        compact_every: After so many batches the stream compacts its tables or store, which bounds
+            the number of folders that a later batch or a reader has to merge.
     """
 
     interval: str | None = None
@@ -102,19 +102,19 @@ def start(
     handle_batch: Callable[[DataFrame, int], None],
     output_path: str,
     options: StreamOptions | None = None,
-    tables: Sequence[KeyedTable] = (),
+    compactions: Sequence[Callable[[], None]] = (),
 ) -> StreamingQuery:
     """Start or resume a stream that hands each batch of changed rows to ``handle_batch``.
 
-    ``tables`` are those that it upserts; they are compacted as the options say.
+    ``compactions`` tidy up what it writes to, and are called as often as the options say.
     """
     options = options or StreamOptions()
 
     def handle_and_compact(rows: DataFrame, batch: int) -> None:
         handle_batch(rows, batch)
         if (batch + 1) % options.compact_every == 0:
-            for table in tables:
-                table.compact()
+            for compact in compactions:
+                compact()
 
     settings = dict(_STATE_SETTINGS)
     if options.state_partitions:

@@ -1,17 +1,23 @@
 """Streams into and out of the client store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from warmtrail import schemas
+from warmtrail.functions.sql import is_one_of
 from warmtrail.operators.clients import check_records, records_to_cells, stored_clients
 from warmtrail.operators.scoring import score_clients
 from warmtrail.parameters import ScoreParameters
+from warmtrail.plans.compaction import compact_recent_writes
 from warmtrail.plans.output import QUARANTINE
 from warmtrail.plans.rescoring import score_table
+from warmtrail.sources import files
 from warmtrail.sources.scratch import cached, checkpoint
-from warmtrail.sources.store import upsert_cells
+from warmtrail.sources.store import COMPACTION_OF_ROW, StoreParts, upsert_cells
 from warmtrail.sources.tables import KeyedTable, batch_path, publish_once
-from warmtrail.streaming.runner import StreamOptions, start, upsert_batch
+from warmtrail.streaming.runner import StreamOptions, read_stream, start, upsert_batch
 
 
 def stream_records(
@@ -21,6 +27,8 @@ def stream_records(
 
     A batch's quarantine is published last and marks it as done. If the stream stops before that,
     the cells are written again, which changes nothing that a reader of the store sees.
+
+    As often as the options say, the stream merges the small writes that it has left in the store.
     """
 
     def handle_batch(checked: DataFrame, batch: int) -> None:
@@ -30,7 +38,27 @@ def stream_records(
 
         publish_once(checked.sparkSession, batch_path(f"{output_path}/{QUARANTINE}", batch), write)
 
-    return start(check_records(records), handle_batch, output_path, options)
+    compact = partial(compact_recent_writes, records.sparkSession, store_path)
+    return start(check_records(records), handle_batch, output_path, options, [compact])
+
+
+def follow_store(
+    spark: SparkSession, store_path: str, output_path: str, files_per_batch: int
+) -> DataFrame:
+    """A store's cells as a stream, for the job whose progress is kept under ``output_path``.
+
+    It begins with all that the store holds when the job first starts. Later compactions bring
+    nothing new, so their files are skipped, and only upserts follow.
+    """
+    first_start, compactions = f"{output_path}/start", StoreParts.of(spark, store_path).compactions
+
+    def note(folder: str) -> None:
+        files.write_json(spark, f"{folder}/compactions.json", compactions)
+
+    cells = read_stream(spark, store_path, schemas.CELLS, files_per_batch)
+    publish_once(spark, first_start, note)
+    noted = files.read_json(spark, f"{first_start}/compactions.json")
+    return cells.where(is_one_of(COMPACTION_OF_ROW, ["", *noted]))
 
 
 def live_scores(spark: SparkSession, output_path: str) -> KeyedTable:
@@ -58,4 +86,4 @@ def stream_scores(
         with cached(touched):
             upsert_batch(table, score_clients(touched, dictionary, parameters), batch)
 
-    return start(stored_clients(cells), handle_batch, output_path, options, [table])
+    return start(stored_clients(cells), handle_batch, output_path, options, [table.compact])
