@@ -3,12 +3,16 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import add_file, client, frame, hit, record, rows_of
 from warmtrail import schemas
 from warmtrail.errors import VerificationError
 from warmtrail.operators import erasure
+from warmtrail.plans import erasure as erasure_job
+from warmtrail.plans.compaction import compact_store
 from warmtrail.plans.erasure import erase_clients
+from warmtrail.sources import scratch
 from warmtrail.sources.text import read_ordered_lines
 
 KEPT_CELLS = client("A") * 2 + client("a ")
@@ -60,6 +64,26 @@ def test_only_the_clients_rows_go_and_a_second_erasure_finds_none(spark, erase,
         assert again.report[name] == {"read": kept, "removed": 0, "kept": kept}
 
 
+def test_the_log_is_read_four_times_and_no_id_stays_in_scratch_space(
+    spark, erase, tmp_path, monkeypatch
+):
+    rows_read, read_checked = spark.sparkContext.accumulator(0), erasure_job.read_checked
+    note_row = F.udf(lambda _: rows_read.add(1) or True, "boolean").asNondeterministic()
+
+    def read_and_count(spark, path, schema):
+        table = read_checked(spark, path, schema)
+        return table.where(note_row("hit_id")) if schema == schemas.PAGE_HITS else table
+
+    compact_store(spark, str(tmp_path / "store_cells.parquet"), str(tmp_path / "compaction"))
+    monkeypatch.setattr(erasure_job, "read_checked", read_and_count)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path / "scratch"))
+    monkeypatch.delattr(type(spark.range(0)), "checkpoint")
+    output = erase(tmp_path, "out")
+    assert rows_read.value == 4 * len(KEPT_HITS + ERASED_HITS)
+    assert list((tmp_path / "scratch").iterdir()) == []
+    assert output.report["store_cells"] == {"read": 10, "removed": 4, "kept": 6}
+
+
 @pytest.mark.parametrize(
     "spoil",
     [

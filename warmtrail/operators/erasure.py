@@ -61,9 +61,9 @@ def claim_anonymous_hits(clients: DataFrame, hits: DataFrame) -> Claim:
     """
     own = look_up(hits.select("client_id", "cookie"), clients, ["client_id"], "semi")
     cookies = as_table(own.where("cookie != ''").select("cookie").distinct(), "erased-cookies")
-    traced = hits.select("hit_id", "client_id", "cookie", "hit_time")
-    attributed = attribute_anonymous_hits(look_up(traced, cookies, ["cookie"], "semi"))
-    owners = look_up(attributed, clients, ["client_id"], "semi")
+    timed = hits.select("hit_id", "client_id", "cookie", "hit_time")
+    traced = as_table(look_up(timed, cookies, ["cookie"], "semi"), "traced-hits")
+    owners = look_up(attribute_anonymous_hits(traced), clients, ["client_id"], "semi")
     return _claim("hit_id", as_table(owners.selectExpr("hit_id AS _claimed", "client_id"), "claim"))
 
 
@@ -87,45 +87,58 @@ def claim_lines(clients: DataFrame, lines: DataFrame) -> Claim:
 
 def unclaimed_rows(rows: DataFrame, claims: Sequence[Claim]) -> DataFrame:
     """The rows that belong to none of the clients, with their nulls and repeats."""
-    return _marked(rows, claims).where("NOT _is_erased").select(*map(identifier, rows.columns))
+    kept = _marked(rows, claims).where(_is_unclaimed(claims))
+    return kept.select(*map(identifier, rows.columns))
 
 
-def claimed_counts(rows: DataFrame, claims: Sequence[Claim]) -> DataFrame:
-    """``client_id, removed_rows``, which add up to each client's number of rows."""
-
-    def count(claim: Claim) -> DataFrame:
-        keys = rows.selectExpr(f"{claim.key} AS _claimed")
-        claimed = look_up(keys, claim.values, ["_claimed"], "semi", claim.value_bytes)
-        counts = claimed.groupBy("_claimed").agg(*columns("count(*) AS removed_rows"))
-        return counts.join(claim.owners, "_claimed").select("client_id", "removed_rows")
-
-    return reduce(DataFrame.unionByName, map(count, claims))
-
-
-def digest(rows: DataFrame, claims: Sequence[Claim]) -> Digest:
-    """Sum up a table in one pass, so that a copy can be held against it without a shuffle."""
+def tally(rows: DataFrame, claims: Sequence[Claim]) -> DataFrame:
+    """Sum up a table in one pass: a count per claimed value, and a checksum of all other rows."""
     # xxhash64 passes over nulls, so their places are hashed as well.
     content = ", ".join(f"{name}, isnull({name})" for name in map(identifier, rows.columns))
-    figures = _marked(rows, claims).selectExpr(
-        "count_if(_is_erased)",
-        "count_if(NOT _is_erased)",
-        f"sum(CAST(xxhash64({content}) AS decimal(28, 0))) FILTER (WHERE NOT _is_erased)",
+    checksum = f"sum(CAST(xxhash64({content}) AS decimal(28, 0))) AS checksum"
+    groups = _marked(rows, claims).groupBy(*_marks(claims))
+    return groups.agg(*columns("count(*) AS row_count", checksum))
+
+
+def digest(tallied: DataFrame, claims: Sequence[Claim]) -> Digest:
+    """A :func:`tally` in three numbers, by which a copy can be held against its table."""
+    is_unclaimed = _is_unclaimed(claims)
+    figures = tallied.selectExpr(
+        f"sum(row_count) FILTER (WHERE NOT {is_unclaimed})",
+        f"sum(row_count) FILTER (WHERE {is_unclaimed})",
+        f"sum(checksum) FILTER (WHERE {is_unclaimed})",
     )
     return Digest(*(int(figure or 0) for figure in figures.first()))
 
 
+def claimed_counts(tallied: DataFrame, claims: Sequence[Claim]) -> DataFrame:
+    """``client_id, removed_rows`` from a :func:`tally`, which add up to each client's rows."""
+
+    def count(claim: Claim, mark: str) -> DataFrame:
+        claimed = tallied.selectExpr(f"{mark} AS _claimed", "row_count AS removed_rows")
+        return claimed.join(claim.owners, "_claimed").select("client_id", "removed_rows")
+
+    return reduce(DataFrame.unionByName, map(count, claims, _marks(claims)))
+
+
 def _claim(key: Sql, owners: DataFrame) -> Claim:
     values = owners.select("_claimed").distinct().selectExpr("*", "true AS _is_claimed")
     return Claim(key, owners, values, measure_bytes(values))
 
 
+def _marks(claims: Sequence[Claim]) -> list[str]:
+    return [f"_claim_{number}" for number in range(len(claims))]
+
+
+def _is_unclaimed(claims: Sequence[Claim]) -> Sql:
+    return f"({' AND '.join(f'{mark} IS NULL' for mark in _marks(claims))})"
+
+
 def _marked(rows: DataFrame, claims: Sequence[Claim]) -> DataFrame:
-    """Add ``_is_erased``: whether any of the claims covers a row."""
-    marked = rows.selectExpr("*", "false AS _is_erased")
-    for claim in claims:
-        keyed = marked.selectExpr("*", f"{claim.key} AS _claimed")
-        marked = look_up(keyed, claim.values, ["_claimed"], "left", claim.value_bytes).selectExpr(
-            "* EXCEPT (_claimed, _is_claimed, _is_erased)",
-            "_is_erased OR _is_claimed IS NOT NULL AS _is_erased",
+    """Add a mark per claim: the value by which it covers the row, or null."""
+    for claim, mark in zip(claims, _marks(claims)):
+        keyed = rows.selectExpr("*", f"{claim.key} AS _claimed")
+        rows = look_up(keyed, claim.values, ["_claimed"], "left", claim.value_bytes).selectExpr(
+            "* EXCEPT (_claimed, _is_claimed)", f"IF(_is_claimed, _claimed, NULL) AS {mark}"
         )
-    return marked
+    return rows

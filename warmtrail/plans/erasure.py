@@ -12,14 +12,14 @@ from warmtrail.operators.erasure import Claim
 from warmtrail.plans.output import JobOutput, new_output
 from warmtrail.sources import files
 from warmtrail.sources.dataset import Dataset
-from warmtrail.sources.scratch import as_table
+from warmtrail.sources.scratch import as_table, own_scratch
+from warmtrail.sources.store import read_checked_store
 from warmtrail.sources.tables import read_checked
 from warmtrail.sources.text import read_lines, read_ordered_lines, write_lines
 
 SCORE_LINES = "score_archive"
 
 _TABLES = {
-    "store_cells": schemas.CELLS,
     "page_hits": schemas.PAGE_HITS,
     "client_records": schemas.CLIENT_RECORDS,
     "partner_rows": schemas.PARTNER_ROWS,
@@ -36,7 +36,8 @@ def erase_clients(clients: DataFrame, data_path: str, output_path: str) -> JobOu
     Writes each table as ``<name>.parquet`` with all its columns, and the score lines in their order
     as the text folder ``score_archive``. The output can be the ``data_path`` of a later erasure.
     ``receipts`` has the ``removed_rows`` per client and table, and the report has the rows read,
-    removed and kept. The inputs are left as they are: retiring them is up to the caller.
+    removed and kept. The inputs are left as they are: retiring them is up to the caller. The job's
+    own lists of ids, cookies and hits are removed from scratch space, also if it fails.
 
     Raises:
         VerificationError: A copy, as read back, is not just the other rows. Nothing is published.
@@ -45,19 +46,21 @@ def erase_clients(clients: DataFrame, data_path: str, output_path: str) -> JobOu
     spark = clients.sparkSession
     data = Dataset(spark, data_path)
     tables = {
-        name: read_checked(spark, data.path(name), schema, nested=schema == schemas.CELLS)
-        for name, schema in _TABLES.items()
+        "store_cells": read_checked_store(spark, data.store_path),
+        **{name: read_checked(spark, data.path(name), schema) for name, schema in _TABLES.items()},
+        SCORE_LINES: _score_lines(data),
     }
-    tables[SCORE_LINES] = _score_lines(data)
     files.require_outside(spark, output_path, *map(data.path, tables), f"{data_path}/{SCORE_LINES}")
-    with new_output(spark, output_path) as output:
+    with new_output(spark, output_path) as output, own_scratch(spark):
         listed = clients.select("client_id").where("client_id IS NOT NULL").distinct()
         listed = as_table(listed, "erased-clients")
-        claims = _claims(listed, tables)
+        claims, counts = _claims(listed, tables), {}
         for name, rows in tables.items():
             copy = _write_copy(output, name, erasure.unclaimed_rows(rows, claims[name]))
-            output.report[name] = _verify(name, rows, copy, claims[name])
-        output.write_table("receipts", _receipts(listed, tables, claims))
+            tallied = as_table(erasure.tally(rows.to(copy.schema), claims[name]), "tally")
+            output.report[name] = _verify(name, tallied, copy, claims[name])
+            counts[name] = erasure.claimed_counts(tallied, claims[name])
+        output.write_table("receipts", _receipts(listed, counts))
         output.report["erased_clients"] = listed.count()
     return output
 
@@ -86,21 +89,20 @@ def _write_copy(output: JobOutput, name: str, kept: DataFrame) -> DataFrame:
     return read_lines(output.spark, output.folder(name))
 
 
-def _verify(name: str, rows: DataFrame, copy: DataFrame, claims: Sequence[Claim]) -> dict[str, int]:
-    before = erasure.digest(rows.to(copy.schema), claims)
-    after = erasure.digest(copy, claims)
+def _verify(
+    name: str, tallied: DataFrame, copy: DataFrame, claims: Sequence[Claim]
+) -> dict[str, int]:
+    before = erasure.digest(tallied, claims)
+    after = erasure.digest(erasure.tally(copy, claims), claims)
     if after != before._replace(claimed=0):
         raise VerificationError(f"the copy of {name} has {after}, but the input has {before}")
     return {"read": before.claimed + before.others, "removed": before.claimed, "kept": after.others}
 
 
-def _receipts(
-    clients: DataFrame, tables: Mapping[str, DataFrame], claims: Mapping[str, Sequence[Claim]]
-) -> DataFrame:
-    each_table = f"explode(array({', '.join(map(literal, tables))})) AS table_name"
+def _receipts(clients: DataFrame, counts: Mapping[str, DataFrame]) -> DataFrame:
+    each_table = f"explode(array({', '.join(map(literal, counts))})) AS table_name"
     entries = clients.selectExpr("client_id", each_table, "0L AS removed_rows")
-    for name, rows in tables.items():
-        counts = erasure.claimed_counts(rows, claims[name])
-        entries = entries.unionByName(counts.selectExpr("*", f"{literal(name)} AS table_name"))
+    for name, removed in counts.items():
+        entries = entries.unionByName(removed.selectExpr("*", f"{literal(name)} AS table_name"))
     total = "sum(removed_rows) AS removed_rows"
     return entries.groupBy("client_id", "table_name").agg(*columns(total))
