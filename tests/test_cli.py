@@ -29,6 +29,7 @@ def run(spark, tmp_path, capsys, awkward_dir):
         "hits": add_file(tmp_path / "hits", [hit(1, "09-18 10:00")], schemas.PAGE_HITS),
         "records": add_file(tmp_path / "records", [record(1, "d")], schemas.CLIENT_RECORDS),
         "clients": add_file(tmp_path / "clients", [("a;b",)], "client_id string"),
+        "requests": add_file(tmp_path / "requests", [("c",), ("absent",)], "client_id string"),
         "partner-rows": add_file(tmp_path / "partner", [(1, "p", "")], schemas.PARTNER_ROWS),
         "advertisers": add_file(tmp_path / "advertisers", [advertiser], schemas.ADVERTISERS),
     }
@@ -57,6 +58,11 @@ def run(spark, tmp_path, capsys, awkward_dir):
         ("build-dictionary @store", "lines_written", 1),
         ("refresh-dictionary @store @dictionary", "lines_written", 1),
         ("snapshot @store", "cells", 3),
+        ("snapshot @store --buckets 2", "cells", 3),
+        ("compact @store", "cell_versions", 3),
+        ("arrange @store --buckets 2", "buckets", 2),
+        ("fetch @requests @store", "unanswered_requests", 1),
+        ("recover @store", "damaged_visits", 0),
         ("import-clients @store --strict", "imported_clients", 1),
         ("write-clients @records @store", "cells_written", 3),
         ("repair @store", "changed_histories", 0),

@@ -17,7 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 from warmtrail import queries, schemas
 from warmtrail.operators.dictionary import load_dictionary
 from warmtrail.parameters import DEFAULT_SIZES, ScoreParameters
-from warmtrail.plans import dictionary, erasure, hits, nightly, rescoring, scoring, store
+from warmtrail.plans import (
+    compaction,
+    dictionary,
+    erasure,
+    hits,
+    nightly,
+    rescoring,
+    scoring,
+    store,
+    versions,
+)
 from warmtrail.plans.output import new_output
 from warmtrail.session import build_session
 from warmtrail.sources.tables import read_table
@@ -26,7 +36,7 @@ from warmtrail.streaming.dictionary import stream_dictionary
 from warmtrail.streaming.heat import stream_heat
 from warmtrail.streaming.hits import stream_traffic, stream_visits
 from warmtrail.streaming.runner import StreamOptions, read_stream
-from warmtrail.streaming.store import stream_records, stream_scores
+from warmtrail.streaming.store import follow_store, stream_records, stream_scores
 
 Report = dict[str, Any]
 Handler = Callable[[SparkSession, Namespace], Report]
@@ -40,6 +50,7 @@ _PATHS = {
     "partner-rows": "a Parquet table of the partner's histories",
     "hits": "a Parquet table of page hits",
     "clients": "a Parquet table with the client_id of each client to erase",
+    "requests": "a Parquet table with a client_id and, optionally, a version to look before",
     "lines": "a folder of score files",
     "score-table": "the keyed table of scores to keep current",
     "data": "a folder that holds the tables as <name>.parquet",
@@ -55,6 +66,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "as-of": {**_DAY, "help": "the scoring date"},
     "before": {**_DAY, "help": "the first day to keep"},
     "strict": {"action": "store_true", "help": "fail on a bad record instead of quarantining it"},
+    "buckets": {"type": int, "metavar": "N", "help": "over how many buckets to spread the clients"},
     "interval": {"help": "keep running and poll this often, such as '1 minute'"},
     "files-per-batch": {"type": int, "default": 1000, "metavar": "N", "help": "(1000)"},
     "name": {"required": True, "help": "the query to run; see the README"},
@@ -184,10 +196,35 @@ def _refresh_dictionary(spark: SparkSession, args: Namespace) -> Report:
     ).report
 
 
-@_command("snapshot", "store", "output")
+@_command("snapshot", "store", "output", "buckets")
 def _snapshot(spark: SparkSession, args: Namespace) -> Report:
     """Save the current version of every cell."""
-    return store.snapshot_store(spark, args.store, args.output).report
+    return store.snapshot_store(spark, args.store, args.output, args.buckets).report
+
+
+@_command("compact", "store", "output", "buckets")
+def _compact(spark: SparkSession, args: Namespace) -> Report:
+    """Merge all writes of the store where it lies, keeping every version."""
+    return compaction.compact_store(spark, args.store, args.output, args.buckets).report
+
+
+@_command("arrange", "store", "output", "buckets")
+def _arrange(spark: SparkSession, args: Namespace) -> Report:
+    """Copy the store with every version, each client's cells together."""
+    parts = compaction.arrange_store(spark, args.store, args.output, args.buckets)
+    return compaction.compaction_figures(parts)
+
+
+@_command("fetch", "requests", "store", "output")
+def _fetch(spark: SparkSession, args: Namespace) -> Report:
+    """Fetch the requested clients' cells, as they are now or as they were at given times."""
+    return versions.fetch_clients(spark.read.parquet(args.requests), args.store, args.output).report
+
+
+@_command("recover", "store", "output")
+def _recover(spark: SparkSession, args: Namespace) -> Report:
+    """Save the visits that only older versions of the histories still hold."""
+    return versions.recover_visits(spark, args.store, args.output).report
 
 
 @_command("import-clients", "store", "output", "strict")
@@ -238,7 +275,7 @@ def _stream_records(spark: SparkSession, args: Namespace) -> Report:
 @_command("stream-scores", "store", "dictionary", *_STREAM, *_SCORE)
 def _stream_scores(spark: SparkSession, args: Namespace) -> Report:
     """Keep a score table current as the store is written to."""
-    cells = read_stream(spark, args.store, schemas.CELLS, args.files_per_batch)
+    cells = follow_store(spark, args.store, args.output, args.files_per_batch)
     entries, options = _entries(spark, args), StreamOptions(args.interval)
     return _await(stream_scores(cells, entries, _parameters(args), args.output, options))
 
