@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 UNHURRIED = settings(deadline=None, database=None, max_examples=300)
 
 # Names that the operators use for columns of their own.
-CLASHING = """bytes copies digest document fingerprint host kept path place rank repeat row_key size
-    spans text_key tokens verdict winner""".split()
+CLASHING = """bytes cluster copies count digest distance document entry fingerprint host id kept
+    length path place rank repeat repeats root row_key set_id size spans text_key tokens verdict
+    whitened winner""".split()
 
 
 def prose(seed: object, word_count: int) -> str:
@@ -42,10 +43,35 @@ ODD_ROWS = [
     (9007, prose("very long", 60_000)),
 ]
 
+# Most vectors of the tests that use these have three entries.
+ODD_VECTORS = [
+    (9001, None),
+    (9002, []),
+    (9003, [0.5, None, 0.5]),
+    (9004, [0.5, float("nan"), 0.5]),
+    (9005, [0.5, 0.5, float("-inf")]),
+    (9006, [0.5] * 5000),
+    (None, [0.25, -0.5, 2.0]),
+    (None, [-0.25, -0.5, 2.0]),
+    (9007, [1.0, 0.0, -1.0]),
+    (9007, [1.0, 0.0, -1.0]),
+    (9007, [-(2**-20), 0.0, 3.0]),
+    (-(2**63), [0.0, -0.0, 0.125]),
+]
+
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *more: str) -> DataFrame:
     """``doc_id, text`` and further text columns, beside columns with awkward names."""
     fields = {"doc_id": pa.int64()} | dict.fromkeys(("text", *more), pa.string())
+    return _awkward_table(spark, rows, fields)
+
+
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """``vec_id, embedding``, beside columns with awkward names."""
+    return _awkward_table(spark, rows, {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
+
+
+def _awkward_table(spark: SparkSession, rows: Iterable[tuple], fields: dict) -> DataFrame:
     table = pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], pa.schema(fields))
     extras = (f"'{name}' AS {name}" for name in CLASHING)
     spread = spark.createDataFrame(table).repartition(3)
