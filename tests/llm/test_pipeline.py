@@ -22,13 +22,16 @@ QUERIES = [
     queries.quality_verdicts,
     queries.personal_data,
     queries.document_languages,
+    queries.embedding_clusters,
+    queries.whitened_embeddings,
+    queries.similar_documents,
     corpus_pipeline.run,
 ]
 
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
-    for name in ("documents.parquet", "labels.parquet", "pages.parquet"):
+    for name in ("documents.parquet", "labels.parquet", "pages.parquet", "embeddings.parquet"):
         pq.write_table(pq.read_schema(f"{sample_dir}/{name}").empty_table(), tmp_path / name)
     assert query(spark, str(tmp_path)).collect() == []
 

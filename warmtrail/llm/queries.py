@@ -1,14 +1,19 @@
 """Each corpus operator with its production settings, over a folder of tables.
 
-The folder holds ``documents``, ``labels`` and ``pages``. Results carry counts and digests in place
-of texts; the operators themselves return the texts, spans and token ids.
+The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings``. Results carry counts and
+digests in place of texts; the operators themselves return the texts, spans, token ids and models.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from warmtrail.functions.sql import Sql, literal
 from warmtrail.llm import settings
+from warmtrail.llm.clustering import cluster_embeddings
 from warmtrail.llm.exact_dedup import exact_duplicates
+from warmtrail.llm.jaccard import jaccard_components
 from warmtrail.llm.language import identify_languages, train_identifier
 from warmtrail.llm.mixing import plan_mix
 from warmtrail.llm.packing import pack_documents, packed_pieces
@@ -18,6 +23,8 @@ from warmtrail.llm.simhash import near_duplicates
 from warmtrail.llm.substring_dedup import remove_repeats
 from warmtrail.llm.toxicity import score_toxicity
 from warmtrail.llm.url_filter import judge_urls
+from warmtrail.llm.vectors import quantised
+from warmtrail.llm.whitening import fit_whitening, identity_error, whiten
 
 # A document without an id is neither held out nor learnt from.
 _IS_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -128,3 +135,64 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(documents, model).selectExpr(
         "doc_id", f"coalesce({_IS_HELD_OUT}, false) AS held_out", "lang_pred", "score"
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of documents that share nine tenths of their word triples."""
+    documents = settings.read(spark, data_dir, "documents")
+    return jaccard_components(documents, settings.SHINGLE_WORDS, settings.JACCARD_THRESHOLD)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster and squared distance. An inertia beyond 64 bits is null."""
+    members, clusters = cluster_embeddings(
+        quantised(settings.read(spark, data_dir, "embeddings"), settings.EMBEDDING_SCALE),
+        settings.EMBEDDING_DIMENSIONS,
+        settings.CLUSTER_COUNT,
+        settings.CLUSTER_ROUNDS,
+        settings.CLUSTER_SEED,
+    )
+    total = clusters.selectExpr("coalesce(sum(inertia), 0)").first()[0]
+    figures = clusters.selectExpr(
+        "cluster",
+        "try_cast(inertia AS bigint) AS cluster_inertia",
+        f"try_cast({int(total)} AS bigint) AS inertia",
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    described = members.join(F.broadcast(figures), "cluster")
+    return described.select(*members.columns, *figures.columns[1:])
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinates, one row per component, with checks of the fit.
+
+    ``deviation`` is the squared distance from the mean times ``n`` squared; it is null beyond 64
+    bits. A component without variance explains 0, and its coordinate is null.
+    """
+
+    def array(values: Iterable[float], kind: str) -> Sql:
+        return f"try_cast(array({', '.join(map(literal, values))}) AS array<{kind}>)"
+
+    embeddings = settings.read(spark, data_dir, "embeddings")
+    vectors = quantised(embeddings, settings.EMBEDDING_SCALE, settings.WHITENING_OFFSET)
+    model = fit_whitening(vectors, settings.WHITENED_COMPONENTS)
+    whitened, count = whiten(vectors, model), model.centre.count
+    deviation = f"""aggregate(
+        zip_with(embedding, {array(model.centre.sums, "bigint")},
+            (entry, total) -> try_subtract(try_multiply({count}L, entry), total)),
+        0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"""
+    each_component = f"explode(sequence(1, {settings.WHITENED_COMPONENTS})) AS component"
+    return (
+        whitened.selectExpr("vec_id", "whitened", f"{deviation} AS deviation")
+        .selectExpr("*", each_component)
+        .where(f"component <= {model.dimensions}")
+        .selectExpr(
+            "vec_id",
+            "component",
+            f"{count}L AS n",
+            "deviation",
+            "get(whitened, component - 1) AS whitened",
+            f"coalesce(get({array(model.explained, 'double')}, component - 1), 0) AS explained",
+            f"{literal(identity_error(whitened, model))} AS identity_error",
+        )
+    )

@@ -14,6 +14,17 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 REPEAT_BYTES = 400
 
+JACCARD_THRESHOLD = 0.9
+
+# Embeddings become integers in steps of one part in `EMBEDDING_SCALE`.
+EMBEDDING_SCALE = 1024
+EMBEDDING_DIMENSIONS = 64
+CLUSTER_COUNT = 8
+CLUSTER_ROUNDS = 10
+CLUSTER_SEED = 3
+WHITENING_OFFSET = 100_000
+WHITENED_COMPONENTS = 8
+
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SCALE = 1.5
 MAX_COPIES = 2
