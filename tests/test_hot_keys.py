@@ -11,9 +11,12 @@ from tests.builders import frame, plan_of, rows_of
 from warmtrail import schemas
 from warmtrail.operators.joins import (
     BROADCAST_LIMIT_SETTING,
+    FEW_KEYS_SETTING,
+    join_few,
     join_one,
     look_up,
     measure_bytes,
+    narrowed,
     repeated_look_up,
 )
 from warmtrail.operators.ordering import adjacent_pairs, top_per_group, with_place
@@ -57,6 +60,17 @@ def test_what_is_hot_follows_from_the_rows_per_partition(spark, partitions, port
     assert sorted((count for _, count in found), reverse=True) == portions
 
 
+@pytest.mark.parametrize("few, broadcast", [("9999", "9999"), ("0", "9999"), ("0", "0")])
+def test_partners_are_found_by_a_filter_a_broadcast_or_a_shuffle(spark, table, few, broadcast):
+    facts = table.withColumn("key", F.expr("binary(key)"))
+    partners = frame(spark, [(b"hot", 1), (b"7", 2), (b"it's", 3)], "key binary, partner int")
+    with session_settings(spark, {FEW_KEYS_SETTING: few, BROADCAST_LIMIT_SETTING: broadcast}):
+        left, joined = narrowed(facts, partners.select("key")), join_few(facts, partners, ["key"])
+    assert rows_of(joined) == rows_of(facts.join(partners, "key", "left"))
+    expected = facts if broadcast == "0" else facts.join(partners, "key", "semi")
+    assert rows_of(left) == rows_of(expected)
+
+
 def test_places_run_through_all_partitions(spark, rows, table):
     with session_settings(spark, MANY_PARTITIONS):
         placed, count = with_place(table, "key", F.desc("step"))

@@ -17,11 +17,13 @@ Sql = str
 _UNSAFE_IN_LITERAL = re.compile(r"[\x00-\x1f'\\$]")
 
 
-def literal(value: str | int | float | date) -> Sql:
+def literal(value: str | bytes | int | float | date) -> Sql:
     """A constant of the same type and value, whatever characters it holds."""
     if isinstance(value, str):
         escaped = _UNSAFE_IN_LITERAL.sub(lambda match: f"\\u{ord(match[0]):04x}", value)
         return f"'{escaped}'"
+    if isinstance(value, bytes):
+        return f"X'{value.hex()}'"
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, float):
@@ -45,7 +47,7 @@ def contains_any(text: Sql, characters: Iterable[str]) -> Sql:
     return "(" + " OR ".join(f"contains({text}, {literal(each)})" for each in characters) + ")"
 
 
-def is_one_of(value: Sql, constants: Iterable[str | int]) -> Sql:
+def is_one_of(value: Sql, constants: Iterable[str | bytes | int]) -> Sql:
     """Whether ``value`` equals any of ``constants``, in a form that scans use to skip data."""
     listed = ", ".join(map(literal, constants))
     return f"{value} IN ({listed})" if listed else "false"

@@ -54,6 +54,18 @@ def look_up(
     return join_one(facts, table, on, how)
 
 
+def join_few(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left :func:`join_one` for wide rows, of which only some have a partner.
+
+    If the table's keys can be broadcast, the facts without a partner are spared the shuffle.
+    """
+    keys = table.select(*on)
+    if not _fits_broadcast(keys, measure_bytes(keys)):
+        return join_one(facts, table, on, "left")
+    matched, others = (facts.join(F.broadcast(keys), list(on), how) for how in ("semi", "anti"))
+    return join_one(matched, table, on).unionByName(others, allowMissingColumns=True)
+
+
 def narrowed(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """``facts``, less the rows that can be told without a shuffle to have none of ``keys``.
 

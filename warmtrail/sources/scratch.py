@@ -50,15 +50,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def as_table(frame: DataFrame, purpose: str) -> DataFrame:
+def as_table(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, through a Parquet table, whose size Spark then knows.
 
     A checkpoint inherits the size estimate of its plan. In a loop of self-joins that number soon
     has millions of digits and stalls the planner, so such loops must use this instead.
+
+    With ``partition_by``, a filter on that column reads only its own files.
     """
     path = scratch_path(frame.sparkSession, purpose)
     with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
