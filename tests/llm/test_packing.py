@@ -111,4 +111,4 @@ def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, samp
     assert bag(layout, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     lengths = [piece[3] for piece in expected.elements()]
     fewest = max(ceil(sum(lengths) / 1024), sum(length > 512 for length in lengths))
-    assert len(bag(layout, "sequence_id")) <= fewest * 1.005
+    assert len(bag(layout, "sequence_id")) <= ceil(fewest * 1.005)

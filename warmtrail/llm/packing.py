@@ -4,7 +4,6 @@ The method is MBS' of Fleszar and Hindi, "New Heuristics for One-Dimensional Bin
 with a bitset subset-sum in place of their search.
 """
 
-import math
 import os
 from bisect import bisect_right
 from collections import defaultdict
@@ -26,8 +25,6 @@ from warmtrail.sources.scratch import as_table
 
 _ID_BYTES = ID_TYPE.itemsize
 _SEQUENCES_PER_BATCH = 1000
-_NEARLY_FEWEST = 1.001
-_LEEWAYS = (0.01, 0.03)
 
 # The more text is encoded at once, the fewer of its words are distinct.
 _BYTES_PER_ENCODING = 2**25
@@ -71,7 +68,8 @@ def pack_documents(
     shuffled. The pieces of the others are dealt to new pools across tasks and packed once more.
 
     A null or empty text is just ``end_id``. Every row is packed, also with a null or repeated id.
-    An empty table gives no sequences. Other columns are ignored.
+    Of equally full combinations the one with the longest pieces wins, and of equally long pieces
+    the one read last. An empty table gives no sequences. Other columns are ignored.
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -100,24 +98,11 @@ def packed_pieces(sequences: DataFrame) -> DataFrame:
     return placed.selectExpr("* EXCEPT (input_ids)", ids)
 
 
-def fewest_bins(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """The :func:`minimum_slack_bins`, or those with some leeway if they are fewer.
-
-    A small pool can spend all its short items on perfect bins. Leeway is tried only if that shows.
-    """
-    bins = minimum_slack_bins(lengths, capacity)
-    for share in _LEEWAYS:
-        if len(bins) > math.ceil(sum(lengths) / capacity) * _NEARLY_FEWEST:
-            bins = min(bins, minimum_slack_bins(lengths, capacity, int(capacity * share)), key=len)
-    return bins
-
-
-def minimum_slack_bins(lengths: Sequence[int], capacity: int, leeway: int = 0) -> list[list[int]]:
+def minimum_slack_bins(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The indices of ``lengths`` in bins.
 
     Each bin is the fullest combination of the remaining items that holds the longest of them. That
     item needs a bin anyway, and would find its partners used up if it were left until the end.
-    With ``leeway``, a bin may stay that much emptier if it then holds longer items.
     """
     waiting = defaultdict(list)
     for index, length in enumerate(lengths):
@@ -131,13 +116,13 @@ def minimum_slack_bins(lengths: Sequence[int], capacity: int, leeway: int = 0) -
 
     while available:
         longest = take(available[-1])
-        partners = _fullest_combination(available, waiting, capacity - lengths[longest], leeway)
+        partners = _fullest_combination(available, waiting, capacity - lengths[longest])
         bins.append([longest, *map(take, partners)])
     return bins
 
 
 def _fullest_combination(
-    available: Sequence[int], waiting: Mapping[int, list], room: int, leeway: int
+    available: Sequence[int], waiting: Mapping[int, list], room: int
 ) -> list[int]:
     """The lengths with the greatest sum that fits ``room``; of such choices, the longest items.
 
@@ -159,7 +144,7 @@ def _fullest_combination(
     while (place := bisect_right(available, rest, 0, place) - 1) >= 0:
         length, shorter_sums = available[place], reachable[min(place, len(reachable) - 1)]
         count = min(len(waiting[length]), rest // length)
-        while not (shorter_sums << leeway >> (rest - count * length)) & ((2 << leeway) - 1):
+        while not shorter_sums >> (rest - count * length) & 1:
             count -= 1
         combination += [length] * count
         rest -= count * length
@@ -207,7 +192,7 @@ def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[_Piece]:
 
 
 def _as_sequences(pool: Sequence[_Piece], capacity: int) -> Iterator[pa.RecordBatch]:
-    bins = fewest_bins([piece.length for piece in pool], capacity)
+    bins = minimum_slack_bins([piece.length for piece in pool], capacity)
     for first in range(0, len(bins), _SEQUENCES_PER_BATCH):
         chosen = bins[first : first + _SEQUENCES_PER_BATCH]
         rows = [_sequence([pool[index] for index in members]) for members in chosen]
