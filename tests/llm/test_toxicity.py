@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
-from warmtrail.llm import settings
+from warmtrail.llm import queries, settings, toxicity
 from warmtrail.llm.toxicity import drop_toxic, score_toxicity, train_chain
 
 LABELS = "doc_id bigint, insult int, threat int, toxic int"
@@ -48,6 +48,102 @@ def test_a_link_does_not_trust_what_an_earlier_one_merely_memorised(spark):
     assert np.mean(noise.predict(fresh)[:, 1] > 0.5) < 0.15
 
 
+def trained_on(spark, examples):
+    """A chain of ``insult`` and ``toxic``, from each example's text and its two labels."""
+    table = documents(spark, [(n, text) for n, (text, *_) in enumerate(examples)])
+    labels = [(n, insult, None, toxic) for n, (_, insult, toxic) in enumerate(examples)]
+    return train_chain(table, spark.createDataFrame(labels, LABELS), ["insult", "toxic"])
+
+
+def folds_of(spark, texts):
+    folds = documents(spark, enumerate(texts)).selectExpr("doc_id", "pmod(xxhash64(text), 5)")
+    return np.array([fold for _, fold in sorted(folds.collect())])
+
+
+def plain_typical_words(has_word, labels):
+    typical = np.zeros(has_word.shape[1], bool)
+    for target in labels.T == 1:
+        counts = np.array([has_word[target].sum(axis=0), has_word[~target].sum(axis=0)])
+        observed = np.array([counts, np.array([[target.sum()], [(~target).sum()]]) - counts])
+        expected = observed.sum(0, keepdims=True) * observed.sum(1, keepdims=True) / len(target)
+        logs = np.log(observed.clip(min=1e-9) / expected.clip(min=1e-9))
+        is_significant = 2 * (observed * logs).sum(axis=(0, 1)) >= 15.1
+        typical |= is_significant & (counts[0] > np.maximum(expected[0, 0], 1))
+    return typical
+
+
+def plain_link(words, chained, target, used):
+    """All probabilities and the weights, by proximal gradient steps on the same objective."""
+    inside, outside = (words[used & (target == label)].sum(axis=0) for label in (1, 0))
+    base = np.log((target[used].sum() + 1e-6) / ((1 - target[used]).sum() + 1))
+    own = np.where(inside > outside, np.log((inside + 0.5) / (outside + 0.5)) - base, 0)
+    matrix = np.column_stack([words, np.ones(len(words)), *chained])
+    prior = np.concatenate([own, [base], np.zeros(len(chained))])
+    lasso = np.concatenate([np.sqrt(outside), np.zeros(1 + len(chained))])
+    ridge = np.concatenate([np.full(len(own), 0.5), np.full(1 + len(chained), 0.02)])
+    weights, seen = prior, matrix[used]
+    step = 1 / ((seen**2).sum() / 4 + 1)
+    for _ in range(5000):
+        errors = 1 / (1 + np.exp(-seen @ weights)) - target[used]
+        moved = weights - step * (errors @ seen + ridge * (weights - prior))
+        weights = np.sign(moved) * np.maximum(np.abs(moved) - step * lasso, 0)
+    return 1 / (1 + np.exp(-matrix @ weights)), weights
+
+
+def test_the_chain_equals_a_plain_dense_one(spark):
+    random, vocabulary = np.random.default_rng(5), ["blorp", "grobnik", "snarf", "the", "weather"]
+    has_word = random.random((500, 5)) < [0.2, 0.15, 0.1, 0.6, 0.3]
+    insult = random.random(500) < 0.1 + has_word @ [0.17, 0.6, 0, 0, 0]
+    toxic = random.random(500) < 0.05 + 0.6 * insult + 0.3 * has_word[:, 2]
+    labels = np.column_stack([insult, toxic]).astype(int)
+    texts = [" ".join([f"n{n}", *np.compress(row, vocabulary)]) for n, row in enumerate(has_word)]
+    chain = trained_on(spark, [(text, *row) for text, row in zip(texts, labels.tolist())])
+
+    folds, unseen = folds_of(spark, texts), np.zeros(500)
+    for used in (folds != fold for fold in range(5)):
+        words = has_word[:, plain_typical_words(has_word[used], labels[used])]
+        unseen[~used] = plain_link(words, [], labels[:, 0], used)[0][~used]
+    typical = plain_typical_words(has_word, labels)
+    assert list(chain.vocabulary) == np.compress(typical, vocabulary).tolist()
+    for weights, chained, target in zip(chain.weights, ([], [unseen]), labels.T, strict=True):
+        _, expected = plain_link(has_word[:, typical], chained, target, folds >= 0)
+        assert weights == pytest.approx(expected, abs=0.02)
+
+
+def test_what_a_fold_feeds_the_next_link_does_not_depend_on_its_own_labels(spark, monkeypatch):
+    def note_and_fit(words, chained, *rest):
+        fed.extend(feature.values for feature in chained[1:])
+        return fit_link(words, chained, *rest)
+
+    fed, fit_link = [], toxicity._fit_link
+    monkeypatch.setattr(toxicity, "_fit_link", note_and_fit)
+    texts = [f"n{n} {'snarf' * (n < 100)}" for n in range(400)]
+    folds = folds_of(spark, texts)
+    # The word leans to the category anyway, but significantly so only with the first fold's help.
+    usual = [int(n % (4 if n < 100 else 8) == 0) for n in range(400)]
+    for labels in (usual, np.where(folds == 0, np.arange(400) < 100, usual).tolist()):
+        chain = trained_on(spark, list(zip(texts, labels, labels)))
+        assert ("snarf" in chain.vocabulary) == (labels != usual)
+    assert (fed[0] == fed[1]).sum() == (folds == 0).sum()
+
+
+def test_every_one_of_many_abusive_words_is_learnt(spark):
+    random, abuse = Random(6), [f"grob{n}" for n in range(1500)]
+    mixed = [random.sample(abuse, 1500) for _ in range(5)]
+    toxic = [" ".join(words[n : n + 30]) for words in mixed for n in range(0, 1500, 30)]
+    table = documents(spark, enumerate(toxic + [prose(n, 9) for n in range(2000)]))
+    labels = table.selectExpr("doc_id", f"doc_id < {len(toxic)} AS toxic")
+    chain = train_chain(table, labels, ["toxic"])
+    assert chain.vocabulary.keys() == set(abuse)
+    assert (chain.predict([" ".join(abuse[n : n + 3]) for n in range(0, 1500, 3)]) > 0.5).all()
+
+
+def test_where_labels_disagree_the_positive_one_wins(spark):
+    copies = [(f"snarf n{n}", label, label) for n in range(30) for label in (0, 1, 0)]
+    chain = trained_on(spark, copies + [(f"n{n}", 0, 0) for n in range(200)])
+    assert (chain.predict(["snarf", "calm"]) > 0.5).tolist() == [[1, 1], [0, 0]]
+
+
 def test_odd_rows_pass_and_abuse_is_found_at_the_end_of_a_long_text(spark, chain):
     table = documents(spark, [*ODD_ROWS, (1, f"{prose('long', 50_000)} grobnik snarf")])
     scored = score_toxicity(table, chain, {"toxic": 0.5})
@@ -71,3 +167,10 @@ def test_held_out_documents_of_the_sample(spark, large_sample_dir):
     outcomes = bag(scored.join(labels.where("doc_id % 4 = 0"), "doc_id"), "toxic", "rejected")
     assert outcomes[1, True] >= 0.9 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, True] <= 0.005 * outcomes[0, False]
+
+
+def test_the_query_agrees_with_the_labels_of_the_sample(spark, large_sample_dir):
+    labels = settings.read(spark, large_sample_dir, "labels").withColumnRenamed("toxic", "label")
+    scored = queries.toxicity_scores(spark, large_sample_dir)
+    outcomes = bag(scored.join(labels, "doc_id"), "label", "toxic")
+    assert outcomes[1, False] + outcomes[0, True] < 0.1 * outcomes[1, True]

@@ -9,17 +9,18 @@ link learns how far to trust them on new text.
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import compress, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from warmtrail.functions.sql import columns, identifier
+from warmtrail.functions.sql import Sql, columns, identifier, literal
 from warmtrail.llm.batches import map_texts
 from warmtrail.llm.rows import TEXT
+from warmtrail.operators.matrices import as_matrix
 from warmtrail.sources.scratch import as_table
 
 # Words, and runs of punctuation. Longer runs are cut into several.
@@ -73,22 +74,26 @@ def train_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_examples: int = 30_000,
-    words_per_category: int = 1000,
     folds: int = 5,
 ) -> ClassifierChain:
     """Fit a chain to labelled documents.
 
-    ``labels`` has ``doc_id`` and a 0/1 column per category. A null label is unknown, and that link
-    does without the example. Equal texts are one example, and where labels disagree 1 wins. A
-    category without a positive example is never predicted.
+    ``labels`` has ``doc_id`` and a 0/1 column per category. Every word that is significantly more
+    common in some category than outside it is a feature. A model that leaves out a fold chooses its
+    words without that fold too.
+
+    A null label is unknown, and that link does without the example. Equal texts or ids are one
+    example, and where their labels disagree 1 wins. A null text is empty, a very long one counts
+    with all its distinct words, and a null id has no label. A category without a positive example
+    is never predicted, so a chain from empty tables rejects nothing. Other columns are ignored.
 
     Args:
         max_examples: The size of the sample of labelled documents, chosen by a hash of their ids.
-        words_per_category: How many of the words most typical of a category become features.
-            With ``max_examples``, this bounds the matrix that is collected for fitting.
+            Which features each of them has is all that is collected for fitting.
     """
-    examples = as_table(_examples(documents, labels, categories, max_examples), "examples")
-    words = _typical_words(examples, len(categories), words_per_category)
+    sampled = _examples(documents, labels, categories, max_examples)
+    examples = as_table(sampled.selectExpr("*", f"pmod(text_hash, {folds}) AS fold"), "examples")
+    words, is_typical = _typical_words(examples, len(categories), folds)
     vocabulary = {word: place for place, word in enumerate(words)}
 
     def find_places(tokens: pa.Array) -> pa.Array:
@@ -97,23 +102,23 @@ def train_chain(
 
     placed = examples.withColumn("tokens", F.arrow_udf(find_places, "array<int>")("tokens"))
     sample = placed.orderBy("text_hash").limit(max_examples).toArrow()
-    everyone = np.arange(len(sample))
+    everyone, fold = np.arange(len(sample)), sample["fold"].to_numpy()
     word_features = _by_word(sample["tokens"].combine_chunks(), len(words))
     chained = [_Feature(everyone, np.ones(len(sample)))]
-    fold = sample["text_hash"].to_numpy() % folds
+
+    def fit(target: np.ndarray, left_out: int) -> tuple[np.ndarray, np.ndarray]:
+        own_words = list(compress(word_features, is_typical[:, left_out]))
+        return _fit_link(own_words, tuple(chained), target, (target >= 0) & (fold != left_out))
 
     weights = []
     for number in range(len(categories)):
         target = sample[f"label_{number}"].fill_null(-1).to_numpy()
-        fit = partial(_fit_link, word_features, tuple(chained), target)
-        weights.append(fit(target >= 0)[0])
+        weights.append(fit(target, left_out=folds)[0])
         if number + 1 < len(categories):
-            unseen = np.zeros(len(sample))
-            for left_out in range(folds):
-                _, margins = fit((target >= 0) & (fold != left_out))
-                unseen[fold == left_out] = _sigmoid(margins[fold == left_out])
-            chained.append(_Feature(everyone, unseen))
-    return ClassifierChain(tuple(categories), vocabulary, weights)
+            margins = np.array([fit(target, left_out)[1] for left_out in range(folds)])
+            chained.append(_Feature(everyone, _sigmoid(margins[fold, everyone])))
+    final_words = {word: place for place, word in enumerate(compress(words, is_typical[:, folds]))}
+    return ClassifierChain(tuple(categories), final_words, weights)
 
 
 def score_toxicity(
@@ -172,37 +177,43 @@ def _examples(
     return distinct.select(F.xxhash64("text").alias("text_hash"), tokens, *names)
 
 
-def _typical_words(examples: DataFrame, category_count: int, per_category: int) -> list[str]:
-    """The words that are most significantly more common in some category than outside it."""
-    numbers = range(category_count)
-    tallies = columns(
-        *(f"double(count_if(label_{n} = 1)) AS inside_{n}" for n in numbers),
-        *(f"double(count_if(label_{n} = 0)) AS outside_{n}" for n in numbers),
-    )
+def _typical_words(
+    examples: DataFrame, category_count: int, folds: int
+) -> tuple[list[str], np.ndarray]:
+    """The words that any model uses, with a flag for leaving out fold 0, 1, ... and none."""
+    names = {
+        (left_out, number): [f"{side}_{left_out}_{number}" for side in ("inside", "outside")]
+        for left_out, number in product(range(folds + 1), range(category_count))
+    }
+    tallies = [
+        F.expr(f"double(count_if(label_{number} = {label} AND fold != {left_out})) AS {name}")
+        for (left_out, number), pair in names.items()
+        for label, name in zip((1, 0), pair)
+    ]
     totals = examples.agg(*tallies).first()
+    flags = ", ".join(
+        " OR ".join(_stands_out(*names[left_out, n], totals) for n in range(category_count))
+        for left_out in range(folds + 1)
+    )
     uses = examples.selectExpr("* EXCEPT (tokens)", "explode(tokens) AS word")
-    is_repeated = " OR ".join(f"inside_{n} > 1" for n in numbers)
+    is_repeated = " OR ".join(f"{names[folds, n][0]} > 1" for n in range(category_count))
     counts = as_table(uses.groupBy("word").agg(*tallies).where(is_repeated), "word-counts")
-
-    words = set()
-    for n in numbers:
-        inside, outside = counts[f"inside_{n}"], counts[f"outside_{n}"]
-        positives, negatives = totals[f"inside_{n}"], totals[f"outside_{n}"]
-        cells = (inside, outside, positives - inside, negatives - outside)
-        ratio = _log_likelihood_ratio(*cells)
-        is_typical = (ratio >= _SIGNIFICANT) & (inside * negatives > outside * positives)
-        ranked = counts.where(is_typical).orderBy(-ratio, "word")
-        words.update(word for (word,) in ranked.limit(per_category).select("word").collect())
-    return sorted(words)
+    judged = counts.selectExpr("word", f"array({flags}) AS flags")
+    chosen = judged.where("array_contains(flags, true)").toArrow().sort_by("word")
+    return chosen["word"].to_pylist(), as_matrix(chosen["flags"].combine_chunks(), folds + 1)
 
 
-def _log_likelihood_ratio(a: Column, b: Column, c: Column, d: Column) -> Column:
-    """The G statistic of the table with the rows ``a b`` and ``c d``."""
+def _stands_out(inside: str, outside: str, totals: Row) -> Sql:
+    """Whether a word's two counts lean significantly to the inside, by the G statistic."""
 
-    def weigh(*counts: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
+    def weigh(*groups: Sequence[Sql]) -> Sql:
+        counts = (f"({' + '.join(group)})" for group in groups)
+        return " + ".join(f"{count} * ln(greatest({count}, 1))" for count in counts)
 
-    return 2 * (weigh(a, b, c, d, a + b + c + d) - weigh(a + b, c + d, a + c, b + d))
+    a, b, c, d = inside, outside, *(f"({literal(totals[n])} - {n})" for n in (inside, outside))
+    cells, margins = weigh([a], [b], [c], [d], [a, b, c, d]), weigh([a, b], [c, d], [a, c], [b, d])
+    leans_inside = f"{a} > 1 AND {a} * {d} > {b} * {c}"
+    return f"({leans_inside} AND 2 * ({cells} - ({margins})) >= {literal(_SIGNIFICANT)})"
 
 
 def _by_word(places: pa.Array, word_count: int) -> list[_Feature]:
