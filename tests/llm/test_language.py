@@ -1,13 +1,18 @@
 """Languages of unseen documents are identified, with honest probabilities."""
 
+import math
 from collections import Counter
+from dataclasses import replace
 from random import Random
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.builders import add_file
 from tests.llm.corpus import ODD_ROWS, bag, documents, sample_rows
+from warmtrail.llm import language as identifier
 from warmtrail.llm import queries
 from warmtrail.llm.language import Training, _ngram_counts, identify_languages, train_identifier
 
@@ -61,9 +66,103 @@ def test_odd_rows(spark, model):
 
 def test_the_fit_is_repeatable_and_the_lasso_thins_it(labelled, model):
     again = train_identifier(labelled.repartition(5), Training(max_examples=200))
-    assert np.array_equal(again.weights, model.weights) and again.temperature == model.temperature
+    assert all(map(np.array_equal, again.weights, model.weights))
+    assert again.temperature == model.temperature
     sparser = train_identifier(labelled, Training(max_examples=200, l1=1.0))
-    assert len(sparser.features) < len(model.features)
+    assert len(sparser.weights.values) < len(model.weights.values)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights=model.weights._replace(values=model.weights.values * 0))
+    guesses = identify_languages(documents(spark, [(1, speech("zh", 1, 9))]), undecided)
+    assert guesses.collect() == [(1, "aa", 0.25)]
+
+
+def test_any_number_of_copies_of_a_text_changes_nothing(spark, labelled, model):
+    copies = spark.range(300_000).selectExpr(f"'{speech('bb', 301, 30)}' AS text", "'bb' AS lang")
+    flooded = train_identifier(labelled.select("text", "lang").union(copies), Training(200))
+    assert all(map(np.array_equal, [flooded.idf, *flooded.weights], [model.idf, *model.weights]))
+
+
+def test_three_hundred_languages(spark):
+    def text(number, seed):
+        return "".join(Random(f"{number}:{seed}").choices(script[3 * number :][:3] + " ", k=80))
+
+    script = "".join(map(chr, range(0x4E00, 0x4E00 + 900)))
+    rows = [(seed, text(n, seed), f"lang{n}") for n in range(300) for seed in range(3)]
+    many = train_identifier(documents(spark, rows, "lang"))
+    guesses = identify_languages(documents(spark, [(n, text(n, "new")) for n in range(300)]), many)
+    assert dict(guesses.drop("score").collect()) == {n: f"lang{n}" for n in range(300)}
+    assert len(many.weights.values) < 300 * 400
+
+
+def test_long_texts_are_learnt_whole_and_fetched_in_bounded_lots(spark, monkeypatch):
+    def note_and_fit(lots, *rest):
+        fetched.extend(len(vectors.features) for vectors, _ in lots())
+        return fit(lots, *rest)
+
+    fetched, fit = [], identifier._follow_the_leader
+    monkeypatch.setattr(identifier, "_follow_the_leader", note_and_fit)
+    monkeypatch.setattr(identifier, "_LOT_ENTRIES", 400_000)
+    noise = "".join(map(chr, Random(1).choices(range(0x4E00, 0x9FA5), k=12_000)))
+    tails = [(n, ["aa", "ru"][n % 2]) for n in range(60)]
+    rows = [(n, f"{noise} {speech(language, n, 2000)}", language) for n, language in tails]
+    trained = train_identifier(documents(spark, rows, "lang"), Training(epochs=1, l1=0.001))
+    assert sum(fetched) > 48 * 30_000 and max(fetched) < 2 * 400_000
+    unseen = [(n, f"{noise} {speech(language, 'new', 2000)}") for n, language in tails[:2]]
+    guesses = identify_languages(documents(spark, unseen), trained)
+    assert sorted(guesses.drop("score").collect()) == tails[:2]
+
+
+def test_the_fit_equals_plain_ftrl_on_dictionaries(spark, monkeypatch):
+    def note_and_fit(lots, *rest):
+        for (starts, *entries), languages in lots():
+            rows = zip(*(np.split(each, starts[1:]) for each in entries))
+            examples.extend(zip((dict(zip(*row)) for row in rows), languages))
+        return fit(lots, *rest)
+
+    def weight(cell):
+        shrunk = math.copysign(max(abs(pulls[cell]) - 0.05, 0), pulls[cell])
+        return -shrunk / ((0.1 + math.sqrt(squares[cell])) / 2 + 0.01)
+
+    def probabilities(vector, temperature=1):
+        margins = [sum(value * weight((key, n)) for key, value in vector.items()) for n in range(4)]
+        raised = np.exp(np.array(margins, float) / temperature)
+        return raised / raised.sum()
+
+    examples, fit, pulls, squares = [], identifier._follow_the_leader, Counter(), Counter()
+    monkeypatch.setattr(identifier, "_follow_the_leader", note_and_fit)
+    rows = [(n, speech(language, n, 4), language) for language in SYLLABLES for n in range(6)]
+    trained = train_identifier(documents(spark, rows, "lang"))
+    shown = {(feature, language) for vector, language in examples for feature in vector}
+    for vector, language in examples * 3:
+        errors = probabilities(vector) - (np.arange(4) == language)
+        for cell in shown & {(feature, n) for feature in vector for n in range(4)}:
+            gradient = vector[cell[0]] * errors[cell[1]]
+            growth = math.sqrt(squares[cell] + gradient**2) - math.sqrt(squares[cell])
+            pulls[cell] += gradient - growth / 2 * weight(cell)
+            squares[cell] += gradient**2
+
+    text = f"{speech('aa', 'new', 1)} {speech('bb', 'new', 1)}"
+    holders = Counter(key for _, each, _ in rows for key in _ngram_counts(pa.array([each]))[1])
+    _, features, counts = _ngram_counts(pa.array([text]))
+    idf = [1 + math.log(25 / (1 + holders[key])) if key in holders else 0 for key in features]
+    values = (1 + np.log(counts)) * idf
+    vector = dict(zip(features, values / np.linalg.norm(values)))
+    expected = probabilities(vector, trained.temperature)
+    (guess,) = identify_languages(documents(spark, [(1, text)]), trained).collect()
+    assert guess.lang_pred == sorted(SYLLABLES)[expected.argmax()] and expected.max() < 0.999
+    assert guess.score == pytest.approx(expected.max(), abs=1e-4)
+
+
+def test_nothing_is_learnt_from_the_held_out_documents(spark, tmp_path):
+    held_out = {n: crc32(str(n).encode()) % 5 == 0 for n in range(100)}
+    languages = {n: "ru" if held_out[n] else ["aa", "bb"][n % 2] for n in held_out}
+    rows = [(n, speech(language, n, 30), language) for n, language in languages.items()]
+    add_file(tmp_path / "documents.parquet", rows, "doc_id bigint, text string, lang string")
+    guesses = queries.document_languages(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.held_out for row in guesses} == held_out
+    assert {row.lang_pred for row in guesses} == {"aa", "bb"}
 
 
 def test_without_examples_every_language_is_undetermined(spark, labelled):

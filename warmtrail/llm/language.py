@@ -5,17 +5,22 @@ al., "Ad Click Prediction: a View from the Trenches", 2013) and calibrated with
 et al., "On Calibration of Modern Neural Networks", 2017).
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from warmtrail.functions.sql import columns, literal
 from warmtrail.llm.batches import map_texts, run_starts, text_slices
-from warmtrail.llm.rows import TEXT
+from warmtrail.llm.rows import TEXT, first_per_key
+from warmtrail.operators.joins import look_up
+from warmtrail.sources.scratch import as_table, own_scratch
 
 UNDETERMINED = "und"
 
@@ -29,18 +34,20 @@ _FEATURE_BITS = 18
 _FEATURES = 2**_FEATURE_BITS
 _NO_NGRAM = np.iinfo(np.uint32).max
 
-_MOST_LANGUAGES = 256
 _CALIBRATION_SHARE = 5
 _TEMPERATURES = np.geomspace(0.02, 20, 121)
 
+# About how many entries of feature vectors, of eight bytes each, are fetched at a time.
+_LOT_ENTRIES = 2**21
+
 
 @dataclass(frozen=True)
 class Training:
     """Settings of the fit.
 
     Attributes:
-        max_examples: The most documents that the classifier is fitted and calibrated on. Languages
-            have equal quotas, filled by a hash of the text.
+        max_examples: The most texts that the classifier is fitted and calibrated on. Languages take
+            turns to give their distinct text with the next smallest hash, the largest one first.
         l1: With ``l2``, the elastic-net penalty. It leaves most features without a weight.
     """
 
@@ -51,54 +58,82 @@ class Training:
     l2: float = 0.01
 
 
+class Weights(NamedTuple):
+    """A sparse matrix with a row per feature and a column per language.
+
+    Attributes:
+        bounds: Where the entries of each feature start, and where the last ones end.
+        languages: The column of each entry.
+        values: Its weight.
+    """
+
+    bounds: np.ndarray
+    languages: np.ndarray
+    values: np.ndarray
+
+    def entries_of(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries of some features, one row after another, and how many each row has."""
+        starts = self.bounds[features]
+        widths = self.bounds[1:][features] - starts
+        shifts = np.repeat(starts + widths - np.cumsum(widths), widths)
+        return shifts + np.arange(len(shifts)), widths
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained identifier.
 
     Attributes:
         idf: The inverse document frequency of every feature; 0 if training never met it.
-        features: The features that have a weight.
-        weights: A row for each of those, with a column per language.
+        weights: Those that the penalty left. A language has none for features it never showed.
     """
 
     languages: Sequence[str]
     idf: np.ndarray
-    features: np.ndarray
-    weights: np.ndarray
+    weights: Weights
     temperature: float
 
 
-class _Example(NamedTuple):
+class _Vectors(NamedTuple):
+    """Sparse rows: where each starts, and the feature and value of every entry."""
+
+    starts: np.ndarray
     features: np.ndarray
     values: np.ndarray
-    language: int
+
+
+# Each call streams the same examples once more, as lots of vectors with their languages.
+_Lots = Callable[[], Iterator[tuple[_Vectors, np.ndarray]]]
 
 
 def train_identifier(documents: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the documents that have a language and a letter.
 
     Document frequencies are counted over all of them. The classifier sees a bounded sample: each
-    text whole, and once more as a short excerpt, so that it is also calibrated for short texts.
-    Without any such document, the model knows no language.
+    text whole, however long, and once more as a short excerpt, so that it is also calibrated for
+    short texts. The sample is streamed through the fit in lots of bounded size.
 
-    Raises:
-        ValueError: ``lang`` has more than 256 values.
+    Copies of a text under one language count once, however many there are. There may be any number
+    of languages, and the model knows those that the sample holds. So it knows none if the table is
+    empty or all its texts or languages are null. Ids and other columns are ignored.
     """
-    labelled = documents.selectExpr(f"{TEXT} AS text", "lang")
-    labelled = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}")
-    counts = dict(labelled.groupBy("lang").count().limit(_MOST_LANGUAGES + 1).collect())
-    if len(counts) > _MOST_LANGUAGES:
-        raise ValueError(f"cannot learn more than {_MOST_LANGUAGES} languages")
-    if not counts:
-        nothing = np.zeros(0, np.int64)
-        return LanguageModel((), np.zeros(_FEATURES, np.float32), nothing, np.zeros((0, 0)), 1.0)
-
-    languages = sorted(counts)
-    idf = _inverse_document_frequencies(labelled, sum(counts.values()))
-    fitting, calibrating = _sample(labelled, counts, idf, training.max_examples)
-    features, weights = _follow_the_leader(fitting, len(languages), training)
-    temperature = _calibrate(calibrating, features, weights)
-    return LanguageModel(languages, idf, features, weights, temperature)
+    labelled = (
+        documents.selectExpr(f"{TEXT} AS text", "lang")
+        .where(f"lang IS NOT NULL AND {_HAS_LETTER}")
+        .selectExpr("*", "xxhash64(text, lang) AS text_hash")
+    )
+    with own_scratch(documents.sparkSession):
+        distinct = as_table(labelled.groupBy("lang", "text_hash").count(), "labelled-texts")
+        chosen = as_table(_sample(distinct, training.max_examples), "language-sample")
+        languages = sorted(lang for (lang,) in chosen.select("lang").distinct().collect())
+        if not languages:
+            return LanguageModel((), np.zeros(0), Weights(*np.zeros((3, 0))), 1.0)
+        idf = _inverse_document_frequencies(labelled, distinct)
+        examples = _examples(labelled, chosen, languages, idf)
+        fitting, calibrating = examples.where("NOT calibrates"), examples.where("calibrates")
+        weights = _follow_the_leader(_lots(fitting), _possible_weights(fitting), training)
+        temperature = _calibrate(_lots(calibrating), weights, len(languages))
+    return LanguageModel(languages, idf, weights, temperature)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -110,11 +145,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return documents.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
-    # At most one number per feature and language.
-    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
+    # At most one number per feature and language of the bounded sample.
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def guess(texts: pa.Array) -> pa.Array:
-        return _guess(texts, LanguageModel(**shared.value))
+        return _guess(texts, shared.value)
 
     best = map_texts(guess, TEXT, "lang string, score double").alias("best")
     guessed = documents.select("doc_id", *columns(f"{_HAS_LETTER} AS has_letter"), best)
@@ -126,8 +161,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _guess(texts: pa.Array, model: LanguageModel) -> pa.Array:
-    starts, features, values = _tf_idf(texts, model.idf)
-    margins = _margins(starts, features, values, model.features, model.weights)
+    margins = _margins(_tf_idf(texts, model.idf), model.weights, len(model.languages))
     probabilities = _softmax(margins / model.temperature)
     best = pa.array(model.languages).take(probabilities.argmax(axis=1))
     score = pa.array(probabilities.max(axis=1))
@@ -167,55 +201,61 @@ def _count_section(joined: str, bounds: np.ndarray, first: int) -> tuple[np.ndar
     return distinct[:real], counts[:real]
 
 
-def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tf_idf(texts: pa.Array, idf: np.ndarray) -> _Vectors:
     """Like :func:`_ngram_counts`, with damped and weighted counts, each text's of length 1."""
     starts, features, counts = _ngram_counts(texts)
     values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
     norms = np.sqrt(np.add.reduceat(values * values, starts)).clip(min=1e-12)
-    return starts, features, values / np.repeat(norms, np.diff(starts, append=len(values)))
+    sizes = np.diff(starts, append=len(values))
+    return _Vectors(starts, features, values / np.repeat(norms, sizes))
 
 
-def _margins(
-    starts: np.ndarray,
-    features: np.ndarray,
-    values: np.ndarray,
-    weighted: np.ndarray,
-    weights: np.ndarray,
-) -> np.ndarray:
+def _margins(vectors: _Vectors, weights: Weights, language_count: int) -> np.ndarray:
     """The product of sparse rows and sparse weights: a margin per text and language."""
-    row_of = np.full(_FEATURES, -1, np.int32)
-    row_of[weighted] = np.arange(len(weighted))
-    rows = row_of[features]
-    entries = np.flatnonzero(rows >= 0)
-    owners = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(rows)))[entries]
-    rows, values = rows[entries], values[entries]
-    sums = [np.bincount(owners, column[rows] * values, len(starts)) for column in weights.T]
-    return np.column_stack(sums).astype(np.float64)
+    entries, widths = weights.entries_of(vectors.features)
+    first_cells = np.arange(len(vectors.starts)) * language_count
+    cells = np.repeat(first_cells, np.add.reduceat(widths, vectors.starts))
+    terms = np.repeat(vectors.values, widths) * weights.values[entries]
+    sums = np.bincount(cells + weights.languages[entries], terms, len(first_cells) * language_count)
+    return sums.reshape(-1, language_count).astype(np.float64)
+
 
+def _inverse_document_frequencies(labelled: DataFrame, distinct: DataFrame) -> np.ndarray:
+    """Each of a text's copies counts for its share, so no text is shuffled to make them one."""
 
-def _inverse_document_frequencies(labelled: DataFrame, document_count: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(_FEATURES, np.int64)
+        holders = np.zeros(_FEATURES)
         for part in text_slices(batches, "text"):
-            np.add.at(holders, _ngram_counts(part["text"])[1], 1)
+            starts, features, _ = _ngram_counts(part["text"])
+            sizes = np.diff(starts, append=len(features))
+            np.add.at(holders, features, np.repeat(part["share"].to_numpy(), sizes))
         yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    per_task = labelled.select("text").mapInArrow(count, "feature bigint, holders bigint")
+    copied = look_up(labelled, distinct.where("count > 1").drop("lang"), ["text_hash"])
+    shares = copied.selectExpr("text", "1 / coalesce(count, 1) AS share")
+    per_task = shares.mapInArrow(count, "feature bigint, holders double")
     totals = per_task.groupBy("feature").sum("holders").toArrow()
     features, holders = (column.to_numpy() for column in totals.columns)
     idf = np.zeros(_FEATURES, np.float32)
-    idf[features] = 1 + np.log((1 + document_count) / (1 + holders))
+    idf[features] = 1 + np.log((1 + distinct.count()) / (1 + np.rint(holders)))
     return idf
 
 
-def _sample(
-    labelled: DataFrame, counts: Mapping[str, int], idf: np.ndarray, max_examples: int
-) -> tuple[list[_Example], list[_Example]]:
-    """Examples for fitting and for calibrating. Every fifth text of a language calibrates."""
-    quota = max_examples / len(counts)
-    rates = ", ".join(f"{literal(lang)}, {literal(quota / n)}" for lang, n in counts.items())
-    draw = f"shiftrightunsigned(xxhash64(text), 11) / pow(2, 53) / map({rates})[lang]"
-    chosen = labelled.selectExpr("*", f"{draw} AS draw").where("draw < 1").distinct()
+def _sample(distinct: DataFrame, max_examples: int) -> DataFrame:
+    """``lang, text_hash, calibrates``. Every fifth text of a language calibrates."""
+    sizes = distinct.groupBy("lang").agg(*columns("count(*) AS size"))
+    # Hashes are uniform, so this leaves far more of a language's smallest than can be chosen.
+    is_small = f"(text_hash / pow(2, 64) + 0.5) * size < {2 * max_examples + 100}"
+    turn = "row_number() OVER (PARTITION BY lang ORDER BY text_hash) AS turn"
+    ranked = look_up(distinct, sizes, ["lang"], "inner").where(is_small).selectExpr("*", turn)
+    chosen = ranked.orderBy("turn", F.desc("size"), "lang").limit(max_examples)
+    return chosen.selectExpr("lang", "text_hash", f"turn % {_CALIBRATION_SHARE} = 0 AS calibrates")
+
+
+def _examples(
+    labelled: DataFrame, chosen: DataFrame, languages: Sequence[str], idf: np.ndarray
+) -> DataFrame:
+    """The ``vector`` and ``language`` of each chosen text and excerpt, in lots by a ``draw``."""
 
     def vectorise(texts: pa.Array) -> pa.Array:
         starts, features, values = _tf_idf(texts, idf)
@@ -223,73 +263,84 @@ def _sample(
         lists = [pa.ListArray.from_arrays(offsets, each) for each in (features.view("i4"), values)]
         return pa.StructArray.from_arrays(lists, ["features", "values"])
 
-    vector = "features array<int>, values array<float>"
+    copies = labelled.join(F.broadcast(chosen), ["lang", "text_hash"])
     excerpt = "substring(text, int(length(text) DIV 2), 8 + pmod(hash(text), 56))"
-    vectors = chosen.select(
-        "draw",
-        "lang",
-        map_texts(vectorise, "text", vector).alias("whole"),
-        map_texts(vectorise, excerpt, vector).alias("excerpt"),
+    views = first_per_key(copies, "text_hash", "text_hash").selectExpr(
+        f"array_position(array({', '.join(map(literal, languages))}), lang) - 1 AS language",
+        "calibrates",
+        f"stack(2, xxhash64(text_hash), text, xxhash64(~text_hash), {excerpt}) AS (draw, text)",
     )
-    sample = vectors.orderBy("draw", "lang").limit(max_examples).toArrow()
-
-    numbers = {lang: number for number, lang in enumerate(sorted(counts))}
-    seen, fitting, calibrating = dict.fromkeys(counts, 0), [], []
-    for lang, *views in zip(sample["lang"].to_pylist(), sample["whole"], sample["excerpt"]):
-        seen[lang] += 1
-        examples = fitting if seen[lang] % _CALIBRATION_SHARE else calibrating
-        for view in views:
-            features, values = (view[name].values.to_numpy() for name in ("features", "values"))
-            examples.append(_Example(features, values, numbers[lang]))
-    return fitting, calibrating
-
-
-def _follow_the_leader(
-    examples: Sequence[_Example], language_count: int, training: Training
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features that end up with a weight, and their weights."""
-    is_seen = np.zeros(_FEATURES, bool)
-    for example in examples:
-        is_seen[example.features] = True
-    seen, row_of = np.flatnonzero(is_seen), np.cumsum(is_seen) - 1
-    pulls, squares = np.zeros((2, len(seen), language_count), np.float32)
+    vector = map_texts(vectorise, "text", "features array<int>, values array<float>")
+    vectors = as_table(views.withColumn("vector", vector).drop("text"), "language-vectors")
+    lot_count = vectors.selectExpr("sum(size(vector.features))").first()[0] // _LOT_ENTRIES + 1
+    dealt = vectors.selectExpr("*", f"pmod(draw, {lot_count}) AS lot").repartition("lot")
+    return as_table(dealt, "language-lots", partition_by="lot")
+
+
+def _lots(examples: DataFrame) -> _Lots:
+    def fetch(lot: int) -> tuple[_Vectors, np.ndarray]:
+        rows = examples.where(f"lot = {lot}").toArrow().sort_by("draw")
+        features, values = rows["vector"].combine_chunks().flatten()
+        parts = features.offsets[:-1], features.values, values.values
+        return _Vectors(*(part.to_numpy() for part in parts)), rows["language"].to_numpy()
+
+    numbers = sorted(lot for (lot,) in examples.select("lot").distinct().collect())
+    return partial(map, fetch, numbers)
+
+
+def _possible_weights(examples: DataFrame) -> Weights:
+    """A zero for each feature and each language that shows it."""
+    pairs = examples.selectExpr("explode(vector.features) AS feature", "int(language)").distinct()
+    table = pairs.toArrow().sort_by([("feature", "ascending"), ("language", "ascending")])
+    bounds = np.searchsorted(table["feature"].to_numpy(), np.arange(_FEATURES + 1))
+    zeros = np.zeros(len(table), np.float32)
+    return Weights(bounds.astype(np.int32), table["language"].to_numpy(), zeros)
+
+
+def _follow_the_leader(lots: _Lots, possible: Weights, training: Training) -> Weights:
+    """Those of the ``possible`` weights that do not end up as zero."""
+    pulls, squares = np.zeros((2, len(possible.values)), np.float32)
+    language_count = possible.languages.max() + 1
 
     def leader(pull: np.ndarray, square: np.ndarray) -> np.ndarray:
         stiffness = (0.1 + np.sqrt(square)) / training.learning_rate + training.l2
         return (np.clip(pull, -training.l1, training.l1) - pull) / stiffness
 
-    random = np.random.default_rng(0)
+    def learn(features: np.ndarray, values: np.ndarray, language: int) -> None:
+        entries, widths = possible.entries_of(features)
+        languages, inputs = possible.languages[entries], np.repeat(values, widths)
+        pull, square = pulls[entries], squares[entries]
+        weights = leader(pull, square)
+        errors = _softmax(np.bincount(languages, weights * inputs, language_count))
+        errors[language] -= 1
+        gradient = inputs * errors.astype(np.float32)[languages]
+        grown = square + gradient * gradient
+        stiffening = (np.sqrt(grown) - np.sqrt(square)) / training.learning_rate
+        pulls[entries], squares[entries] = pull + gradient - stiffening * weights, grown
+
     for _ in range(training.epochs):
-        for index in random.permutation(len(examples)):
-            features, values, language = examples[index]
-            rows = row_of[features]
-            pull, square = pulls.take(rows, axis=0), squares.take(rows, axis=0)
-            weights = leader(pull, square)
-            errors = _softmax(np.einsum("f,fl->l", values, weights))
-            errors[language] -= 1
-            gradient = np.outer(values, errors)
-            grown = square + gradient * gradient
-            stiffening = (np.sqrt(grown) - np.sqrt(square)) / training.learning_rate
-            pulls[rows], squares[rows] = pull + gradient - stiffening * weights, grown
+        for (starts, features, values), languages in lots():
+            for (start, end), language in zip(pairwise([*starts, len(features)]), languages):
+                learn(features[start:end], values[start:end], language)
     weights = leader(pulls, squares)
-    return seen[weights.any(axis=1)], weights[weights.any(axis=1)]
+    kept = np.flatnonzero(weights)
+    bounds = np.searchsorted(kept, possible.bounds).astype(np.int32)
+    return Weights(bounds, possible.languages[kept], weights[kept])
 
 
-def _calibrate(examples: Sequence[_Example], weighted: np.ndarray, weights: np.ndarray) -> float:
+def _calibrate(lots: _Lots, weights: Weights, language_count: int) -> float:
     """The temperature with the least cross-entropy on examples that the fit has not seen.
 
     One imagined error is spread over them, so that a flawless sample does not suggest certainty.
     """
-    if not examples:
-        return 1.0
-    features, values, languages = zip(*examples)
-    starts = np.cumsum([0, *map(len, features[:-1])])
-    margins = _margins(starts, np.concatenate(features), np.concatenate(values), weighted, weights)
-    doubt = 1 / (len(examples) + 1)
-    truth = np.eye(weights.shape[1])[list(languages)] * (1 - doubt) + doubt / weights.shape[1]
-    guesses = (_softmax(margins / temperature).clip(min=1e-300) for temperature in _TEMPERATURES)
-    losses = [-(truth * np.log(guess)).sum() for guess in guesses]
-    return float(_TEMPERATURES[np.argmin(losses)])
+    right, anyhow, count = np.zeros(len(_TEMPERATURES)), np.zeros(len(_TEMPERATURES)), 0
+    for vectors, languages in lots():
+        margins, count = _margins(vectors, weights, language_count), count + len(languages)
+        for place, temperature in enumerate(_TEMPERATURES):
+            surprises = -np.log(_softmax(margins / temperature).clip(min=1e-300))
+            right[place] += surprises[np.arange(len(languages)), languages].sum()
+            anyhow[place] += surprises.mean(axis=1).sum()
+    return float(_TEMPERATURES[np.argmin(count * right + anyhow)]) if count else 1.0
 
 
 def _softmax(margins: np.ndarray) -> np.ndarray:
