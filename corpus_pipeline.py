@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the documents that the one before it kept. All but the last return rows with the
-same columns. How nulls, repeated rows and empty tables fare is stated by each stage's operator.
+same columns, whatever their names. Texts of any length are read whole, a null text is empty, ids
+may be null or repeated, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +17,46 @@ from warmtrail.sources.scratch import as_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain rejects, once it is trained on the folder's ``labels``."""
+    """Drop what a classifier chain rejects, once it is trained on the folder's ``labels``.
+
+    Each row is judged by its own text, so repeated rows stay or go together. A probability right at
+    the threshold rejects. Without labels, every row stays.
+    """
     chain = settings.toxicity_chain(docs, settings.read(spark, sf_dir, "labels"))
     return drop_toxic(docs, chain, settings.TOXICITY_THRESHOLDS)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that differ only in white space."""
+    """Keep one of the texts that differ only in white space.
+
+    It is the longest, then the one with the smallest id. So one of all null and blank texts stays,
+    and one of any repeated rows.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that SimHash links."""
+    """Keep one document of each group that SimHash links.
+
+    It is the one with the smallest id, a null id last. Null and blank texts are one group, and one
+    of any repeated rows stays.
+    """
     return drop_near_duplicates(docs, settings.SHINGLE_WORDS, settings.MAX_BIT_DISTANCE)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their weights. Copies keep their id."""
+    """Leave out and repeat documents until the sources have their weights. Copies keep their id.
+
+    The null source is a source too. Texts without words go, and repeated rows share their copies.
+    """
     return mix_sources(docs, settings.SOURCE_WEIGHTS, settings.MIX_SCALE, settings.MAX_COPIES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, and return each piece's token ids and place in a sequence."""
+    """Tokenize and pack every row, and return each piece's token ids and place in a sequence.
+
+    A repeated row is packed each time, an empty text is just the end mark, and a long one is cut.
+    """
     return lay_out(docs)
 
 

@@ -1,14 +1,15 @@
 """Each stage acts on what the one before kept, and nothing fails on odd or empty tables."""
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.builders import add_file
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose
-from warmtrail.llm import queries
+from tests.builders import add_file, plan_of
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_rows, words_of
+from warmtrail.llm import queries, settings
 from warmtrail.sources.scratch import as_table
 
 QUERIES = [
@@ -58,3 +59,23 @@ def test_every_stage_removes_what_it_is_there_for_and_nothing_else(spark, tmp_pa
     assert distinct - unlike == Counter([(302,)])
     assert unlike <= distinct <= civil <= raw and unlike != mixed <= unlike + unlike
     assert bag(tables[-1].where("piece = 0"), "doc_id") == mixed
+
+
+def test_the_sample_is_cleaned_and_packed_without_a_shuffle_of_its_texts(
+    spark, large_sample_dir, monkeypatch
+):
+    def note_and_write(rows, name):
+        plans[name] = plan_of(rows)
+        return as_table(rows, name)
+
+    plans = {}
+    monkeypatch.setattr(corpus_pipeline, "as_table", note_and_write)
+    pieces = corpus_pipeline.run(spark, large_sample_dir)
+    assert len(plans) == 5 and not re.search(r"\bExchange", "".join(plans.values()))
+
+    copies = dict(pieces.where("piece = 0").groupBy("doc_id").count().collect())
+    texts = dict(sample_rows(large_sample_dir, "documents", "doc_id", "text"))
+    toxic = {n for n, label in sample_rows(large_sample_dir, "labels", "doc_id", "toxic") if label}
+    assert len({"".join(words_of(texts[n])) for n in copies}) == len(copies) > len(texts) / 2
+    assert len(toxic & copies.keys()) < len(toxic) / 10 and set(copies.values()) == {1, 2}
+    assert pieces.where(f"offset + length > {settings.SEQUENCE_TOKENS}").isEmpty()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmtrail.functions.sql import Sql, columns, literal
-from warmtrail.llm.rows import BLANKS, BY_ID, first_per_key, row_key
+from warmtrail.llm.rows import BLANKS, BY_ID, row_key, with_copies
 from warmtrail.session import shuffle_partitions
 from warmtrail.sources.scratch import as_table
 
@@ -29,32 +29,28 @@ def exact_duplicates(documents: DataFrame, counters: int | None = None) -> DataF
     that form. Of equal texts the one with the most code points stays, then the smallest id, a null
     id last. Of rows that tie even then, exactly one stays.
 
-    A null text is empty. An empty table gives no rows. Other columns are ignored.
+    A null text is empty, and a very long one is hashed whole. An empty table gives no rows. Other
+    columns are ignored.
 
     Args:
         counters: The size of a summary, and the most rows that are broadcast. A digest is frequent
             with more than one in ``counters + 1`` of the rows. By default it is the number of
             shuffle partitions, and at least 1024.
     """
-    ranked = documents.selectExpr(_DIGEST, _rank("monotonically_increasing_id()"))
-    ranked = as_table(ranked, "digests")
-    winners = F.broadcast(frequent_winners(ranked, counters))
-    group = "OVER (PARTITION BY digest)"
-    others = ranked.join(winners, "digest", "anti").selectExpr(
-        "*", f"count(*) {group} AS group_size", f"min(rank) {group} AS winner"
-    )
-    decided = ranked.join(winners, "digest").unionByName(others)
+    decided = _decide(documents, "monotonically_increasing_id()", counters)
     return decided.selectExpr(
         "rank.doc_id", "winner.doc_id AS keep_id", "group_size", "rank = winner AS kept", "digest"
     )
 
 
 def drop_exact_duplicates(documents: DataFrame, counters: int | None = None) -> DataFrame:
-    """The rows that :func:`exact_duplicates` keeps, with all their columns."""
-    rows = documents.selectExpr(_DIGEST, _rank(row_key(documents)), "struct(*) AS document")
-    winners = F.broadcast(frequent_winners(as_table(rows.drop("document"), "digests"), counters))
-    remaining = rows.join(winners, "digest", "left").where("winner IS NULL OR rank = winner")
-    return first_per_key(remaining, "digest", "rank").select("document.*")
+    """The rows that :func:`exact_duplicates` keeps, with all their columns.
+
+    They are decided on digests alone; see :func:`.rows.with_copies` for how the others then go.
+    """
+    copied = _decide(documents, row_key(documents), counters).where("group_size > 1")
+    counts = columns("count(*) AS repeats", "bigint(any(rank = winner)) AS copies")
+    return with_copies(documents, copied.groupBy(F.expr("rank.tie AS row_key")).agg(*counts))
 
 
 def frequent_winners(ranked: DataFrame, counters: int | None = None) -> DataFrame:
@@ -77,6 +73,17 @@ def frequent_winners(ranked: DataFrame, counters: int | None = None) -> DataFram
     return as_table(verified.where(f"group_size > {ranked.count() // (counters + 1)}"), "winners")
 
 
+def _decide(documents: DataFrame, tie_break: Sql, counters: int | None) -> DataFrame:
+    """Every row's ``digest`` and ``rank``, with the ``group_size`` and ``winner`` of its digest."""
+    ranked = as_table(documents.selectExpr(_DIGEST, _rank(tie_break)), "digests")
+    winners = F.broadcast(frequent_winners(ranked, counters))
+    group = "OVER (PARTITION BY digest)"
+    others = ranked.join(winners, "digest", "anti").selectExpr(
+        "*", f"count(*) {group} AS group_size", f"min(rank) {group} AS winner"
+    )
+    return ranked.join(winners, "digest").unionByName(others)
+
+
 def _rank(tie_break: Sql) -> Sql:
     return f"struct(-length(coalesce(text, '')) AS shortness, {BY_ID}, {tie_break} AS tie) AS rank"
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from warmtrail.functions.sql import Sql, columns, literal
-from warmtrail.llm.rows import WORD, repeat_rows, row_key, take_rows
+from warmtrail.llm.rows import WORD, repeat_rows, row_key, with_copies
 from warmtrail.operators.joins import look_up, measure_bytes
 from warmtrail.operators.ordering import with_place
 from warmtrail.sources.scratch import as_table
@@ -44,6 +44,7 @@ def plan_mix(
     depends only on the rows, not on their order or partitioning.
 
     The null source is a source like any other. A null or blank text has size 0 and is not taken.
+    A very long one is taken whole or not at all, so a source can miss its target by part of it.
     Every row gets a result, also with a null or repeated id; repeated rows share their copies
     evenly. An empty table gives no rows. Other columns only seed the rounding.
 
@@ -61,7 +62,7 @@ def mix_sources(
 ) -> DataFrame:
     """The documents with all their columns, each as often as :func:`plan_mix` says."""
     copies = _copies(documents, weights, scale, max_copies)
-    return take_rows(documents, copies.select("row_key", "copies"))
+    return with_copies(documents, copies)
 
 
 def _copies(documents: DataFrame, weights: Weights, scale: float, max_copies: int) -> DataFrame:

@@ -8,6 +8,8 @@ one struct, so no other column can clash with theirs.
 from pyspark.sql import DataFrame
 
 from warmtrail.functions.sql import Sql, identifier
+from warmtrail.operators.joins import look_up
+from warmtrail.sources.scratch import as_table
 
 # A null text is the empty text. Read as characters, malformed UTF-8 becomes U+FFFD.
 TEXT: Sql = "make_valid_utf8(coalesce(text, ''))"
@@ -46,8 +48,18 @@ def first_per_key(frame: DataFrame, key: str, order: Sql) -> DataFrame:
     return frame.selectExpr("*", place).where("place = 1").drop("place")
 
 
-def take_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents that ``wanted`` lists by ``row_key``, each exactly ``copies`` times."""
+def with_copies(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents, but with ``copies`` in place of the ``repeats`` of each ``row_key`` listed.
+
+    The keys whose number changes are looked up, and documents are dropped or repeated where they
+    lie. Only fully repeated rows that cannot all be treated alike are brought together.
+    """
+    changes = wanted.where("copies != repeats").select("row_key", "repeats", "copies")
+    changes, is_uneven = as_table(changes, "changed-rows"), "copies % repeats != 0"
     keyed = documents.selectExpr(f"{row_key(documents)} AS row_key", "struct(*) AS document")
-    chosen = first_per_key(keyed, "row_key", "row_key").join(wanted, "row_key")
-    return repeat_rows(chosen, "copies").select("document.*")
+    marked = look_up(keyed, changes, ["row_key"]).fillna(1, ["repeats", "copies"])
+    counted = marked.selectExpr("document", f"IF({is_uneven}, 0, copies DIV repeats) AS copies")
+    if not changes.where(is_uneven).isEmpty():
+        single = first_per_key(marked.where(is_uneven), "row_key", "row_key")
+        counted = counted.union(single.select("document", "copies"))
+    return repeat_rows(counted, "copies").select("document.*")

@@ -3,6 +3,8 @@
 See Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (2007).
 """
 
+import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
 
@@ -14,15 +16,15 @@ from xxhash import xxh64_intdigest
 from warmtrail.functions.sql import columns
 from warmtrail.llm.batches import map_texts
 from warmtrail.llm.hamming import hamming_links
-from warmtrail.llm.rows import BY_ID, TEXT_BYTES, row_key, take_rows
+from warmtrail.llm.rows import BY_ID, TEXT_BYTES, row_key, with_copies
 from warmtrail.operators.graphs import connected_components
-from warmtrail.operators.joins import join_one
+from warmtrail.operators.joins import join_one, look_up
 from warmtrail.sources.scratch import as_table
 
 _SEED = 42
 
-# Few enough for their votes to be counted in 16 bits.
-_SHINGLES_AT_ONCE = 2**15
+# A stretch of whole words, few enough for their votes to be counted in 16 bits.
+_SECTION = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 def near_duplicates(
@@ -36,9 +38,10 @@ def near_duplicates(
     and ``component_id`` is the smallest id that links lead to. Only distinct fingerprints are
     searched, so copies cost nothing there.
 
-    A null or blank text has the fingerprint 0 and links like any other. Every row gets a result.
-    Rows with one id link only by their texts, and a group of null ids has a null ``component_id``.
-    An empty table gives no rows. Other columns are ignored.
+    A null or blank text has the fingerprint 0 and links like any other. A very long one is read
+    whole, section by section. Every row gets a result. Rows with one id link only by their texts,
+    and a group of null ids has a null ``component_id``. An empty table gives no rows. Other columns
+    are ignored.
     """
     members = _members(documents.select("doc_id", "text"), shingle_words, max_distance)
     names = members.groupBy("root").agg(*columns("min(doc_id) AS component_id"))
@@ -53,9 +56,13 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, a null id last. A tie is settled by the rows' content.
     """
-    groups = _members(documents, shingle_words, max_distance).groupBy("root")
-    first = groups.agg(*columns(f"min(struct({BY_ID}, row_key)) AS first"))
-    return take_rows(documents, first.selectExpr("first.row_key", "1L AS copies"))
+    members = _members(documents, shingle_words, max_distance)
+    first = f"min(struct({BY_ID}, row_key)).row_key AS first"
+    groups = members.groupBy("root").agg(*columns(first, "count(*) AS size"))
+    firsts = as_table(groups.where("size > 1").drop("size"), "group-firsts")
+    grouped = look_up(members, firsts, ["root"], "inner").groupBy("row_key")
+    counts = columns("count(*) AS repeats", "bigint(any(row_key = first)) AS copies")
+    return with_copies(documents, grouped.agg(*counts))
 
 
 def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -71,15 +78,27 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
 
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
-    bits = np.array([_majority_bits(text.lower().split(), width) for text in texts.to_pylist()])
+    bits = np.array([_majority_bits(text, width) for text in texts.to_pylist()])
     return pa.array(np.packbits(bits, axis=1).view(np.int64).ravel())
 
 
-def _majority_bits(words: list[bytes], width: int) -> np.ndarray:
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(width, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return 2 * votes > len(hashes)
+def _majority_bits(text: bytes, width: int) -> np.ndarray:
+    votes, count = np.zeros(64, np.int64), 0
+    for words in _word_sections(text, width):
+        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(width, len(words))))))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
+    return 2 * votes > count
+
+
+def _word_sections(text: bytes, width: int) -> Iterator[list[bytes]]:
+    """The words in lists that overlap so that each shingle lies in just one of them."""
+    words, is_short = [], True
+    for section in _SECTION.finditer(text):
+        words += section[0].lower().split()
+        if len(words) >= width:
+            yield words
+            words, is_short = words[len(words) - width + 1 :], False
+    if is_short:
+        yield words

@@ -30,8 +30,9 @@ def judge_urls(
     with the rule's. The longest fitting ``rule``, written as host and path, gives the verdict; of
     equally long ones, that with the longer host. Without one the verdict is ``default``.
 
-    A null URL, or one without ``://``, has an empty host and path and fits no rule. Every row gets
-    a result, also a repeated one, and an empty table gives none. Other columns are ignored.
+    A null URL, or one without ``://``, has an empty host and path and fits no rule. A very long URL
+    is returned whole. Every row gets a result, also a repeated one, and an empty table gives none.
+    Other columns are ignored.
 
     Args:
         pages: ``page_id`` and ``url``.
