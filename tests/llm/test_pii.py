@@ -5,7 +5,8 @@ Every address, number and identifier in this file is made up for the test.
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 from random import Random
 
 from tests.builders import plan_of
@@ -42,7 +43,7 @@ def seeds(text):
 
 def seeds_found(result):
     return Counter(
-        (doc_id, tuple(span[:3] for span in spans if span.kind != "identifier"))
+        (doc_id, tuple(span[:3] for span in spans if span.kind in KINDS))
         for doc_id, spans in result.collect()
     )
 
@@ -65,34 +66,83 @@ def test_long_runs_neither_stall_nor_overflow_the_search(spark):
     assert bag(found, "doc_id", "size(spans)") == Counter(enumerate([0, 0, 0, 1, 9000]))
 
 
-def test_patterns_discover_identifiers_step_by_step(spark):
-    texts = [f"please contact user{n}@example.com" for n in range(12)]
-    texts += [f"please contact handle_{n}" for n in range(6)]
-    texts += [f"signed by handle_{n}" for n in range(6)]
-    texts += ["signed by ZX-90210", "unrelated ZX-90210"]
-    texts += [f"the 10.0.0.{n}" for n in range(8)] + ["the model-3000"] + ["the weather"] * 60
-    rows = [(n, f"{prose(n, 4)} {text} {prose(-n - 1, 4)}") for n, text in enumerate(texts)]
-
-    def discovered(iterations):
-        result = find_personal_data(documents(spark, rows), Bootstrapping(iterations)).collect()
-        return Counter(
-            rows[doc_id][1][span.start : span.end]
-            for doc_id, spans in result
-            for span in spans
-            if span.kind == "identifier"
-        )
-
-    handles = {f"handle_{n}": 2 for n in range(6)}
-    assert discovered(iterations=1) == handles
-    assert discovered(iterations=3) == handles | {"ZX-90210": 2}
-
-
-def test_the_sample(spark, sample_dir):
-    result, expected = queries.personal_data(spark, sample_dir), Counter()
-    for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
-        spans = seeds(text)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        counts = (sum(span[0] == kind for span in spans) for kind in KINDS)
-        expected[doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed] += 1
-    assert bag(result) == expected
+def by_plain_bootstrapping(texts, trust):
+    """Each discovery's confidence, for texts of plain words, addresses and ``name_1`` tokens."""
+    uses, occurrences = defaultdict(Counter), Counter()
+    for text in texts:
+        words = re.findall(r"[^\W_]+", text)
+        occurrences.update([*zip(words), *pairwise(words)])
+        for match in re.finditer(r"\S*[_@]\S*", text):
+            before, after = text[: match.start()].split(), text[match.end() :].split()
+            for size in (1, 2):
+                uses["before", *before[-size:]][match[0]] += 1
+                uses["after", *after[:size]][match[0]] += 1
+    percents = {token: 100 for tokens in uses.values() for token in tokens if "@" in token}
+    while True:
+        raised = dict(percents)
+        for (_, *phrase), tokens in uses.items():
+            known = {token: count for token, count in tokens.items() if token in percents}
+            vouched = sum(count * percents[token] for token, count in known.items())
+            plain = occurrences[*phrase] - tokens.total()
+            doubted = trust.doubt * (tokens.total() - sum(known.values()))
+            percent = int(vouched / (sum(known.values()) + plain + doubted + 1))
+            if len(known) >= trust.min_support and percent / 100 >= trust.min_confidence:
+                raised |= {token: max(raised.get(token, 0), percent) for token in tokens}
+        if raised == percents:
+            return {token: percent / 100 for token, percent in percents.items() if "@" not in token}
+        percents = raised
+
+
+def marked(spark, texts):
+    """The kind, text and confidence of every span."""
+    result = find_personal_data(documents(spark, enumerate(texts))).collect()
+    return Counter(
+        (span.kind, texts[doc_id][span.start : span.end], span.confidence)
+        for doc_id, spans in result
+        for span in spans
+    )
+
+
+def test_discovery_goes_on_for_five_steps_with_the_scores_of_a_plain_loop(spark):
+    leads = ["please contact", "signed by", "ticket of", "badge number", "room key"]
+    texts = [f"please contact user{n}@example.com" for n in range(40)]
+    texts += [f"{lead} step{step}_{n}" for step, lead in enumerate(leads) for n in range(4)]
+    texts += [f"{leads[step + 1]} step{step}_{n % 4}" for step in range(4) for n in range(40)]
+    texts += ["unrelated step4_0", *(f"the user{n}@example.com" for n in range(8))]
+    texts += ["the model_3000"] + ["the weather"] * 60
+    texts = [f"{prose(n, 4)} {text} {prose(-n - 1, 4)}" for n, text in enumerate(texts)]
+
+    expected = by_plain_bootstrapping(texts, Bootstrapping())
+    assert set(expected) == {f"step{step}_{n}" for step in range(5) for n in range(4)}
+    tokens = (token for text in texts for token in text.split() if token in expected)
+    found = Counter(span for span in marked(spark, texts).elements() if span[0] != "email")
+    assert found == Counter(("identifier", token, expected[token]) for token in tokens)
+
+
+def test_keys_too_short_to_be_seeds_are_found_by_a_context_far_away(spark):
+    random, blanks = Random(3), " " * 200
+    strong, weak, harmless = ([random.randbytes(n).hex() for _ in range(8)] for n in (32, 8, 16))
+    texts = [f"{prose(key, 3)} passphrase{blanks}{key} {prose([key], 3)}" for key in strong + weak]
+    texts += [f"{prose(key, 3)} {key} {prose([key], 3)}" for key in harmless]
+    texts.append("see docs/a-very-long-path/with-many-different-words/version2/index.html")
+    found = sorted(span[:2] for span in marked(spark, texts).elements())
+    assert found == sorted([("secret", key) for key in strong] + [("identifier", k) for k in weak])
+
+
+def test_the_sample(spark, large_sample_dir):
+    result = queries.personal_data(spark, large_sample_dir)
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
+    texts = dict(sample_rows(large_sample_dir, "documents", "doc_id", "text"))
+    keys, added = set(), {}
+    for doc_id, *base, listed, span_count in result.collect():
+        text = texts.pop(doc_id)
+        well_formed = [":".join(map(str, span)) for span in seeds(text)]
+        counts = (sum(span.startswith(kind) for span in well_formed) for kind in KINDS)
+        assert base == [*counts, hashlib.sha256(",".join(well_formed).encode()).hexdigest()]
+        spans = listed.split(",") if listed else []
+        assert spans[: len(well_formed)] == well_formed and len(spans) == span_count
+        for kind, start, end in (span.split(":") for span in spans[len(well_formed) :]):
+            added[doc_id, int(start), int(end)] = kind
+        keys |= {(doc_id, *match.span()) for match in re.finditer("[0-9a-fA-F]{40}", text)}
+    assert not texts and added.keys() <= keys and len(added) >= 0.9 * len(keys)
+    assert set(added.values()) == {"secret", "identifier"}

@@ -1,8 +1,9 @@
 """Find personal data by its form, and more of it by the words it keeps company with.
 
-Well-formed e-mail addresses, IP addresses, card and phone numbers are the *seeds*. The one or two
-words on either side of a seed are a *pattern*. Patterns and identifiers then vouch for each other
-in turn, as in Agichtein and Gravano, "Snowball" (2000). Everything here is Spark SQL.
+Well-formed e-mail addresses, IP addresses, card and phone numbers are the *seeds*, and so are long
+random tokens such as keys. The one or two words on either side of a seed are a *pattern*. Patterns
+and identifiers then vouch for each other in turn, as in Agichtein and Gravano, "Snowball" (2000).
+Everything here is Spark SQL.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from warmtrail.llm.rows import row_key
 from warmtrail.operators.joins import join_one, look_up
 from warmtrail.sources.scratch import as_table
 
+SECRET = "secret"
 DISCOVERED = "identifier"
 
 
@@ -54,10 +56,21 @@ _KINDS = (
         "length(value) >= 5 AND value RLIKE '[0-9_@]'",
     ),
 )
-_IS_SEED = f"kind < {len(_KINDS) - 1}"
+WELL_FORMED = tuple(kind.name for kind in _KINDS[:-1])
+
+# A match of the last search is a secret if it is random enough, and else a possible identifier.
+_NAMES = (*WELL_FORMED, SECRET, DISCOVERED)
+_IS_WELL_FORMED = f"kind < {len(WELL_FORMED)}"
+_IS_SEED = f"kind < {_NAMES.index(DISCOVERED)}"
+
+# Paths and compound words change between letters and digits far less often than keys do.
+_IS_SCRAMBLED = "regexp_count(value, '[0-9][A-Za-z]|[A-Za-z][0-9]') * 10 >= length(value)"
+_TIMES = "(length(value) - length(replace(value, symbol)))"
+_ENTROPY_BITS = f"""aggregate(array_distinct(split(value, '')), 0D,
+    (bits, symbol) -> bits + {_TIMES} * log2(length(value) / {_TIMES}))"""
 
 _CONTEXT_WORD = literal(r"[\p{L}0-9]+")
-_CONTEXT_CHARS = 80
+_TWO_WORDS = literal(r"\A(?:[^\p{L}0-9]*+[\p{L}0-9]++){0,2}")
 
 
 @dataclass(frozen=True)
@@ -65,17 +78,19 @@ class Bootstrapping:
     """How far patterns are trusted.
 
     A pattern's confidence is the share of its uses in the whole corpus that are next to a trusted
-    identifier, weighted by that trust. An identifier is as trusted as its best pattern.
+    identifier, weighted by that trust, in whole percent. An identifier is as trusted as its best
+    pattern has ever been. Trust thus only rises, and both are scored in turn until it stands still.
 
     Attributes:
-        iterations: The most steps from a seed to a discovery.
+        secret_bits: From how much entropy in its characters a token is a seed by itself. The
+            default is just out of reach of a UUID. Shorter keys are found by their patterns.
         min_support: How many distinct trusted identifiers a pattern needs.
         min_confidence: How much confidence a pattern needs.
         doubt: How much a use next to an unknown identifier counts against a pattern, where a use
             next to an ordinary word counts 1.
     """
 
-    iterations: int = 3
+    secret_bits: float = 150
     min_support: int = 3
     min_confidence: float = 0.6
     doubt: float = 0.1
@@ -85,33 +100,34 @@ def find_personal_data(documents: DataFrame, trust: Bootstrapping = Bootstrappin
     """``doc_id, spans`` for every document; a span is ``kind, start, end, confidence``.
 
     Places are code points, ends exclusive. Spans are ordered by kind (``email``, ``ip``, ``card``,
-    ``phone``, ``identifier``), then start. Matches of a seed kind are leftmost and do not overlap
-    each other; one that fails its kind's check is dropped, and the others have confidence 1. An
-    ``identifier`` is a discovery: a token of five or more characters with a digit, ``_`` or ``@``
-    that overlaps no seed. Once trusted, it is marked wherever it occurs.
-
-    A null or empty text has no spans. Every row gets a result, also with a null or repeated id, and
-    a repeated row is evidence each time. An empty table gives no rows. Other columns are ignored.
+    ``phone``, ``secret``, ``identifier``), then start. Matches of a well-formed kind are leftmost
+    and do not overlap each other; one that fails its kind's check is dropped. The last two kinds
+    are tokens of five or more characters with a digit, ``_`` or ``@`` that overlap no such match.
+    Seeds have confidence 1. An ``identifier`` is a discovery, and is marked wherever it occurs.
+
+    A null or empty text has no spans. A very long one is searched whole, and a pattern's words may
+    be any distance away. Every row gets a result, also with a null or repeated id, and a repeated
+    row is evidence each time. An empty table gives no rows. Other columns are ignored.
     """
     texts = documents.select("doc_id", "text")
     texts = texts.selectExpr("*", f"{row_key(texts)} AS row_key")
-    mentions = as_table(_mentions(texts), "mentions")
+    mentions = as_table(_mentions(texts, trust.secret_bits), "mentions")
     graph = as_table(_pattern_graph(texts, mentions, trust.min_support), "pattern-graph")
 
     places = mentions.select("instance", "row_key", "kind", "start", "end")
     seeds = places.where(_IS_SEED).selectExpr("*", "1D AS confidence")
     candidates = places.where(f"NOT {_IS_SEED}")
     discoveries = look_up(candidates, _discover(graph, trust), ["instance"], "inner")
-    names = f"array({', '.join(literal(kind.name) for kind in _KINDS)})"
+    names = f"array({', '.join(map(literal, _NAMES))})"
     spans = f"""transform(sort_array(collect_list(struct(kind, start, end, confidence))), span ->
         struct({names}[span.kind] AS kind, span.start AS start, span.end AS end,
                span.confidence AS confidence)) AS spans"""
     found = seeds.unionByName(discoveries).groupBy("row_key").agg(*columns(spans))
-    marked = texts.drop("text").join(found, "row_key", "left")
+    marked = join_one(texts.drop("text"), found, ["row_key"], "left")
     return marked.selectExpr("doc_id", "coalesce(spans, array()) AS spans")
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
+def _mentions(texts: DataFrame, secret_bits: float) -> DataFrame:
     """Every seed and every possible identifier, with its place and the words around it.
 
     Spark gives the matches of an expression and the gaps between them, but no places. Those are
@@ -123,6 +139,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
         for number, kind in enumerate(_KINDS)
     )
     each_match = "posexplode(arrays_zip(found, gaps, next_gaps)) AS (place, at)"
+    leading_up = f"reverse(regexp_extract(reverse(at.gaps), {_TWO_WORDS}, 0))"
+    following = f"regexp_extract(at.next_gaps, {_TWO_WORDS}, 0)"
     matches = (
         texts.where("text RLIKE '[0-9_@]'")
         .selectExpr("row_key", f"inline(array({searches}))")
@@ -136,8 +154,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
             "place",
             "at.found AS value",
             "length(at.gaps) AS gap",
-            f"slice(reverse({_words(f'right(at.gaps, {_CONTEXT_CHARS})')}), 1, 2) AS before",
-            f"slice({_words(f'left(at.next_gaps, {_CONTEXT_CHARS})')}, 1, 2) AS after",
+            f"slice(reverse({_words(leading_up)}), 1, 2) AS before",
+            f"slice({_words(following)}, 1, 2) AS after",
         )
     )
     checks = " ".join(f"WHEN {number} THEN {kind.is_valid}" for number, kind in enumerate(_KINDS))
@@ -150,13 +168,15 @@ def _mentions(texts: DataFrame) -> DataFrame:
         .selectExpr("*", "end - length(value) AS start")
     )
     in_text = "OVER (PARTITION BY row_key ORDER BY start"
-    overlaps_seed = f"""max(IF({_IS_SEED}, end, NULL)) {in_text}) > start
-        OR min(IF({_IS_SEED}, start, NULL)) {in_text} DESC) < end"""
+    overlaps = f"""max(IF({_IS_WELL_FORMED}, end, NULL)) {in_text}) > start
+        OR min(IF({_IS_WELL_FORMED}, start, NULL)) {in_text} DESC) < end"""
+    is_secret = f"{_IS_SCRAMBLED} AND {_ENTROPY_BITS} >= {literal(secret_bits)}"
     return (
-        placed.selectExpr("*", f"{overlaps_seed} AS overlaps_seed")
-        .where(f"{_IS_SEED} OR overlaps_seed IS NOT TRUE")
+        placed.selectExpr("*", f"{overlaps} AS is_covered")
+        .where(f"{_IS_WELL_FORMED} OR is_covered IS NOT TRUE")
         .selectExpr(
-            "* EXCEPT (place, value, gap, overlaps_seed)",
+            "* EXCEPT (kind, place, value, gap, is_covered)",
+            f"IF({_IS_WELL_FORMED} OR {is_secret}, kind, {_NAMES.index(DISCOVERED)}) AS kind",
             "unhex(sha2(concat(string(kind), value), 256)) AS instance",
         )
     )
@@ -201,29 +221,33 @@ def _phrases(texts: DataFrame) -> DataFrame:
 
 def _discover(graph: DataFrame, trust: Bootstrapping) -> DataFrame:
     """``instance, confidence``: the identifiers that confident patterns vouch for."""
-    found, found_count = graph.where("false").selectExpr("instance", "1D AS confidence"), 0
-    against = f"greatest(occurrences - mentions, 0) + {literal(trust.doubt)} * (mentions - known)"
-    for _ in range(trust.iterations):
-        trusted = look_up(graph, found, ["instance"]).where("is_seed OR confidence IS NOT NULL")
-        evidence = trusted.groupBy("side", "phrase", "mentions", "occurrences").agg(
-            *columns(
-                "count(*) AS support",
-                "sum(uses) AS known",
-                "sum(uses * coalesce(confidence, 1)) AS vouched",
-            )
-        )
-        patterns = as_table(
-            evidence.where(f"support >= {trust.min_support}")
-            .selectExpr("side", "phrase", f"vouched / (known + {against} + 1) AS confidence")
-            .where(f"confidence >= {literal(trust.min_confidence)}"),
-            "confident-patterns",
-        )
+    found, total = graph.where("false").selectExpr("instance", "0L AS percent"), 0
+    while True:
+        patterns = as_table(_confident_patterns(graph, found, trust), "confident-patterns")
         vouched = look_up(graph.where("NOT is_seed"), patterns, ["side", "phrase"], "inner")
-        found = vouched.groupBy("instance").agg(*columns("max(confidence) AS confidence"))
-        found, count_before = as_table(found, "identifiers"), found_count
-        if (found_count := found.count()) == count_before:
-            break
-    return found
+        best = vouched.select(*found.columns).union(found).groupBy("instance")
+        found = as_table(best.agg(*columns("max(percent) AS percent")), "identifiers")
+        total, before = found.selectExpr("coalesce(sum(percent), 0)").first()[0], total
+        if total == before:
+            return found.selectExpr("instance", "percent / 100 AS confidence")
+
+
+def _confident_patterns(graph: DataFrame, found: DataFrame, trust: Bootstrapping) -> DataFrame:
+    """``side, phrase, percent``, by the seeds and the identifiers ``found`` so far."""
+    trusted = look_up(graph, found, ["instance"]).where("is_seed OR percent IS NOT NULL")
+    evidence = trusted.groupBy("side", "phrase", "mentions", "occurrences").agg(
+        *columns(
+            "count(*) AS support",
+            "sum(uses) AS known",
+            "sum(uses * coalesce(percent, 100)) AS vouched",
+        )
+    )
+    against = f"greatest(occurrences - mentions, 0) + {literal(trust.doubt)} * (mentions - known)"
+    return (
+        evidence.where(f"support >= {trust.min_support}")
+        .selectExpr("side", "phrase", f"floor(vouched / (known + {against} + 1)) AS percent")
+        .where(f"percent / 100 >= {literal(trust.min_confidence)}")
+    )
 
 
 def _words(text: Sql) -> Sql:

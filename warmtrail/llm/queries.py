@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warmtrail.functions.sql import Sql, literal
+from warmtrail.functions.sql import Sql, is_one_of, literal
 from warmtrail.llm import settings
 from warmtrail.llm.clustering import cluster_embeddings
 from warmtrail.llm.exact_dedup import exact_duplicates
@@ -17,7 +17,7 @@ from warmtrail.llm.jaccard import jaccard_components
 from warmtrail.llm.language import identify_languages, train_identifier
 from warmtrail.llm.mixing import plan_mix
 from warmtrail.llm.packing import pack_documents, packed_pieces
-from warmtrail.llm.pii import DISCOVERED, find_personal_data
+from warmtrail.llm.pii import WELL_FORMED, find_personal_data
 from warmtrail.llm.quality import judge_quality
 from warmtrail.llm.simhash import near_duplicates
 from warmtrail.llm.substring_dedup import remove_repeats
@@ -118,13 +118,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         entry = "concat_ws(':', span.kind, span.start, span.end)"
         return f"array_join(transform({spans}, span -> {entry}), ',')"
 
-    kinds = ("email", "ip", "card", "phone")
-    seeds = f"filter(spans, span -> span.kind != '{DISCOVERED}')"
+    def only(*kinds: str) -> Sql:
+        return f"filter(spans, span -> {is_one_of('span.kind', kinds)})"
+
     return find_personal_data(settings.read(spark, data_dir, "documents")).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans.kind, it -> it = '{kind}'))) AS n_{kind}" for kind in kinds),
-        f"sha2({listed(seeds)}, 256) AS base_sha256",
+        *(f"bigint(size({only(kind)})) AS n_{kind}" for kind in WELL_FORMED),
+        f"sha2({listed(only(*WELL_FORMED))}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
+        "bigint(size(spans)) AS n_spans",
     )
 
 
