@@ -13,19 +13,21 @@ from tests.llm.corpus import ODD_ROWS, UNHURRIED, bag, documents, prose, sample_
 from warmtrail.llm import queries, suffix_array
 from warmtrail.llm.substring_dedup import remove_repeats
 from warmtrail.llm.suffix_array import common_prefixes, sort_suffixes
+from warmtrail.sources.scratch import as_table
 
 RESULT = "doc_id", "n_bytes", "n_bytes - length(kept)", "size(spans)", "sha2(kept, 256)"
 
 
-def by_counting_windows(rows, length):
-    def windows(data):
-        return [hash(data[start : start + length]) for start in range(len(data) - length + 1)]
+def windows(data, length):
+    return [hash(data[start : start + length]) for start in range(len(data) - length + 1)]
+
 
+def by_counting_windows(rows, length):
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(window for data in texts for window in windows(data))
+    counts = Counter(window for data in texts for window in windows(data, length))
     for (doc_id, _), data in zip(rows, texts):
         removed = np.zeros(len(data), bool)
-        for start, window in enumerate(windows(data)):
+        for start, window in enumerate(windows(data, length)):
             if counts[window] > 1:
                 removed[start : start + length] = True
         spans = np.count_nonzero(np.diff(removed.astype(int), prepend=0) == 1)
@@ -33,6 +35,23 @@ def by_counting_windows(rows, length):
         yield doc_id, len(data), int(removed.sum()), spans, kept
 
 
+def shared_passages(rows, length):
+    """Each row's id and its ``start, end, n_words`` runs of windows that another row has."""
+    first_holder, shared = {}, set()
+    for row in set(rows):
+        for window in windows((row[1] or "").encode(), length):
+            if first_holder.setdefault(window, row) is not row:
+                shared.add(window)
+    for doc_id, text in rows:
+        data = (text or "").encode()
+        covered = np.zeros(len(data) + 1, int)
+        for start, window in enumerate(windows(data, length)):
+            if window in shared:
+                covered[start : start + length] = 1
+        runs = np.flatnonzero(np.diff(covered, prepend=0)).reshape(-1, 2).tolist()
+        yield doc_id, tuple((start, end, len(data[start:end].split())) for start, end in runs)
+
+
 @UNHURRIED
 @given(st.lists(st.sampled_from(b"\x00aab\xff"), min_size=1, max_size=120), st.integers(1, 40))
 def test_suffixes_are_in_order_with_their_common_prefixes(values, depth):
@@ -78,11 +97,17 @@ def test_odd_rows_and_crowded_groups(spark, length, group_bytes):
     for doc_id in range(10, 70):
         edit = random.randrange(len(passage))
         rows.append((doc_id, f"{prose(doc_id, 9)}{passage[:edit]}#{passage[edit:]}{doc_id}"))
-    result = remove_repeats(documents(spark, rows), length, group_bytes)
+    result = as_table(remove_repeats(documents(spark, rows), length, None, group_bytes), "result")
     assert bag(result, *RESULT) == Counter(by_counting_windows(rows, length))
+    passages = Counter((row.doc_id, tuple(row.passages)) for row in result.collect())
+    assert passages == Counter(shared_passages(rows, length // 2))
 
 
 def test_the_sample(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
-    expected = Counter(by_counting_windows(rows, 400))
+    expected = Counter()
+    for result, (_, passages) in zip(by_counting_windows(rows, 400), shared_passages(rows, 200)):
+        words = sum(count for *_, count in passages if count > 50)
+        expected[*result, words > 0, words] += 1
+    assert any(has_passage and not removed for _, _, removed, *_, has_passage, _ in expected)
     assert bag(queries.repeated_substrings(spark, sample_dir)) == expected

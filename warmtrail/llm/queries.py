@@ -59,14 +59,21 @@ def lay_out(documents: DataFrame) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in long strings that also occur elsewhere."""
+    """How much of each document lies in long strings that also occur elsewhere.
+
+    The last columns report the passages of many words that it shares with other documents, also
+    those that are too short in bytes to be removed.
+    """
     documents = settings.read(spark, data_dir, "documents")
-    return remove_repeats(documents, settings.REPEAT_BYTES).selectExpr(
+    word_counts = f"filter(passages.n_words, words -> words > {settings.PASSAGE_WORDS})"
+    return remove_repeats(documents, settings.REPEAT_BYTES, settings.PASSAGE_BYTES).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        f"size({word_counts}) > 0 AS has_repeated_passage",
+        f"aggregate({word_counts}, 0L, (total, words) -> total + words) AS n_passage_words",
     )
 
 

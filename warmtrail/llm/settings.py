@@ -14,6 +14,11 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 REPEAT_BYTES = 400
 
+# A passage that documents share is reported if it has over so many words. Fifty words of prose are
+# often shorter than `REPEAT_BYTES`, but hardly ever shorter than `PASSAGE_BYTES`.
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 200
+
 JACCARD_THRESHOLD = 0.9
 
 # Embeddings become integers in steps of one part in `EMBEDDING_SCALE`.

@@ -5,6 +5,9 @@ hash among its substrings of a fixed, shorter length, so equal windows have equa
 whose anchor occurs nowhere else cannot repeat. All other windows are cut out as *excerpts* and
 sharded so that equal anchors meet, and each shard's suffix array decides which do repeat. Anchors
 only route bytes: a collision costs time, but cannot change the result.
+
+The same suffix arrays also find *passages*: shorter windows that several documents share. A long
+window travels with the short one that it begins with, unless their group turns out to be crowded.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,139 +16,194 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from warmtrail.functions.sql import Sql, columns
-from warmtrail.llm.batches import (
-    SLICE_BYTES,
-    bytes_and_bounds,
-    count_up,
-    in_shards,
-    run_starts,
-    text_slices,
-)
+from warmtrail.llm.batches import SLICE_BYTES, bytes_and_bounds, count_up, run_starts, text_slices
 from warmtrail.llm.rows import TEXT_BYTES, row_key
 from warmtrail.llm.suffix_array import common_prefixes, sort_suffixes
-from warmtrail.operators.joins import join_one, look_up
+from warmtrail.operators.joins import join_few, join_one, look_up, narrowed
+from warmtrail.session import shuffle_partitions
 from warmtrail.sources.scratch import as_table
 
-_SHARD_BYTES = 2**17
+_SHARD_BYTES = 2**18
+_TASK_BYTES = 2**22
 _HASH_BASE = 0x9E3779B97F4A7C15
 _SPANS = "array<struct<start: bigint, end: bigint>>"
+_PASSAGES = "array<struct<start: bigint, end: bigint, n_words: bigint>>"
+
+# Besides its bytes, a text or excerpt says how many of its first places start a window of its own,
+# how often it occurs, and the least and greatest hash of the documents that it occurs in.
+_WINDOWS = ("long_windows", "short_windows")
+_HOLDERS = ("copies", "first_holder", "last_holder")
 
 
 class _Routing(NamedTuple):
-    """How windows of ``length`` bytes are dealt to groups.
+    """How windows of ``long`` and of ``short`` bytes are dealt to groups.
 
     Attributes:
-        slack: How much shorter than a window its hashed substrings are.
-        by_owner: Whether anchors are grouped by the first text that has them. A copied passage
-            then travels in one piece, not in overlapping pieces, one per anchor.
+        level: At 0, anchors are grouped by the first text that has them, so a copied passage
+            travels in one piece. Above that each anchor is a group, and anchors get ever longer.
     """
 
-    length: int
-    slack: int
-    by_owner: bool
+    long: int
+    short: int
+    level: int = 0
+
+    def slack(self, length: int) -> int:
+        """How much shorter than a window its hashed substrings are."""
+        return length * 3 // 4 // 8 ** max(self.level - 1, 0)
 
     def finer(self) -> "_Routing | None":
         """A routing with smaller groups. In the last one, a group is one window's copies."""
-        if self.by_owner:
-            return self._replace(by_owner=False)
-        return self._replace(slack=self.slack // 8) if self.slack else None
+        is_last = self.level > 0 and self.slack(self.long) == 0
+        return None if is_last else self._replace(level=self.level + 1)
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, group_bytes: int = 2**19) -> DataFrame:
-    """``doc_id, n_bytes, spans, kept``: each document without its repeated strings.
+def remove_repeats(
+    documents: DataFrame,
+    length: int = 400,
+    passage_length: int | None = None,
+    group_bytes: int = 2**19,
+) -> DataFrame:
+    """``doc_id, n_bytes, spans, kept, passages``: each document without its repeated strings.
 
     A byte of the UTF-8 text goes if it lies in a string of ``length`` bytes that also starts
     anywhere else, in any document or its own, overlapping or not. Every occurrence goes. ``spans``
     are the maximal removed runs, ends exclusive. ``kept`` is binary, as a cut may part a character.
 
+    ``passages`` remove nothing. They are the maximal runs of bytes, with their number of words,
+    that lie in strings of ``passage_length`` bytes which a document with another id or text has
+    too. That length is half of ``length`` by default, and cannot be more than it.
+
     Equal excerpts are counted before they are shuffled. A group whose distinct excerpts exceed
     ``group_bytes`` is dealt out again by longer anchors, so no task holds a large group.
 
-    A null text is empty. Every row gets a result, and rows with a null or repeated id are documents
-    like any other, so repeated rows remove each other. An empty table gives no rows. Other columns
-    are ignored.
+    A null text is empty, and a very long one is searched whole, section by section. Every row gets
+    a result, and rows with a null or repeated id are documents like any other, so repeated rows
+    remove each other. An empty table gives no rows. Other columns are ignored.
     """
+    routing = _Routing(length, passage_length or -(-length // 2))
+    if not 0 < routing.short <= length:
+        raise ValueError(f"the passage length must be from 1 to {length}, not {routing.short}")
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS bytes")
     texts = texts.selectExpr("*", f"{row_key(texts)} AS text_key")
-    routing = _Routing(length, slack=length * 3 // 4, by_owner=True)
-    spans = _repeats(texts.selectExpr("text_key", "bytes", "1L AS copies"), routing, group_bytes)
-    marked = texts.join(spans, "text_key", "left").selectExpr(
-        "doc_id", "bigint(length(bytes)) AS n_bytes", "coalesce(spans, array()) AS spans", "bytes"
+    whole = texts.selectExpr(
+        "text_key",
+        "bytes",
+        *(f"length(bytes) - {size - 1} AS {name}" for name, size in zip(_WINDOWS, routing)),
+        "1L AS copies",
+        *(f"xxhash64(text_key) AS {name}" for name in _HOLDERS[1:]),
+    )
+    found = as_table(_repeats(whole, routing, group_bytes), "repeats")
+    marked = join_few(texts, found, ["text_key"]).selectExpr(
+        "doc_id",
+        "bigint(length(bytes)) AS n_bytes",
+        "coalesce(spans, array()) AS spans",
+        "coalesce(shared, array()) AS shared",
+        "bytes",
     )
-    schema = f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary"
+    schema = f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary, passages {_PASSAGES}"
     return marked.mapInArrow(_cut_out, schema)
 
 
 def _repeats(texts: DataFrame, routing: _Routing, group_bytes: int) -> DataFrame:
-    """``text_key, spans``: the maximal runs of repeated windows, for the texts that have any."""
+    """``text_key, spans, shared``: the maximal runs of repeated long and shared short windows."""
     excerpts = as_table(_excerpts(texts, routing), "excerpts")
-    sizes = excerpts.select("group", "excerpt_key", "size").distinct().groupBy("group")
-    groups = as_table(sizes.agg(*columns("sum(size) AS size")), "excerpt-groups")
-    is_crowded = f"size > {group_bytes}" if routing.finer() else "false"
-    crowded_count, other_bytes = groups.selectExpr(
-        f"count_if({is_crowded})", f"coalesce(sum(size) FILTER (WHERE NOT {is_crowded}), 0)"
+    shards = as_table(_shards(excerpts, group_bytes if routing.finer() else None), "shards")
+    crowded_count, sharded_bytes = shards.selectExpr(
+        "count_if(shard IS NULL)", "coalesce(sum(size) FILTER (WHERE shard IS NOT NULL), 0)"
     ).first()
-
-    def counted(rows: DataFrame) -> DataFrame:
-        keyed = rows.selectExpr("group", "excerpt_key AS text_key", "bytes", "copies")
-        return keyed.groupBy("group", "text_key", "bytes").agg(*columns("sum(copies) AS copies"))
-
-    crowded = groups.where(is_crowded).select("group")
-    fitting = look_up(excerpts, crowded, ["group"], "anti") if crowded_count else excerpts
-    found = in_shards(counted(fitting), "group", other_bytes // _SHARD_BYTES).applyInArrow(
-        lambda shard: _repeats_in_shard(shard, routing.length), f"text_key binary, spans {_SPANS}"
+    holders = "sum(copies)", "min(first_holder)", "max(last_holder)"
+    counted = (
+        look_up(excerpts, shards.drop("size"), ["group"], "inner")
+        .groupBy("shard", "excerpt_key", "bytes", *_WINDOWS)
+        .agg(*columns(*map("{} AS {}".format, holders, _HOLDERS)))
     )
+    # Sorting suffixes costs far more per byte than Spark expects when it sizes tasks by itself.
+    task_count = max(shuffle_partitions(texts.sparkSession), sharded_bytes // _TASK_BYTES)
+    sharded = counted.where("shard IS NOT NULL").repartition(task_count, "shard").groupBy("shard")
+    schema = f"excerpt_key binary, spans {_SPANS}, shared {_SPANS}"
+    found = sharded.applyInArrow(lambda shard: _repeats_in_shard(shard, routing), schema)
+    found = as_table(found, "excerpt-repeats")
     if crowded_count:
-        rest = as_table(counted(look_up(excerpts, crowded, ["group"], "semi")), "crowded-excerpts")
-        found = found.union(_repeats(rest.drop("group"), routing.finer(), group_bytes))
-
-    places = excerpts.select("excerpt_key", "text_key", "start")
-    placed = join_one(places, found.toDF("excerpt_key", "spans"), ["excerpt_key"])
-    shifted = "transform(spans, it -> struct(it.start + start AS start, it.end + start AS end))"
-    gathered = columns(f"flatten(collect_set({shifted})) AS spans")
-    return _merge_spans(placed.groupBy("text_key").agg(*gathered))
+        rest = as_table(_by_length(counted.where("shard IS NULL"), routing), "crowded-excerpts")
+        deeper = _repeats(rest, routing.finer(), group_bytes)
+        found = found.union(deeper.selectExpr("substring(text_key, 2)", "spans", "shared"))
+
+    def gathered(name: str) -> Sql:
+        shifted = "struct(it.start + start AS start, it.end + start AS end)"
+        return f"flatten(collect_set(transform({name}, it -> {shifted}))) AS {name}"
+
+    placed = join_one(excerpts.select("excerpt_key", "text_key", "start"), found, ["excerpt_key"])
+    pieces = placed.groupBy("text_key").agg(*columns(gathered("spans"), gathered("shared")))
+    return _merge_spans(_merge_spans(pieces, "spans"), "shared")
+
+
+def _shards(excerpts: DataFrame, group_bytes: int | None) -> DataFrame:
+    """``group, size, shard``: groups fill shards of about equal size. A crowded one gets none."""
+    distinct = excerpts.select("group", "excerpt_key", "size").distinct()
+    groups = distinct.groupBy("group").agg(*columns("sum(size) AS size"))
+    fits = f"size <= {group_bytes}" if group_bytes else "true"
+    lot = f"pmod(group, {shuffle_partitions(excerpts.sparkSession)})"
+    filled = f"sum(IF({fits}, size, 0)) OVER (PARTITION BY {lot} ORDER BY size DESC, group) - size"
+    shard = f"IF({fits}, xxhash64({lot}, ({filled}) DIV {_SHARD_BYTES}), NULL) AS shard"
+    return groups.selectExpr("*", shard)
+
+
+def _by_length(excerpts: DataFrame, routing: _Routing) -> DataFrame:
+    """Each excerpt as one text for its long windows and one for its short ones."""
+    parts = f"""stack(2,
+        X'00' || excerpt_key, long_windows, 0, long_windows + {routing.long - 1},
+        X'01' || excerpt_key, 0, short_windows, short_windows + {routing.short - 1}
+    ) AS (text_key, long_windows, short_windows, size)"""
+    return (
+        excerpts.selectExpr("bytes", *_HOLDERS, parts)
+        .where("long_windows + short_windows > 0")
+        .selectExpr("text_key", "substring(bytes, 1, size) AS bytes", *_WINDOWS, *_HOLDERS)
+    )
 
 
-def _merge_spans(texts: DataFrame) -> DataFrame:
-    """Replace each text's ``spans`` by their union, in order. Spans that touch become one."""
+def _merge_spans(texts: DataFrame, name: str) -> DataFrame:
+    """Replace the spans in a column by their union, in order. Spans that touch become one."""
     merged = """zip_with(
         filter(starts, (start, place) -> (start <= get(ends, place - 1)) IS NOT TRUE),
         filter(ends, (end, place) -> (get(starts, place + 1) <= end) IS NOT TRUE),
-        (start, end) -> named_struct('start', start, 'end', end)) AS spans"""
-    bounds = "sort_array(spans.start) AS starts", "sort_array(spans.end) AS ends"
-    return texts.selectExpr("text_key", *bounds).selectExpr("text_key", merged)
+        (start, end) -> named_struct('start', start, 'end', end))"""
+    bounds = f"sort_array({name}.start) AS starts", f"sort_array({name}.end) AS ends"
+    sorted_apart = texts.selectExpr(f"* EXCEPT ({name})", *bounds)
+    return sorted_apart.selectExpr("* EXCEPT (starts, ends)", f"{merged} AS {name}")
 
 
 def _excerpts(texts: DataFrame, routing: _Routing) -> DataFrame:
-    """The stretches of windows whose anchors recur. No window lies in two of them."""
-    find_runs = partial(_anchor_runs, length=routing.length, slack=routing.slack)
+    """The stretches of windows whose anchors recur. No window is the own of two of them."""
     schema = "text_key binary, uses bigint, anchor bigint, start int, end int"
-    runs = as_table(texts.mapInArrow(find_runs, schema), "anchors")
-    group = "min(xxhash64(text_key))" if routing.by_owner else "min(anchor)"
+    runs = as_table(texts.mapInArrow(partial(_anchor_runs, routing=routing), schema), "anchors")
+    group = "min(anchor)" if routing.level else "min(xxhash64(text_key))"
     anchors = runs.groupBy("anchor").agg(*columns(f"{group} AS group", "sum(uses) AS uses"))
     recurring = join_one(runs.drop("uses"), anchors.where("uses > 1"), ["anchor"])
     wanted = recurring.groupBy("text_key").agg(
         *columns("sort_array(collect_set(struct(start, end, group))) AS runs")
     )
-    if routing.by_owner:
-        wanted = wanted.selectExpr("text_key", f"{_fused_runs(routing.length)} AS runs")
-    schema = "text_key binary, copies bigint, group bigint, start int, bytes binary"
-    cut = texts.join(wanted, "text_key").mapInArrow(_copy_excerpts, schema)
-    digest = "substring(unhex(sha2(bytes, 256)), 1, 16)"
+    if routing.level:
+        marked = texts.join(wanted, "text_key")
+    else:
+        wanted = as_table(wanted.selectExpr("text_key", f"{_fused_runs()} AS runs"), "wanted-runs")
+        marked = join_one(narrowed(texts, wanted.select("text_key")), wanted, ["text_key"])
+    schema = f"""text_key binary, {", ".join(f"{name} bigint" for name in _HOLDERS)},
+        group bigint, start int, long_windows int, short_windows int, bytes binary"""
+    cut = marked.mapInArrow(partial(_copy_excerpts, routing=routing), schema)
+    content = "binary(concat(long_windows, ':', short_windows, ':')) || bytes"
+    digest = f"substring(unhex(sha2({content}, 256)), 1, 16)"
     return cut.selectExpr("*", "length(bytes) AS size", f"{digest} AS excerpt_key")
 
 
-def _fused_runs(length: int) -> Sql:
+def _fused_runs() -> Sql:
     """``runs``, with those of one group made one where their windows follow without a gap."""
 
     def breaks_after(place: Sql) -> Sql:
         run, following = f"get(runs, {place})", f"get(runs, {place} + 1)"
-        adjacent = f"{run}.end - {length - 1} = {following}.start"
-        return f"({run}.group = {following}.group AND {adjacent}) IS NOT TRUE"
+        return f"({run}.group = {following}.group AND {run}.end = {following}.start) IS NOT TRUE"
 
     return f"""zip_with(
         filter(runs, (run, place) -> {breaks_after("place - 1")}),
@@ -153,48 +211,53 @@ def _fused_runs(length: int) -> Sql:
         (head, tail) -> struct(head.start AS start, tail.end AS end, head.group AS group))"""
 
 
-def _anchor_runs(
-    batches: Iterable[pa.RecordBatch], length: int, slack: int
-) -> Iterator[pa.RecordBatch]:
-    """The bytes under each run of at most ``length`` consecutive windows with one anchor."""
-    for part in _sections(batches, length):
-        data, bounds = bytes_and_bounds(part["bytes"])
-        starts, ends = bounds[:-1], bounds[1:]
-        hashes = _rolling_hashes(data, length - slack)
-        anchors = _sliding_minimum(hashes, slack + 1)
-        cuts = np.unique(np.concatenate([run_starts(anchors), starts, ends - length + 1]))
-        parts = -(-np.diff(cuts) // length)
-        cuts = np.append(np.repeat(cuts[:-1], parts) + count_up(parts) * length, cuts[-1])
-        text = np.searchsorted(ends, cuts[:-1], "right")
-        inside = cuts[:-1] + length <= ends[text]
-        text, first, last = text[inside], cuts[:-1][inside], cuts[1:][inside] - 1
-        # In a periodic text, one run can hold several uses of its anchor, and so repeat itself.
-        small = np.sort(hashes[hashes <= anchors.max()])
-        uses = small.searchsorted(anchors[first], "right") - small.searchsorted(anchors[first])
-        origin = (starts - part["start"].to_numpy())[text]
-        yield pa.record_batch(
-            {
-                "text_key": part["text_key"].take(text),
-                "uses": part["copies"].to_numpy()[text] * uses,
-                "anchor": anchors[first].view(np.int64),
-                "start": (first - origin).astype(np.int32),
-                "end": (last + length - origin).astype(np.int32),
-            }
-        )
+def _anchor_runs(batches: Iterable[pa.RecordBatch], routing: _Routing) -> Iterator[pa.RecordBatch]:
+    """Where each run of windows with one anchor starts and ends. Short windows lead, if any."""
+    for part in text_slices(batches, "bytes"):
+        has_short = part["short_windows"].to_numpy() > 0
+        for rows, length in ((has_short, routing.short), (~has_short, routing.long)):
+            for sections in _sections(part.filter(rows), length):
+                yield _runs_in(sections, length, routing.slack(length))
+
+
+def _runs_in(sections: pa.RecordBatch, length: int, slack: int) -> pa.RecordBatch:
+    """The runs of one slice, each of at most ``length`` windows."""
+    data, bounds = bytes_and_bounds(sections["bytes"])
+    starts, ends = bounds[:-1], bounds[1:]
+    hashes = _rolling_hashes(data, length - slack)
+    anchors = _sliding_minimum(hashes, slack + 1)
+    cuts = np.unique(np.concatenate([run_starts(anchors), starts, ends - length + 1]))
+    parts = -(-np.diff(cuts) // length)
+    cuts = np.append(np.repeat(cuts[:-1], parts) + count_up(parts) * length, cuts[-1])
+    text = np.searchsorted(ends, cuts[:-1], "right")
+    inside = cuts[:-1] + length <= ends[text]
+    text, first, beyond = text[inside], cuts[:-1][inside], cuts[1:][inside]
+    # In a periodic text, one run can hold several uses of its anchor, and so repeat itself.
+    small = np.sort(hashes[hashes <= anchors.max()])
+    uses = small.searchsorted(anchors[first], "right") - small.searchsorted(anchors[first])
+    origin = (starts - sections["start"].to_numpy())[text]
+    return pa.record_batch(
+        {
+            "text_key": sections["text_key"].take(text),
+            "uses": sections["copies"].to_numpy()[text] * uses,
+            "anchor": anchors[first].view(np.int64),
+            "start": (first - origin).astype(np.int32),
+            "end": (beyond - origin).astype(np.int32),
+        }
+    )
 
 
-def _sections(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _sections(part: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     """All windows in slices of bounded size. A long text is cut into overlapping sections."""
-    for part in text_slices(batches, "bytes"):
-        sections = [
-            (row, start, text[start : start + SLICE_BYTES + length - 1])
-            for row, text in enumerate(part["bytes"].to_pylist())
-            for start in range(0, len(text) - length + 1, SLICE_BYTES)
-        ]
-        if sections:
-            rows, starts, texts = map(pa.array, zip(*sections))
-            owners = part.drop_columns("bytes").take(rows).append_column("start", starts)
-            yield from text_slices([owners.append_column("bytes", texts)], "bytes")
+    sections = [
+        (row, start, text[start : start + SLICE_BYTES + length - 1])
+        for row, text in enumerate(part["bytes"].to_pylist())
+        for start in range(0, len(text) - length + 1, SLICE_BYTES)
+    ]
+    if sections:
+        rows, starts, texts = map(pa.array, zip(*sections))
+        owners = part.drop_columns("bytes").take(rows).append_column("start", starts)
+        yield from text_slices([owners.append_column("bytes", texts)], "bytes")
 
 
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -214,50 +277,73 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _copy_excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _copy_excerpts(
+    batches: Iterable[pa.RecordBatch], routing: _Routing
+) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "bytes"):
         texts = part["bytes"].to_pylist()
         owners = np.repeat(np.arange(len(texts)), part["runs"].value_lengths())
-        start, end, group = part["runs"].flatten().flatten()
-        bounds = zip(owners.tolist(), start.to_pylist(), end.to_pylist())
+        start, end, group = (field.to_numpy() for field in part["runs"].flatten().flatten())
+        windows = [np.clip(part[name].to_numpy()[owners], start, end) - start for name in _WINDOWS]
+        needed = ((count + length - 1) * (count > 0) for count, length in zip(windows, routing))
+        bounds = zip(owners.tolist(), start.tolist(), (start + np.maximum(*needed)).tolist())
         yield pa.record_batch(
             {
-                "text_key": part["text_key"].take(owners),
-                "copies": part["copies"].take(owners),
+                **{name: part[name].take(owners) for name in ("text_key", *_HOLDERS)},
                 "group": group,
                 "start": start,
+                **dict(zip(_WINDOWS, windows)),
                 "bytes": [texts[owner][first:last] for owner, first, last in bounds],
             }
         )
 
 
-def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
-    """Equal windows are neighbours in the suffix array, with ``length`` bytes in common."""
+def _repeats_in_shard(shard: pa.Table, routing: _Routing) -> pa.Table:
+    """Equal windows are neighbours in the suffix array, with their whole length in common."""
     data, bounds = bytes_and_bounds(shard["bytes"].combine_chunks())
-    starts, ends = bounds[:-1], bounds[1:]
-    suffixes = sort_suffixes(data, length)
-    string_number = np.cumsum(common_prefixes(data, suffixes, length) < length)
-
-    excerpt = np.repeat(np.arange(len(starts)), ends - starts)
-    is_window = np.arange(len(data)) + length <= ends[excerpt]
-    copies = (shard["copies"].to_numpy()[excerpt] * is_window)[suffixes]
-    occurrences = np.bincount(string_number, copies)[string_number]
-    windows = np.sort(suffixes[(copies > 0) & (occurrences > 1)])
-
+    suffixes = sort_suffixes(data, routing.long)
+    in_common = common_prefixes(data, suffixes, routing.long)
+    excerpt = np.repeat(np.arange(len(shard)), np.diff(bounds))[suffixes]
+    offsets = suffixes - bounds[excerpt]
+    copies, first_holder, last_holder = (shard[name].to_numpy() for name in _HOLDERS)
+
+    def is_repeated(owners: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(copies[owners], firsts) > 1
+
+    def is_shared(owners: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        least = np.minimum.reduceat(first_holder[owners], firsts)
+        return least != np.maximum.reduceat(last_holder[owners], firsts)
+
+    found = []
+    for name, length, counts in zip(_WINDOWS, routing, (is_repeated, is_shared)):
+        own = offsets < shard[name].to_numpy()[excerpt]
+        firsts = run_starts(np.cumsum(in_common < length)[own])
+        chosen = np.repeat(counts(excerpt[own], firsts), np.diff(firsts, append=own.sum()))
+        found.append(_as_spans(np.sort(suffixes[own][chosen]), length, bounds))
+    has_any = sum(spans.value_lengths().to_numpy() for spans in found) > 0
+    names = ["excerpt_key", "spans", "shared"]
+    return pa.table([shard["excerpt_key"].combine_chunks(), *found], names).filter(has_any)
+
+
+def _as_spans(windows: np.ndarray, length: int, bounds: np.ndarray) -> pa.Array:
+    """The runs of bytes under sorted windows, as one list per excerpt."""
     # The windows of two excerpts are a whole length apart, so no span runs from one into the next.
     first = windows[np.diff(windows, prepend=-length) >= length]
-    last = windows[np.diff(windows, append=len(data)) >= length]
-    owner = excerpt[first]
-    places = [first - starts[owner], last + length - starts[owner]]
-    offsets = np.append(run_starts(owner), len(owner)).astype(np.int32)
-    spans = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(places, ["start", "end"]))
-    return pa.table({"text_key": shard["text_key"].take(np.unique(owner)), "spans": spans})
+    last = windows[np.diff(windows, append=bounds[-1]) >= length]
+    origin = bounds[np.searchsorted(bounds, first, "right") - 1]
+    spans = pa.StructArray.from_arrays([first - origin, last + length - origin], ["start", "end"])
+    return pa.ListArray.from_arrays(np.searchsorted(first, bounds).astype(np.int32), spans)
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    passage = pa.struct(dict.fromkeys(["start", "end", "n_words"], pa.int64()))
     for part in text_slices(batches, "bytes"):
-        kept = []
-        for text, spans in zip(part["bytes"].to_pylist(), part["spans"].to_pylist()):
+        kept, passages, used = [], [], ["bytes", "spans", "shared"]
+        for text, spans, shared in zip(*(part[name].to_pylist() for name in used)):
             cuts = [0, *(bound for span in spans for bound in span.values()), len(text)]
             kept.append(b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2])))
-        yield part.drop_columns("bytes").append_column("kept", pa.array(kept, pa.binary()))
+            places = map(dict.values, shared)
+            passages.append([(start, end, len(text[start:end].split())) for start, end in places])
+        rest = part.drop_columns(["bytes", "shared"])
+        rest = rest.append_column("kept", pa.array(kept, pa.binary()))
+        yield rest.append_column("passages", pa.array(passages, pa.list_(passage)))
