@@ -7,7 +7,6 @@ the centroids are collected and broadcast.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +24,9 @@ from warmtrail.sources.scratch import as_table
 _BLOCK_VECTORS = 2048
 _ROUNDS_PER_CHECKPOINT = 4
 
+# Between vectors of up to this Euclidean length, every squared distance fits 64 bits.
+_LONGEST = 1_500_000_000
+
 # `changes` is what the last round added to each cluster: its number, a count and a sum of vectors.
 _BLOCK = (
     "vec_ids array<bigint>, entries binary, nearest array<int>, second array<int>,"
@@ -72,7 +74,7 @@ def cluster_embeddings(
     points = previous = _first_centroids(vectors, cluster_count, seed)
     if not len(points):
         return _summed_up(spark.createDataFrame([], _MEMBERS), points)
-    _require_small(vectors, dimensions)
+    _require_short(vectors)
 
     blocks = vectors.mapInArrow(partial(_as_blocks, dimensions=dimensions), _BLOCK)
     totals = np.zeros((len(points), 1 + dimensions), object)
@@ -100,11 +102,10 @@ def _first_centroids(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
     return np.array([row.embedding for row in chosen.collect()], np.int64)
 
 
-def _require_small(vectors: DataFrame, dimensions: int) -> None:
-    limit = isqrt((2**63 - 1) // dimensions) // 2
-    beyond = f"array_max(embedding) > {limit} OR array_min(embedding) < -{limit}"
-    if example := vectors.where(beyond).select("vec_id").first():
-        raise OverflowError(f"vector {example.vec_id} has an entry beyond {limit}; scale it down")
+def _require_short(vectors: DataFrame) -> None:
+    length = "sqrt(aggregate(embedding, 0D, (total, entry) -> total + pow(entry, 2)))"
+    if example := vectors.where(f"{length} > {_LONGEST}").select("vec_id").first():
+        raise OverflowError(f"vector {example.vec_id} is longer than {_LONGEST}; scale it down")
 
 
 def _add_changes(totals: np.ndarray, blocks: DataFrame) -> None:
