@@ -284,7 +284,14 @@ def _copy_excerpts(
         texts = part["bytes"].to_pylist()
         owners = np.repeat(np.arange(len(texts)), part["runs"].value_lengths())
         start, end, group = (field.to_numpy() for field in part["runs"].flatten().flatten())
-        windows = [np.clip(part[name].to_numpy()[owners], start, end) - start for name in _WINDOWS]
+        long_end, short_end = (part[name].to_numpy()[owners] for name in _WINDOWS)
+        if routing.level == 0:
+            # A long window can only repeat if all the short ones in it may.
+            goes_on = np.append((end[:-1] == start[1:]) & (owners[:-1] == owners[1:]), False)
+            last = np.flatnonzero(~goes_on)
+            stretch_end = np.repeat(end[last], np.diff(last, prepend=-1))
+            long_end = stretch_end - (routing.long - routing.short)
+        windows = [np.clip(limit, start, end) - start for limit in (long_end, short_end)]
         needed = ((count + length - 1) * (count > 0) for count, length in zip(windows, routing))
         bounds = zip(owners.tolist(), start.tolist(), (start + np.maximum(*needed)).tolist())
         yield pa.record_batch(

@@ -10,7 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from warmtrail.llm.batches import count_up, run_starts
 
 # How many bytes of suffixes are copied out at a time to be compared.
-_WORKING_BYTES = 2**24
+_WORKING_BYTES = 2**18
 _WORD = 8
 
 
@@ -20,47 +20,82 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     lengths = np.diff(starts, append=len(text))
     run_rises = np.diff(text[starts].astype(np.int16), append=-1) > 0
     is_smaller = np.repeat(run_rises, lengths)
-    smaller = _sort_directly(_prefixes(text, depth), np.flatnonzero(is_smaller))
+    smaller = _sort_directly(_Suffixes(text, depth), np.flatnonzero(is_smaller))
     return _induce(text, smaller, equal_before=count_up(lengths))
 
 
 def common_prefixes(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to ``depth``, each of ``suffixes`` shares with the one before it."""
-    prefixes = _prefixes(text, depth)
-    shared = np.zeros(len(suffixes), np.int64)
-    undecided = np.arange(1, len(suffixes))
-    # Most neighbours differ early, so only those that agree in a short prefix are read in full.
-    for width in (min(2 * _WORD, depth), depth):
-        for places in np.array_split(undecided, len(undecided) * width * 8 // _WORKING_BYTES + 1):
-            differs = prefixes[suffixes[places], :width] != prefixes[suffixes[places - 1], :width]
-            shared[places] = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
-        undecided = undecided[shared[undecided] == width]
-    return np.minimum(shared, len(text) - np.maximum(suffixes, np.roll(suffixes, 1)))
-
-
-def _prefixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """A view whose row ``i`` is the beginning of suffix ``i``."""
-    width = max(depth, _WORD)
-    return sliding_window_view(np.pad(text, (0, width)), width)
-
-
-def _sort_directly(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """Stage one: sort by the first eight bytes, then keep sorting the ties by further bytes."""
-    keys = prefixes[suffixes, :_WORD].view(">u8").ravel().astype(np.uint64)
-    tied, compared = np.arange(len(suffixes)), _WORD
-    while True:
-        order = np.argsort(keys, kind="stable")
-        suffixes[tied] = suffixes[tied[order]]
-        starts = run_starts(keys[order])
-        sizes = np.diff(starts, append=len(tied))
-        tie_numbers = np.repeat(starts[sizes > 1], sizes[sizes > 1])
-        tied = tied[np.repeat(sizes > 1, sizes)]
-        if not len(tied) or compared >= prefixes.shape[1]:
-            return suffixes
-        width = max(_WORKING_BYTES // len(tied), _WORD)
-        further = prefixes[suffixes[tied], compared : compared + width]
-        rows = np.hstack([tie_numbers.astype(">u4")[:, None].view(np.uint8), further])
-        keys, compared = rows.view(f"S{rows.shape[1]}").ravel(), compared + width
+    starts, before = np.arange(len(text)), np.empty_like(suffixes)
+    before[suffixes] = np.append(len(text), suffixes[:-1])
+    shared = _Suffixes(text, depth).in_common(starts, before)
+    return np.minimum(shared, len(text) - np.maximum(starts, before))[suffixes]
+
+
+class _Suffixes:
+    """Compares the suffixes of a text, a word of eight bytes at a time."""
+
+    def __init__(self, text: np.ndarray, depth: int) -> None:
+        self.depth, width = depth, -(-depth // _WORD) * _WORD
+        self.bytes = np.pad(text, (0, width + 1))
+        self._prefixes = sliding_window_view(self.bytes, width)
+        self.words = np.ascontiguousarray(self._prefixes[:, :_WORD].view("<u8")[:, 0])
+
+    def in_common(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How many bytes, up to the depth, each pair shares. ``left`` must be in rising order.
+
+        Along a repeated stretch, each pair is the one before it, a few bytes on. Its common prefix
+        then ends in the same place, so only the last pair of the stretch has to be read.
+        """
+        shared = _equal_bytes(self.words[left] ^ self.words[right])
+        shared[left == right] = self.depth + _WORD
+        steps = np.diff(left)
+        goes_on = np.append((np.diff(right) == steps) & (steps <= shared[:-1]), False)
+        last = np.flatnonzero(~goes_on)
+        long = last[shared[last] == _WORD]
+        for width in (min(4 * _WORD, self._prefixes.shape[1]), self._prefixes.shape[1]):
+            for part in np.array_split(long, len(long) * width // _WORKING_BYTES + 1):
+                shared[part] = self._read(left[part], right[part], width)
+            long = long[shared[long] == width]
+        ends = np.repeat(left[last] + shared[last], np.diff(last, prepend=-1))
+        return np.minimum(ends - left, self.depth)
+
+    def _read(self, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
+        one, other = (self._prefixes[starts, :width].view("<u8") for starts in (left, right))
+        stops = one != other
+        stops[:, -1] = True
+        rows, word = np.arange(len(left)), stops.argmax(axis=1)
+        return word * _WORD + _equal_bytes(one[rows, word] ^ other[rows, word])
+
+
+def _equal_bytes(differences: np.ndarray) -> np.ndarray:
+    """How many of each word's lowest bytes are zero."""
+    return (np.bitwise_count(~differences & (differences - 1)) // 8).astype(np.int64)
+
+
+def _sort_directly(suffixes: _Suffixes, starts: np.ndarray) -> np.ndarray:
+    """Stage one: sort by the first word, then each tie by where and how it leaves its first member.
+
+    Of the suffixes below that pivot, those that leave it first are the smallest. Of those above it,
+    they are the greatest.
+    """
+    ranks, pivots = np.zeros(len(starts), np.int64), starts.copy()
+    tied, keys = np.arange(len(starts)), suffixes.words[starts].byteswap()
+    is_open = np.ones(len(starts), bool)
+    while len(tied):
+        order = np.argsort(keys)
+        ordered, firsts = tied[order], run_starts(keys[order])
+        sizes, former = np.diff(firsts, append=len(tied)), ranks[ordered]
+        ranks[ordered] += np.repeat(firsts - former.searchsorted(former[firsts]), sizes)
+        pivots[ordered] = np.repeat(starts[np.minimum.reduceat(ordered, firsts)], sizes)
+        is_open[ordered[firsts[sizes == 1]]] = False
+        if len(tied := np.flatnonzero(is_open)):
+            shared = suffixes.in_common(starts[tied], pivots[tied])
+            is_open[tied] = differs = shared < suffixes.depth
+            own, theirs = (suffixes.bytes[at[tied] + shared] * differs for at in (starts, pivots))
+            side = np.where(own > theirs, 2 * suffixes.depth - shared, shared)
+            keys = (ranks[tied] * (2 * suffixes.depth + 1) + side) * 256 + own
+    return starts[np.sort(ranks * len(starts) + np.arange(len(starts))) % max(len(starts), 1)]
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, equal_before: np.ndarray) -> np.ndarray:
