@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from warmtrail.functions.sql import columns
 from warmtrail.llm.batches import run_starts
 from warmtrail.llm.shallot import Bounds, Centroids, reassign, squared_distances
+from warmtrail.llm.vectors import IS_FINITE
 from warmtrail.operators.matrices import as_lists, as_matrix
 from warmtrail.sources.scratch import as_table
 
@@ -70,7 +71,7 @@ def cluster_embeddings(
     spark = embeddings.sparkSession
     vectors = embeddings.selectExpr(
         "bigint(vec_id) AS vec_id", "CAST(embedding AS array<bigint>) AS embedding"
-    ).where(f"size(embedding) = {dimensions} AND forall(embedding, entry -> entry IS NOT NULL)")
+    ).where(f"size(embedding) = {dimensions} AND {IS_FINITE}")
     points = previous = _first_centroids(vectors, cluster_count, seed)
     if not len(points):
         return _summed_up(spark.createDataFrame([], _MEMBERS), points)

@@ -7,9 +7,13 @@ select those two columns, so no other column can clash with theirs.
 from pyspark.sql import DataFrame
 
 from warmtrail.functions.sql import Sql
+from warmtrail.sources.scratch import as_table
 
-# NaN sorts above infinity, so one comparison rules out both.
-IS_FINITE: Sql = "forall(embedding, entry -> abs(double(entry)) < double('Infinity'))"
+# A null entry makes this null. Unlike a test of each entry by a lambda, it is compiled.
+IS_FINITE: Sql = " AND ".join(
+    f"NOT array_contains(CAST(embedding AS array<double>), double('{special}'))"
+    for special in ("NaN", "Infinity", "-Infinity")
+)
 
 
 def quantised(embeddings: DataFrame, scale: int, offset: int = 0) -> DataFrame:
@@ -17,8 +21,11 @@ def quantised(embeddings: DataFrame, scale: int, offset: int = 0) -> DataFrame:
 
     Null vectors and those with a null or non-finite entry are dropped. Other rows stay, however
     long their vectors are. An entry beyond 2**62 either way is cut off there.
+
+    The result is written down, since the operators read it several times.
     """
     whole = f"greatest(least(floor({scale} * double(entry)), {2**62}), {-(2**62)}) + {offset}"
-    return embeddings.where(IS_FINITE).selectExpr(
+    vectors = embeddings.where(IS_FINITE).selectExpr(
         "vec_id", f"transform(embedding, entry -> {whole}) AS embedding"
     )
+    return as_table(vectors, "integer-vectors")
