@@ -60,6 +60,7 @@ def run(spark, tmp_path, capsys, awkward_dir):
         ("snapshot @store", "cells", 3),
         ("snapshot @store --buckets 2", "cells", 3),
         ("compact @store", "cell_versions", 3),
+        ("compact @store --horizon 9", "cell_versions", 3),
         ("arrange @store --buckets 2", "buckets", 2),
         ("fetch @requests @store", "unanswered_requests", 1),
         ("recover @store", "damaged_visits", 0),

@@ -69,6 +69,7 @@ STATEMENTS = {
     store.cell_upsert: store_sql.UPSERTED_CELLS,
     store.write_clients: store_sql.UPSERTED_CELLS,
     store.compact_store: store_sql.COMPACTED_CELLS,
+    store.trim_store: store_sql.TRIMMED_CELLS,
     store.fetch_clients: store_sql.CELLS_BEFORE_CONTACT,
     store.recover_visits: store_sql.LOST_VISITS,
     store.import_clients: store_sql.IMPORT_CLIENTS,
@@ -135,6 +136,7 @@ WITH_OTHER_PATHS = [
     scoring.rescore_changed,
     scoring.score_any_source,
     store.compact_store,
+    store.trim_store,
     store.fetch_clients,
     store.recover_visits,
     store.erase_clients,

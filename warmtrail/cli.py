@@ -67,6 +67,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "before": {**_DAY, "help": "the first day to keep"},
     "strict": {"action": "store_true", "help": "fail on a bad record instead of quarantining it"},
     "buckets": {"type": int, "metavar": "N", "help": "over how many buckets to spread the clients"},
+    "horizon": {"type": int, "metavar": "VERSION", "help": "forget the past before this version"},
     "interval": {"help": "keep running and poll this often, such as '1 minute'"},
     "files-per-batch": {"type": int, "default": 1000, "metavar": "N", "help": "(1000)"},
     "name": {"required": True, "help": "the query to run; see the README"},
@@ -202,10 +203,12 @@ def _snapshot(spark: SparkSession, args: Namespace) -> Report:
     return store.snapshot_store(spark, args.store, args.output, args.buckets).report
 
 
-@_command("compact", "store", "output", "buckets")
+@_command("compact", "store", "output", "buckets", "horizon")
 def _compact(spark: SparkSession, args: Namespace) -> Report:
-    """Merge all writes of the store where it lies, keeping every version."""
-    return compaction.compact_store(spark, args.store, args.output, args.buckets).report
+    """Merge all writes of the store where it lies, by default keeping every version."""
+    return compaction.compact_store(
+        spark, args.store, args.output, args.buckets, args.horizon
+    ).report
 
 
 @_command("arrange", "store", "output", "buckets")

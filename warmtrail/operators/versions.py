@@ -12,13 +12,23 @@ from warmtrail.operators.skew import split_hot
 HOUR_MILLIS = 3_600_000
 
 
-def one_value_per_version(cells: DataFrame) -> DataFrame:
-    """Each version of each cell once, with its greatest value; null is the lowest."""
-    settled = cells.groupBy(*VERSION_KEY).agg(*columns("max(value) AS value"))
-    return settled.select(*CELL_KEY, "value", "version")
+def one_value_per_version(cells: DataFrame, horizon: int | None = None) -> DataFrame:
+    """Each version of each cell once, with its greatest value; null is the lowest.
+
+    Of a cell's versions up to a ``horizon``, only the highest stays. That is all it takes to tell
+    what the cell held at the horizon or at any time after it.
+    """
+    if horizon is None:
+        settled = cells.groupBy(*VERSION_KEY).agg(*columns("max(value) AS value"))
+        return settled.select(*CELL_KEY, "value", "version")
+    seen = cells.selectExpr("*", f"greatest(version, {horizon}L) AS seen_from")
+    settled = seen.groupBy(*CELL_KEY, "seen_from").agg(*columns(f"{NEWEST} AS cell"))
+    return settled.select(*CELL_KEY, "cell.value", "cell.version")
 
 
-def settled_versions(cells: DataFrame, partitions: int | None = None) -> DataFrame:
+def settled_versions(
+    cells: DataFrame, partitions: int | None = None, horizon: int | None = None
+) -> DataFrame:
     """:func:`one_value_per_version`, and whether it ``is_current``, the highest of its cell.
 
     Ordinary clients cross one shuffle, into so many ``partitions`` by ``row_key``. The versions of
@@ -28,9 +38,11 @@ def settled_versions(cells: DataFrame, partitions: int | None = None) -> DataFra
     if partitions:
         ordinary = ordinary.repartition(partitions, "row_key")
     following = f"lead(version) OVER (PARTITION BY {', '.join(CELL_KEY)} ORDER BY version)"
-    marked = one_value_per_version(ordinary).selectExpr("*", f"{following} IS NULL AS is_current")
+    marked = one_value_per_version(ordinary, horizon).selectExpr(
+        "*", f"{following} IS NULL AS is_current"
+    )
     highest = hot.groupBy(*CELL_KEY).agg(*columns("max(version) AS highest"))
-    spread = look_up(one_value_per_version(hot), highest, CELL_KEY).selectExpr(
+    spread = look_up(one_value_per_version(hot, horizon), highest, CELL_KEY).selectExpr(
         "* EXCEPT (highest)", "version = highest AS is_current"
     )
     return marked.unionByName(spread)

@@ -1,7 +1,7 @@
 """Jobs that keep the client store quick to read, by merging its parts into buckets of clients.
 
-They keep every version of every cell. Of several values at one version only the greatest stays,
-which is the one that every reader would choose.
+They keep every version of every cell, unless the store is given a horizon. Of several values at one
+version only the greatest stays, which is the one that every reader would choose.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,7 +22,11 @@ REPLACED_PARTS = "replaced.json"
 
 
 def compact_store(
-    spark: SparkSession, store_path: str, output_path: str, buckets: int | None = None
+    spark: SparkSession,
+    store_path: str,
+    output_path: str,
+    buckets: int | None = None,
+    horizon: int | None = None,
 ) -> JobOutput:
     """Merge everything that the store holds into one part, where the store lies.
 
@@ -32,6 +36,9 @@ def compact_store(
 
     Args:
         buckets: Over how many buckets the clients are spread; by default this follows the size.
+        horizon: Leave out the versions that were already outdated at this version, so that the
+            store grows with its clients and not with their writes. Every cell still reads the same
+            at the horizon and after it. Later compactions keep it, and it never moves back.
     """
     read_checked_store(spark, store_path)
     require_folder(spark, store_path)
@@ -39,9 +46,9 @@ def compact_store(
     parts = StoreParts.of(spark, store_path)
     is_compact = len(parts.live) == len(parts.compactions) == 1
     is_done = is_compact and buckets in (None, parts.bucket_count(parts.live[0]))
-    merged = [] if is_done else parts.live
+    merged = [] if is_done and parts.horizon_after(horizon) == parts.horizon else parts.live
     with new_output(spark, output_path) as output:
-        _merge(parts, merged, buckets)
+        _merge(parts, merged, buckets, horizon)
         after = StoreParts.of(spark, store_path)
         files.write_json(spark, output.folder(REPLACED_PARTS), after.replaced)
         output.report = {"merged_parts": len(merged), **compaction_figures(after)}
@@ -79,8 +86,9 @@ def arrange_store(
     read_checked_store(spark, source)
     files.require_outside(spark, target, source)
     buckets = buckets or buckets_for(spark, files.size(spark, source))
+    cells, horizon = read_store(spark, source), StoreParts.of(spark, source).horizon
     with files.staged_folder(spark, target) as staging:
-        StoreParts(spark, staging).add_compaction(read_store(spark, source), buckets)
+        StoreParts(spark, staging).add_compaction(cells, buckets, horizon=horizon)
     return StoreParts.of(spark, target)
 
 
@@ -90,7 +98,9 @@ def compaction_figures(parts: StoreParts) -> dict[str, int]:
     return {"buckets": parts.bucket_count(last), "cell_versions": parts.read([last]).count()}
 
 
-def _merge(parts: StoreParts, names: Sequence[str], buckets: int | None = None) -> None:
+def _merge(
+    parts: StoreParts, names: Sequence[str], buckets: int | None = None, horizon: int | None = None
+) -> None:
     if names:
         buckets = buckets or buckets_for(parts.spark, sum(map(parts.size, names)))
-        parts.add_compaction(parts.read(names), buckets, replaces=names)
+        parts.add_compaction(parts.read(names), buckets, replaces=names, horizon=horizon)

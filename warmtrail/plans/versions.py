@@ -1,6 +1,7 @@
 """Jobs that read the store's past: clients as they once stood, and visits that were lost."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from warmtrail import schemas
 from warmtrail.operators.fetching import fetch_cells
@@ -9,7 +10,7 @@ from warmtrail.operators.recovery import lost_visits
 from warmtrail.plans.output import JobOutput, new_output
 from warmtrail.sources import files
 from warmtrail.sources.scratch import as_table, own_scratch
-from warmtrail.sources.store import read_clients, read_latest, read_store
+from warmtrail.sources.store import StoreParts, read_clients, read_latest, read_store
 
 
 def fetch_clients(requests: DataFrame, store_path: str, output_path: str) -> JobOutput:
@@ -18,6 +19,9 @@ def fetch_clients(requests: DataFrame, store_path: str, output_path: str) -> Job
     Writes the ``cells`` that were found and the ``unanswered`` requests, and reports the number of
     each. Without a column ``before``, all requests get the current cells. Requests for a few
     clients open only those clients' buckets of a compacted or arranged store.
+
+    A store with a horizon cannot tell what it held before that, so ``requests`` for such a time
+    are quarantined rather than answered wrongly.
     """
     spark = requests.sparkSession
     if "before" not in requests.columns:
@@ -25,8 +29,14 @@ def fetch_clients(requests: DataFrame, store_path: str, output_path: str) -> Job
     schemas.require_columns(requests, schemas.REQUESTS)
     files.require_outside(spark, output_path, store_path)
     with new_output(spark, output_path) as output, own_scratch(spark):
-        fetch = fetch_cells(_cells_for(requests, store_path), requests)
-        output.report = {
+        cells = _cells_for(requests, store_path)
+        # Asked after the cells are listed, this is never behind them, even during a compaction.
+        if (horizon := StoreParts.of(spark, store_path).horizon) is not None:
+            too_early = requests.where(f"before <= {horizon}L")
+            output.quarantine("requests", too_early.withColumn("reason", F.lit("before_horizon")))
+            requests = requests.where(f"before IS NULL OR before > {horizon}L")
+        fetch = fetch_cells(cells, requests)
+        output.report |= {
             "cells": output.write_table("cells", fetch.cells).count(),
             "unanswered_requests": output.write_table("unanswered", fetch.unanswered).count(),
         }

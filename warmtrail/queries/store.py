@@ -81,6 +81,14 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_versions(spark, store).select(*VERSION_KEY, "value", "is_current")
 
 
+def trim_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a copy of the store without its past before September, and read back what stays."""
+    site = Site(spark, data_dir)
+    store = site.working_store()
+    compaction.compact_store(spark, store, site.scratch("compaction"), horizon=CHANGES_SINCE)
+    return read_versions(spark, store).select(*VERSION_KEY, "value", "is_current")
+
+
 def fetch_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrange the store by client, and fetch each contact's cells as its sending day began."""
     site = Site(spark, data_dir)

@@ -16,6 +16,14 @@ SELECT row_key, family, qualifier, version, max(value) AS value,
     version = max(version) OVER (PARTITION BY row_key, family, qualifier) AS is_current
 FROM merged_cells GROUP BY row_key, family, qualifier, version"""
 
+TRIMMED_CELLS = """
+SELECT row_key, family, qualifier, version, value, outdated_at IS NULL AS is_current
+FROM (
+    SELECT row_key, family, qualifier, version, max(value) AS value,
+        lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS outdated_at
+    FROM store_cells GROUP BY row_key, family, qualifier, version)
+WHERE is_current OR outdated_at > epoch_ms(TIMESTAMP '2013-09-01')"""
+
 CELLS_BEFORE_CONTACT = """
 SELECT contact_id, client_id, family, qualifier, value, version
 FROM campaign_responses

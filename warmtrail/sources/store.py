@@ -8,8 +8,10 @@
 =====================  =======================================================================
 
 Parts appear whole and never change, so upserts, a compaction and readers may all run at once.
-Replaced parts are no longer opened. They only repeat cells, so even a plain Parquet reader of the
+Replaced parts are no longer opened. They hold nothing newer, so even a plain Parquet reader of the
 whole folder finds the right :func:`~warmtrail.operators.cells.current_cells`.
+
+A compaction may give the store a *horizon*: a version before which its past is no longer kept.
 """
 
 import re
@@ -67,6 +69,15 @@ class StoreParts:
         """The upserts that no compaction has merged yet."""
         return [name for name in self.live if name.startswith("write-")]
 
+    @property
+    def horizon(self) -> int | None:
+        """The version from which on the store knows its past, or None if it knows all of it."""
+        return self._manifest(self.compactions[-1]).get("horizon") if self.compactions else None
+
+    def horizon_after(self, wanted: int | None) -> int | None:
+        """The horizon that a compaction would leave. It never moves back."""
+        return max({self.horizon, wanted} - {None}, default=None)
+
     def size(self, name: str) -> int:
         """The bytes of a part."""
         return files.size(self.spark, f"{self.path}/{name}")
@@ -84,12 +95,19 @@ class StoreParts:
         folder, count = f"{self.path}/{compaction}/{subfolder}", self.bucket_count(compaction)
         return read_buckets(self.spark, folder, schemas.CELLS, count, VERSION_KEY)
 
-    def add_compaction(self, cells: DataFrame, buckets: int, replaces: Sequence[str] = ()) -> None:
+    def add_compaction(
+        self,
+        cells: DataFrame,
+        buckets: int,
+        replaces: Sequence[str] = (),
+        horizon: int | None = None,
+    ) -> None:
         """Publish ``cells`` in the place of the parts that they were read from, in one step."""
         number = max((int(name.partition("-")[2]) for name in self.compactions), default=0) + 1
-        manifest = {"buckets": buckets, "replaces": [*self.replaced, *replaces]}
+        horizon = self.horizon_after(horizon)
+        manifest = {"buckets": buckets, "horizon": horizon, "replaces": [*self.replaced, *replaces]}
         with files.staged_folder(self.spark, f"{self.path}/compaction-{number:09}") as staging:
-            versions = settled_versions(cells, buckets)
+            versions = settled_versions(cells, buckets, horizon)
             write_buckets(versions, staging, buckets, VERSION_KEY, partition_by=["is_current"])
             files.make_folder(self.spark, f"{staging}/{_CURRENT}")
             files.write_json(self.spark, f"{staging}/{_MANIFEST}", manifest)
