@@ -1,6 +1,7 @@
 """Every subcommand runs from its arguments and prints its report."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,7 @@ def run(spark, tmp_path, capsys, awkward_dir):
     folder.mkdir(parents=True)
     (folder / "map").write_text("/a;1\n")
     advertiser = ("x", "browse", "main", "20/9/2013", 4, 2, 1, 1)
+    lost = ("c", "ck", date(2013, 9, 1), 0, visit("1/9/2013"))
     paths = {
         "store": store(tmp_path, client("c", visit(YESTERDAY, "/a:1:2"))),
         "dictionary": folder,
@@ -30,6 +32,7 @@ def run(spark, tmp_path, capsys, awkward_dir):
         "records": add_file(tmp_path / "records", [record(1, "d")], schemas.CLIENT_RECORDS),
         "clients": add_file(tmp_path / "clients", [("a;b",)], "client_id string"),
         "requests": add_file(tmp_path / "requests", [("c",), ("absent",)], "client_id string"),
+        "visits": add_file(tmp_path / "visits", [lost], schemas.RECOVERED_VISITS),
         "partner-rows": add_file(tmp_path / "partner", [(1, "p", "")], schemas.PARTNER_ROWS),
         "advertisers": add_file(tmp_path / "advertisers", [advertiser], schemas.ADVERTISERS),
     }
@@ -64,6 +67,7 @@ def run(spark, tmp_path, capsys, awkward_dir):
         ("arrange @store --buckets 2", "buckets", 2),
         ("fetch @requests @store", "unanswered_requests", 1),
         ("recover @store", "damaged_visits", 0),
+        ("restore @visits @store --strict", "restored_visits", 1),
         ("import-clients @store --strict", "imported_clients", 1),
         ("write-clients @records @store", "cells_written", 3),
         ("repair @store", "changed_histories", 0),

@@ -72,6 +72,7 @@ STATEMENTS = {
     store.trim_store: store_sql.TRIMMED_CELLS,
     store.fetch_clients: store_sql.CELLS_BEFORE_CONTACT,
     store.recover_visits: store_sql.LOST_VISITS,
+    store.restore_visits: store_sql.RESTORED_HISTORIES,
     store.import_clients: store_sql.IMPORT_CLIENTS,
     store.custom_bindings: store_sql.CONTACT_CELLS,
     store.repair_histories: store_sql.REPAIR_HISTORIES,
@@ -139,6 +140,7 @@ WITH_OTHER_PATHS = [
     store.trim_store,
     store.fetch_clients,
     store.recover_visits,
+    store.restore_visits,
     store.erase_clients,
     hits.visits_from_hits,
     hits.append_hits,

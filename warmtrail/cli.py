@@ -51,6 +51,7 @@ _PATHS = {
     "hits": "a Parquet table of page hits",
     "clients": "a Parquet table with the client_id of each client to erase",
     "requests": "a Parquet table with a client_id and, optionally, a version to look before",
+    "visits": "a Parquet table of recovered visits",
     "lines": "a folder of score files",
     "score-table": "the keyed table of scores to keep current",
     "data": "a folder that holds the tables as <name>.parquet",
@@ -230,6 +231,13 @@ def _recover(spark: SparkSession, args: Namespace) -> Report:
     return versions.recover_visits(spark, args.store, args.output).report
 
 
+@_command("restore", "visits", "store", "output", "strict")
+def _restore(spark: SparkSession, args: Namespace) -> Report:
+    """Put recovered visits back into the current histories."""
+    visits = spark.read.parquet(args.visits)
+    return versions.restore_visits(visits, args.store, args.output, args.strict).report
+
+
 @_command("import-clients", "store", "output", "strict")
 def _import_clients(spark: SparkSession, args: Namespace) -> Report:
     """Decode the store into a typed table of clients."""

@@ -1,16 +1,20 @@
-"""Jobs that read the store's past: clients as they once stood, and visits that were lost."""
+"""Jobs on the store's past: clients as they once stood, and visits that were lost."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warmtrail import schemas
+from warmtrail.formats import HISTORY_CELL
+from warmtrail.operators import restoring
+from warmtrail.operators.appending import CELL_LIMIT_BYTES
+from warmtrail.operators.cells import next_version, to_cells
 from warmtrail.operators.fetching import fetch_cells
 from warmtrail.operators.joins import few_keys, narrowed
 from warmtrail.operators.recovery import lost_visits
 from warmtrail.plans.output import JobOutput, new_output
 from warmtrail.sources import files
 from warmtrail.sources.scratch import as_table, own_scratch
-from warmtrail.sources.store import StoreParts, read_clients, read_latest, read_store
+from warmtrail.sources.store import StoreParts, read_clients, read_latest, read_store, upsert_cells
 
 
 def fetch_clients(requests: DataFrame, store_path: str, output_path: str) -> JobOutput:
@@ -59,6 +63,38 @@ def recover_visits(spark: SparkSession, store_path: str, output_path: str) -> Jo
     return output
 
 
+def restore_visits(
+    visits: DataFrame,
+    store_path: str,
+    output_path: str,
+    strict: bool = False,
+    cell_limit: int = CELL_LIMIT_BYTES,
+) -> JobOutput:
+    """Put any rows of :func:`recover_visits` back, above all versions in the store.
+
+    The caller chooses the rows, since visits that were expired on purpose count as lost too.
+    ``histories`` records the outcome for each client; see :func:`.restoring.restore_histories`.
+    Unusable ``visits`` are quarantined first. The store changes in one step at the very end.
+    """
+    spark, checked = visits.sparkSession, restoring.check_recovered(visits)
+    cells = read_latest(spark, store_path)
+    files.require_outside(spark, output_path, store_path)
+    with new_output(spark, output_path, strict) as output, own_scratch(spark):
+        output.quarantine("visits", checked.where("reason IS NOT NULL"))
+        merged = restoring.restore_histories(cells, checked.where("reason IS NULL"), cell_limit)
+        histories, version = output.write_table("histories", merged), next_version(cells)
+        figures = histories.selectExpr(
+            "coalesce(sum(restored_visits), 0) AS restored_visits",
+            *(f"count_if(status = '{name}') AS {name}_clients" for name in restoring.STATUSES),
+        )
+        output.report |= figures.first().asDict()
+        if output.report["restored_visits"]:
+            changed = histories.where(restoring.IS_WRITTEN)
+            upsert_cells(to_cells(changed, "client_id", [HISTORY_CELL], version), store_path)
+            output.report["version"] = version
+    return output
+
+
 def _cells_for(requests: DataFrame, store_path: str) -> DataFrame:
     """As little of the store as can answer the requests."""
     spark = requests.sparkSession

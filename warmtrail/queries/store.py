@@ -106,6 +106,14 @@ def recover_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.table("visits")
 
 
+def restore_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all lost visits back in a copy of the store, and return what became of each history."""
+    site = Site(spark, data_dir)
+    lost = recover_visits(spark, data_dir)
+    output = versions.restore_visits(lost, site.working_store(), site.scratch("restored"))
+    return output.table("histories")
+
+
 def import_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the store into a typed table, and sum up what became of each client."""
     site = Site(spark, data_dir)

@@ -50,6 +50,28 @@ SELECT row_key AS client_id, cookie, visit_date, arg_min(version, age) AS last_v
     arg_min(packed, age) AS packed
 FROM held GROUP BY row_key, cookie, visit_date HAVING min(age) > 1"""
 
+RESTORED_HISTORIES = f"""
+WITH lost AS MATERIALIZED ({LOST_VISITS}), {STORE},
+    faulty AS (FROM any_views WHERE NOT is_whole OR category_id IS NULL OR freq IS NULL),
+    pieces AS (
+        SELECT client_id, visit_pos, array_to_string(parts, chr(3)) AS packed
+        FROM any_visits SEMI JOIN lost AS losers USING (client_id)
+        ANTI JOIN faulty USING (client_id, visit_pos)
+        ANTI JOIN lost USING (client_id, cookie, visit_date)
+        WHERE is_whole AND is_verified IS NOT NULL
+        UNION ALL BY NAME
+        SELECT *, len(string_split(packed, chr(2))) AS visit_count FROM lost),
+    merged AS (
+        SELECT client_id, min(cause) AS cause, sum(visit_count)::BIGINT AS visit_count,
+            string_agg(packed, chr(2) ORDER BY visit_pos NULLS LAST, visit_date, cookie) AS text
+        FROM pieces GROUP BY client_id)
+SELECT client_id,
+    CASE WHEN strlen(text) > 524288 THEN 'too_long'
+        WHEN cause = 'damaged' THEN 'rebuilt' ELSE 'restored' END AS status,
+    if(status = 'too_long', 0, visit_count) AS restored_visits,
+    if(status = 'too_long', NULL, text) AS history
+FROM merged"""
+
 CELLS_TO_CLIENTS = f"""
 WITH {STORE},
     view_lists AS (

@@ -12,6 +12,11 @@ CELLS = "row_key string, family string, qualifier string, value string, version
 # A request for a client's cells as they stood just before a version, or now if that is null.
 REQUESTS = "client_id string, before bigint"
 
+# A client's visits of one cookie and day, in the stored layout, as some version held them.
+RECOVERED_VISITS = (
+    "client_id string, cookie string, visit_date date, last_version bigint, packed string"
+)
+
 VISITS = (
     "array<struct<cookie: string, date: string, is_verified: boolean,"
     " views: array<struct<page: string, category_id: int, freq: int>>>>"
