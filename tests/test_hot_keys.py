@@ -7,8 +7,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, plan_of, rows_of
+from tests.builders import PARAMETERS, client, dictionary, frame, plan_of, rows_of, store, visit
 from warmtrail import schemas
+from warmtrail.operators import skew
 from warmtrail.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     FEW_KEYS_SETTING,
@@ -20,9 +21,11 @@ from warmtrail.operators.joins import (
     repeated_look_up,
 )
 from warmtrail.operators.ordering import adjacent_pairs, top_per_group, with_place
+from warmtrail.operators.scoring import score_cells
 from warmtrail.operators.skew import HOT_ROWS_SETTING, hottest_keys, split_hot
 from warmtrail.operators.versions import flag_periods
 from warmtrail.session import session_settings
+from warmtrail.sources.store import read_store
 
 MANY_PARTITIONS = {
     "spark.sql.shuffle.partitions": "7",
@@ -156,3 +159,20 @@ def test_a_repeated_lookup_shuffles_only_its_tables(spark, table):
         joined = repeated_look_up(table, ["key"], "inner", table_bytes=2**40)(labels)
         assert plan_of(joined).count("Exchange hashpartitioning") == 1
         assert rows_of(joined) == rows_of(table.join(labels, "key"))
+
+
+def test_hot_pages_are_found_before_the_store_is_shuffled(spark, tmp_path, monkeypatch):
+    def noting(sample, *arguments):
+        searches.append((sample, hottest_keys(sample, *arguments)))
+        return searches[-1][1]
+
+    clients = [client(str(n), visit("19/9/2013", "/:1:1", f"/{n}:2:1")) for n in range(3000)]
+    stored, searches = read_store(spark, store(tmp_path, *clients)), []
+    pages = dictionary(spark, {"/": 1, **{f"/{n}": 2 for n in range(2000)}})
+    monkeypatch.setattr(skew, "hottest_keys", noting)
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0", HOT_ROWS_SETTING: "1000"}):
+        scores = score_cells(stored, pages, PARAMETERS)
+    ((sample, hot),) = searches
+    assert hot.count() == 1 and 400 < sample.count() < 800
+    assert "pmod(xxhash64(row_key" in plan_of(sample).rpartition("Exchange")[2]
+    assert rows_of(scores) == rows_of(score_cells(stored, pages, PARAMETERS))

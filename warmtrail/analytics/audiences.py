@@ -90,7 +90,7 @@ def category_reach(clients: DataFrame, dictionary: DataFrame) -> DataFrame:
     client = ("client_id", "is_fictive", "is_valid")
     sums = ("sum(view_count) AS view_count", "sum(total_freq) AS total_freq")
     per_client = (
-        with_category(views_of(clients), dictionary)
+        with_category(views_of(clients), dictionary, sample_by="client_id")
         .groupBy(*client, "category")
         .agg(*columns("count(*) AS view_count", "sum(freq) AS total_freq"))
         .selectExpr(

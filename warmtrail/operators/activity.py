@@ -86,12 +86,20 @@ def nested_activity(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def label_activity(
-    activity: DataFrame, dictionary: DataFrame, per: Sequence[str] = ()
+    activity: DataFrame,
+    dictionary: DataFrame,
+    per: Sequence[str] = (),
+    sample_by: str | None = "client_id",
 ) -> DataFrame:
-    """Add each view's dictionary ``category``, and the row's ``fault`` with its ``detail``."""
+    """Add each view's dictionary ``category``, and the row's ``fault`` with its ``detail``.
+
+    If the dictionary is too large to broadcast, a sample of the clients shows which pages are hot,
+    so the store is still shuffled and unpacked just once. That holds for clients that fit a cell.
+    For those of any size, set ``sample_by`` to None, and all views are counted.
+    """
     ranks = " ".join(f"WHEN {fault.test} THEN {rank}" for rank, fault in enumerate(FAULTS))
     details = " ".join(f"WHEN {fault.test} THEN {fault.detail}" for fault in FAULTS)
-    return with_category(activity, dictionary, per).selectExpr(
+    return with_category(activity, dictionary, per, sample_by=sample_by).selectExpr(
         "*", f"CASE {ranks} END AS fault", f"CASE {details} END AS detail"
     )
 

@@ -45,14 +45,19 @@ def load_dictionary(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def with_category(
-    views: DataFrame, dictionary: DataFrame, per: Sequence[str] = (), strict: bool = False
+    views: DataFrame,
+    dictionary: DataFrame,
+    per: Sequence[str] = (),
+    strict: bool = False,
+    sample_by: str | None = None,
 ) -> DataFrame:
     """Add the ``category`` of each row's ``page``, or null if the dictionary lacks it.
 
     With ``strict``, computing the category of such a row raises an error that names the page.
+    ``sample_by`` is for a dictionary too large to broadcast; see :func:`.joins.join_one`.
     """
     key = [*per, "page"]
-    labelled = look_up(views, dictionary.selectExpr(*key, "category"), key)
+    labelled = look_up(views, dictionary.selectExpr(*key, "category"), key, sample_by=sample_by)
     if not strict:
         return labelled
     unknown = "raise_error(concat('page not in the dictionary: ', coalesce(page, 'null')))"

@@ -69,7 +69,7 @@ def _stored(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _faultless(activity: DataFrame, dictionary: DataFrame) -> DataFrame:
-    labelled = label_activity(activity.where("client_id IS NOT NULL"), dictionary)
+    labelled = label_activity(activity.where("client_id IS NOT NULL"), dictionary, sample_by=None)
     faulty = labelled.where("fault IS NOT NULL").select("client_id").distinct()
     return look_up(labelled, as_table(faulty, "faulty-clients"), ["client_id"], "anti")
 

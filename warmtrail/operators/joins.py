@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmtrail.functions.sql import Sql, identifier, is_one_of
-from warmtrail.operators.skew import hot_rows, hottest_keys, key_hash
+from warmtrail.operators.skew import hot_rows, hottest_keys, key_hash, sampled_hottest_keys
 from warmtrail.session import session_settings
 from warmtrail.sources.scratch import checkpoint
 
@@ -26,14 +26,21 @@ _FIELD_OVERHEAD = 32
 
 
 def join_one(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sample_by: str | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` of any size, salting the keys that are hot among the facts.
 
     A hot key's facts are dealt out by a hash of their content, so a retried task deals the same
-    way, and its row of the table is repeated once per salt. ``facts`` is read twice.
+    way, and its row of the table is repeated once per salt.
+
+    ``facts`` is read twice. With ``sample_by``, the first time covers only the sample of
+    :func:`.skew.sampled_hottest_keys`. That decides which keys are salted, and changes no row.
     """
-    hot_keys = _hot_keys(facts, on)
+    hot_keys = _hot_keys(facts, on, sample_by)
     return _join_dealt(_deal(facts, hot_keys, on), table, hot_keys, on, how)
 
 
@@ -43,6 +50,7 @@ def look_up(
     on: Sequence[str],
     how: str = "left",
     table_bytes: int | None = None,
+    sample_by: str | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a flat lookup ``table``, sparing them a shuffle if the table is small.
 
@@ -51,7 +59,7 @@ def look_up(
     """
     if _fits_broadcast(table, measure_bytes(table) if table_bytes is None else table_bytes):
         return facts.join(F.broadcast(table), list(on), how)
-    return join_one(facts, table, on, how)
+    return join_one(facts, table, on, how, sample_by)
 
 
 def join_few(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -121,9 +129,13 @@ def _fits_broadcast(frame: DataFrame, size: int) -> bool:
     return size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+def _hot_keys(facts: DataFrame, on: Sequence[str], sample_by: str | None = None) -> DataFrame:
     """One fixed list for both sides of a join: fewer than four short rows per shuffle partition."""
-    found = [row.asDict() for row in hottest_keys(facts, on, hot_rows(facts)).collect()]
+    if sample_by:
+        hottest = sampled_hottest_keys(facts, on, sample_by)
+    else:
+        hottest = hottest_keys(facts, on, hot_rows(facts))
+    found = [row.asDict() for row in hottest.collect()]
     rows = f"from_json('{json.dumps(found)}', 'array<struct<_key: bigint, _portions: int>>')"
     listed = facts.sparkSession.sql(f"SELECT inline({rows})")
     return F.broadcast(listed if found else listed.limit(0))

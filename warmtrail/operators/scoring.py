@@ -74,7 +74,7 @@ def score_records(
     """One sparse score per typed record; ``keys`` identify a record and are passed through."""
     # Partitioned while they are still one row each, records need no shuffle of their views.
     records = records.repartition(*keys) if keys else records
-    activity = label_activity(nested_activity(records, keys), dictionary)
+    activity = label_activity(nested_activity(records, keys), dictionary, sample_by=None)
     return tally(activity.selectExpr("*", *parameters.as_columns()), keys, check_id=False)
 
 
@@ -97,13 +97,13 @@ def score_with_partner(
     count once. ``partner_visits`` says how many visits the partner added.
     """
 
-    def sums(activity: DataFrame) -> DataFrame:
-        labelled = label_activity(activity, dictionary).selectExpr("*", *parameters.as_columns())
-        return _sums(labelled, ["client_id"])
+    def sums(labelled: DataFrame) -> DataFrame:
+        return _sums(labelled.selectExpr("*", *parameters.as_columns()), ["client_id"])
 
     # The sources are summed apart, so that the store's views need not be shuffled.
-    stored = sums(stored_activity(stored_clients(cells)))
-    partner = sums(packed_activity(partner_rows.select("client_id", "history").distinct(), layout))
+    stored = sums(label_activity(stored_activity(stored_clients(cells)), dictionary))
+    sent = packed_activity(partner_rows.select("client_id", "history").distinct(), layout)
+    partner = sums(label_activity(sent, dictionary, sample_by=None))
     totals = """map_zip_with(coalesce(s.totals, map()), coalesce(p.totals, map()),
         (slot, ours, theirs) -> coalesce(ours, 0) + coalesce(theirs, 0))"""
     combined = (

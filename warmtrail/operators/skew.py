@@ -55,6 +55,18 @@ def hottest_keys(frame: DataFrame, keys: Sequence[str], above: int) -> DataFrame
     return counts.select("_key", filled.alias("_portions")).where("_portions > 1")
 
 
+def sampled_hottest_keys(frame: DataFrame, keys: Sequence[str], sample_by: str) -> DataFrame:
+    """:func:`hottest_keys`, estimated from all rows of some values of the column ``sample_by``.
+
+    Unlike a sample of rows, Spark takes this one in the scan, before it groups by that column or
+    unpacks anything. No single value may have enough rows to fill a task.
+    """
+    rows = hot_rows(frame)
+    witnesses = min(_WITNESSES, rows)
+    sample = frame.where(f"pmod({key_hash([sample_by])}, {rows}) < {witnesses}")
+    return hottest_keys(sample, keys, witnesses)
+
+
 def split_hot(frame: DataFrame, keys: Sequence[str]) -> Split:
     """Part the rows of hot keys from the rest.
 
