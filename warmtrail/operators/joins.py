@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warmtrail.functions.sql import Sql, identifier, is_one_of
+from warmtrail.operators.sieve import Sifted, sift
 from warmtrail.operators.skew import hot_rows, hottest_keys, key_hash, sampled_hottest_keys
 from warmtrail.session import session_settings
 from warmtrail.sources.scratch import checkpoint
@@ -62,29 +63,41 @@ def look_up(
     return join_one(facts, table, on, how, sample_by)
 
 
-def join_few(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left :func:`join_one` for wide rows, of which only some have a partner.
+def join_few(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A :func:`join_one` for wide rows, of which only some have a partner.
 
-    If the table's keys can be broadcast, the facts without a partner are spared the shuffle.
+    If the table's keys or a :mod:`.sieve` of them can be broadcast, the facts that this rules out
+    are spared the shuffle.
     """
     keys = table.select(*on)
-    if not _fits_broadcast(keys, measure_bytes(keys)):
-        return join_one(facts, table, on, "left")
-    matched, others = (facts.join(F.broadcast(keys), list(on), how) for how in ("semi", "anti"))
-    return join_one(matched, table, on).unionByName(others, allowMissingColumns=True)
+    if (sifted := _sifted(facts, keys, measure_bytes(keys))) is None:
+        return join_one(facts, table, on, how)
+    joined = join_one(sifted.possible, table, on, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(sifted.ruled_out, allowMissingColumns=True)
+
+
+def look_up_few(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like :func:`look_up`, but a table that is too large to broadcast goes to :func:`join_few`."""
+    if _fits_broadcast(table, measure_bytes(table)):
+        return facts.join(F.broadcast(table), list(on), how)
+    return join_few(facts, table, on, how)
 
 
 def narrowed(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """``facts``, less the rows that can be told without a shuffle to have none of ``keys``.
 
     ``keys`` has one column, of distinct values. :func:`few_keys` become a filter, by which a scan
-    skips buckets and row groups. More are broadcast. If they are too many for that, all facts stay:
-    it is then cheaper to join after the shuffle that the caller needs anyway.
+    skips buckets and row groups. More are broadcast, and still more as a :mod:`.sieve`. If they are
+    too many for that, all facts stay, to be joined after the shuffle that the caller needs anyway.
     """
     (name,), size = keys.columns, measure_bytes(keys)
     if (values := few_keys(keys, size)) is not None:
         return facts.where(is_one_of(identifier(name), values))
-    return facts.join(F.broadcast(keys), name, "semi") if _fits_broadcast(keys, size) else facts
+    return facts if (sifted := _sifted(facts, keys, size)) is None else sifted.possible
 
 
 def few_keys(keys: DataFrame, size: int | None = None) -> list | None:
@@ -124,9 +137,18 @@ def measure_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _fits_broadcast(frame: DataFrame, size: int) -> bool:
-    settings = frame.sparkSession.conf
-    return size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return size <= _broadcast_limit(frame)
+
+
+def _sifted(facts: DataFrame, keys: DataFrame, size: int) -> Sifted | None:
+    if not _fits_broadcast(keys, size):
+        return sift(facts, keys, _broadcast_limit(keys))
+    return Sifted(*(facts.join(F.broadcast(keys), keys.columns, how) for how in ("semi", "anti")))
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str], sample_by: str | None = None) -> DataFrame:
