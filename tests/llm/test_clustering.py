@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_VECTORS, UNHURRIED, bag, embeddings, sample_rows
 from warmtrail.llm import clustering, queries, shallot
-from warmtrail.llm.clustering import cluster_embeddings
+from warmtrail.llm.clustering import assign_clusters, cluster_embeddings
 from warmtrail.llm.shallot import Bounds, Centroids, reassign
 from warmtrail.llm.vectors import quantised
 
@@ -103,6 +103,33 @@ def test_blocks_that_are_lost_between_rounds_are_computed_again(spark, monkeypat
     assert bag(found.members) == Counter(by_lloyd(rows, 1, 4, rounds=2, seed=0)[0])
 
 
+def test_rounds_end_once_the_centroids_stand_still(spark, monkeypatch):
+    def add_and_count(totals, blocks):
+        passes.append(add_changes(totals, blocks))
+
+    passes, add_changes = [], clustering._add_changes
+    rows = [(n, [n % 2 * 50 + n / 64]) for n in range(40)]
+    monkeypatch.setattr(clustering, "_add_changes", add_and_count)
+    found = cluster_embeddings(quantised(embeddings(spark, rows), 1024), 1, 2, rounds=30)
+    assert bag(found.members) == Counter(by_lloyd(rows, 1, 2, rounds=30, seed=0)[0])
+    assert len(passes) <= 4
+
+
+def test_further_vectors_go_to_the_nearest_of_the_given_clusters(spark):
+    grid = np.random.default_rng(5).integers(-3, 3, (300, 3))
+    fitted = quantised(embeddings(spark, [*ODD_VECTORS, *enumerate(grid[:50].tolist())]), 1)
+    members, clusters = cluster_embeddings(fitted, 3, 6, rounds=1)
+    assert bag(assign_clusters(fitted, clusters)) == bag(members)
+
+    further = quantised(embeddings(spark, enumerate(grid.tolist())), 1)
+    chosen = clusters.where("cluster % 2 = 1")
+    distances = all_distances(grid, np.array([row.centroid for row in sorted(chosen.collect())]))
+    expected = Counter(zip(range(300), 2 * distances.argmin(axis=1) + 1, distances.min(axis=1)))
+    assert bag(assign_clusters(further, chosen)) == expected
+    assert assign_clusters(further, chosen.limit(0)).isEmpty()
+    assert assign_clusters(further.limit(0), chosen).isEmpty()
+
+
 def test_entries_too_large_for_exact_distances_are_refused(spark):
     table = quantised(embeddings(spark, [(1, [0.0]), (2, [-3e38])]), 1024)
     with pytest.raises(OverflowError, match="vector 2"):

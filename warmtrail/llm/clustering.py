@@ -59,6 +59,7 @@ def cluster_embeddings(
     that order. A vector belongs to the nearest centroid; a tie goes to the smaller number. Then a
     centroid becomes the mean of its vectors, rounded down, or stays if it has none. All of this is
     integer arithmetic, so the result does not depend on the order or partitioning of the rows.
+    Once no centroid moves, the remaining rounds would change nothing and are skipped.
 
     Vectors that are null, hold a null or have not exactly ``dimensions`` entries are left out. A
     repeated row counts each time. Among the starts, a null id comes last and equal ids go by their
@@ -69,9 +70,7 @@ def cluster_embeddings(
         OverflowError: Entries are so large that a squared distance might not fit 64 bits.
     """
     spark = embeddings.sparkSession
-    vectors = embeddings.selectExpr(
-        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<bigint>) AS embedding"
-    ).where(f"size(embedding) = {dimensions} AND {IS_FINITE}")
+    vectors = _usable(embeddings, dimensions)
     points = previous = _first_centroids(vectors, cluster_count, seed)
     if not len(points):
         return _summed_up(spark.createDataFrame([], _MEMBERS), points)
@@ -90,6 +89,8 @@ def cluster_embeddings(
         counts, sums = totals[:, :1], totals[:, 1:]
         means = np.where(counts > 0, sums // np.maximum(counts, 1), points).astype(np.int64)
         blocks, points, previous = stepped, means, points
+        if np.array_equal(points, previous):
+            break
 
     shared = spark.sparkContext.broadcast(Centroids.at(points, previous))
     members = as_table(blocks.mapInArrow(partial(_members, shared=shared), _MEMBERS), "members")
@@ -97,6 +98,31 @@ def cluster_embeddings(
     return _summed_up(members, points)
 
 
+def assign_clusters(embeddings: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``vec_id, cluster, distance``: give further vectors their nearest of the fitted ``clusters``.
+
+    That is the table of a :class:`Clustering`, or some of its rows, which keep their numbers. No
+    centroid moves and no vector is shuffled. Ties, odd rows and too long vectors are treated as
+    :func:`cluster_embeddings` does. No clusters give no rows.
+    """
+    spark = embeddings.sparkSession
+    if not (fitted := sorted(clusters.select("cluster", "centroid").collect())):
+        return spark.createDataFrame([], _MEMBERS)
+    numbers, points = map(np.array, zip(*fitted))
+    vectors = _usable(embeddings, points.shape[1])
+    _require_short(vectors)
+    shared = spark.sparkContext.broadcast(Centroids.at(points, points))
+    blocks = vectors.mapInArrow(partial(_as_blocks, dimensions=points.shape[1]), _BLOCK)
+    members = blocks.mapInArrow(partial(_members, shared=shared), _MEMBERS)
+    return members.withColumn("cluster", F.expr(f"array({', '.join(map(str, numbers))})[cluster]"))
+
+
+def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
+    return embeddings.selectExpr(
+        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<bigint>) AS embedding"
+    ).where(f"size(embedding) = {dimensions} AND {IS_FINITE}")
+
+
 def _first_centroids(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
     draw = F.expr(f"sha2(concat('{seed}:', string(vec_id)), 256)")
     chosen = vectors.orderBy(draw.asc_nulls_last(), "embedding").limit(count)
