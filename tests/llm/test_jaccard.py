@@ -15,6 +15,8 @@ from warmtrail.llm import queries, set_join
 from warmtrail.llm.jaccard import jaccard_components, jaccard_links
 from warmtrail.llm.set_join import BITMAP, OrderedSets, order_sets
 from warmtrail.llm.shingles import shingle_sets
+from warmtrail.operators import joins
+from warmtrail.session import session_settings
 
 
 def shingles_of(text, width):
@@ -110,6 +112,23 @@ def test_a_crowd_of_near_copies_costs_about_one_pair_per_member(spark, monkeypat
     assert sum(counted) < 3000
 
 
+def test_beyond_the_broadcast_limit_only_texts_that_may_link_are_shuffled(spark, monkeypatch):
+    def count_and_join(facts, table, *arguments):
+        if "text" in facts.columns:
+            counts.append((facts.count(), table.count()))
+        return join_one(facts, table, *arguments)
+
+    counts, join_one = [], joins.join_one
+    rows = [(n, prose(n, 60)) for n in range(500)]
+    rows += [(1000 + n, f"{text} more") for n, text in rows[:25]]
+    monkeypatch.setattr(joins, "join_one", count_and_join)
+    with session_settings(spark, {joins.BROADCAST_LIMIT_SETTING: "512"}):
+        found = jaccard_components(documents(spark, rows))
+    assert bag(found) == Counter(by_all_pairs(rows, 5, 80))
+    ((shuffled, may_link),) = counts
+    assert may_link <= shuffled < may_link + 10 < len(rows) / 5
+
+
 def test_a_threshold_that_would_link_everything_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         jaccard_components(documents(spark, []), threshold=0)

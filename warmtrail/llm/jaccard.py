@@ -1,7 +1,7 @@
 """Link documents whose sets of word n-grams are similar, exactly.
 
-Texts are never shuffled for this. A first pass finds the distinct sets that can have a partner at
-all, a second one spells those out, and :mod:`.set_join` joins them.
+A first pass finds the distinct sets that can have a partner at all, a second one spells those out,
+and :mod:`.set_join` joins them. Texts are shuffled only if those sets' keys cannot be broadcast.
 """
 
 import math
@@ -21,7 +21,7 @@ from warmtrail.llm.batches import run_starts, text_slices
 from warmtrail.llm.rows import TEXT, first_per_key, row_key
 from warmtrail.llm.set_join import BITMAP, OrderedSets, bitmap, order_sets
 from warmtrail.llm.shingles import shingle_sets
-from warmtrail.operators.joins import look_up
+from warmtrail.operators.joins import look_up, look_up_few
 from warmtrail.sources.scratch import as_table
 
 # The more text is shingled at once, the fewer of its words are distinct.
@@ -113,7 +113,7 @@ def _distinct_sets(
 
     firsts = columns("min(id) AS set_id", "min(row_key) AS row_key")
     names = as_table(_with_possible_partner(profiles).groupBy("digest").agg(*firsts), "set-ids")
-    wanted = look_up(texts, names.drop("digest"), ["row_key"], "inner").select("set_id", "text")
+    wanted = look_up_few(texts, names.drop("digest"), ["row_key"], "inner").select("set_id", "text")
     sets = wanted.mapInArrow(partial(_sets, width=width), from_arrow_schema(_SET))
     sets = as_table(first_per_key(sets, "set_id", "set_id"), "sets")
 
