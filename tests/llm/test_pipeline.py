@@ -10,6 +10,8 @@ import corpus_pipeline
 from tests.builders import add_file, plan_of
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_rows, words_of
 from warmtrail.llm import queries, settings
+from warmtrail.operators import joins
+from warmtrail.session import session_settings
 from warmtrail.sources.scratch import as_table
 
 QUERIES = [
@@ -61,6 +63,22 @@ def test_every_stage_removes_what_it_is_there_for_and_nothing_else(spark, tmp_pa
     assert bag(tables[-1].where("piece = 0"), "doc_id") == mixed
 
 
+@pytest.mark.parametrize("stage", ["exact_dedup", "simhash_near_dedup"])
+def test_beyond_the_broadcast_limit_only_the_copies_are_shuffled(spark, monkeypatch, stage):
+    def count_and_join(facts, *arguments):
+        if "document" in facts.columns:
+            shuffled.append(facts.count())
+        return join_one(facts, *arguments)
+
+    shuffled, join_one, remove = [], joins.join_one, dict(corpus_pipeline.STAGES)[stage]
+    table = documents(spark, [*((n, prose(n % 500, 40)) for n in range(550)), *ODD_ROWS])
+    monkeypatch.setattr(joins, "join_one", count_and_join)
+    with session_settings(spark, {joins.BROADCAST_LIMIT_SETTING: "512"}):
+        kept = remove(spark, table, "")
+    assert bag(kept, "doc_id", "text") == bag(remove(spark, table, ""), "doc_id", "text")
+    assert 50 <= sum(shuffled) < 65
+
+
 def test_the_sample_is_cleaned_and_packed_without_a_shuffle_of_its_texts(
     spark, large_sample_dir, monkeypatch
 ):

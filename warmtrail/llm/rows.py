@@ -8,7 +8,7 @@ one struct, so no other column can clash with theirs.
 from pyspark.sql import DataFrame
 
 from warmtrail.functions.sql import Sql, identifier
-from warmtrail.operators.joins import look_up
+from warmtrail.operators.joins import look_up_few
 from warmtrail.sources.scratch import as_table
 
 # A null text is the empty text. Read as characters, malformed UTF-8 becomes U+FFFD.
@@ -57,7 +57,7 @@ def with_copies(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     changes = wanted.where("copies != repeats").select("row_key", "repeats", "copies")
     changes, is_uneven = as_table(changes, "changed-rows"), "copies % repeats != 0"
     keyed = documents.selectExpr(f"{row_key(documents)} AS row_key", "struct(*) AS document")
-    marked = look_up(keyed, changes, ["row_key"]).fillna(1, ["repeats", "copies"])
+    marked = look_up_few(keyed, changes, ["row_key"]).fillna(1, ["repeats", "copies"])
     counted = marked.selectExpr("document", f"IF({is_uneven}, 0, copies DIV repeats) AS copies")
     if not changes.where(is_uneven).isEmpty():
         single = first_per_key(marked.where(is_uneven), "row_key", "row_key")
