@@ -58,7 +58,7 @@ def look_up(
     The table is measured, unless the caller knows ``table_bytes``. It is broadcast if that is
     within the session's ``spark.warmtrail.broadcastLimitBytes``, and else goes to :func:`join_one`.
     """
-    if _fits_broadcast(table, measure_bytes(table) if table_bytes is None else table_bytes):
+    if fits_broadcast(table, measure_bytes(table) if table_bytes is None else table_bytes):
         return facts.join(F.broadcast(table), list(on), how)
     return join_one(facts, table, on, how, sample_by)
 
@@ -82,7 +82,7 @@ def look_up_few(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Like :func:`look_up`, but a table that is too large to broadcast goes to :func:`join_few`."""
-    if _fits_broadcast(table, measure_bytes(table)):
+    if fits_broadcast(table, measure_bytes(table)):
         return facts.join(F.broadcast(table), list(on), how)
     return join_few(facts, table, on, how)
 
@@ -116,7 +116,7 @@ def repeated_look_up(
     If the tables are too large to broadcast, the facts are salted, partitioned and sorted once.
     Every join then shuffles only its table.
     """
-    if _fits_broadcast(facts, table_bytes):
+    if fits_broadcast(facts, table_bytes):
         return lambda table: facts.join(F.broadcast(table), list(on), how)
     hot_keys = _hot_keys(facts, on)
     dealt = _deal(facts, hot_keys, on).repartition(*on, "_salt").sortWithinPartitions(*on, "_salt")
@@ -137,16 +137,17 @@ def measure_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
-def _broadcast_limit(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def fits_broadcast(frame: DataFrame, size: int) -> bool:
+    """Whether so many measured bytes are within the broadcast limit of the frame's session."""
+    return size <= _broadcast_limit(frame)
 
 
-def _fits_broadcast(frame: DataFrame, size: int) -> bool:
-    return size <= _broadcast_limit(frame)
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def _sifted(facts: DataFrame, keys: DataFrame, size: int) -> Sifted | None:
-    if not _fits_broadcast(keys, size):
+    if not fits_broadcast(keys, size):
         return sift(facts, keys, _broadcast_limit(keys))
     return Sifted(*(facts.join(F.broadcast(keys), keys.columns, how) for how in ("semi", "anti")))
 

@@ -9,14 +9,16 @@ from warmtrail.errors import VerificationError
 from warmtrail.functions.sql import columns, literal
 from warmtrail.operators import erasure
 from warmtrail.operators.erasure import Claim
+from warmtrail.operators.joins import fits_broadcast
 from warmtrail.plans.output import JobOutput, new_output
 from warmtrail.sources import files
 from warmtrail.sources.dataset import Dataset
 from warmtrail.sources.scratch import as_table, own_scratch
-from warmtrail.sources.store import read_checked_store
+from warmtrail.sources.store import StoreParts, read_checked_store, read_store
 from warmtrail.sources.tables import read_checked
 from warmtrail.sources.text import read_lines, read_ordered_lines, write_lines
 
+STORE = "store_cells"
 SCORE_LINES = "score_archive"
 
 _TABLES = {
@@ -39,14 +41,18 @@ def erase_clients(clients: DataFrame, data_path: str, output_path: str) -> JobOu
     removed and kept. The inputs are left as they are: retiring them is up to the caller. The job's
     own lists of ids, cookies and hits are removed from scratch space, also if it fails.
 
+    A compacted store keeps its buckets and its horizon, and its replaced parts are not copied.
+
     Raises:
         VerificationError: A copy, as read back, is not just the other rows. Nothing is published.
     """
     schemas.require_columns(clients, "client_id string")
     spark = clients.sparkSession
     data = Dataset(spark, data_path)
+    parts = StoreParts.of(spark, data.store_path)
+    cells = parts.read(parts.live) if parts.compactions else read_checked_store(spark, parts.path)
     tables = {
-        "store_cells": read_checked_store(spark, data.store_path),
+        STORE: cells,
         **{name: read_checked(spark, data.path(name), schema) for name, schema in _TABLES.items()},
         SCORE_LINES: _score_lines(data),
     }
@@ -56,7 +62,10 @@ def erase_clients(clients: DataFrame, data_path: str, output_path: str) -> JobOu
         listed = as_table(listed, "erased-clients")
         claims, counts = _claims(listed, tables), {}
         for name, rows in tables.items():
-            copy = _write_copy(output, name, erasure.unclaimed_rows(rows, claims[name]))
+            if name == STORE and parts.compactions:
+                copy = _write_compacted_copy(output, parts, claims[name])
+            else:
+                copy = _write_copy(output, name, erasure.unclaimed_rows(rows, claims[name]))
             tallied = as_table(erasure.tally(rows.to(copy.schema), claims[name]), "tally")
             output.report[name] = _verify(name, tallied, copy, claims[name])
             counts[name] = erasure.claimed_counts(tallied, claims[name])
@@ -75,7 +84,7 @@ def _score_lines(data: Dataset) -> DataFrame:
 def _claims(clients: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, list[Claim]]:
     by_id = erasure.claim_by_id(clients)
     return {name: [by_id] for name in tables} | {
-        "store_cells": [by_id._replace(key="row_key")],
+        STORE: [by_id._replace(key="row_key")],
         "page_hits": [by_id, erasure.claim_anonymous_hits(clients, tables["page_hits"])],
         SCORE_LINES: [erasure.claim_lines(clients, tables[SCORE_LINES])],
     }
@@ -89,6 +98,16 @@ def _write_copy(output: JobOutput, name: str, kept: DataFrame) -> DataFrame:
     return read_lines(output.spark, output.folder(name))
 
 
+def _write_compacted_copy(
+    output: JobOutput, parts: StoreParts, claims: Sequence[Claim]
+) -> DataFrame:
+    """Like :func:`_write_copy`, part by part, so that the store stays as quick to read."""
+    folder = output.folder(f"{STORE}.parquet")
+    is_shuffled = not all(fits_broadcast(claim.values, claim.value_bytes) for claim in claims)
+    parts.copy_to(folder, lambda cells: erasure.unclaimed_rows(cells, claims), regroup=is_shuffled)
+    return read_store(output.spark, folder)
+
+
 def _verify(
     name: str, tallied: DataFrame, copy: DataFrame, claims: Sequence[Claim]
 ) -> dict[str, int]:

@@ -16,7 +16,7 @@ A compaction may give the store a *horizon*: a version before which its past is
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from warmtrail import schemas
 from warmtrail.functions.sql import Sql, is_one_of, literal
 from warmtrail.operators.cells import VERSION_KEY, current_cells
+from warmtrail.operators.skew import split_hot
 from warmtrail.operators.versions import settled_versions
 from warmtrail.sources import files
 from warmtrail.sources.buckets import read_buckets, write_buckets
@@ -95,6 +96,11 @@ class StoreParts:
         folder, count = f"{self.path}/{compaction}/{subfolder}", self.bucket_count(compaction)
         return read_buckets(self.spark, folder, schemas.CELLS, count, VERSION_KEY)
 
+    def read_settled(self, compaction: str) -> DataFrame:
+        """The cells of a compaction and whether each ``is_current``, split among tasks by size."""
+        schema = f"{schemas.CELLS}, is_current boolean"
+        return read_table(self.spark, f"{self.path}/{compaction}", schema)
+
     def add_compaction(
         self,
         cells: DataFrame,
@@ -106,8 +112,39 @@ class StoreParts:
         number = max((int(name.partition("-")[2]) for name in self.compactions), default=0) + 1
         horizon = self.horizon_after(horizon)
         manifest = {"buckets": buckets, "horizon": horizon, "replaces": [*self.replaced, *replaces]}
-        with files.staged_folder(self.spark, f"{self.path}/compaction-{number:09}") as staging:
-            versions = settled_versions(cells, buckets, horizon)
+        versions = settled_versions(cells, buckets, horizon)
+        self._publish(versions, f"{self.path}/compaction-{number:09}", manifest)
+
+    def copy_to(
+        self,
+        target: str,
+        keep: Callable[[DataFrame], DataFrame] = lambda cells: cells,
+        regroup: bool = False,
+    ) -> None:
+        """Copy the live parts to a new folder, row for row, with their buckets and the horizon.
+
+        A file holds only one bucket, so the copy needs no shuffle. The upserts become one.
+
+        Args:
+            keep: Chooses among the rows of each part, and passes on all their columns.
+            regroup: Gather each bucket again before it is written. Set this if ``keep`` shuffles.
+        """
+        first_files = sorted(set(self.live) - {*self.compactions, *self.writes})
+        with files.staged_folder(self.spark, target) as staging:
+            if first_files:
+                keep(self.read(first_files)).write.parquet(staging)
+            if self.writes:
+                upsert_cells(keep(self.read(self.writes)), staging)
+            for name in self.compactions:
+                kept = keep(self.read_settled(name))
+                if regroup:
+                    ordinary, hot = split_hot(kept, ["row_key"])
+                    kept = ordinary.repartition(self.bucket_count(name), "row_key").unionByName(hot)
+                self._publish(kept, f"{staging}/{name}", self._manifest(name) | {"replaces": []})
+
+    def _publish(self, versions: DataFrame, folder: str, manifest: dict) -> None:
+        buckets = manifest["buckets"]
+        with files.staged_folder(self.spark, folder) as staging:
             write_buckets(versions, staging, buckets, VERSION_KEY, partition_by=["is_current"])
             files.make_folder(self.spark, f"{staging}/{_CURRENT}")
             files.write_json(self.spark, f"{staging}/{_MANIFEST}", manifest)
@@ -175,7 +212,7 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
     """The store's :func:`.settled_versions`. Right after a compaction, that is a plain scan."""
     parts = StoreParts.of(spark, path)
     if len(parts.live) == len(parts.compactions) == 1:
-        return read_table(spark, f"{path}/{parts.live[0]}", f"{schemas.CELLS}, is_current boolean")
+        return parts.read_settled(parts.live[0])
     return settled_versions(read_store(spark, path))
 
 
@@ -195,9 +232,13 @@ def upsert_cells(cells: DataFrame, path: str, write_id: str | None = None) -> Da
 
 
 def copy_store(spark: SparkSession, source: str, target: str) -> None:
-    """Make a working copy of a store, with all its versions, in a new folder."""
-    with files.staged_folder(spark, target) as staging:
-        read_store(spark, source).write.parquet(staging)
+    """Make a working copy of a store in a new folder, with its versions, buckets and horizon."""
+    parts = StoreParts.of(spark, source)
+    if parts.compactions:
+        parts.copy_to(target)
+    else:
+        with files.staged_folder(spark, target) as staging:
+            _read(spark, source).write.parquet(staging)
 
 
 def require_folder(spark: SparkSession, path: str) -> None:
