@@ -53,6 +53,8 @@ def run(spark, tmp_path, capsys, awkward_dir):
         (f"rebuild @store {SCORE}", "lines_read", 1),
         (f"nightly @store @records @hits @dictionary {SCORE}", "scored_clients", 2),
         ("erase @clients @data", "erased_clients", 1),
+        ("changes @store --since 0", "inserted_cells", 3),
+        ("periods @store", "periods", 1),
         ("score-advertisers @store @advertisers @dictionaries", "scored_per_advertiser", {"x": 1}),
         (f"score-with-partner @store @partner-rows @dictionary {SCORE}", "scored_clients", 2),
         (f"score-hits @hits @dictionary {SCORE}", "scored_clients", 1),

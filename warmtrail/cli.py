@@ -69,6 +69,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "strict": {"action": "store_true", "help": "fail on a bad record instead of quarantining it"},
     "buckets": {"type": int, "metavar": "N", "help": "over how many buckets to spread the clients"},
     "horizon": {"type": int, "metavar": "VERSION", "help": "forget the past before this version"},
+    "since": {"required": True, "type": int, "metavar": "VERSION", "help": "the last one exported"},
     "interval": {"help": "keep running and poll this often, such as '1 minute'"},
     "files-per-batch": {"type": int, "default": 1000, "metavar": "N", "help": "(1000)"},
     "name": {"required": True, "help": "the query to run; see the README"},
@@ -225,6 +226,18 @@ def _fetch(spark: SparkSession, args: Namespace) -> Report:
     return versions.fetch_clients(spark.read.parquet(args.requests), args.store, args.output).report
 
 
+@_command("changes", "store", "since", "output")
+def _changes(spark: SparkSession, args: Namespace) -> Report:
+    """Export the cells that were added or changed after a version."""
+    return versions.export_changes(spark, args.store, args.output, args.since).report
+
+
+@_command("periods", "store", "output")
+def _periods(spark: SparkSession, args: Namespace) -> Report:
+    """Export when each client was valid or invalid."""
+    return versions.export_periods(spark, args.store, args.output).report
+
+
 @_command("recover", "store", "output")
 def _recover(spark: SparkSession, args: Namespace) -> Report:
     """Save the visits that only older versions of the histories still hold."""

@@ -9,5 +9,9 @@ class BadRecordError(ValueError):
     """A strict run met a record that a lenient run would have quarantined."""
 
 
+class HorizonError(ValueError):
+    """A job was asked about a time before the store's horizon, of which the store knows nothing."""
+
+
 class VerificationError(OSError):
     """What a job read back from its own output is not what it had to write."""

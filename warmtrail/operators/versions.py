@@ -96,6 +96,29 @@ def flag_periods(
     )
 
 
+def flag_periods_from(cells: DataFrame, horizon: int, binding: Binding = VALID_CELL) -> DataFrame:
+    """The :func:`flag_periods` that can be told from the versions seen at ``horizon`` or later.
+
+    If a client had the cell by then, its first period may have begun in the forgotten past. That
+    period's ``from_version`` is null. All other starts, and all ends, are those of the whole past.
+    """
+    seen = one_value_per_version(cells.where(is_cell(binding)), horizon)
+    first_flag = f"min(version) FILTER (WHERE {parse_flag('value')} IS NOT NULL) AS from_version"
+    unsure = (
+        seen.groupBy("row_key")
+        .agg(*columns("min(version) AS oldest", first_flag))
+        .where(f"oldest <= {horizon}L")
+        .selectExpr("row_key AS client_id", "from_version", "true AS is_unsure")
+    )
+    periods = flag_periods(seen, binding).join(unsure, ["client_id", "from_version"], "left")
+    return periods.selectExpr(
+        "client_id",
+        "IF(is_unsure, NULL, from_version) AS from_version",
+        "to_version",
+        identifier(binding.column),
+    )
+
+
 def _join_across_slices(runs: DataFrame) -> DataFrame:
     """Merge each slice's first run into the run before it where the flag did not change."""
     in_order = "OVER (PARTITION BY row_key ORDER BY version)"

@@ -1,16 +1,19 @@
-"""Jobs on the store's past: clients as they once stood, and visits that were lost."""
+"""Jobs on the store's past: clients as they once stood, their changes and their lost visits."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warmtrail import schemas
-from warmtrail.formats import HISTORY_CELL
+from warmtrail.errors import HorizonError
+from warmtrail.formats import HISTORY_CELL, VALID_CELL, Binding
+from warmtrail.functions.sql import columns
 from warmtrail.operators import restoring
 from warmtrail.operators.appending import CELL_LIMIT_BYTES
 from warmtrail.operators.cells import next_version, to_cells
 from warmtrail.operators.fetching import fetch_cells
 from warmtrail.operators.joins import few_keys, narrowed
 from warmtrail.operators.recovery import lost_visits
+from warmtrail.operators.versions import changed_cells, flag_periods, flag_periods_from
 from warmtrail.plans.output import JobOutput, new_output
 from warmtrail.sources import files
 from warmtrail.sources.scratch import as_table, own_scratch
@@ -47,6 +50,55 @@ def fetch_clients(requests: DataFrame, store_path: str, output_path: str) -> Job
     return output
 
 
+def export_changes(spark: SparkSession, store_path: str, output_path: str, since: int) -> JobOutput:
+    """Write ``changes``, the :func:`.versions.changed_cells` after version ``since``.
+
+    The clients with a later write are found first, and only their values are shuffled. If they are
+    few, only their buckets of the old versions are opened. The report's ``until`` is the highest
+    version covered: pass it as the next ``since``, or a lower one if writes can arrive late.
+
+    Raises:
+        HorizonError: The store has forgotten what it held at ``since``. Nothing is published.
+    """
+    later = read_latest(spark, store_path).where(f"version > {since}L")
+    files.require_outside(spark, output_path, store_path)
+    with new_output(spark, output_path) as output, own_scratch(spark):
+        written = later.groupBy("row_key").agg(*columns("max(version) AS version"))
+        written = as_table(written, "written-clients")
+        until = written.selectExpr(f"coalesce(max(version), {since}L)").first()[0]
+        cells = _versions_of(written.select("row_key"), store_path).where(f"version <= {until}L")
+        if (horizon := StoreParts.of(spark, store_path).horizon) is not None and since < horizon:
+            raise HorizonError(f"version {since} is before the store's horizon, {horizon}")
+        figures = output.write_table("changes", changed_cells(cells, since)).selectExpr(
+            "count_if(change = 'inserted') AS inserted_cells",
+            "count_if(change = 'updated') AS updated_cells",
+        )
+        output.report = figures.first().asDict() | {"until": until}
+    return output
+
+
+def read_periods(spark: SparkSession, store_path: str, binding: Binding = VALID_CELL) -> DataFrame:
+    """The :func:`.versions.flag_periods` of a flag; a start that may be forgotten is null."""
+    cells = read_store(spark, store_path)
+    if (horizon := StoreParts.of(spark, store_path).horizon) is None:
+        return flag_periods(cells, binding)
+    return flag_periods_from(cells, horizon, binding)
+
+
+def export_periods(
+    spark: SparkSession, store_path: str, output_path: str, binding: Binding = VALID_CELL
+) -> JobOutput:
+    """Write the ``periods`` of :func:`read_periods`, and count those whose start is unknown."""
+    periods = read_periods(spark, store_path, binding)
+    files.require_outside(spark, output_path, store_path)
+    with new_output(spark, output_path) as output:
+        figures = output.write_table("periods", periods).selectExpr(
+            "count(*) AS periods", "count_if(from_version IS NULL) AS unknown_starts"
+        )
+        output.report = figures.first().asDict()
+    return output
+
+
 def recover_visits(spark: SparkSession, store_path: str, output_path: str) -> JobOutput:
     """Write ``visits``, the :func:`.recovery.lost_visits`, and count them by their cause.
 
@@ -101,6 +153,12 @@ def _cells_for(requests: DataFrame, store_path: str) -> DataFrame:
     clients = as_table(requests.selectExpr("client_id AS row_key").dropna().distinct(), "clients")
     if requests.where("before IS NOT NULL").isEmpty():
         return narrowed(read_latest(spark, store_path), clients)
+    return _versions_of(clients, store_path)
+
+
+def _versions_of(clients: DataFrame, store_path: str) -> DataFrame:
+    """Every version of the distinct ``row_key`` values in ``clients``, and of few others."""
+    spark = clients.sparkSession
     if (row_keys := few_keys(clients)) is None:
         return narrowed(read_store(spark, store_path), clients)
     # Written out, the many versions of a hot client are no longer tied to its bucket's one task.

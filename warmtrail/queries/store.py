@@ -8,7 +8,6 @@ from warmtrail.formats import Binding
 from warmtrail.operators.cells import VERSION_KEY, current_cells
 from warmtrail.operators.clients import check_records, nested_clients, records_to_cells
 from warmtrail.operators.erasure import invalid_clients
-from warmtrail.operators.versions import changed_cells, flag_periods
 from warmtrail.plans import compaction, erasure, versions
 from warmtrail.plans import store as jobs
 from warmtrail.queries.settings import Site
@@ -167,9 +166,11 @@ def erase_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that were added or changed since 1 September."""
-    return changed_cells(Site(spark, data_dir).cells(), since=CHANGES_SINCE)
+    site = Site(spark, data_dir)
+    output = versions.export_changes(spark, site.store_path, site.scratch("changes"), CHANGES_SINCE)
+    return output.table("changes")
 
 
 def validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each client was valid or invalid, rebuilt from the versions of its flag."""
-    return flag_periods(Site(spark, data_dir).cells())
+    return versions.read_periods(spark, Site(spark, data_dir).store_path)
