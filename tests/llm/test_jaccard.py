@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, UNHURRIED, bag, documents, prose, sample_rows
 from warmtrail.llm import queries, set_join
-from warmtrail.llm.jaccard import jaccard_components, jaccard_links
+from warmtrail.llm.jaccard import jaccard_components, jaccard_links, link_counts
 from warmtrail.llm.set_join import BITMAP, OrderedSets, order_sets
 from warmtrail.llm.shingles import shingle_sets
 from warmtrail.operators import joins
@@ -88,6 +88,22 @@ def test_every_link_is_found_with_its_exact_overlap(spark):
     assert pairs and found == Counter((frozenset([a, b]), len(a & b), len(a | b)) for a, b in pairs)
 
 
+@pytest.mark.parametrize("limit", ["1000000", "0"], ids=["broadcast", "salted"])
+def test_each_row_counts_its_copies_and_those_of_its_partners(spark, limit):
+    rows = [*families("counts"), *ODD_ROWS]
+    rows += [(9000 + n, rows[270 + n % 2][1]) for n in range(150)]
+    sets = [shingles_of(text, 5) for _, text in rows]
+    ends = Counter(end for pair in similar_pairs(sets, 80) for end in pair)
+    similar = jaccard_links(documents(spark, rows))
+    with session_settings(spark, {joins.BROADCAST_LIMIT_SETTING: limit}):
+        found = bag(link_counts(similar))
+    assert found == Counter((rows[n][0], len(own), ends[n]) for n, own in enumerate(sets))
+
+
+def test_an_empty_table_has_no_link_counts(spark):
+    assert link_counts(jaccard_links(documents(spark, []))).collect() == []
+
+
 def test_fragments_cut_the_order_by_rarity_and_each_counts_its_own_overlap(spark):
     rare, common = [n << 56 for n in range(20, 40)], [n << 56 for n in range(20)]
     rows = [(1, common + rare), (2, common[:15] + rare), (3, common), (4, common)]

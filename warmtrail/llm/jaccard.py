@@ -98,6 +98,23 @@ def jaccard_links(
     return SimilarSets(members, sets.links())
 
 
+def link_counts(similar: SimilarSets) -> DataFrame:
+    """``doc_id, n_shingles, n_links``: with how many other rows each document links directly.
+
+    Copies link with each other, repeated rows included. They are counted by the size of their
+    group, so no pair of them is ever formed. A document without words has no link.
+    """
+    members = as_table(similar.members, "set-members")
+    in_sets = members.where("set_id IS NOT NULL")
+    copies = as_table(in_sets.groupBy("set_id").count(), "set-copies")
+    ends = similar.links.selectExpr("stack(2, left_id, right_id, right_id, left_id)")
+    partners = look_up(as_table(ends.toDF("own_id", "set_id"), "link-ends"), copies, ["set_id"])
+    reached = copies.selectExpr("set_id", "count - 1 AS count").union(partners.drop("set_id"))
+    totals = as_table(reached.groupBy("set_id").agg(*columns("sum(count) AS n_links")), "links")
+    alone = members.where("set_id IS NULL").selectExpr("doc_id", "n_shingles", "0L")
+    return look_up(in_sets, totals, ["set_id"], "inner").drop("set_id").union(alone)
+
+
 def _distinct_sets(
     documents: DataFrame, width: int, threshold: float, fragments: int
 ) -> tuple[DataFrame, OrderedSets]:
