@@ -10,7 +10,13 @@ from tests.llm.corpus import ODD_VECTORS, UNHURRIED, bag, embeddings, sample_row
 from warmtrail.llm import queries
 from warmtrail.llm.qdwh import eigenpairs, polar_factor
 from warmtrail.llm.vectors import quantised
-from warmtrail.llm.whitening import fit_whitening, identity_error, whiten
+from warmtrail.llm.whitening import (
+    fit_whitening,
+    identity_error,
+    load_whitening,
+    save_whitening,
+    whiten,
+)
 
 EIGENVALUES = st.sampled_from([0, 1e-12, 1e-6, 1, 1 + 1e-14, 1 + 1e-9, 2, 3, 1e6])
 
@@ -77,6 +83,26 @@ def test_directions_without_variance_have_no_coordinate(spark, tmp_path, second,
     assert bag(result, "component", *rounded, "deviation") == expected
 
 
+@pytest.mark.parametrize("count, offset", [(40, None), (40, 2**60), (1, None), (0, None)])
+def test_a_saved_transform_whitens_further_vectors_alike(spark, tmp_path, count, offset):
+    cloud = np.random.default_rng(5).standard_normal((60, 4)) * [1, 2, 4, 8]
+    table, path = embeddings(spark, list(enumerate(cloud.tolist()))), str(tmp_path / "model")
+    table = quantised(table, 1024, offset) if offset else table
+    model = fit_whitening(table.where(f"vec_id < {count}"), component_count=3)
+    save_whitening(spark, model, path)
+    loaded = load_whitening(spark, path)
+    assert (loaded.centre, loaded.total_variance) == (model.centre, model.total_variance)
+    assert np.array_equal(loaded.components, model.components)
+    assert np.array_equal(loaded.variances, model.variances)
+    found, expected = (
+        np.array([row.whitened for row in sorted(whiten(table, each).collect())])
+        for each in (loaded, model)
+    )
+    assert found == pytest.approx(expected, abs=1e-12) and len(found) == (60 if count else 0)
+    with pytest.raises(FileExistsError):
+        save_whitening(spark, model, path)
+
+
 def test_the_sample(spark, large_sample_dir):
     ids, vectors = zip(*sorted(sample_rows(large_sample_dir, "embeddings", "vec_id", "embedding")))
     whole = np.floor(1024 * np.array(vectors)).astype(np.int64) + 100_000

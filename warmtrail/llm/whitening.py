@@ -5,22 +5,26 @@ come from :mod:`.qdwh` and are broadcast, so no vector is ever shuffled or colle
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warmtrail.functions.sql import columns
 from warmtrail.llm.qdwh import eigenpairs
 from warmtrail.llm.vectors import IS_FINITE
 from warmtrail.operators.matrices import as_lists, as_matrix, covariance, symmetric_matrix
+from warmtrail.sources import files
 
 # Below this share of the largest, an eigenvalue is mostly rounding error.
 _LEAST_VARIANCE = 1e-11
 
+_COMPONENTS = "component int, variance double, direction array<double>"
+_TOTALS = "_totals.json"
+
 
 @dataclass(frozen=True)
 class Centre:
@@ -113,6 +117,30 @@ def identity_error(whitened: DataFrame, model: Whitening) -> float:
     return float(np.abs(symmetric_matrix(pairs, "covariance", width) - np.eye(width)).max())
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Publish a new folder, so that later jobs can whiten further vectors into the same space.
+
+    It reads as a Parquet table of each ``component``, from 1, with its ``variance`` and
+    ``direction``. An existing ``path`` is refused.
+    """
+    pairs = zip(model.variances.tolist(), model.components.T.tolist())
+    rows = [(number, *pair) for number, pair in enumerate(pairs, start=1)]
+    with files.staged_folder(spark, path) as staging:
+        spark.createDataFrame(rows, _COMPONENTS).write.parquet(staging)
+        totals = asdict(model.centre) | {"variance": model.total_variance}
+        files.write_json(spark, f"{staging}/{_TOTALS}", totals)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The transform that :func:`save_whitening` wrote, with every number unchanged."""
+    totals = files.read_json(spark, f"{path}/{_TOTALS}")
+    centre = Centre(totals["count"], tuple(totals["sums"]))
+    rows = sorted(spark.read.schema(_COMPONENTS).parquet(path).collect())
+    directions = np.array([row.direction for row in rows]).reshape(len(rows), len(centre.sums))
+    variances = np.array([row.variance for row in rows])
+    return Whitening(centre, directions.T, variances, totals["variance"])
+
+
 def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
     has_length = f"size(embedding) = {dimensions}" if dimensions else "false"
     return embeddings.select("vec_id", "embedding").where(f"{has_length} AND {IS_FINITE}")
