@@ -4,17 +4,30 @@ All clients, hits and pages here are made up for the tests.
 """
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import YESTERDAY, client, frame, hit, rows_of, store, visit
+from tests.builders import (
+    PARAMETERS,
+    YESTERDAY,
+    add_file,
+    client,
+    frame,
+    hit,
+    rows_of,
+    store,
+    visit,
+)
 from warmtrail import schemas
 from warmtrail.operators.sizing import TASK_BYTES_SETTING
 from warmtrail.operators.skew import HOT_ROWS_SETTING, split_hot
 from warmtrail.plans.hits import append_hits
+from warmtrail.plans.nightly import NightlyInputs, ingest_and_score
 from warmtrail.session import session_settings, shuffle_partitions
+from warmtrail.sources import store as store_source
 
 CLIENTS = 400
 STORED_VISIT = visit("18/09/2013", "/a:1:1")
@@ -74,3 +87,21 @@ def test_a_key_that_overfills_a_task_is_hot_however_small_its_share(spark):
     rows = spark.range(10_000).selectExpr("IF(id < 500, -1, id) AS key")
     ordinary, hot = split_hot(rows, ["key"])
     assert (ordinary.count(), hot.count()) == (9_500, 500)
+
+
+def test_a_night_that_outgrows_the_store_is_scored_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_source, "BUCKET_BYTES", 1000)
+    (tmp_path / "pages.txt").write_text("/a;1\n")
+    cookies = (Random(number).randbytes(32).hex() for number in range(CLIENTS))
+    night = [hit(n, "09-19 10:00", f"c{n}", cookie, "/b") for n, cookie in enumerate(cookies)]
+    inputs = NightlyInputs(
+        store=store(tmp_path, client("c0", STORED_VISIT)),
+        records=add_file(tmp_path / "records", [], schemas.CLIENT_RECORDS),
+        hits=add_file(tmp_path / "hits", night, schemas.PAGE_HITS),
+        dictionary=str(tmp_path / "pages.txt"),
+    )
+    run = ingest_and_score(spark, inputs, str(tmp_path / "out"), PARAMETERS)
+    figures = [run.report[name] for name in ("added_visits", "added_pages", "scored_clients")]
+    assert figures == [CLIENTS, 1, CLIENTS]
+    assert largest_task(run.hits.table("histories")) <= MOST_CLIENTS_IN_A_TASK
+    assert largest_task(run.scores.table("scores")) <= MOST_CLIENTS_IN_A_TASK
