@@ -22,9 +22,10 @@ from tests.builders import (
     visit,
 )
 from warmtrail import schemas
+from warmtrail.operators.hits import check_hits, pack_visits
 from warmtrail.operators.sizing import TASK_BYTES_SETTING
-from warmtrail.operators.skew import HOT_ROWS_SETTING, split_hot
-from warmtrail.plans.hits import append_hits
+from warmtrail.operators.skew import HOT_ROWS_SETTING, aggregate_within, split_hot
+from warmtrail.plans.hits import append_hits, form_visits
 from warmtrail.plans.nightly import NightlyInputs, ingest_and_score
 from warmtrail.session import session_settings, shuffle_partitions
 from warmtrail.sources import store as store_source
@@ -105,3 +106,24 @@ def test_a_night_that_outgrows_the_store_is_scored_in_small_tasks(spark, tmp_pat
     assert figures == [CLIENTS, 1, CLIENTS]
     assert largest_task(run.hits.table("histories")) <= MOST_CLIENTS_IN_A_TASK
     assert largest_task(run.scores.table("scores")) <= MOST_CLIENTS_IN_A_TASK
+
+
+@pytest.mark.parametrize("clients", [CLIENTS, 3 * CLIENTS])
+def test_visits_are_packed_in_small_tasks_at_any_size(spark, clients):
+    visits = pack_visits(check_hits(log_of(spark, hit_rows(clients))))
+    assert rows_of(visits, "hit_count", "packed") == [(2, NEW_VISIT)] * clients
+    assert largest_task(visits) <= MOST_CLIENTS_IN_A_TASK
+
+
+def test_skipped_hits_are_set_aside_in_small_tasks(spark, tmp_path):
+    anonymous = [hit(number, "09-19 10:00", client_id=None) for number in range(CLIENTS)]
+    output = form_visits(log_of(spark, anonymous * 2), str(tmp_path / "out"))
+    assert output.report == {"quarantined_hits": CLIENTS, "visits": 0}
+    assert largest_task(output.quarantined("hits")) <= MOST_CLIENTS_IN_A_TASK
+
+
+def test_the_rows_of_a_hot_key_get_small_tasks_too(spark):
+    rows = frame(spark, [(0, number // 2) for number in range(4000)], "key int, step int")
+    distinct = aggregate_within(rows, ["key"], lambda part: part.distinct())
+    assert rows_of(distinct) == [(0, step) for step in range(2000)]
+    assert largest_task(distinct) <= 200
