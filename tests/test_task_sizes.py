@@ -27,6 +27,7 @@ from warmtrail.operators.sizing import TASK_BYTES_SETTING
 from warmtrail.operators.skew import HOT_ROWS_SETTING, aggregate_within, split_hot
 from warmtrail.plans.hits import append_hits, form_visits
 from warmtrail.plans.nightly import NightlyInputs, ingest_and_score
+from warmtrail.plans.scoring import score_advertisers
 from warmtrail.session import session_settings, shuffle_partitions
 from warmtrail.sources import store as store_source
 
@@ -127,3 +128,14 @@ def test_the_rows_of_a_hot_key_get_small_tasks_too(spark):
     distinct = aggregate_within(rows, ["key"], lambda part: part.distinct())
     assert rows_of(distinct) == [(0, step) for step in range(2000)]
     assert largest_task(distinct) <= 200
+
+
+@pytest.mark.parametrize("count", [4, 12])
+def test_more_advertisers_get_more_tasks(spark, tmp_path, count):
+    briefs = [(f"a{n}", "browse", "main", "20/09/2013", 4, 2, 1, 3) for n in range(count)]
+    pages = frame(spark, [("main", "/a", 2)], "dictionary string, page string, category int")
+    advertisers, target = frame(spark, briefs, schemas.ADVERTISERS), str(tmp_path / "out")
+    output = score_advertisers(spark, filled_store(tmp_path), advertisers, pages, target)
+    scores = output.table("scores")
+    assert rows_of(scores, "status", "totals[2]") == [("scored", 1)] * (count * CLIENTS)
+    assert largest_task(scores) < 0.75 * CLIENTS
