@@ -15,6 +15,7 @@ from tests.builders import (
     YESTERDAY,
     add_file,
     client,
+    dictionary,
     frame,
     hit,
     rows_of,
@@ -22,7 +23,8 @@ from tests.builders import (
     visit,
 )
 from warmtrail import schemas
-from warmtrail.operators.hits import check_hits, pack_visits
+from warmtrail.models.page_categories import predict_page_categories
+from warmtrail.operators.hits import check_hits, moves, pack_visits
 from warmtrail.operators.sizing import TASK_BYTES_SETTING
 from warmtrail.operators.skew import HOT_ROWS_SETTING, aggregate_within, split_hot
 from warmtrail.plans.hits import append_hits, form_visits
@@ -139,3 +141,19 @@ def test_more_advertisers_get_more_tasks(spark, tmp_path, count):
     scores = output.table("scores")
     assert rows_of(scores, "status", "totals[2]") == [("scored", 1)] * (count * CLIENTS)
     assert largest_task(scores) < 0.75 * CLIENTS
+
+
+def test_moves_between_pages_are_found_in_small_tasks(spark):
+    log = log_of(spark, hit_rows())
+    found = moves(log.selectExpr("*", "struct(page) AS stop"), "stop")
+    assert rows_of(found, "source.page", "target.page") == [("/a", "/b")] * CLIENTS
+    assert largest_task(found) <= MOST_CLIENTS_IN_A_TASK
+    known = dictionary(spark, {"/a": 7, "/z": 9})
+    assert rows_of(predict_page_categories(log, known)) == [("/b", 7)]
+
+
+def test_one_endless_visit_is_ordered_in_small_tasks(spark):
+    rows = [hit(n, f"09-19 1{n // 1200}:{n // 20 % 60:02}", page=f"/{n:04}") for n in range(2000)]
+    found = moves(log_of(spark, rows), "page")
+    assert rows_of(found) == [(f"/{n:04}", f"/{n + 1:04}") for n in range(1999)]
+    assert largest_task(found) <= 200

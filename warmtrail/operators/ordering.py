@@ -57,7 +57,8 @@ def adjacent_pairs(
     is typical. Each slice of a hot key is sorted apart, and only its first and last row go on to
     be paired across slices, so the key is spread over as many tasks as it has slices.
     """
-    ordinary, hot = split_hot(frame.selectExpr(*keys, *order, f"{value} AS target"), keys)
+    steps = frame.selectExpr(*keys, *order, f"{value} AS target", f"{order_slice} AS _slice")
+    ordinary, hot = split_hot(steps, keys, spread_by=[*keys, "_slice"])
     key_list, order_list = ", ".join(keys), ", ".join(order)
     in_key = f"OVER (PARTITION BY {key_list} ORDER BY {order_list})"
     in_slice = f"OVER (PARTITION BY {key_list}, _slice ORDER BY {order_list})"
@@ -67,14 +68,14 @@ def adjacent_pairs(
             "*", f"lag(target) {window} AS source", f"lag(true, 1, false) {window} AS has_source"
         )
 
-    sliced = with_source(hot.distinct().selectExpr("*", f"{order_slice} AS _slice"), in_slice)
+    sliced = with_source(hot.distinct(), in_slice)
     ends = (
         sliced.selectExpr("*", f"lead(false, 1, true) {in_slice} AS closes_slice")
         .where("NOT has_source OR closes_slice")
         .selectExpr(*keys, *order, "target", "NOT has_source AS opens_slice")
     )
     parts = (
-        with_source(ordinary.distinct(), in_key),
+        with_source(ordinary.drop("_slice").distinct(), in_key),
         sliced,
         with_source(ends, in_key).where("opens_slice"),
     )
