@@ -23,7 +23,9 @@ from tests.builders import (
     visit,
 )
 from warmtrail import schemas
+from warmtrail.analytics.traffic import page_importance
 from warmtrail.models.page_categories import predict_page_categories
+from warmtrail.operators import graphs
 from warmtrail.operators.hits import check_hits, moves, pack_visits
 from warmtrail.operators.sizing import TASK_BYTES_SETTING
 from warmtrail.operators.skew import HOT_ROWS_SETTING, aggregate_within, split_hot
@@ -32,6 +34,7 @@ from warmtrail.plans.nightly import NightlyInputs, ingest_and_score
 from warmtrail.plans.scoring import score_advertisers
 from warmtrail.session import session_settings, shuffle_partitions
 from warmtrail.sources import store as store_source
+from warmtrail.sources.scratch import checkpoint
 
 CLIENTS = 400
 STORED_VISIT = visit("18/09/2013", "/a:1:1")
@@ -157,3 +160,21 @@ def test_one_endless_visit_is_ordered_in_small_tasks(spark):
     found = moves(log_of(spark, rows), "page")
     assert rows_of(found) == [(f"/{n:04}", f"/{n + 1:04}") for n in range(1999)]
     assert largest_task(found) <= 200
+
+
+def test_links_are_counted_and_followed_in_small_tasks(spark, monkeypatch):
+    kept = []
+
+    def keep(table: DataFrame) -> DataFrame:
+        kept.append(checkpoint(table))
+        return kept[-1]
+
+    monkeypatch.setattr(graphs, "checkpoint", keep)
+    every_link = [
+        hit(2 * number + step, f"09-19 10:0{step}", f"c{number}", page=f"/{page}")
+        for number in range(30 * 30)
+        for step, page in enumerate(divmod(number, 30))
+    ]
+    ranks = page_importance(log_of(spark, every_link), iterations=2)
+    assert [rank for _, rank in ranks.collect()] == pytest.approx([1 / 30] * 30)
+    assert max(map(largest_task, kept)) <= 150

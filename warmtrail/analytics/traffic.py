@@ -6,6 +6,7 @@ from warmtrail.functions.sql import Sql, columns
 from warmtrail.operators.dictionary import with_category
 from warmtrail.operators.graphs import page_rank
 from warmtrail.operators.hits import category_hits, moves, visit_hits
+from warmtrail.operators.sizing import sized_shuffles, total_bytes
 from warmtrail.operators.skew import aggregate_within
 
 
@@ -80,7 +81,11 @@ def page_importance(hits: DataFrame, iterations: int = 20) -> DataFrame:
         .groupBy("source", "target")
         .agg(*columns("count(*) AS weight"))
     )
-    return page_rank(pages, links, iterations).selectExpr("node AS page", "rank AS importance")
+    # A hit makes at most one link, so this is the most that the links can take.
+    link_bytes = total_bytes(hits.selectExpr("page AS source", "page AS target", "1 AS weight"))
+    with sized_shuffles(hits.sparkSession, link_bytes):
+        ranks = page_rank(pages, links, iterations)
+    return ranks.selectExpr("node AS page", "rank AS importance")
 
 
 def _active_days(hits: DataFrame) -> DataFrame:
