@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.builders import plan_of
+from warmtrail.analytics import traffic as traffic_analytics
 from warmtrail.operators import appending
 from warmtrail.operators.clients import stored_clients
 from warmtrail.operators.hits import check_hits, moves, pack_visits, tally_hits
@@ -73,6 +74,15 @@ def test_no_cross_join_single_partition_or_row_wise_python(spark, sample_dir, qu
     assert plan.count(HISTORY_CHECK) <= 1
 
 
+def test_transitions_are_counted_without_a_cross_join_single_partition_or_row_wise_python(
+    spark, sample_dir, monkeypatch
+):
+    monkeypatch.setattr(traffic_analytics, "as_table", lambda counts, _: counts)
+    plan = plan_of(traffic.category_transitions(spark, sample_dir))
+    assert "FileScan parquet [hit_id" in plan
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
+
+
 def test_heat_never_unpacks_views(spark, sample_dir):
     assert plan_of(histories.client_heat(spark, sample_dir)).count("Generate") == 1
 

@@ -23,11 +23,12 @@ from tests.builders import (
     visit,
 )
 from warmtrail import schemas
-from warmtrail.analytics.traffic import page_importance
+from warmtrail.analytics.traffic import category_transitions, page_importance
 from warmtrail.models.page_categories import predict_page_categories
-from warmtrail.operators import graphs
+from warmtrail.operators import graphs, ordering
 from warmtrail.operators.hits import check_hits, moves, pack_visits
-from warmtrail.operators.sizing import TASK_BYTES_SETTING
+from warmtrail.operators.joins import BROADCAST_LIMIT_SETTING
+from warmtrail.operators.sizing import TASK_BYTES_SETTING, sized_shuffles
 from warmtrail.operators.skew import HOT_ROWS_SETTING, aggregate_within, split_hot
 from warmtrail.plans.hits import append_hits, form_visits
 from warmtrail.plans.nightly import NightlyInputs, ingest_and_score
@@ -155,6 +156,57 @@ def test_moves_between_pages_are_found_in_small_tasks(spark):
     assert rows_of(predict_page_categories(log, known)) == [("/b", 7)]
 
 
+@pytest.mark.parametrize("pages, broadcast_limit", [(CLIENTS, "0"), (2 * CLIENTS, "9999")])
+def test_votes_are_counted_in_small_tasks_for_any_number_of_pages(spark, pages, broadcast_limit):
+    rows = [
+        hit(2 * number + step, f"09-19 10:0{step}", f"c{number}", page=page)
+        for number in range(pages)
+        for step, page in enumerate([f"/known-{number % 2}", f"/new?id={number:04}"])
+    ]
+    # The folders are so divided that a single move outvotes them.
+    known = dictionary(spark, {f"/known-{category}": category for category in range(20)})
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        predicted = predict_page_categories(log_of(spark, rows), known)
+    assert rows_of(predicted) == [(f"/new?id={number:04}", number % 2) for number in range(pages)]
+    assert largest_task(predicted) <= MOST_CLIENTS_IN_A_TASK
+
+
+@pytest.mark.parametrize(
+    "follow_paths, entries, expected",
+    [
+        (predict_page_categories, {"/a": 7, "/z": 9}, [("/b", 7)]),
+        (category_transitions, {"/a": 7, "/b": 9}, [(7, 9, 4 * CLIENTS, 1.0)]),
+        (lambda log, _: page_importance(log, iterations=1).select("page"), {}, [("/a",), ("/b",)]),
+    ],
+    ids=["categories", "transitions", "importance"],
+)
+def test_a_log_is_read_in_small_tasks_before_its_visits_are_gathered(
+    spark, tmp_path, monkeypatch, follow_paths, entries, expected
+):
+    rows, rows_read = hit_rows(4 * CLIENTS), []
+
+    def watch(steps: DataFrame, *arguments, **options):
+        per_task = steps.groupBy(F.spark_partition_id()).count()
+        rows_read.extend(count for _, count in per_task.collect())
+        return split_hot(steps, *arguments, **options)
+
+    monkeypatch.setattr(ordering, "split_hot", watch)
+    for start in range(0, len(rows), 100):
+        folder = add_file(tmp_path / "hits", rows[start : start + 100], schemas.PAGE_HITS)
+    assert rows_of(follow_paths(spark.read.parquet(folder), dictionary(spark, entries))) == expected
+    assert sum(rows_read) == len(rows)
+    assert max(rows_read) <= len(rows) // 8
+
+
+@pytest.mark.parametrize("own, within", [("2", "25"), ("99", "99")])
+def test_scans_only_gain_tasks_and_only_for_the_block(spark, own, within):
+    setting = "spark.sql.files.minPartitionNum"
+    with session_settings(spark, {setting: own}):
+        with sized_shuffles(spark, 1_000_000):
+            assert spark.conf.get(setting) == within
+        assert spark.conf.get(setting) == own
+
+
 def test_one_endless_visit_is_ordered_in_small_tasks(spark):
     rows = [hit(n, f"09-19 1{n // 1200}:{n // 20 % 60:02}", page=f"/{n:04}") for n in range(2000)]
     found = moves(log_of(spark, rows), "page")

@@ -8,6 +8,7 @@ from warmtrail.operators.graphs import page_rank
 from warmtrail.operators.hits import category_hits, moves, visit_hits
 from warmtrail.operators.sizing import sized_shuffles, total_bytes
 from warmtrail.operators.skew import aggregate_within
+from warmtrail.sources.scratch import as_table
 
 
 def week_of(day: Sql) -> Sql:
@@ -58,32 +59,34 @@ def visit_retention(visits: DataFrame) -> DataFrame:
 
 def category_transitions(hits: DataFrame, dictionary: DataFrame) -> DataFrame:
     """How often a visit goes from one category to the next. An unmapped page breaks the chain."""
-    return (
-        moves(with_category(hits, dictionary), "category")
-        .where("source IS NOT NULL AND target IS NOT NULL")
-        .groupBy("source", "target")
-        .agg(*columns("count(*) AS move_count"))
-        .selectExpr(
-            "source AS from_category",
-            "target AS to_category",
-            "move_count",
-            "move_count / sum(move_count) OVER (PARTITION BY source) AS share",
+    with sized_shuffles(hits.sparkSession, total_bytes(hits)):
+        counts = as_table(
+            moves(with_category(hits, dictionary), "category")
+            .where("source IS NOT NULL AND target IS NOT NULL")
+            .groupBy("source", "target")
+            .agg(*columns("count(*) AS move_count")),
+            "transitions",
         )
+    return counts.selectExpr(
+        "source AS from_category",
+        "target AS to_category",
+        "move_count",
+        "move_count / sum(move_count) OVER (PARTITION BY source) AS share",
     )
 
 
 def page_importance(hits: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of every page, where each move between two pages is a vote for the second."""
     pages = visit_hits(hits).selectExpr("page AS node").distinct()
-    links = (
-        moves(hits, "page")
-        .where("source != target")
-        .groupBy("source", "target")
-        .agg(*columns("count(*) AS weight"))
-    )
     # A hit makes at most one link, so this is the most that the links can take.
     link_bytes = total_bytes(hits.selectExpr("page AS source", "page AS target", "1 AS weight"))
     with sized_shuffles(hits.sparkSession, link_bytes):
+        links = (
+            moves(hits, "page")
+            .where("source != target")
+            .groupBy("source", "target")
+            .agg(*columns("count(*) AS weight"))
+        )
         ranks = page_rank(pages, links, iterations)
     return ranks.selectExpr("node AS page", "rank AS importance")
 

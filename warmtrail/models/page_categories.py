@@ -6,6 +6,8 @@ from warmtrail.functions.sql import columns
 from warmtrail.operators.dictionary import with_category
 from warmtrail.operators.hits import moves
 from warmtrail.operators.joins import join_one
+from warmtrail.operators.sizing import sized_shuffles, total_bytes
+from warmtrail.sources.scratch import as_table
 
 # Evidence from n pages or moves counts as n / (n + doubt) of what it would with endless data.
 _FOLDER_DOUBT = 1
@@ -18,13 +20,25 @@ def predict_page_categories(hits: DataFrame, dictionary: DataFrame) -> DataFrame
     Two kinds of evidence vote, each as strongly as it is unanimous: the mapped pages under each
     folder of the page's path, and the mapped pages that visitors see just before and after it.
     The category that a page reports for itself is not used, so it can serve to check the result.
+
+    The result is computed at once, in tasks that follow the size of the log and then of the votes.
     """
-    labelled = with_category(hits.drop("category_id"), dictionary)
-    unmapped = labelled.where("page IS NOT NULL AND category IS NULL").select("page").distinct()
+    spark, hits = hits.sparkSession, hits.drop("category_id")
+    with sized_shuffles(spark, total_bytes(hits)):
+        labelled = with_category(hits, dictionary)
+        gaps = labelled.where("page IS NOT NULL AND category IS NULL")
+        unmapped = as_table(gaps.select("page").distinct(), "unmapped-pages")
+        neighbor_votes = as_table(_neighbor_votes(labelled), "neighbor-votes")
+    # Each folder of a page, mapped or not, makes one row on the way to the folder votes.
+    folders = _with_folders(unmapped.union(dictionary.select("page")))
+    with sized_shuffles(spark, total_bytes(folders) + total_bytes(neighbor_votes)):
+        votes = _folder_votes(unmapped, dictionary).unionByName(neighbor_votes)
+        return as_table(_winners(votes), "page-categories")
+
+
+def _winners(votes: DataFrame) -> DataFrame:
     return (
-        _folder_votes(unmapped, dictionary)
-        .unionByName(_neighbor_votes(labelled))
-        .groupBy("page", "category")
+        votes.groupBy("page", "category")
         .agg(*columns("round(sum(weight), 9) AS weight"))
         .groupBy("page")
         .agg(*columns("max(struct(weight, category)).category AS category"))
