@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,6 +49,17 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def counted(source: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same rows, which are added to ``rows_read`` whenever they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return source.mapInArrow(count, source.schema)
+
+
 def parts_read(result: DataFrame, folder: str) -> list[str]:
     """The names directly under ``folder`` in which a result reads files."""
     inside = (name.partition(f"{folder}/")[2] for name in result.inputFiles())

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.builders import PARAMETERS, add_file, client, hit, record, rows_of, store
+from tests.builders import PARAMETERS, add_file, client, counted, hit, record, rows_of, store
 from warmtrail import schemas
 from warmtrail.errors import SchemaError
 from warmtrail.parameters import ScoreParameters
 from warmtrail.plans import nightly
 from warmtrail.plans import store as store_jobs
+from warmtrail.sources.tables import read_checked
 
 TWO_SLOTS = ScoreParameters(PARAMETERS.as_of, category_count=2)
 
@@ -57,6 +58,29 @@ def test_a_run_that_stops_after_every_step_adds_each_visit_once(spark, inputs, t
         nightly.ingest_and_score(spark, inputs, str(tmp_path / "out"), PARAMETERS)
 
 
+def test_the_log_is_read_twice_and_no_odd_hit_is_lost(spark, inputs, tmp_path, monkeypatch):
+    # Made-up hits, each delivered twice. A hundred of them cannot be stored, for either reason.
+    faults = [{"client_id": None}, {"cookie": None}, {"page": None}, {"page": "/a\x02"}] * 25
+    log = [hit(number, "09-19 10:00", **fault) for number, fault in enumerate(faults)]
+    log += [hit(number, "09-19 10:00", "", "") for number in range(100, 400)]
+    inputs = inputs._replace(hits=add_file(tmp_path / "log", log * 2, schemas.PAGE_HITS))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def read_and_count(spark, path, schema):
+        table = read_checked(spark, path, schema)
+        return counted(table, rows_read) if path == inputs.hits else table
+
+    monkeypatch.setattr(nightly, "read_checked", read_and_count)
+    run = nightly.ingest_and_score(spark, inputs, str(tmp_path / "out"), TWO_SLOTS)
+    skipped = run.hits.quarantined("hits")
+    reasons = ["null_client_id", "null_cookie", "null_page", "separator"] * 25
+    assert rows_of(skipped) == [(*row, reason) for row, reason in zip(log, reasons)]
+    assert rows_of(run.hits.table("histories")) == [
+        ("", "inserted", 1, "\x0319/09/2013\x03false\x03/a\x051\x05300")
+    ]
+    assert rows_read.value == 2 * len(log * 2)
+
+
 @pytest.mark.parametrize(
     "name, folder, error",
     [

@@ -25,7 +25,7 @@ from tests.builders import (
 from warmtrail import schemas
 from warmtrail.analytics.traffic import category_transitions, page_importance
 from warmtrail.models.page_categories import predict_page_categories
-from warmtrail.operators import graphs, ordering
+from warmtrail.operators import graphs, ordering, skew
 from warmtrail.operators.hits import check_hits, moves, pack_visits
 from warmtrail.operators.joins import BROADCAST_LIMIT_SETTING
 from warmtrail.operators.sizing import TASK_BYTES_SETTING, sized_shuffles
@@ -91,6 +91,26 @@ def test_histories_are_merged_in_small_tasks(spark, tmp_path):
     assert shuffle_partitions(spark) == partitions
 
 
+def test_a_log_is_sized_and_its_hot_visit_found_from_one_sample(spark, tmp_path, monkeypatch):
+    loads, split = [], skew._split
+
+    def note_and_split(rows, keys, load, spread_by):
+        loads.append(load)
+        return split(rows, keys, load, spread_by)
+
+    monkeypatch.setattr(skew, "_split", note_and_split)
+    crawl = [hit(-number, "09-19 10:00", "crawler") for number in range(1, 1001)]
+    anonymous = [hit(number, "09-19 10:00", client_id=None) for number in range(1000, 1400)]
+    log = log_of(spark, [*crawl, *anonymous, *hit_rows(20)])
+    with session_settings(spark, {HOT_ROWS_SETTING: "400"}):
+        output = append_hits(log, filled_store(tmp_path), str(tmp_path / "out"))
+    assert [len(load.hot_hashes) for load in loads] == [1]
+    crawler = output.table("histories").where("client_id = 'crawler'")
+    assert rows_of(crawler, "history") == [(visit(YESTERDAY, "/a:1:1000", verified="false"),)]
+    assert output.report["quarantined_hits"] == len(anonymous)
+    assert largest_task(output.quarantined("hits")) <= MOST_CLIENTS_IN_A_TASK
+
+
 def test_a_key_that_overfills_a_task_is_hot_however_small_its_share(spark):
     rows = spark.range(10_000).selectExpr("IF(id < 500, -1, id) AS key")
     ordinary, hot = split_hot(rows, ["key"])
