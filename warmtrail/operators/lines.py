custom_layout_exchange: read and validate rows and lines only once

Symptom: Exporting scanned and validated every row twice, once for the quarantine and once for the lines. Importing did the same with every text line.
Evidence: On 2.6 million hits the two quarantine passes read 3.1 million rows and took 40 CPU seconds, to find 55,408 bad rows and no bad line.
Fix: Each direction now makes one pass that writes good and rejected rows to separate temporary folders, without a sort; the output and the quarantine come from those. Exports without a nested list keep the direct write, which preserves their order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1916 -> 1349 s, shuffle 3.89 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 5.16 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 8722 -> 6550 s, shuffle 24.02 -> 24.61 GB, spill 0.00 -> 0.00 GB, read 42.10 -> 31.19 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1519 -> 1379 s, shuffle 3.71 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 5.34 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -37,22 +37,34 @@ def check_rows(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr("*", f"{reason} AS reason")
 
 
-def encode_lines(rows: DataFrame, layout: Layout, order_by: Sequence[str] = ()) -> DataFrame:
+def encode_lines(
+    rows: DataFrame, layout: Layout, order_by: Sequence[str] = (), set_aside: str | None = None
+) -> DataFrame:
     """The ``line`` of each row that :func:`check_rows` passed.
 
     If the layout has a nested list, rows that agree in the outer fields share a line, and make up
     that list in the order of ``order_by``. Such a line has to fit in one task.
+
+    ``set_aside`` names a column to pass on. A row with a value in it goes into no line, and comes
+    back as that value with a null ``line``, so one pass can give both the lines and the rest.
     """
     _require_lines(layout)
     keys = [identifier(name) for name in _scalar_fields(layout)]
+    passed_on = [identifier(set_aside)] if set_aside else []
+    is_written = f"{identifier(set_aside)} IS NULL" if set_aside else "true"
     if len(list(layout.levels())) > 2:
         raise ValueError("flat rows can fill only one nested list")
     for name, inner in layout.fields.items():
         if isinstance(inner, Layout):
             entry = ", ".join([*map(identifier, order_by), f"{_record(inner)} AS _text"])
-            packed = inner.join_records(f"sort_array(collect_list(struct({entry})))._text")
-            rows = rows.groupBy(*keys).agg(*columns(f"{packed} AS {identifier(name)}"))
-    return rows.selectExpr(f"{_record(layout)} AS line")
+            entries = f"collect_list(struct({entry})) FILTER (WHERE {is_written})"
+            packed = inner.join_records(f"sort_array({entries})._text")
+            groups = rows.groupBy(*keys, *passed_on).agg(
+                *columns(f"{packed} AS {identifier(name)}", "count(*) AS _rows")
+            )
+            # Equal rows that are set aside have met in one group, and each comes back.
+            rows = groups.selectExpr("*", f"explode(sequence(1, IF({is_written}, 1, _rows))) AS _n")
+    return rows.selectExpr(f"IF({is_written}, {_record(layout)}, NULL) AS line", *passed_on)
 
 
 def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -63,7 +75,7 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def decode_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add a typed column per field to lines that :func:`check_lines` passed."""
+    """Add a typed column per field. It means nothing on a line that :func:`check_lines` refused."""
     values = [
         f"{layout.decode_field('_parts', name)} AS {identifier(name)}" for name in layout.fields
     ]

@@ -1,6 +1,7 @@
 """Jobs that take in and hand out histories and text files in someone else's layout."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,8 +9,16 @@ from warmtrail.functions.layout import Layout
 from warmtrail.operators.lines import check_lines, check_rows, decode_lines, encode_lines
 from warmtrail.operators.packed import check_packed, decode_column, encode_column
 from warmtrail.plans.output import JobOutput, new_output
+from warmtrail.session import session_settings
+from warmtrail.sources import files
+from warmtrail.sources.tables import read_table
 from warmtrail.sources.text import read_lines
 
+_PASSED = "passed"
+
+# With a file open for each of the few reasons, a task need not sort its rows before writing them.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def import_histories(
     rows: DataFrame, layout: Layout, output_path: str, strict: bool = False
@@ -54,10 +63,13 @@ def export_lines(
     ``rows`` with a value that would not be read back exactly are quarantined.
     """
     checked = check_rows(rows, layout)
-    lines = encode_lines(checked.where("reason IS NULL"), layout, order_by)
     with new_output(rows.sparkSession, output_path, strict) as output:
-        output.quarantine("rows", checked.where("reason IS NOT NULL"))
-        output.write_lines(lines)
+        if len(list(layout.levels())) > 1:
+            _export_grouped(output, checked, layout, order_by)
+        else:
+            # Written straight from the rows, the lines keep their order.
+            output.quarantine("rows", checked.where("reason IS NOT NULL"))
+            output.write_lines(encode_lines(checked.where("reason IS NULL"), layout))
     return output
 
 
@@ -69,8 +81,40 @@ def import_lines(
     Malformed ``lines`` are quarantined.
     """
     checked = check_lines(read_lines(spark, lines_path), layout)
+    decoded = decode_lines(checked.withColumnRenamed("reason", "_reason"), layout)
     with new_output(spark, output_path, strict) as output:
-        output.quarantine("lines", checked.where("reason IS NOT NULL"))
-        records = decode_lines(checked.where("reason IS NULL").drop("reason"), layout)
-        output.report["imported_lines"] = output.write_table("records", records).count()
+        with _parted_by_reason(output, decoded) as (passed_folder, rejected):
+            output.quarantine("lines", rejected.selectExpr("line", "_reason AS reason"))
+            files.rename(spark, passed_folder, output.folder("records"))
+        output.report["imported_lines"] = output.table("records").count()
     return output
+
+
+def _export_grouped(
+    output: JobOutput, checked: DataFrame, layout: Layout, order_by: Sequence[str]
+) -> None:
+    """Write the lines and the quarantine from one pass over the rows."""
+    marked = checked.selectExpr("*", "IF(reason IS NULL, NULL, struct(*)) AS _rejected")
+    lines = encode_lines(marked, layout, order_by, set_aside="_rejected")
+    judged = lines.selectExpr("*", "_rejected.reason AS _reason")
+    with _parted_by_reason(output, judged) as (passed_folder, rejected):
+        output.quarantine("rows", rejected.select("_rejected.*"))
+        output.write_lines(read_table(output.spark, passed_folder, "line string"))
+
+
+@contextmanager
+def _parted_by_reason(output: JobOutput, rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """Compute ``rows`` once; give a Parquet folder of those without a ``_reason``, and the others.
+
+    Both lie in a temporary folder within ``output``, and last as long as the block.
+    """
+    spark = output.spark
+    named = rows.selectExpr("* EXCEPT (_reason)", f"coalesce(_reason, '{_PASSED}') AS _reason")
+    with files.temporary_folder(spark, output.path) as folder:
+        with session_settings(spark, _UNSORTED_WRITE):
+            named.write.parquet(f"{folder}/rows", partitionBy="_reason")
+        passed_folder = f"{folder}/rows/_reason={_PASSED}"
+        if not files.exists(spark, passed_folder):
+            named.drop("_reason").limit(0).write.parquet(passed_folder)
+        written = read_table(spark, f"{folder}/rows", named.schema)
+        yield passed_folder, written.where(f"_reason != '{_PASSED}'")

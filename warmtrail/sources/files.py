@@ -72,6 +72,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path on the same file system. An existing ``target`` is refused."""
+    _refuse_existing(spark, target)
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _location(spark, target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON document to a new file."""
     file_system, location = _resolve(spark, path)
